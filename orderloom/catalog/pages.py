@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import to_number
 from orderloom.functions.text import strip
+from orderloom.operators.parsing import evaluate_once
 from orderloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 # Fields are read as variants, which keep their JSON type, so one unfit value spoils only itself.
-_PRODUCT = "struct<id: variant, title: variant, category: variant, price: variant, rating: variant>"
+_FIELDS = ("id", "title", "category", "price", "rating")
+_PRODUCT = f"struct<{', '.join(f'{name}: variant' for name in _FIELDS)}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -21,7 +23,7 @@ def catalog_entries(pages: DataFrame) -> DataFrame:
 
     A page is readable if its status is below 400 and its body is exactly one JSON object.
     """
-    return _listed(_flatten(pages))
+    return evaluate_once(_listed(_flatten(pages)), *_FIELDS)
 
 
 def read_and_log_entries(pages: DataFrame) -> DataFrame:

@@ -9,9 +9,16 @@ from orderloom.schema import REVENUE_TYPE, TOTAL_TYPE
 REVENUE_INPUTS = ("quantity", "unit_price", "discount")
 
 # Price and discount count in ten-thousandths, so their product counts in units of 1e-8 dollars.
-# Everyday orders need no rounding of the factors and fit 64-bit integers, which is several times
-# faster than decimals. The last branch gives the same result for all other orders.
-REVENUE_SQL = f"""
+DECIMAL_REVENUE_SQL = f"""
+try_cast(0.00000001 * try_cast(try_multiply(
+  quantity * CAST(10000 * try_cast(unit_price AS decimal(15,4)) AS decimal(15,0)),
+  try_cast(10000 - 10000 * try_cast(discount AS decimal(5,4)) AS decimal(5,0))
+) AS decimal(24,0)) AS {REVENUE_TYPE})
+"""
+
+# Everyday orders need no rounding of the factors and fit 64-bit integers, which give the same
+# result several times faster than decimals.
+_REVENUE_SQL = f"""
 CASE
   WHEN NOT (quantity >= 1 AND unit_price > 0 AND unit_price < 1e10
             AND discount >= 0 AND discount <= 1)
@@ -21,10 +28,7 @@ CASE
   THEN CAST(0.01 * ((quantity * CAST(rint(unit_price * 1e4) AS bigint)
                               * CAST(1e4 - rint(discount * 1e4) AS bigint)
                      + 500000) DIV 1000000) AS {REVENUE_TYPE})
-  ELSE try_cast(0.00000001 * try_cast(
-         quantity * CAST(10000 * CAST(unit_price AS decimal(15,4)) AS decimal(15,0))
-                  * CAST(10000 - 10000 * CAST(discount AS decimal(5,4)) AS decimal(5,0))
-         AS decimal(24,0)) AS {REVENUE_TYPE})
+  ELSE {DECIMAL_REVENUE_SQL}
 END
 """
 
@@ -34,7 +38,7 @@ def revenue() -> Column:
 
     Null if a factor is out of range or the result reaches 1e16.
     """
-    return F.expr(REVENUE_SQL)
+    return F.expr(_REVENUE_SQL)
 
 
 def total(amount: Column | str) -> Column:

@@ -4,7 +4,7 @@ Spark's own casts accept ``7.5d``, ``0x1p3`` and ``nan`` and print ``1.0E7``; ra
 readers expect none of that.
 """
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities."""
-    return F.abs(number) <= sys.float_info.max
+    return F.abs(number) < math.inf
 
 
 def to_integer(text: Column) -> Column:
@@ -26,7 +26,7 @@ def to_integer(text: Column) -> Column:
 def to_number(text: Column) -> Column:
     """A finite decimal number with optional sign, point and exponent; anything else is null."""
     number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(is_finite(number), number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def decimal_text(amount: Column) -> Column:

@@ -4,19 +4,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space and the separators U+001C to U+001F. Zero-width characters are not spaces.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-
+_SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
-# A quoted CSV field, or a bare one. Possessive quantifiers keep matching linear on long lines.
+# Text whose only white space is U+0020. Runs of printable ASCII take the regex engine's fast loop.
+_ONLY_PLAIN_SPACES = rf"\A(?>[ -~]*)(?:[^{_SPACES}](?>[ -~]*))*+\z"
+
+# A whole run of white space, and a quoted or bare CSV field. Both match in linear time.
+_SPACE_RUN = rf"(?<![{_SPACES}])[{_SPACES}]++"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 
 def strip(text: Column) -> Column:
     """Remove white space from both ends."""
-    # Trimming by a character set is slow, so text with visible ASCII at both ends skips it.
-    is_tidy = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(text.rlike(_ONLY_PLAIN_SPACES), F.trim(text)).otherwise(
+        F.regexp_replace(text, rf"\A{_SPACE_RUN}|{_SPACE_RUN}\z", "")
+    )
+
+
+def split_plain(line: Column) -> Column:
+    """Split a line at every comma, so that ``trim`` gives each field as `strip` would.
+
+    ``trim`` is fast but knows only U+0020. The few lines with other white space lose their padding
+    beforehand, which takes one test per line instead of one per field.
+    """
+    unpadded = F.when(line.rlike(_ONLY_PLAIN_SPACES), line).otherwise(
+        F.regexp_replace(line, rf"(?<![^,]){_SPACE_RUN}|{_SPACE_RUN}(?![^,])", "")
+    )
+    return F.split(unpadded, ",", -1)
 
 
 def title_case(text: Column) -> Column:

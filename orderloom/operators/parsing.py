@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import to_integer, to_number
-from orderloom.functions.text import split_quoted, strip, unquote
+from orderloom.functions.text import split_plain, split_quoted, strip, unquote
 from orderloom.schema import HEADER, ORDER_COLUMNS
 
 
@@ -22,20 +22,18 @@ def parse_lines(lines: DataFrame, *, quoted: bool = False) -> DataFrame:
     By default every comma separates and quotes are ordinary characters. With ``quoted``, quoted
     fields may hold commas, and a badly quoted line has no fields.
     """
-    line = F.col("line")
-    pieces = split_quoted(line) if quoted else F.split(line, ",", -1)
-    split = without_headers(lines).withColumn("_pieces", pieces).selectExpr(
+    split = split_quoted if quoted else split_plain
+    counted = without_headers(lines).withColumn("_fields", split(F.col("line"))).selectExpr(
         *lines.columns,
-        "CAST(coalesce(array_size(_pieces), 0) AS bigint) AS field_count",
-        *(
-            f"IF(array_size(_pieces) = {len(ORDER_COLUMNS)}, get(_pieces, {place}), NULL) AS {name}"
-            for place, name in enumerate(ORDER_COLUMNS)
-        ),
+        "CAST(coalesce(array_size(_fields), 0) AS bigint) AS field_count",
+        f"IF(array_size(_fields) = {len(ORDER_COLUMNS)}, _fields, NULL) AS _fields",
     )
+    fields = (f"get(_fields, {place})" for place in range(len(ORDER_COLUMNS)))
     if quoted:
-        split = split.withColumns({name: unquote(F.col(name)) for name in ORDER_COLUMNS})
-    stripped = split.withColumns({name: strip(F.col(name)) for name in ORDER_COLUMNS})
-    typed = stripped.withColumns(
+        texts = (strip(unquote(F.expr(field))) for field in fields)
+    else:
+        texts = (F.expr(f"trim({field})") for field in fields)
+    typed = counted.withColumns(dict(zip(ORDER_COLUMNS, texts))).drop("_fields").withColumns(
         {
             "quantity": to_integer(F.col("quantity")),
             "unit_price": to_number(F.col("unit_price")),
@@ -48,7 +46,7 @@ def parse_lines(lines: DataFrame, *, quoted: bool = False) -> DataFrame:
 
 def to_discount(text: Column) -> Column:
     """A discount field as a number: an empty one means no discount."""
-    return F.when(text == "", 0.0).otherwise(to_number(text))
+    return to_number(F.when(text == "", "0").otherwise(text))
 
 
 def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:

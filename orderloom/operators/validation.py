@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import REVENUE_SQL
+from orderloom.functions.money import DECIMAL_REVENUE_SQL
 from orderloom.schema import ORDER_COLUMNS, TEXT_COLUMNS
 
 MALFORMED = "field_count"
@@ -19,7 +19,7 @@ _NUMBER_RULES = {
 }
 
 # Revenue must fit its type. Only orders anywhere near the limit need the exact computation.
-_REVENUE_RULE = f"quantity * unit_price < 1e15 OR {REVENUE_SQL} IS NOT NULL"
+_REVENUE_RULE = f"quantity * unit_price < 1e15 OR {DECIMAL_REVENUE_SQL} IS NOT NULL"
 
 
 def column_rules(required: Collection[str] = TEXT_COLUMNS) -> dict[str, str]:
@@ -50,7 +50,7 @@ def order_faults() -> Column:
     ``revenue`` is named only if nothing else is wrong.
     """
     names = ", ".join(f"IF({rule}, NULL, '{name}')" for name, rule in column_rules().items())
-    return F.when(is_invalid(), F.expr(f"coalesce(nullif(concat_ws(',', {names}), ''), 'revenue')"))
+    return F.expr(f"coalesce(nullif(concat_ws(',', {names}), ''), IF({_REVENUE_RULE}, NULL, 'revenue'))")
 
 
 def line_faults() -> Column:

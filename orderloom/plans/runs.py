@@ -63,17 +63,13 @@ def dashboard_feeds(spark: SparkSession, data_dir: str, output_dir: str | None =
 def executive_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the quick Markdown report on the uncleaned raw files and return its bullets."""
     with scratch_folder(spark, "raw") as scratch:
-        figures = materialize(executive.executive_figures(load_raw_files(spark, data_dir, scratch)))
-    executive.write_markdown(figures, output_dir or new_folder(spark, "executive"))
-    return figures
+        lines = load_raw_files(spark, data_dir, scratch)
+        return executive.write_executive_report(lines, output_dir or new_folder(spark, "executive"))
 
 
 def notebook_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and six overview tables, from a cleaning that lets the product id be missing."""
-    lines = read_table(spark, data_dir, "export_lines")
-    with scratch_folder(spark, "cleaning") as scratch:
-        cleaned = clean_lines(lines, scratch, columns=overview.NEEDS, required=overview.REQUIRED_COLUMNS)
-        return totals_as_double(overview.overview(cleaned.orders))
+    return totals_as_double(overview.overview_of_lines(read_table(spark, data_dir, "export_lines")))
 
 
 def combined_sources_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

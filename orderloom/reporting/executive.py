@@ -14,6 +14,7 @@ from orderloom.functions.text import split_quoted, strip, unquote
 from orderloom.operators.parsing import evaluate_once, to_discount
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.sources import filesystem
+from orderloom.workspace import materialize
 
 REPORT_FILE = "analysis_report.md"
 
@@ -38,9 +39,9 @@ def with_reported_amount(lines: DataFrame, labels: tuple[str, ...] = ()) -> Data
     }
     texts = lines.withColumn("_fields", split_quoted(F.col("line"))).withColumns(fields)
     stripped = texts.withColumns({name: strip(F.col(name)) for name in ("quantity", "unit_price", "discount")})
-    amount = to_number(F.col("quantity")) * to_number(F.col("unit_price")) * (1 - to_discount(F.col("discount")))
-    priced = stripped.select(*lines.columns, *labels, F.when(F.col("date") != "", amount).alias("amount"))
-    return evaluate_once(priced, "amount")
+    quantity = to_number(F.when(F.col("date") != "", F.col("quantity")))
+    amount = quantity * to_number(F.col("unit_price")) * (1 - to_discount(F.col("discount")))
+    return evaluate_once(stripped.select(*lines.columns, *labels, amount.alias("amount")), "amount")
 
 
 def summable_parts(amount: Column) -> tuple[Column, Column]:
@@ -58,14 +59,13 @@ def summable_parts(amount: Column) -> tuple[Column, Column]:
 def executive_figures(lines: DataFrame, top_n: int = 5) -> DataFrame:
     """The report's rows from one pass: count, total, and the best categories and states."""
     exact, rest = summable_parts(F.col("amount"))
+    sections = "stack(3, 'summary', '', 'categories', category, 'states', state) AS (section, label)"
     cells = (
         with_reported_amount(lines.select("line"), ("category", "state"))
         .where("amount IS NOT NULL")
         .groupBy("category", "state")
         .agg(F.count("*").alias("lines"), F.sum(exact).alias("exact"), F.sum(rest).alias("rest"))
-        .selectExpr(
-            "stack(3, 'summary', '', 'categories', category, 'states', state) AS (section, label)", "lines", "exact", "rest"
-        )
+        .selectExpr(sections, "lines", "exact", "rest")
     )
     zero_summary = lines.sparkSession.sql("SELECT 'summary', '', 0, 0, 0")
     sums = cells.union(zero_summary).groupBy("section", "label").agg(
@@ -92,10 +92,12 @@ def _entry(position: Column, label: Column, value: str, text: Column, template:
     )
 
 
-def write_markdown(figures: DataFrame, folder: str, run_date: datetime.date | None = None) -> None:
-    """Write the dozen rows of `executive_figures` as one Markdown file, replacing an earlier one."""
+def write_executive_report(lines: DataFrame, folder: str, run_date: datetime.date | None = None) -> DataFrame:
+    """Write the dozen `executive_figures` as one Markdown file, replacing an earlier one, and return them."""
+    figures = materialize(executive_figures(lines))
     entries = sorted(figures.collect(), key=lambda entry: entry.position)
     blocks = [f"# {TITLE}", f"**Generated on:** {run_date or datetime.date.today()}"]
     for section, heading in HEADINGS.items():
         blocks.append("\n".join([f"## {heading}", *(entry.bullet for entry in entries if entry.section == section)]))
-    filesystem.write_text(figures.sparkSession, f"{folder}/{REPORT_FILE}", "\n\n".join(blocks) + "\n")
+    filesystem.write_text(lines.sparkSession, f"{folder}/{REPORT_FILE}", "\n\n".join(blocks) + "\n")
+    return figures

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.cleaning import clean_lines
 from orderloom.reporting import reports
 from orderloom.reporting.series import series, stack
 from orderloom.schema import TEXT_COLUMNS
+from orderloom.workspace import scratch_folder
 
 # No table of the overview uses the product id, so orders without one are still worth a look.
-REQUIRED_COLUMNS = tuple(name for name in TEXT_COLUMNS if name != "product_id")
+_REQUIRED_COLUMNS = tuple(name for name in TEXT_COLUMNS if name != "product_id")
 
-NEEDS = ("date", "customer_id", "product_name", "category", "quantity", "payment_method", "city", "order_status", "revenue")
+_DIMENSIONS = ("date", "customer_id", "product_name", "category", "payment_method", "city", "order_status")
 
 _TOTAL_LABELS = {
     "total_revenue": "revenue",
@@ -23,17 +25,25 @@ _TOTAL_LABELS = {
 }
 
 
+def overview_of_lines(lines: DataFrame) -> DataFrame:
+    """The `overview` of raw lines, from a cleaning that lets the product id be missing."""
+    with scratch_folder(lines.sparkSession, "cleaning") as scratch:
+        cleaned = clean_lines(lines, scratch, columns=[*_DIMENSIONS, "quantity", "revenue"], required=_REQUIRED_COLUMNS)
+        return overview(cleaned.orders)
+
+
 def overview(orders: DataFrame, top_n: int = 10, months: int = 12) -> DataFrame:
     """Seven totals, then revenue by category, top product, top city, payment, status and first month."""
     figures = reports.headline_figures(orders, F.count_distinct("city").alias("unique_cities"))
     totals = reports.as_metrics(figures, _TOTAL_LABELS)
+    top_products, top_cities = (reports.top_by_revenue(orders, name, top_n) for name in ("product_name", "city"))
     first_months = reports.monthly_revenue(orders).orderBy("year_month").limit(months)
     revenue, highest_first = "total_revenue", "-total_revenue"
     sections = [
         series("totals", totals, "metric", "value", reports.listed_order("metric", list(_TOTAL_LABELS.values()))),
         series("category", reports.revenue_by(orders, "category"), "category", revenue),
-        series("top_products", reports.top_by_revenue(orders, "product_name", top_n), "product_name", revenue, highest_first),
-        series("top_cities", reports.top_by_revenue(orders, "city", top_n), "city", revenue, highest_first),
+        series("top_products", top_products, "product_name", revenue, highest_first),
+        series("top_cities", top_cities, "city", revenue, highest_first),
         series("payment", reports.payment_method_analysis(orders), "payment_method", revenue, highest_first),
         series("status", reports.sales_by(orders, "order_status"), "order_status", revenue, highest_first),
         series("months", first_months, "year_month", revenue),

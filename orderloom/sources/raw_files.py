@@ -1,4 +1,4 @@
-"""Order files as plain lines of text.
+"""Order files as plain lines of text, and catalogue responses as whole files.
 
 Raw exports are too dirty for a CSV parser, which would skip blank lines and let one stray quote
 swallow the lines after it. They are read as text, so that every line is accounted for.
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import decimal_text, shortest_text
 from orderloom.operators.ordering import is_first_in_partition
-from orderloom.schema import CLEAN_COLUMNS, HEADER
+from orderloom.schema import CLEAN_COLUMNS
 
 CLEANED_HEADER = ",".join(CLEAN_COLUMNS)
 CLEANED_FOLDER = "cleaned_data"
@@ -21,10 +21,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Read saved catalogue responses, one JSON file each, as pages fetched when the file was written."""
+    return spark.read.text(path, wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS page_id",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at",
+        "200 AS http_status",
+        "value AS body",
+    )
+
+
 def restore_files(archive: DataFrame, folder: str, name: str) -> str:
     """Write a table of archived lines back out as raw CSV files, and return their folder."""
     path = f"{folder}/{name}"
-    _write_lines(archive, F.col("line"), HEADER, path)
+    archive.select("line").write.text(path)
     return path
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderloom.session import STATE_STORE_SETTINGS
 from orderloom.sources import filesystem
 from orderloom.streaming.job import StreamJob
-from orderloom.workspace import scratch_folder
 
 
 def replay(job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: int = 3) -> DataFrame:
@@ -16,31 +15,29 @@ def replay(job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: i
 
     Each feed is a table and the column that orders it. It is cut into ``deliveries`` of similar
     size, which land one after another in a folder that the job watches. A delivery is many files
-    and becomes one micro-batch.
+    and becomes one micro-batch. The deliveries are kept with the job, so a second call on the same
+    job folder goes on where the first one stopped.
     """
-    spark = job.spark
-    if filesystem.exists(spark, f"{job.folder}/checkpoint"):
-        raise FileExistsError(f"{job.folder} already holds a stream, which would get this history a second time.")
-    with scratch_folder(spark, "replay") as scratch:
-        session = _streaming_session(spark)
-        folders = [f"{scratch}/feed-{number}" for number in range(len(feeds))]
-        streams = []
-        for folder, (rows, order) in zip(folders, feeds):
-            _cut(rows, order, deliveries).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-            filesystem.make_folder(spark, f"{folder}/landed")
-            streams.append(session.readStream.schema(rows.schema).parquet(f"{folder}/landed", recursiveFileLookup=True))
-
-        queries = job.start(*streams)
-        try:
-            for delivery in (f"delivery={number}" for number in range(deliveries)):
-                for folder in folders:
-                    if filesystem.exists(spark, f"{folder}/waiting/{delivery}"):
-                        filesystem.rename(spark, f"{folder}/waiting/{delivery}", f"{folder}/landed/{delivery}")
-                for query in queries:
-                    query.processAllAvailable()
-        finally:
+    spark, session = job.spark, _streaming_session(job.spark)
+    inboxes = [f"{job.folder}/feed-{number}" for number in range(len(feeds))]
+    streams = []
+    for inbox, (rows, order) in zip(inboxes, feeds):
+        if not filesystem.is_complete(spark, f"{inbox}/waiting"):
+            _cut(rows, order, deliveries).write.parquet(f"{inbox}/waiting", "overwrite", partitionBy="delivery")
+        filesystem.make_folder(spark, f"{inbox}/landed")
+        streams.append(session.readStream.schema(rows.schema).parquet(f"{inbox}/landed", recursiveFileLookup=True))
+
+    queries = job.start(*streams)
+    try:
+        for delivery in (f"delivery={number}" for number in range(deliveries)):
+            for inbox in inboxes:
+                if filesystem.exists(spark, f"{inbox}/waiting/{delivery}"):
+                    filesystem.rename(spark, f"{inbox}/waiting/{delivery}", f"{inbox}/landed/{delivery}")
             for query in queries:
-                query.stop()
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
     return job.result()
 
 
