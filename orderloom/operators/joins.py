@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize_with
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -14,33 +14,37 @@ _ROW_OVERHEAD_BYTES = 32
 _MAX_HOT_KEYS = 1000
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
-    """Join so that a key holding much of ``rows`` never lands in one task.
+class Lookup:
+    """A table that is computed once and measured, so that it can be joined in the way its size allows."""
 
-    ``lookup`` is computed once and measured. It is broadcast if it fits ``broadcast_limit``, and
-    otherwise joined by `salted_join`. ``how`` is inner, left, left_semi or left_anti.
-    """
-    lookup = materialize(lookup)
-    if size_in_bytes(lookup) <= broadcast_limit:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    def __init__(self, table: DataFrame):
+        self.table, self.row_count, self.size_in_bytes = materialize_with(table, F.count(F.lit(1)), _size(table))
+
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join so that a key holding much of ``rows`` never lands in one task.
+
+        The table is broadcast if it fits `BROADCAST_LIMIT_BYTES`, and otherwise joined by
+        `salted_join`. ``how`` is inner, left, left_semi or left_anti, with ``rows`` on the left.
+        """
+        if self.size_in_bytes <= BROADCAST_LIMIT_BYTES:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return salted_join(rows, self.table, on, how)
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a `Lookup` that is needed only once."""
+    return Lookup(table).join_to(rows, on, how)
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """Measure how much memory ``rows`` take: a word per value, plus what isn't of fixed width."""
+def _size(rows: DataFrame) -> Column:
+    """Aggregate: the bytes that ``rows`` take, as a word per value plus what isn't of fixed width."""
     widths = [
         f"coalesce(octet_length(CAST({name} AS string)), 0)"
         for name, kind in rows.dtypes
         if kind not in ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
     ]
     fixed = _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
-    return rows.selectExpr(f"coalesce(sum({' + '.join([f'{fixed}L', *widths])}), 0)").first()[0]
+    return F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *widths])}), 0)")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -14,7 +14,7 @@ from orderloom.functions.text import split_quoted, strip, unquote
 from orderloom.operators.parsing import evaluate_once, to_discount
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.sources import filesystem
-from orderloom.workspace import materialize
+from orderloom.sources.tables import small_table
 
 REPORT_FILE = "analysis_report.md"
 
@@ -26,6 +26,8 @@ HEADINGS = {
     "states": "3. Top Performing States",
 }
 
+_ENTRY_SCHEMA = "section string, position bigint, label string, value double, bullet string"
+
 
 def with_reported_amount(lines: DataFrame, labels: tuple[str, ...] = ()) -> DataFrame:
     """Add each line's unrounded ``amount``, and its untrimmed fields named in ``labels``.
@@ -56,48 +58,38 @@ def summable_parts(amount: Column) -> tuple[Column, Column]:
     )
 
 
-def executive_figures(lines: DataFrame, top_n: int = 5) -> DataFrame:
-    """The report's rows from one pass: count, total, and the best categories and states."""
+def leading_sums(lines: DataFrame, top_n: int = 5) -> DataFrame:
+    """From one pass: the ``lines`` and ``amount`` of everything, and of the best categories and states."""
     exact, rest = summable_parts(F.col("amount"))
     sections = "stack(3, 'summary', '', 'categories', category, 'states', state) AS (section, label)"
-    cells = (
+    sums = (
         with_reported_amount(lines.select("line"), ("category", "state"))
         .where("amount IS NOT NULL")
         .groupBy("category", "state")
         .agg(F.count("*").alias("lines"), F.sum(exact).alias("exact"), F.sum(rest).alias("rest"))
         .selectExpr(sections, "lines", "exact", "rest")
+        .groupBy("section", "label")
+        .agg(F.sum("lines").alias("lines"), (F.sum("exact").cast("double") + F.sum("rest")).alias("amount"))
     )
-    zero_summary = lines.sparkSession.sql("SELECT 'summary', '', 0, 0, 0")
-    sums = cells.union(zero_summary).groupBy("section", "label").agg(
-        F.sum("lines").alias("lines"), (F.sum("exact").cast("double") + F.sum("rest")).alias("amount")
-    )
-    place = F.row_number().over(Window.partitionBy("section").orderBy(F.desc("amount"), "label"))
-    best = sums.withColumn("place", place).where(F.col("place") <= top_n)
-
-    dollars = F.concat(F.lit("$"), F.format_number("amount", 2))
-    summary = F.array(
-        _entry(F.lit(1), F.lit("Total Valid Transactions"), "lines", F.format_number("lines", 0), "- **%s:** %s"),
-        _entry(F.lit(2), F.lit("Total Revenue"), "amount", dollars, "- **%s:** %s"),
-    )
-    ranked = F.array(_entry(F.col("place"), F.col("label"), "amount", dollars, "- **%s**: %s"))
-    return best.select("section", F.inline(F.when(F.col("section") == "summary", summary).otherwise(ranked)))
-
-
-def _entry(position: Column, label: Column, value: str, text: Column, template: str) -> Column:
-    return F.struct(
-        position.cast("bigint").alias("position"),
-        label.alias("label"),
-        F.col(value).cast("double").alias("value"),
-        F.format_string(template, label, text).alias("bullet"),
-    )
+    position = F.row_number().over(Window.partitionBy("section").orderBy(F.desc("amount"), "label"))
+    return sums.withColumn("position", position).where(F.col("position") <= top_n)
 
 
 def write_executive_report(lines: DataFrame, folder: str, run_date: datetime.date | None = None) -> DataFrame:
-    """Write the dozen `executive_figures` as one Markdown file, replacing an earlier one, and return them."""
-    figures = materialize(executive_figures(lines))
-    entries = sorted(figures.collect(), key=lambda entry: entry.position)
+    """Write the report as one Markdown file, replacing an earlier one, and return its dozen bullets."""
+    sums = sorted(leading_sums(lines).collect(), key=lambda row: (row.section, row.position))
+    count, amount = next(((row.lines, row.amount) for row in sums if row.section == "summary"), (0, 0.0))
+    entries = [
+        ("summary", 1, "Total Valid Transactions", float(count), f"- **Total Valid Transactions:** {count:,}"),
+        ("summary", 2, "Total Revenue", amount, f"- **Total Revenue:** ${amount:,.2f}"),
+        *(
+            (row.section, row.position, row.label, row.amount, f"- **{row.label}**: ${row.amount:,.2f}")
+            for row in sums
+            if row.section != "summary"
+        ),
+    ]
     blocks = [f"# {TITLE}", f"**Generated on:** {run_date or datetime.date.today()}"]
-    for section, heading in HEADINGS.items():
-        blocks.append("\n".join([f"## {heading}", *(entry.bullet for entry in entries if entry.section == section)]))
+    for name, heading in HEADINGS.items():
+        blocks.append("\n".join([f"## {heading}", *(bullet for section, *_, bullet in entries if section == name)]))
     filesystem.write_text(lines.sparkSession, f"{folder}/{REPORT_FILE}", "\n\n".join(blocks) + "\n")
-    return figures
+    return small_table(lines.sparkSession, _ENTRY_SCHEMA, entries)

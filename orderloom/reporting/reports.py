@@ -14,7 +14,7 @@ from orderloom.operators.ordering import top_ranked
 from orderloom.schema import TOTAL_TYPE
 from orderloom.sources import filesystem
 from orderloom.sources.csv_files import read_csv, write_csv
-from orderloom.sources.tables import empty_table
+from orderloom.sources.tables import small_table
 from orderloom.workspace import run_together
 
 logger = logging.getLogger(__name__)
@@ -143,7 +143,7 @@ class Report:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The written report, in no particular order; an empty table if it is missing."""
         if not self.exists(spark, folder):
-            return empty_table(spark, self.schema)
+            return small_table(spark, self.schema)
         return read_csv(spark, folder, self.name, self.schema)
 
 

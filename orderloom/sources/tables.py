@@ -1,6 +1,11 @@
 """The Parquet input tables. Declared schemas spare every job a pass over the file footers."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from orderloom.schema import ORDER_SCHEMA
 
@@ -29,6 +34,11 @@ def store_table(rows: DataFrame, folder: str, name: str, split_by: str | None =
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows. The limit tells the optimizer so, and no task is started for it."""
-    return spark.createDataFrame([], schema).limit(0)
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A table of a few given rows, or of none.
+
+    Rows that arrive through Arrow become part of the query plan, so no task is started to read them.
+    """
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.sources import filesystem
-from orderloom.sources.tables import empty_table
+from orderloom.sources.tables import small_table
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(?:full|delta)-\w+")
 
@@ -24,7 +24,7 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
-        self._empty = empty_table(spark, schema)
+        self._empty = small_table(spark, schema)
         self._folders = {
             int(match[1]): name
             for name in filesystem.list_names(spark, path)

@@ -12,11 +12,11 @@ from orderloom.catalog.pages import read_and_log_entries
 from orderloom.catalog.products import mapped_products
 from orderloom.functions.draws import Draws
 from orderloom.functions.text import numbered_id
-from orderloom.operators.joins import join_lookup
+from orderloom.operators.joins import Lookup
 from orderloom.operators.ordering import with_position
 from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderloom.sources.csv_files import write_csv
-from orderloom.sources.tables import empty_table
+from orderloom.sources.tables import small_table
 from orderloom.synthetic.codes import hash_id
 from orderloom.synthetic.dirt import DirtRates, damage_numbered
 from orderloom.workspace import materialize
@@ -99,7 +99,7 @@ def write_catalog_orders(
     logger.info("Found %d products in the catalogue", product_count)
     if product_count == 0:
         logger.warning("The catalogue has no products; no orders were written")
-        return empty_table(spark, ORDER_SCHEMA)
+        return small_table(spark, ORDER_SCHEMA)
 
     last_day = pages.agg(F.max("fetched_at").cast("date")).first()[0]
     draws, price = Draws(seed, "position"), F.col("unit_price")
@@ -132,26 +132,26 @@ def _drawn_date(draws: Draws, first_day: datetime.date, last_day: datetime.date)
     return F.date_add(F.lit(first_day.isoformat()), offset.cast("int")).cast("string")
 
 
-def _with_drawn_row(orders: DataFrame, choices: DataFrame, draws: Draws, name: str, group: str | None = None) -> DataFrame:
+def _with_drawn_row(
+    orders: DataFrame, choices: DataFrame, draws: Draws, name: str, group: str | None = None
+) -> DataFrame:
     """Give each order the columns of a uniformly drawn row of ``choices``.
 
     With ``group``, first draw one value of that column and then one of the rows that have it.
     """
-    order = sorted(choices.columns, key=lambda column: column != group)
-    numbered = with_position(choices, order).withColumnRenamed("position", "_choice")
+
+    def draw_from(numbered: Lookup, draw: str) -> Column:
+        if numbered.row_count == 0 and not orders.isEmpty():
+            raise ValueError(f"There is no {name} to draw from.")
+        return draws.between(draw, 1, max(numbered.row_count, 1))
+
+    group_first = sorted(choices.columns, key=lambda column: column != group)
+    rows = Lookup(with_position(choices, group_first).withColumnRenamed("position", "_choice"))
     if group is None:
-        drawn = orders.withColumn("_choice", draws.between(name, 1, _size(numbered, name)))
+        drawn = orders.withColumn("_choice", draw_from(rows, name))
     else:
-        spans = numbered.groupBy(group).agg(F.min("_choice").alias("_first"), F.count("*").alias("_size")).drop(group)
-        spans = with_position(spans, ["_first"]).withColumnRenamed("position", "_span")
-        grouped = orders.withColumn("_span", draws.between(f"{name} {group}", 1, _size(spans, name)))
-        drawn = join_lookup(grouped, spans, ["_span"]).select(
-            *orders.columns, (F.col("_first") + draws.below(name, F.col("_size"))).alias("_choice")
-        )
-    return join_lookup(drawn, numbered, ["_choice"]).drop("_choice")
-
-
-def _size(choices: DataFrame, name: str) -> int:
-    if count := choices.count():
-        return count
-    raise ValueError(f"There is no {name} to draw from.")
+        spans = rows.table.groupBy(group).agg(F.min("_choice").alias("_first"), F.count("*").alias("_size"))
+        groups = Lookup(with_position(spans.drop(group), ["_first"]).withColumnRenamed("position", "_span"))
+        grouped = groups.join_to(orders.withColumn("_span", draw_from(groups, f"{name} {group}")), ["_span"])
+        drawn = grouped.select(*orders.columns, (F.col("_first") + draws.below(name, F.col("_size"))).alias("_choice"))
+    return rows.join_to(drawn, ["_choice"]).drop("_choice")

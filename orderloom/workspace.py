@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderloom.sources import filesystem
 
@@ -59,6 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """`materialize` the rows and return them followed by ``aggregates`` over them, from the same pass."""
+    figures = Observation()
+    named = {f"figure_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(figures, *(aggregate.alias(name) for name, aggregate in named.items())))
+    return stored, *map(figures.get.get, named)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at once, so that small jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

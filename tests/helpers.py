@@ -1,11 +1,16 @@
 """Building test tables and comparing results."""
 
+import contextlib
 import datetime
+import functools
 import math
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.plans import sql
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.sources.tables import TABLE_SCHEMAS
+from orderloom.sources.versioned import AppendTable
 
 START = datetime.datetime(2024, 3, 15, 12)
 
@@ -93,6 +99,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=_sort_key)
 
 
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
 def part_files(folder: Path) -> list[str]:
     """The contents of a written folder's data files, in name order."""
     return [path.read_bytes().decode() for path in sorted(folder.glob("part-*"))]
@@ -110,6 +120,13 @@ def stated(name: str, data_dir: str) -> pa.Table:
     return run_sql(sql.statement(name), data_dir)
 
 
+@functools.cache
+def stated_orders(data_dir: str) -> pd.DataFrame:
+    """The clean orders by SQL. ``age`` counts days before the latest real ``order_day``."""
+    columns = "* EXCLUDE (revenue), revenue::DOUBLE AS revenue, max(order_day) OVER () - order_day AS age"
+    return run_sql(f"SELECT {columns} FROM ({sql.statement('orders_with_day')})", data_dir).to_pandas()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
@@ -139,3 +156,40 @@ def _is_close(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-11, abs_tol=1e-9)
     return one == other
+
+
+def assert_about(count: int, trials: int, chance: float) -> None:
+    """``count`` lies within six standard deviations of what ``trials`` draws should give."""
+    spread = 6 * math.sqrt(trials * chance * (1 - chance))
+    assert abs(count - trials * chance) <= spread, f"{count} instead of about {trials * chance:.0f}"
+
+
+def assert_frequencies(counts: Counter, shares: Mapping) -> None:
+    """Exactly the values of ``shares`` occur, each about as often as its share says."""
+    assert set(counts) == set(shares)
+    for value, share in shares.items():
+        assert_about(counts[value], counts.total(), share)
+
+
+def evenly(values: Collection) -> dict:
+    return dict.fromkeys(values, 1 / len(values))
+
+
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+@contextlib.contextmanager
+def stopping_at_commit(table: str, version: int, written: bool = False) -> Iterator[None]:
+    """Let jobs die at this commit of the named table: before it, or just after it is ``written``."""
+    commit = AppendTable._commit
+
+    def dying(self, rows, number, kind):
+        is_fatal = self.path.endswith(f"/{table}") and number == version
+        if written or not is_fatal:
+            commit(self, rows, number, kind)
+        if is_fatal:
+            raise Stopped
+
+    with mock.patch.object(AppendTable, "_commit", dying):
+        yield
