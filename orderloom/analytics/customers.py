@@ -4,15 +4,16 @@ The shared guest account holds a large part of all orders. No job here puts one
 in one task: they are aggregated first, or scanned in slices by `orderloom.operators.ordering`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_label, month_number, order_day
 from orderloom.functions.money import share, total
 from orderloom.operators.ordering import in_order
 from orderloom.operators.quantiles import quantile_place, value_at, value_places
+from orderloom.operators.reuse import shuffle_once
 from orderloom.schema import TOTAL_TYPE
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize_with
 
 # Each score's measure, signed so that more is better.
 _SCORED_MEASURES = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
@@ -20,6 +21,7 @@ _SCORED_MEASURES = {"r_score": "-recency_days", "f_score": "frequency", "m_score
 
 def profiles(orders: DataFrame) -> DataFrame:
     """One lifetime profile per customer: activity, spend, favourite category and latest place."""
+    orders = shuffle_once(orders)
     by_category = orders.withColumn("day", order_day()).groupBy("customer_id", "category").agg(
         F.count("*").alias("orders"),
         total("revenue").alias("spend"),
@@ -58,12 +60,10 @@ def profiles(orders: DataFrame) -> DataFrame:
 
 def rfm_measures(orders: DataFrame) -> DataFrame:
     """Each customer's days since their last order (as of anyone's last), order count and spend."""
-    customers = materialize(
-        orders.groupBy("customer_id").agg(
-            F.max("order_day").alias("last_day"), F.count("*").alias("frequency"), total("revenue").alias("monetary")
-        )
+    lifetimes = orders.groupBy("customer_id").agg(
+        F.max("order_day").alias("last_day"), F.count("*").alias("frequency"), total("revenue").alias("monetary")
     )
-    today = customers.agg(F.unix_date(F.max("last_day"))).first()[0]
+    customers, today = materialize_with(lifetimes, F.unix_date(F.max("last_day")))
     recency = (F.lit(today) - F.unix_date("last_day")).cast("bigint")
     return customers.select("customer_id", recency.alias("recency_days"), "frequency", "monetary")
 
@@ -75,7 +75,9 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     twelve cut points replace three rankings of all customers.
     """
     customers = rfm_measures(orders)
-    signed = customers.selectExpr(*(f"CAST({value} AS {TOTAL_TYPE}) AS {score}" for score, value in _SCORED_MEASURES.items()))
+    signed = customers.selectExpr(
+        *(f"CAST({value} AS {TOTAL_TYPE}) AS {score}" for score, value in _SCORED_MEASURES.items())
+    )
     places = value_places(signed.unpivot([], None, "score", "value"), "value", ["score"])
     quintiles = F.array(*(value_at("value", quantile_place(fifths, 5)) for fifths in range(1, 5)))
     cuts = dict(places.groupBy("score").agg(quintiles).collect())
@@ -121,9 +123,10 @@ def running_spend(orders: DataFrame) -> DataFrame:
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """How many customers of each first-purchase month order in each later month, and what they spend."""
-    months = orders.groupBy("customer_id", month_number("order_day").alias("month")).agg(total("revenue").alias("revenue"))
     cells = (
-        months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        orders.groupBy("customer_id", month_number("order_day").alias("month"))
+        .agg(total("revenue").alias("revenue"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"), total("revenue").alias("total_revenue"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort")))
@@ -145,7 +148,10 @@ def repurchase_intervals(orders: DataFrame) -> DataFrame:
     """
     history = Window.partitionBy("customer_id", "category").orderBy("order_day")
     visits = orders.select("customer_id", "category", "order_day").distinct().withColumns(
-        {"gap": F.datediff("order_day", F.lag("order_day").over(history)).cast("bigint"), "visit": F.row_number().over(history)}
+        {
+            "gap": F.datediff("order_day", F.lag("order_day").over(history)).cast("bigint"),
+            "visit": F.row_number().over(history),
+        }
     )
     histogram = visits.groupBy("category", "gap").agg(
         F.count("gap").alias("gaps"),

@@ -17,6 +17,9 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 5_000
 _TRACKED_VALUES = 20_000
 
+# Sketches merge in two steps, so that no task reads those of all partitions.
+_PARTITIONS_PER_MERGE = 256
+
 
 def customer_sketches(orders: DataFrame) -> DataFrame:
     """One mergeable summary of the customers of each month and category."""
@@ -40,8 +43,9 @@ def order_value_quantiles(orders: DataFrame, percentiles: Sequence[int] = (25, 5
         F.count("*").alias("transaction_count"),
         F.percentile_approx("revenue", fractions, _QUANTILE_ACCURACY).alias("values"),
     )
-    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values")).alias("percentile", "approx_revenue")
-    return groups.select("*", by_percentile).select("category", "percentile", "transaction_count", "approx_revenue")
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "values")
+    quantiles = groups.select("*", F.explode(by_percentile).alias("percentile", "approx_revenue"))
+    return quantiles.select("category", "percentile", "transaction_count", "approx_revenue")
 
 
 def heavy_hitters(
@@ -54,9 +58,18 @@ def heavy_hitters(
     if not 0.002 <= min_share <= 1:
         raise ValueError("min_share must be from 0.002 to 1; the sketch cannot vouch for smaller shares.")
     cut = 0.9 * min_share
-    sketched = orders.selectExpr(
-        "count(*) AS total_orders",
-        *(f"approx_top_k({name}, {int(2 / cut)}, {_TRACKED_VALUES}) AS {name}" for name in dimensions),
+    branches = orders.withColumn("branch", F.expr(f"spark_partition_id() DIV {_PARTITIONS_PER_MERGE}"))
+    sketches = branches.groupBy("branch").agg(
+        F.count("*").alias("orders"),
+        *(F.expr(f"approx_top_k_accumulate({name}, {_TRACKED_VALUES}) AS {name}") for name in dimensions),
+    )
+    # Grouping by a constant gives no row without orders; an empty sketch cannot be estimated.
+    sketched = sketches.groupBy(F.lit("all")).agg(
+        F.sum("orders").alias("total_orders"),
+        *(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {_TRACKED_VALUES}), {int(2 / cut)}) AS {name}")
+            for name in dimensions
+        ),
     )
     return (
         sketched.unpivot("total_orders", list(dimensions), "dimension", "frequent")

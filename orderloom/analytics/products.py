@@ -25,9 +25,9 @@ def scorecard(orders: DataFrame, products: DataFrame) -> DataFrame:
         F.avg("rating").alias("avg_rating"),
     )
     cards = products.select("product_id", "product_name", "category").join(sales, "product_id", "left")
-    filled = cards.fillna(0, ["transaction_count", "total_quantity", "total_revenue", "unique_customers", "returned_count"])
+    sums = ["transaction_count", "total_quantity", "total_revenue", "unique_customers", "returned_count"]
     best_first = Window.partitionBy("category").orderBy(F.desc("total_revenue"), "product_id")
-    return filled.withColumn("category_rank", F.row_number().over(best_first).cast("bigint"))
+    return cards.fillna(0, sums).withColumn("category_rank", F.row_number().over(best_first).cast("bigint"))
 
 
 def bought_together(orders: DataFrame, n: int = 5, min_buyers: int = 2) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_label, month_number, month_prefix
 from orderloom.functions.money import ratio, rounded_ratio, share, total
+from orderloom.operators.reuse import shuffle_once
 from orderloom.schema import COMPLETED_STATUSES, LOST_STATUSES
 
 CUBE_DIMENSIONS = ("year_month", "category", "state", "payment_method")
@@ -21,7 +22,7 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
     would shuffle 16 copies of every order to count them. Instead each customer's distinct cells
     are brought to one partition first, where the 16 copies merge without another shuffle.
     """
-    facts = orders.withColumn("year_month", month_prefix())
+    facts = shuffle_once(orders).withColumn("year_month", month_prefix())
     cells = facts.groupBy(*CUBE_DIMENSIONS).agg(
         F.count("*").alias("orders"), F.sum("quantity").alias("quantity"), total("revenue").alias("revenue")
     )
@@ -82,7 +83,9 @@ def top_products_by_state_month(orders: DataFrame, n: int = 10) -> DataFrame:
 
 def category_growth(orders: DataFrame) -> DataFrame:
     """Each category's monthly revenue against the month and the year before; gaps aren't bridged."""
-    months = orders.groupBy("category", month_number("order_day").alias("month")).agg(total("revenue").alias("total_revenue"))
+    months = orders.groupBy("category", month_number("order_day").alias("month")).agg(
+        total("revenue").alias("total_revenue")
+    )
     revenue = F.col("total_revenue")
     timeline = Window.partitionBy("category").orderBy("month")
     this_year = Window.partitionBy("category", F.floor(F.col("month") / 12)).orderBy("month")
@@ -112,7 +115,11 @@ def daily_trend(orders: DataFrame) -> DataFrame:
         visits.withColumn("until", F.least(F.col("day") + 28, next_visit))
         .selectExpr("state", "stack(2, day, 1, orders, revenue, until, -1, 0L, NULL) AS (day, step, orders, revenue)")
         .groupBy("state", "day")
-        .agg(F.sum("step").alias("step"), F.sum("orders").alias("transaction_count"), total("revenue").alias("total_revenue"))
+        .agg(
+            F.sum("step").alias("step"),
+            F.sum("orders").alias("transaction_count"),
+            total("revenue").alias("total_revenue"),
+        )
     )
     revenue = F.col("total_revenue")
     timeline = Window.partitionBy("state").orderBy("day")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import to_number
 from orderloom.functions.text import strip
-from orderloom.operators.parsing import evaluate_once
-from orderloom.workspace import materialize
+from orderloom.operators.reuse import evaluate_once
+from orderloom.workspace import materialize_with
 
 logger = logging.getLogger(__name__)
 
@@ -28,8 +28,8 @@ def catalog_entries(pages: DataFrame) -> DataFrame:
 
 def read_and_log_entries(pages: DataFrame) -> DataFrame:
     """`catalog_entries`, with a warning about unreadable pages. Each body is parsed once."""
-    flattened = materialize(_flatten(pages))
-    count, first = flattened.where("NOT is_readable").agg(F.count("*"), F.min("page_id")).first()
+    unreadable = F.when(~F.col("is_readable"), F.col("page_id"))
+    flattened, count, first = materialize_with(_flatten(pages), F.count(unreadable), F.min(unreadable))
     if count:
         logger.warning("Skipped %d unreadable catalogue pages; the first is page %d", count, first)
     return _listed(flattened)

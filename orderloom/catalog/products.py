@@ -1,6 +1,6 @@
 """Catalogue entries as products of the order schema, and their prices over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import order_day
@@ -17,7 +17,7 @@ def _usable(entries: DataFrame) -> DataFrame:
     return complete.withColumn("unit_price", F.round("price", 2))
 
 
-def _product_id():
+def _product_id() -> Column:
     return numbered_id("P", F.col("id"), 4).alias("product_id")
 
 
@@ -59,7 +59,8 @@ def price_check(lines: DataFrame, entries: DataFrame) -> DataFrame:
     closing = _usable(entries).groupBy("id", F.to_date("fetched_at").alias("day")).agg(
         F.max_by("unit_price", F.struct(*_CRAWL_ORDER)).alias("price")
     )
-    calendars = closing.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("day", "price")), asc=False).alias("prices"))
+    newest_first = F.sort_array(F.collect_list(F.struct("day", "price")), asc=False)
+    calendars = closing.groupBy("id").agg(newest_first.alias("prices"))
     charged = parse_lines(lines).where("unit_price IS NOT NULL")
     orders = charged.select("line_id", "product_id", "date", "unit_price", order_day().alias("order_day"))
 

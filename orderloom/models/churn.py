@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.models.training import LogisticModel, measure_quality, with_age
+from orderloom.models.training import LogisticModel, measure_quality, store_with_age
 from orderloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def predict_churn(orders: DataFrame, folder: str, horizon_days: int = 90) -> Dat
     The model learns from the same question asked one horizon earlier, whose answers were all known
     by the cutoff. It counts order days, so repeated orders change nothing. It is stored in ``folder``.
     """
-    visits = with_age(materialize(orders.select("customer_id", "order_day").distinct()))
+    visits = store_with_age(orders.select("customer_id", "order_day").distinct())
     snapshots = materialize(_snapshots(visits, horizon_days)).withColumns(
         {name: F.expr(feature) for name, feature in _FEATURES.items()}
     )
@@ -37,7 +37,8 @@ def predict_churn(orders: DataFrame, folder: str, horizon_days: int = 90) -> Dat
     scored = snapshots.where("horizons_back = 1").select(
         "customer_id", "recency_days", "churned", model.probability().alias("churn_probability")
     )
-    logger.info("Churn model on the last %d days: %s", horizon_days, measure_quality(scored, "churn_probability", "churned"))
+    quality = measure_quality(scored, "churn_probability", "churned")
+    logger.info("Churn model on the last %d days: %s", horizon_days, quality)
     return scored
 
 

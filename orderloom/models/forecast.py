@@ -6,12 +6,12 @@ revenue: a factor for the weekday, times the busyness of the same dates a year e
 first summed by category and day, so all windows run over the calendar only.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import total
-from orderloom.operators.joins import join_lookup
-from orderloom.workspace import materialize
+from orderloom.operators.joins import Lookup
+from orderloom.workspace import materialize_with
 
 _YEAR_DAYS = 365
 _LEVEL_DAYS = 56
@@ -26,16 +26,16 @@ def forecast_category_revenue(orders: DataFrame, horizon_days: int = 28) -> Data
     """
     if not 0 < horizon_days <= _YEAR_DAYS - _SMOOTHING_DAYS:
         raise ValueError("The horizon must be at least a day and shorter than a year.")
-    sums = materialize(orders.groupBy("category", "order_day").agg(F.count("*").alias("orders"), total("revenue").alias("revenue")))
-    first_day, last_day = sums.selectExpr("unix_date(min(order_day))", "unix_date(max(order_day))").first()
+    daily = orders.groupBy("category", "order_day").agg(F.count("*").alias("orders"), total("revenue").alias("revenue"))
+    sums, first_day, last_day = materialize_with(daily, *(F.unix_date(end("order_day")) for end in (F.min, F.max)))
     cutoff = (last_day or 0) - horizon_days
     days = sums.withColumn("offset", F.unix_date("order_day") - cutoff)
     history = days.where("offset <= 0")
 
-    pace = materialize(_pace(history, max((first_day or 0) - cutoff, -_LOOKBACK_DAYS), horizon_days))
-    recent_pace = pace.where(F.col("offset").between(1 - _LEVEL_DAYS, 0)).agg(F.sum("pace")).scalar()
+    pace = Lookup.of(_pace(history, max((first_day or 0) - cutoff, -_LOOKBACK_DAYS), horizon_days))
+    recent_pace = pace.table.where(F.col("offset").between(1 - _LEVEL_DAYS, 0)).agg(F.sum("pace")).scalar()
 
-    def revenue_of_last(day_count: int):
+    def revenue_of_last(day_count: int) -> Column:
         return total(F.when(F.col("offset") > -day_count, F.col("revenue"))).cast("double")
 
     levels = history.groupBy("category").agg(
@@ -43,7 +43,7 @@ def forecast_category_revenue(orders: DataFrame, horizon_days: int = 28) -> Data
         revenue_of_last(_LEVEL_DAYS).alias("recent_revenue"),
     )
     coming = levels.withColumn("offset", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
-    return join_lookup(coming, pace, ["offset"]).join(days, ["category", "offset"], "left").select(
+    return pace.join_to(coming, ["offset"]).join(days, ["category", "offset"], "left").select(
         "category",
         F.date_from_unix_date(F.col("offset") + cutoff).alias("order_day"),
         F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("actual_revenue"),
@@ -59,7 +59,8 @@ def _pace(history: DataFrame, first_offset: int, horizon_days: int) -> DataFrame
     )
     observed = history.where(F.col("offset") >= first_offset).select("offset", "orders")
     daily = calendar.unionByName(observed).groupBy("offset").agg(F.sum("orders").alias("orders"))
-    by_weekday = daily.withColumn("weekday", F.avg(F.col("orders") + 1).over(Window.partitionBy(F.pmod("offset", F.lit(7)))))
+    same_weekday = Window.partitionBy(F.pmod("offset", F.lit(7)))
+    by_weekday = daily.withColumn("weekday", F.avg(F.col("orders") + 1).over(same_weekday))
 
     timeline = Window.orderBy("offset")
     everything = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

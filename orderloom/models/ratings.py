@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import order_day
-from orderloom.models.training import with_age
+from orderloom.models.training import store_with_age
 from orderloom.operators.joins import join_lookup
-from orderloom.workspace import materialize
 
 # The effects in the order they are fitted. Each is shrunk towards zero as if its group had this
 # many more ratings with no effect, so that rare products and customers stay near the mean.
@@ -20,7 +19,7 @@ def estimate_ratings(orders: DataFrame, test_days: int = 90) -> DataFrame:
     An estimate is the mean rating plus an effect each for product, status and customer. Each
     effect is fitted to what the earlier ones leave unexplained, and none sees a test rating.
     """
-    stored = with_age(materialize(orders.withColumn("order_day", order_day()).drop("date")))
+    stored = store_with_age(orders.withColumn("order_day", order_day()).drop("date"))
     rows = stored.withColumn("known", F.when(F.col("age").isNull() | (F.col("age") >= test_days), F.col("rating")))
     rows = rows.withColumn("estimate", F.lit(rows.agg(F.avg("known")).first()[0] or _MIDDLE_RATING))
     for key, damping in _EFFECT_DAMPING.items():
@@ -28,4 +27,5 @@ def estimate_ratings(orders: DataFrame, test_days: int = 90) -> DataFrame:
         effects = rows.where("known IS NOT NULL").groupBy(key).agg(effect.alias("effect"))
         joined = join_lookup(rows, effects, [key], "left")
         rows = joined.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
-    return rows.where("known IS NULL").selectExpr("record_id", "rating", "least(greatest(estimate, 1), 5) AS estimated_rating")
+    estimated = rows.where("known IS NULL")
+    return estimated.selectExpr("record_id", "rating", "least(greatest(estimate, 1), 5) AS estimated_rating")

@@ -12,10 +12,9 @@ the first ``n`` unbought ones on each of these *shelves*, and no customer is pai
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.models.training import with_age
-from orderloom.operators.joins import join_lookup
+from orderloom.models.training import store_with_age
+from orderloom.operators.joins import Lookup
 from orderloom.operators.ordering import in_order
-from orderloom.workspace import materialize
 
 # How many purchases the shop's own mix of categories weighs in a customer's taste.
 _PRIOR_PURCHASES = 2
@@ -26,13 +25,15 @@ _WHOLE_SHOP = ""
 
 def recommend(orders: DataFrame, n: int = 5, held_out_days: int = 90) -> DataFrame:
     """The ``n`` best unbought products of each customer, learned without the last ``held_out_days``."""
-    learning = with_age(orders).where(F.col("age") >= held_out_days)
-    purchases = materialize(learning.select("customer_id", "product_id", "category").distinct())
-    shelves = materialize(_shelves(purchases))
-    all_buyers = shelves.agg(F.max("shelf_buyers")).first()[0] or 1
+    first_purchases = orders.groupBy("customer_id", "product_id", "category").agg(
+        F.min("order_day").alias("order_day"), F.max("order_day").alias("last_day")
+    )
+    purchases = store_with_age(first_purchases, latest="last_day").where(F.col("age") >= held_out_days)
+    shelves = Lookup.of(_shelves(purchases))
+    all_buyers = shelves.table.agg(F.max("shelf_buyers")).first()[0] or 1
 
-    # A customer's set on a shelf holds at most one number per product, however many orders they have.
-    bought = join_lookup(purchases.drop("category"), shelves.select("product_id", "shelf", "place"), ["product_id"])
+    # A customer has a row per product, however many orders. One shuffle serves all further steps.
+    bought = shelves.join_to(purchases.select("customer_id", "product_id").repartition("customer_id"), ["product_id"])
     tastes = bought.groupBy("customer_id", "shelf").agg(F.collect_set("place").alias("places"))
     candidates = tastes.selectExpr(
         "customer_id",
@@ -43,12 +44,13 @@ def recommend(orders: DataFrame, n: int = 5, held_out_days: int = 90) -> DataFra
 
     buyers, is_whole_shop = F.col("buyers"), F.col("shelf") == _WHOLE_SHOP
     own_taste = F.when(is_whole_shop, 0).otherwise(F.col("purchases") * buyers / F.col("shelf_buyers"))
+    score = (own_taste + _PRIOR_PURCHASES * buyers / all_buyers) / (F.col("all_purchases") + _PRIOR_PURCHASES)
     customer = Window.partitionBy("customer_id")
     scored = (
-        join_lookup(candidates, shelves, ["shelf", "place"])
+        shelves.join_to(candidates, ["shelf", "place"])
         .withColumn("all_purchases", F.max("purchases").over(customer))
         .groupBy("customer_id", "product_id")
-        .agg(F.max((own_taste + _PRIOR_PURCHASES * buyers / all_buyers) / (F.col("all_purchases") + _PRIOR_PURCHASES)).alias("score"))
+        .agg(F.max(score).alias("score"))
     )
     ranked = scored.withColumn("rank", F.row_number().over(customer.orderBy(F.desc("score"), "product_id")))
     return ranked.where(F.col("rank") <= n).select("customer_id", "rank", "product_id", "score")
@@ -57,10 +59,12 @@ def recommend(orders: DataFrame, n: int = 5, held_out_days: int = 90) -> DataFra
 def _shelves(purchases: DataFrame) -> DataFrame:
     """Each product's ``place`` by buyers, in the whole shop and in the category it is mostly sold under."""
     usual_category = (
-        purchases.groupBy("product_id", "category").count()
+        purchases.groupBy("product_id", "category")
+        .count()
         .groupBy("product_id")
         .agg(F.min(F.struct(-F.col("count"), "category")).category.alias("category"), F.sum("count").alias("buyers"))
     )
-    shelved = usual_category.select("product_id", "buyers", F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("shelf"))
+    both_shelves = F.explode(F.array("category", F.lit(_WHOLE_SHOP)))
+    shelved = usual_category.select("product_id", "buyers", both_shelves.alias("shelf"))
     ordered = in_order(shelved, [F.desc("buyers"), "product_id"], ["shelf"])
     return ordered.scan(running={"place": "1"}, total={"shelf_buyers": "buyers"}).rows

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.draws import Draws
-from orderloom.models.training import LogisticModel, measure_quality, with_age
+from orderloom.models.training import LogisticModel, measure_quality, store_with_age
 from orderloom.operators.joins import join_lookup
 from orderloom.sources.tables import store_table
 from orderloom.workspace import materialize
@@ -48,7 +48,8 @@ class ReturnModel:
         other_folds = cells.groupBy("product_id", "fold").agg(*outcomes).withColumns(
             {name: F.sum(name).over(product) - F.col(name) for name in ("orders", "returns")}
         )
-        examples = join_lookup(cells, other_folds, ["product_id", "fold"]).withColumn("product_log_odds", _log_odds(products))
+        rated = join_lookup(cells, other_folds, ["product_id", "fold"])
+        examples = rated.withColumn("product_log_odds", _log_odds(products))
         regression = LogisticModel.fit(examples, _FEATURES, "returned", F.col("count")) or _PRODUCT_RATE_RULE
         regression.save(orders.sparkSession, folder)
         return cls(products, regression)
@@ -77,8 +78,9 @@ def score_return_risk(orders: DataFrame, folder: str, test_days: int = 90) -> Da
     """Learn from delivered and returned orders, and score and test those of the last ``test_days``."""
     status = F.col("order_status")
     settled = orders.where(status.isin("Delivered", "Returned")).withColumn("returned", status == "Returned")
-    aged = with_age(materialize(settled.drop("order_status")))
+    aged = store_with_age(settled.drop("order_status"))
     model = ReturnModel.fit(aged.where(F.col("age") >= test_days), folder)
     scored = model.score(aged.where(F.col("age") < test_days)).select("record_id", "returned", "return_probability")
-    logger.info("Return model on the last %d days: %s", test_days, measure_quality(scored, "return_probability", "returned"))
+    quality = measure_quality(scored, "return_probability", "returned")
+    logger.info("Return model on the last %d days: %s", test_days, quality)
     return scored

@@ -1,20 +1,23 @@
 """K-means segments of customers by recency, frequency and spend."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.sources.tables import store_table
+from orderloom.sources.tables import small_table, store_table
 from orderloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
+_MODEL_SCHEMA = "means array<double>, deviations array<double>, centres array<array<double>>"
+
 _POINTS_PER_TASK = 200_000
 _MIN_TASKS = 4
 
@@ -57,15 +60,16 @@ class Segmentation:
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add ``segment``: the number, from 1, of the centre nearest to each customer."""
-        located = customers.withColumns({f"_x{axis}": value for axis, value in enumerate(self._coordinates())})
-        distances = (" + ".join(f"pow(_x{axis} - ({value!r}D), 2)" for axis, value in enumerate(centre)) for centre in self.centres)
-        options = ", ".join(f"struct({distance} AS distance, {number} AS segment)" for number, distance in enumerate(distances, 1))
-        return located.selectExpr(*customers.columns, f"array_min(array({options})).segment AS segment")
+        axes = dict(zip(("_x", "_y", "_z"), self._coordinates()))
+        options = (
+            F.struct(_squared_distance(axes, centre).alias("distance"), F.lit(number).alias("segment"))
+            for number, centre in enumerate(self.centres, 1)
+        )
+        return customers.withColumns(axes).withColumn("segment", F.array_min(F.array(*options)).segment).drop(*axes)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as the one-row table ``<folder>/segmentation``."""
-        fields = (F.lit(value).alias(name) for name, value in vars(self).items())
-        store_table(spark.range(1, numPartitions=1).select(*fields), folder, "segmentation")
+        store_table(small_table(spark, _MODEL_SCHEMA, [astuple(self)]), folder, "segmentation")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Segmentation":
@@ -83,3 +87,8 @@ class Segmentation:
         spends = self.assign(customers).groupBy("segment").agg(F.avg(F.log1p("monetary")).alias("spend")).collect()
         ascending = sorted(spends, key=lambda row: (row.spend, row.segment))
         return Segmentation(self.means, self.deviations, [self.centres[row.segment - 1] for row in ascending])
+
+
+def _squared_distance(axes: Iterable[str], centre: list[float]) -> Column:
+    offsets = [F.col(axis) - value for axis, value in zip(axes, centre)]
+    return sum((offset * offset for offset in offsets), F.lit(0.0))

@@ -9,16 +9,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.sources.tables import store_table
+from orderloom.sources.tables import small_table, store_table
+from orderloom.workspace import materialize_with
 
 _INTERCEPT = "(intercept)"
 _SCORE_BINS = 10_000
 
 
-def with_age(orders: DataFrame) -> DataFrame:
-    """Add ``age``: the days from ``order_day`` to the latest day of the stored ``orders``."""
-    today = orders.agg(F.unix_date(F.max("order_day"))).first()[0]
-    return orders.withColumn("age", F.lit(today).cast("int") - F.unix_date("order_day"))
+def store_with_age(orders: DataFrame, latest: str = "order_day") -> DataFrame:
+    """Compute ``orders`` once and add ``age``: the days from ``order_day`` to the highest ``latest`` of all."""
+    stored, today = materialize_with(orders, F.unix_date(F.max(latest)))
+    return stored.withColumn("age", F.lit(today).cast("int") - F.unix_date("order_day"))
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,9 @@ class LogisticModel:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], label: str, weight: Column | None = None):
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], label: str, weight: Column | None = None
+    ) -> "LogisticModel | None":
         """Fit with MLlib; None unless the boolean ``label`` occurs with both outcomes."""
         examples = rows.select(
             array_to_vector(F.array(*features)).alias("features"),
@@ -49,8 +52,7 @@ class LogisticModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as the table ``<folder>/weights``."""
         terms = {_INTERCEPT: self.intercept, **self.weights}
-        by_term = F.map_from_arrays(F.lit(list(terms)), F.lit(list(terms.values())))
-        store_table(spark.range(1, numPartitions=1).select(F.explode(by_term).alias("term", "weight")), folder, "weights")
+        store_table(small_table(spark, "term string, weight double", terms.items()).coalesce(1), folder, "weights")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":

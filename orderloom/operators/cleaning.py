@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import order_day
 from orderloom.functions.money import REVENUE_INPUTS, revenue
 from orderloom.operators.joins import join_lookup
-from orderloom.operators.parsing import evaluate_once, parse_lines
+from orderloom.operators.parsing import parse_lines
+from orderloom.operators.reuse import evaluate_once
 from orderloom.operators.validation import is_valid
 from orderloom.schema import CLEAN_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
 from orderloom.sources.tables import store_table
@@ -87,14 +88,15 @@ def clean_orders(
     return select_priced(distinct, columns)
 
 
-def mark_shared_ids(orders: DataFrame) -> DataFrame:
-    """Add ``shares_id``: whether another row has the same transaction id.
+def mark_shared_ids(records: DataFrame) -> DataFrame:
+    """Add ``shares_id``: whether another row, valid or not, has the same transaction id.
 
-    Few do, so jobs that compare the versions of a transaction can leave the rest unshuffled.
+    Few do, and finding them reads one column, so jobs that compare the versions of a transaction
+    can pass over the rest.
     """
-    counts = orders.groupBy("transaction_id").count()
+    counts = records.groupBy("transaction_id").count()
     shared = counts.where("count > 1").select("transaction_id", F.lit(True).alias("shares_id"))
-    return join_lookup(orders, shared, ["transaction_id"], "left").fillna(False, ["shares_id"])
+    return join_lookup(records, shared, ["transaction_id"], "left").fillna(False, ["shares_id"])
 
 
 def dated(orders: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_lookup
+from orderloom.operators.joins import Lookup
 from orderloom.operators.ordering import with_position
-from orderloom.workspace import materialize, ship_to_executors
+from orderloom.workspace import ship_to_executors
 
 ship_to_executors(__name__)
 
@@ -42,16 +42,16 @@ def shared_baskets(
     marked = contents.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
 
     counts = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("bits"))
-    items = materialize(with_position(counts.where(F.col("baskets") >= min_shared), ["item"]))
-    item_count, row_count = items.agg(F.count("*"), F.sum("baskets")).first()
+    items = Lookup.of(with_position(counts.where(F.col("baskets") >= min_shared), ["item"]))
+    row_count = items.table.agg(F.sum("baskets")).first()[0] or 1
 
-    entries = join_lookup(marked.where("bit = 0"), items.select("item", "position"), ["item"])
+    entries = items.select(item="item", position="position").join_to(marked.where("bit = 0"), ["item"])
     strips = entries.groupBy("basket", F.expr(f"(position - 1) DIV {block_items} AS block")).agg(
         F.collect_list("position").alias("positions")
     )
-    shard = F.pmod(F.xxhash64("basket"), F.lit(math.ceil((row_count or 1) / shard_rows)))
+    shard = F.pmod(F.xxhash64("basket"), F.lit(math.ceil(row_count / shard_rows)))
     cells = (
-        _strip_pairs(strips, several_blocks=item_count > block_items)
+        _strip_pairs(strips, several_blocks=items.row_count > block_items)
         .select(shard.alias("shard"), "block", "other_block", "positions", "other_positions")
         .groupBy("shard", "block", "other_block")
         .applyInArrow(_multiply, "item_position bigint, other_position bigint, shared bigint")
@@ -59,10 +59,8 @@ def shared_baskets(
         .agg(F.sum("shared").alias("shared"))
     )
     for side in ("item", "other"):
-        named = items.select(
-            F.col("item").alias(side), *(F.col(name).alias(f"{side}_{name}") for name in ("position", "baskets", "bits"))
-        )
-        cells = join_lookup(cells, named, [f"{side}_position"])
+        names = {side: "item"} | {f"{side}_{name}": name for name in ("position", "baskets", "bits")}
+        cells = items.select(**names).join_to(cells, [f"{side}_position"])
     return cells.selectExpr(
         "item", "other", "shared + bit_count(item_bits & other_bits) AS shared", "item_baskets", "other_baskets"
     ).where(F.col("shared") >= min_shared)

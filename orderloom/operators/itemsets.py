@@ -15,12 +15,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_lookup
+from orderloom.operators.joins import Lookup
 from orderloom.workspace import ship_to_executors
 
 ship_to_executors(__name__)
 
-SHARD_ROWS = 500_000
+SHARD_ROWS = 100_000
 
 # With a lower threshold per shard, a few very large baskets would make all their subsets candidates.
 _MIN_SHARD_THRESHOLD = 10
@@ -31,12 +31,12 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, shard_rows: int = S
 
     ``contents`` has distinct rows of ``basket`` and a text ``item``, and is read several times.
     """
-    frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    row_count = frequent.agg(F.sum("count")).first()[0] or 0
+    frequent = Lookup.of(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
+    row_count = frequent.table.agg(F.sum("count")).first()[0] or 0
     shards = max(1, min(math.ceil(row_count / shard_rows), min_baskets // _MIN_SHARD_THRESHOLD))
     shard_threshold = math.ceil(min_baskets / shards)
 
-    kept = join_lookup(contents, frequent.select("item"), ["item"], "left_semi")
+    kept = frequent.join_to(contents, ["item"], "left_semi")
 
     def by_shard():
         shard = F.pmod(F.hash("basket"), F.lit(shards)).alias("shard")
@@ -47,7 +47,9 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, shard_rows: int = S
     if shards == 1:
         return found
 
-    candidates = found.select("items").distinct().withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    # The candidates are few but the shards are many, so copying them is spread over the cluster.
+    distinct = found.select("items").repartition(found.sparkSession.sparkContext.defaultParallelism, "items").distinct()
+    candidates = distinct.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     counted = by_shard().cogroup(candidates.groupBy("shard")).applyInPandas(_count, schema)
     return counted.groupBy("items").agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
 

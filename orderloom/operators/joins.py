@@ -1,24 +1,36 @@
 """Joining many rows to a lookup table of unknown size."""
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.skew import find_hot_keys
 from orderloom.workspace import materialize_with
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
-_MAX_HOT_KEYS = 1000
+_FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 
 
+@dataclass(frozen=True)
 class Lookup:
-    """A table that is computed once and measured, so that it can be joined in the way its size allows."""
+    """A stored table of known size, which can therefore be joined in the way that its size allows."""
 
-    def __init__(self, table: DataFrame):
-        self.table, self.row_count, self.size_in_bytes = materialize_with(table, F.count(F.lit(1)), _size(table))
+    table: DataFrame
+    row_count: int
+    size_in_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Compute ``table`` once and measure it in the same pass."""
+        return cls(*materialize_with(table, F.count(F.lit(1)), _size_in_bytes(table)))
+
+    def select(self, **columns: str) -> "Lookup":
+        """Keep some columns, given as ``new_name="old_name"``. The measured size remains a bound."""
+        return replace(self, table=self.table.select(*(F.col(old).alias(new) for new, old in columns.items())))
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join so that a key holding much of ``rows`` never lands in one task.
@@ -33,39 +45,30 @@ class Lookup:
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a `Lookup` that is needed only once."""
-    return Lookup(table).join_to(rows, on, how)
-
-
-def _size(rows: DataFrame) -> Column:
-    """Aggregate: the bytes that ``rows`` take, as a word per value plus what isn't of fixed width."""
-    widths = [
-        f"coalesce(octet_length(CAST({name} AS string)), 0)"
-        for name, kind in rows.dtypes
-        if kind not in ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
-    ]
-    fixed = _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
-    return F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *widths])}), 0)")
+    return Lookup.of(table).join_to(rows, on, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as its share needs.
 
-    One pass with a frequent-items sketch finds the hot keys. Only their lookup rows are copied.
+    Only the hot keys' rows of ``table`` are copied. The salt comes from a row's contents, so a
+    retried task sends every row where the lost one did.
     """
-    key = F.xxhash64(*on)
-    salts = _salts_of_hot_keys(rows.select(key.alias("key")))
-    if not salts:
-        return rows.join(lookup.hint("merge"), list(on), how)
-    by_key = F.map_from_arrays(F.lit(list(salts)).cast("array<bigint>"), F.lit(list(salts.values())))
-    spread = F.coalesce(F.try_element_at(by_key, key), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), spread))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    hot_keys = find_hot_keys(rows, on)
+    if hot_keys is None:
+        return rows.join(table.hint("merge"), list(on), how)
+    salt = F.when(F.col("_pieces") > 1, F.pmod(F.hash(*rows.columns), "_pieces")).otherwise(0)
+    salted = hot_keys.mark(rows).select(*rows.columns, salt.alias("_salt"))
+    copied = hot_keys.mark(table).selectExpr(*table.columns, "explode(sequence(0, _pieces - 1)) AS _salt")
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
-    """Map each key that would fill more than a quarter of a shuffle partition to its salt count."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size, frequent = keys.selectExpr("count(*)", f"approx_top_k(key, {_MAX_HOT_KEYS}, 100000)").first()
-    salts = {key: math.ceil(4 * partitions * count / size) for key, count in frequent}
-    return {key: count for key, count in salts.items() if count > 1}
+def _size_in_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the memory that ``rows`` take, as a word per value plus what isn't of fixed width."""
+    fixed = _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
+    widths = [
+        f"coalesce(octet_length(CAST({name} AS string)), 0)"
+        for name, kind in rows.dtypes
+        if kind not in _FIXED_WIDTH_TYPES
+    ]
+    return F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *widths])}), 0)")

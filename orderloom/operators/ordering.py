@@ -1,153 +1,179 @@
 """Row numbers, running sums and neighbours for groups of any size.
 
-A window sends each group to one task, and a window without groups sends everything there. Here
-the rows are range-partitioned into slices of similar size, so a big group spans many slices.
-Windows run inside each slice, and a table of at most two rows per slice carries counts, sums and
-neighbouring values across the borders.
+A window sends each group to one task, and a window without groups sends everything there. That is
+fine for ordinary groups. Hot groups are range-partitioned into slices of similar size instead.
+Windows run inside each slice, and a small table carries counts, sums and neighbouring values
+across the borders.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from types import MappingProxyType
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.workspace import materialize
+from orderloom.operators.skew import find_hot_keys
+from orderloom.workspace import materialize, materialize_with
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROWS_PER_PARTITION = 2**33
 
-_NONE: Mapping[str, str] = MappingProxyType({})
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+Order = Sequence[Column | str]
 
-def is_first_in_partition(row_id: Column) -> Column:
-    """True for the row that ``monotonically_increasing_id()`` numbered first in its partition."""
-    return row_id % _ROWS_PER_PARTITION == 0
+
+@dataclass(frozen=True)
+class _Scan:
+    """The columns that a scan adds; see `OrderedRows.scan`."""
+
+    running: Mapping[str, str] = field(default_factory=dict)
+    total: Mapping[str, str] = field(default_factory=dict)
+    previous: Mapping[str, str] = field(default_factory=dict)
+    following: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def sums(self) -> dict[str, str]:
+        return {**self.running, **self.total}
+
+    def over(self, window: WindowSpec) -> dict[str, Column]:
+        so_far, whole = window.rowsBetween(Window.unboundedPreceding, 0), window.rowsBetween(*_WHOLE)
+        return {
+            **{name: F.sum(F.expr(value)).over(so_far) for name, value in self.running.items()},
+            **{name: F.sum(F.expr(value)).over(whole) for name, value in self.total.items()},
+            **{name: F.lag(F.expr(value)).over(window) for name, value in self.previous.items()},
+            **{name: F.lead(F.expr(value)).over(window) for name, value in self.following.items()},
+        }
+
+
+@dataclass(frozen=True)
+class _WholeGroups:
+    """Groups that are known to fit one task each."""
+
+    rows: DataFrame
+    by: Sequence[str]
+    order: Order
+
+    def scanned(self, scan: _Scan) -> DataFrame:
+        return self.rows.withColumns(scan.over(Window.partitionBy(*self.by).orderBy(*self.order)))
+
+
+@dataclass(frozen=True)
+class _SlicedGroups:
+    """A few hot groups, stored by `_store_slices`. A *piece* is one group's rows in one slice."""
+
+    rows: DataFrame
+    by: Sequence[str]
+    slices: int
+
+    def scanned(self, scan: _Scan) -> DataFrame:
+        piece = Window.partitionBy("_slice", *self.by).orderBy("_row_id")
+        local = self.rows.repartitionById(max(self.slices, 1), "_slice").withColumns(scan.over(piece))
+        if self.slices <= 1:
+            return local
+        corrected = {
+            **{name: F.expr(f"coalesce({name} + _carry.{name}, {name}, _carry.{name})") for name in scan.sums},
+            **{name: F.expr(f"IF(_row_id = _carry._first, _carry.{name}, {name})") for name in scan.previous},
+            **{name: F.expr(f"IF(_row_id = _carry._last, _carry.{name}, {name})") for name in scan.following},
+        }
+        same_piece = " AND ".join(f"{name} <=> _carry.{name}" for name in ("_slice", *self.by))
+        joined = local.join(F.broadcast(self._carries(scan)), F.expr(same_piece), "left")
+        return joined.withColumns(corrected).drop("_carry")
+
+    def _carries(self, scan: _Scan) -> DataFrame:
+        """What the rest of its group contributes to each piece: fewer rows than slices plus groups."""
+        pieces = self.rows.groupBy(*self.by, "_slice").agg(
+            F.min("_row_id").alias("_first"),
+            F.max("_row_id").alias("_last"),
+            *(F.sum(F.expr(value)).alias(name) for name, value in scan.sums.items()),
+            *(F.max_by(F.expr(value), "_row_id").alias(name) for name, value in scan.previous.items()),
+            *(F.min_by(F.expr(value), "_row_id").alias(name) for name, value in scan.following.items()),
+        )
+        group = Window.partitionBy(*self.by).orderBy("_slice")
+        before, whole = group.rowsBetween(Window.unboundedPreceding, -1), group.rowsBetween(*_WHOLE)
+        carried = (
+            *(F.sum(name).over(before).alias(name) for name in scan.running),
+            *((F.sum(name).over(whole) - F.coalesce(name, F.lit(0))).alias(name) for name in scan.total),
+            *(F.lag(name).over(group).alias(name) for name in scan.previous),
+            *(F.lead(name).over(group).alias(name) for name in scan.following),
+        )
+        return pieces.select(F.struct(*self.by, "_slice", "_first", "_last", *carried).alias("_carry"))
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in a fixed order within the groups named by ``by``; see `in_order`."""
+    """Rows in a fixed order within their groups; see `in_order`."""
 
-    sliced: DataFrame
-    by: tuple[str, ...]
-    border_groups: DataFrame | None
+    parts: Sequence[_WholeGroups | _SlicedGroups]
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop("_slice", "_row_id")
+        return reduce(DataFrame.unionByName, (part.rows.drop("_slice", "_row_id") for part in self.parts))
 
     def where(self, condition: Column | str) -> "OrderedRows":
         """Keep some rows, in the same order."""
-        return replace(self, sliced=self.sliced.where(condition))
-
-    def scan(
-        self,
-        *,
-        running: Mapping[str, str] = _NONE,
-        total: Mapping[str, str] = _NONE,
-        previous: Mapping[str, str] = _NONE,
-        following: Mapping[str, str] = _NONE,
-    ) -> "OrderedRows":
+        return OrderedRows([replace(part, rows=part.rows.where(condition)) for part in self.parts])
+
+    def scan(self, **columns: Mapping[str, str]) -> "OrderedRows":
         """Add columns; each argument maps new column names to SQL expressions.
 
         ``running`` sums up to and including the row, so ``{"position": "1"}`` numbers the rows.
         ``total`` sums the whole group. ``previous`` and ``following`` take the neighbour's value.
         """
-        piece = Window.partitionBy("_slice", *self.by).orderBy("_row_id")
-        so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        local = {
-            **{name: F.sum(F.expr(value)).over(so_far) for name, value in running.items()},
-            **{name: F.sum(F.expr(value)).over(whole) for name, value in total.items()},
-            **{name: F.lag(F.expr(value)).over(piece) for name, value in previous.items()},
-            **{name: F.lead(F.expr(value)).over(piece) for name, value in following.items()},
-        }
-        scanned = self.sliced.withColumns(local)
-        if self.border_groups is None:
-            return replace(self, sliced=scanned)
+        return OrderedRows([replace(part, rows=part.scanned(_Scan(**columns))) for part in self.parts])
 
-        carries = self._carries(running, total, previous, following)
-        joined = scanned.withColumn("_group", self._group()).join(F.broadcast(carries), ["_slice", "_group"], "left")
-        corrected = {
-            **{name: F.expr(f"coalesce({name} + _carry.{name}, {name}, _carry.{name})") for name in {**running, **total}},
-            **{name: F.expr(f"IF(_row_id = _carry._first, _carry.{name}, {name})") for name in previous},
-            **{name: F.expr(f"IF(_row_id = _carry._last, _carry.{name}, {name})") for name in following},
-        }
-        return replace(self, sliced=joined.withColumns(corrected).select(*scanned.columns))
-
-    def _group(self) -> Column:
-        return _group_key(self.by)
-
-    def _carries(self, running, total, previous, following) -> DataFrame:
-        """For each piece of a group that touches a slice border, what its other pieces contribute."""
-        pieces = (
-            self.sliced.withColumn("_group", self._group())
-            .join(F.broadcast(self.border_groups), "_group", "left_semi")
-            .groupBy("_group", "_slice")
-            .agg(
-                F.min("_row_id").alias("_first"),
-                F.max("_row_id").alias("_last"),
-                *(F.sum(F.expr(value)).alias(name) for name, value in {**running, **total}.items()),
-                *(F.max_by(F.expr(value), "_row_id").alias(name) for name, value in previous.items()),
-                *(F.min_by(F.expr(value), "_row_id").alias(name) for name, value in following.items()),
-            )
-        )
-        group = Window.partitionBy("_group").orderBy("_slice")
-        before = group.rowsBetween(Window.unboundedPreceding, -1)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        carry = F.struct(
-            "_first",
-            "_last",
-            *(F.sum(name).over(before).alias(name) for name in running),
-            *((F.sum(name).over(whole) - F.coalesce(name, F.lit(0))).alias(name) for name in total),
-            *(F.lag(name).over(group).alias(name) for name in previous),
-            *(F.lead(name).over(group).alias(name) for name in following),
-        )
-        return pieces.select("_slice", "_group", carry.alias("_carry"))
 
+def in_order(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> OrderedRows:
+    """Put ``rows`` in ``order`` within the groups of ``by``, or as one group.
 
-def in_order(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> OrderedRows:
-    """Sort ``rows`` within the groups of ``by``. ``order`` must leave no ties inside a group.
-
-    The slices are stored, because their borders come from a sample and every later step has to
-    see the same ones.
+    The rows are computed once. Those that tie in ``order`` may come either way round.
     """
-    keys = [*by, *order]
-    numbered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(
-        {"_slice": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()}
-    )
-    sliced = materialize(numbered)
-    if sliced.rdd.getNumPartitions() <= 1:
-        return OrderedRows(sliced, tuple(by), None)
-    # A group that spans slices opens at least one of them.
-    openers = sliced.where(is_first_in_partition(F.col("_row_id"))).select(_group_key(by).alias("_group"))
-    return OrderedRows(sliced, tuple(by), openers)
-
-
-def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``: the row's place from 1 in its group, or among all rows."""
-    ordered = in_order(rows, order, by)
-    if by:
-        return ordered.scan(running={"position": "1"}).rows
-    # Without groups the row id already holds the place in the slice, which saves a shuffle.
-    place = F.col("_row_id") % _ROWS_PER_PARTITION + 1
-    if ordered.border_groups is None:
-        return ordered.sliced.select(*rows.columns, place.alias("position"))
-    sizes = ordered.sliced.groupBy("_slice").count()
-    offsets = sizes.select("_slice", (F.sum("count").over(Window.orderBy("_slice")) - F.col("count")).alias("_offset"))
-    placed = ordered.sliced.join(F.broadcast(offsets), "_slice")
-    return placed.select(*rows.columns, (place + F.col("_offset")).alias("position"))
-
-
-def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int, name: str = "rank") -> DataFrame:
+
+    def sliced(hot_rows: DataFrame) -> _SlicedGroups:
+        slices = _store_slices(hot_rows, [*by, *order])
+        return _SlicedGroups(slices, by, slices.rdd.getNumPartitions())
+
+    if not by:
+        return OrderedRows([sliced(rows)])
+    stored, row_count = materialize_with(rows, F.count(F.lit(1)))
+    hot_keys = find_hot_keys(stored, by, row_count)
+    if hot_keys is None:
+        return OrderedRows([_WholeGroups(stored, by, order)])
+    ordinary, hot = (hot_keys.mark(stored).where(size).drop("_pieces") for size in ("_pieces = 1", "_pieces > 1"))
+    return OrderedRows([_WholeGroups(ordinary, by, order), sliced(hot)])
+
+
+def with_position(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``position``: the row's place among all rows, from 1. This needs no window over them."""
+    slices = _store_slices(rows, order)
+    position = place_in_partition(F.col("_row_id")) + 1
+    if slices.rdd.getNumPartitions() <= 1:
+        return slices.select(*rows.columns, position.alias("position"))
+    rows_before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
+    one_row_per_slice = slices.groupBy("_slice").count().select("_slice", rows_before.alias("_offset"))
+    placed = slices.join(F.broadcast(one_row_per_slice), "_slice")
+    return placed.select(*rows.columns, (position + F.col("_offset")).alias("position"))
+
+
+def top_ranked(rows: DataFrame, order: Order, count: int, name: str = "rank") -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task keeps only its own best rows."""
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return rows.orderBy(*order).limit(count).select(rank.alias(name), "*")
 
 
-def _group_key(by: Sequence[str]) -> Column:
-    """One value per group. A struct joins null-safely, and it also exists when ``by`` is empty."""
-    return F.struct(*by, (F.col("_slice") >= 0).alias("_any"))
+def place_in_partition(row_id: Column) -> Column:
+    """A row's place in its partition, from 0, given its ``monotonically_increasing_id()``."""
+    return row_id % _ROWS_PER_PARTITION
+
+
+def _store_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort into ranges, adding the range's number as ``_slice`` and an ascending ``_row_id``.
+
+    The slices are stored because their borders come from a sample, and every later step and every
+    retried task has to see the same ones.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ranges.withColumns({"_slice": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
+    return materialize(numbered)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import to_integer, to_number
 from orderloom.functions.text import split_plain, split_quoted, strip, unquote
+from orderloom.operators.reuse import evaluate_once
 from orderloom.schema import HEADER, ORDER_COLUMNS
 
 
@@ -22,18 +23,15 @@ def parse_lines(lines: DataFrame, *, quoted: bool = False) -> DataFrame:
     By default every comma separates and quotes are ordinary characters. With ``quoted``, quoted
     fields may hold commas, and a badly quoted line has no fields.
     """
-    split = split_quoted if quoted else split_plain
-    counted = without_headers(lines).withColumn("_fields", split(F.col("line"))).selectExpr(
+    line = F.col("line")
+    fields = F.transform(split_quoted(line), lambda field: strip(unquote(field))) if quoted else split_plain(line)
+    counted = without_headers(lines).withColumn("_fields", fields).selectExpr(
         *lines.columns,
         "CAST(coalesce(array_size(_fields), 0) AS bigint) AS field_count",
         f"IF(array_size(_fields) = {len(ORDER_COLUMNS)}, _fields, NULL) AS _fields",
     )
-    fields = (f"get(_fields, {place})" for place in range(len(ORDER_COLUMNS)))
-    if quoted:
-        texts = (strip(unquote(F.expr(field))) for field in fields)
-    else:
-        texts = (F.expr(f"trim({field})") for field in fields)
-    typed = counted.withColumns(dict(zip(ORDER_COLUMNS, texts))).drop("_fields").withColumns(
+    texts = (f"trim(get(_fields, {place})) AS {name}" for place, name in enumerate(ORDER_COLUMNS))
+    typed = counted.selectExpr(*lines.columns, "field_count", *texts).withColumns(
         {
             "quantity": to_integer(F.col("quantity")),
             "unit_price": to_number(F.col("unit_price")),
@@ -47,14 +45,3 @@ def parse_lines(lines: DataFrame, *, quoted: bool = False) -> DataFrame:
 def to_discount(text: Column) -> Column:
     """A discount field as a number: an empty one means no discount."""
     return to_number(F.when(text == "", "0").otherwise(text))
-
-
-def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Move costly ``columns`` to the end of the row and keep later filters from recomputing them.
-
-    Spark pushes a filter below a projection by pasting each column's expression into every
-    condition that names it, which would split a line dozens of times. It pushes nothing through
-    a generator, and a generator of exactly one row costs next to nothing.
-    """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")

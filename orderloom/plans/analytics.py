@@ -12,7 +12,8 @@ from orderloom.workspace import new_folder
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every mix of month, category, state and payment method."""
-    orders = load_orders(spark, data_dir, "date", "category", "state", "payment_method", "customer_id", "quantity", "revenue")
+    dimensions = ("date", "category", "state", "payment_method")
+    orders = load_orders(spark, data_dir, *dimensions, "customer_id", "quantity", "revenue")
     return totals_as_double(sales.revenue_cube(orders))
 
 
@@ -50,7 +51,8 @@ def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, buyers, discounts, ratings and returns of each listed product."""
-    orders = load_orders(spark, data_dir, "product_id", "customer_id", "quantity", "discount", "order_status", "rating", "revenue")
+    measures = ("quantity", "discount", "rating", "revenue")
+    orders = load_orders(spark, data_dir, "product_id", "customer_id", "order_status", *measures)
     return totals_as_double(products.scorecard(orders, read_table(spark, data_dir, "product_list")))
 
 
@@ -59,7 +61,9 @@ def products_bought_together(spark: SparkSession, data_dir: str, n: int = 5) ->
     return products.bought_together(load_valid_records(spark, data_dir), n)
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str, min_customers: int = 10, min_support: float = 0.01) -> DataFrame:
+def frequent_product_sets(
+    spark: SparkSession, data_dir: str, min_customers: int = 10, min_support: float = 0.01
+) -> DataFrame:
     """All sets of products that many customers have each bought in full, as candidates for bundles."""
     return products.frequent_sets(load_valid_records(spark, data_dir), min_customers, min_support)
 
@@ -71,8 +75,8 @@ def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lifetime profile per customer."""
-    columns = ("customer_id", "date", "product_name", "category", "city", "state", "rating", "revenue", "record_id", "received_at")
-    return totals_as_double(customers.profiles(load_orders(spark, data_dir, *columns)))
+    columns = ("customer_id", "date", "product_name", "category", "city", "state", "rating", "revenue")
+    return totals_as_double(customers.profiles(load_orders(spark, data_dir, *columns, "record_id", "received_at")))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,8 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a customer sketch per month and category, and estimate all wider counts from them."""
     sketches = estimates.customer_sketches(load_orders(spark, data_dir, "date", "category", "customer_id"))
-    return estimates.unique_customers(store_table(sketches, output_dir or new_folder(spark, "sketches"), "customer_sketches"))
+    stored = store_table(sketches, output_dir or new_folder(spark, "sketches"), "customer_sketches")
+    return estimates.unique_customers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def churn_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict who will place no order in the next 90 days, tested on the last 90."""
-    return predict_churn(dated(load_valid_records(spark, data_dir)), f"{output_dir or new_folder(spark, 'models')}/churn_model")
+    orders = dated(load_valid_records(spark, data_dir))
+    return predict_churn(orders, f"{output_dir or new_folder(spark, 'models')}/churn_model")
 
 
 def return_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +38,8 @@ def return_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def rating_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the missing ratings, tested on the rated orders of the last 90 days."""
-    return estimate_ratings(load_orders(spark, data_dir, "record_id", "date", "customer_id", "product_id", "order_status", "rating"))
+    orders = load_orders(spark, data_dir, "record_id", "date", "customer_id", "product_id", "order_status", "rating")
+    return estimate_ratings(orders)
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,9 @@ def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_category_revenue(load_dated_orders(spark, data_dir, "category", "revenue"))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_days: int = 90) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_days: int = 90
+) -> DataFrame:
     """Store five products that each customer hasn't bought yet, learned without the latest orders."""
     recommendations = recommend(dated(load_valid_records(spark, data_dir)), held_out_days=held_out_days)
     return store_table(recommendations, output_dir or new_folder(spark, "models"), "recommendations")

@@ -70,7 +70,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders whose product or place disagrees with the product and city lists."""
-    return records.list_mismatches(*(read_table(spark, data_dir, name) for name in ("order_records", "product_list", "city_list")))
+    tables = (read_table(spark, data_dir, name) for name in ("order_records", "product_list", "city_list"))
+    return records.list_mismatches(*tables)
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: float = 4.0) -> DataFrame:

@@ -82,7 +82,8 @@ def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order amounts of each payment method and day as one list, for matching against settlements."""
-    return totals_as_double(extracts.payment_value_lists(load_orders(spark, data_dir, "payment_method", "date", "revenue")))
+    orders = load_orders(spark, data_dir, "payment_method", "date", "revenue")
+    return totals_as_double(extracts.payment_value_lists(orders))
 
 
 def payment_value_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:

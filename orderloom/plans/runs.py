@@ -17,7 +17,7 @@ from orderloom.schema import CLEAN_COLUMNS
 from orderloom.sources import filesystem
 from orderloom.sources.raw_files import read_cleaned_csv, restore_files, write_cleaned_csv
 from orderloom.sources.tables import read_table
-from orderloom.workspace import materialize, new_folder, scratch_folder
+from orderloom.workspace import new_folder, scratch_folder
 
 
 def full_sales_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def cleaned_csv_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write the cleaned data set as 15-column CSV text and return its lines as read back."""
     folder = output_dir or new_folder(spark, "export")
     lines = read_table(spark, data_dir, "export_lines")
-    write_cleaned_csv(materialize(clean_orders(parse_lines(lines), CLEAN_COLUMNS)), folder)
+    write_cleaned_csv(clean_orders(parse_lines(lines), CLEAN_COLUMNS), folder)
     return read_cleaned_csv(spark, folder)
 
 
@@ -74,11 +74,12 @@ def notebook_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_sources_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean shop exports and catalogue orders together, and report each month by source and overall."""
+    folder = output_dir or new_folder(spark, "combined")
     with scratch_folder(spark, "raw") as scratch:
         exports = restore_files(read_table(spark, data_dir, "export_lines"), scratch, "export_lines")
         if filesystem.exists(spark, f"{data_dir}/catalog_lines.parquet"):
             restore_files(read_table(spark, data_dir, "catalog_lines"), scratch, "catalog_lines")
-        orders = combined.clean_feeds(spark, exports, f"{scratch}/catalog_lines", output_dir or new_folder(spark, "combined"))
+        orders = combined.clean_feeds(spark, exports, f"{scratch}/catalog_lines", folder)
     return totals_as_double(combined.months_by_source(orders))
 
 

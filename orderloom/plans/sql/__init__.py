@@ -27,4 +27,5 @@ def statement(name: str) -> str:
         steps.setdefault(step, text)
 
     include(name)
-    return "WITH RECURSIVE\n" + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    return f"WITH RECURSIVE\n{definitions}\nSELECT * FROM {name}"

@@ -1,6 +1,8 @@
 -- uses: reported_lines
 WITH amounts AS (
-    SELECT category, state, amount::VARCHAR::DECIMAL(38, 10) AS amount FROM reported_lines
+    SELECT category, state,
+           if(abs(amount) < 1e17, amount::VARCHAR, amount::HUGEINT::VARCHAR)::DECIMAL(38, 10) AS amount
+    FROM reported_lines
 ), sums AS (
     SELECT 'categories' AS section, category AS label, sum(amount)::VARCHAR::DOUBLE AS value FROM amounts GROUP BY ALL
     UNION ALL

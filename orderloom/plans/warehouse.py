@@ -15,7 +15,9 @@ from orderloom.workspace import new_folder
 HALF_YEAR_CLOSES = "2023-07-01,2024-01-01,2024-07-01,2025-01-01"
 
 
-def monthly_order_table(spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None) -> DataFrame:
+def monthly_order_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None
+) -> DataFrame:
     """Store the clean orders by month, or rewrite just one ``month``, and return the table's manifest."""
     folder = output_dir or new_folder(spark, "warehouse")
     monthly.store_by_month(load_orders(spark, data_dir, *RECORD_COLUMNS), folder, [month] if month else None)

@@ -9,7 +9,8 @@ from orderloom.functions.money import revenue, share, total
 from orderloom.functions.text import strip
 from orderloom.operators.cleaning import FINGERPRINT, fingerprint, identity_key, select_priced, valid_orders
 from orderloom.operators.joins import join_lookup
-from orderloom.operators.parsing import evaluate_once, parse_lines
+from orderloom.operators.parsing import parse_lines
+from orderloom.operators.reuse import evaluate_once
 from orderloom.operators.validation import MALFORMED, line_faults
 from orderloom.reporting.executive import summable_parts, with_reported_amount
 from orderloom.schema import CLEAN_COLUMNS, HEADER

@@ -13,6 +13,7 @@ from orderloom.operators.joins import join_lookup
 from orderloom.operators.quantiles import medians
 from orderloom.operators.validation import order_faults
 from orderloom.schema import CLEAN_COLUMNS, ORDER_COLUMNS, ORDER_TYPES
+from orderloom.sources.tables import small_table
 from orderloom.workspace import materialize
 
 
@@ -46,7 +47,7 @@ def rule_failures(records: DataFrame) -> DataFrame:
 
 def conflicting_transactions(records: DataFrame) -> DataFrame:
     """Transaction ids with several different clean orders, which all count in the reports."""
-    versions = clean_orders(mark_shared_ids(valid_orders(records)).where("shares_id"))
+    versions = clean_orders(mark_shared_ids(records).where("shares_id"))
     differing = (
         F.expr(f"IF(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)")
         for name in ORDER_COLUMNS
@@ -76,9 +77,8 @@ def column_profile(records: DataFrame) -> DataFrame:
     )
     names = ["column_name", *slots.values()]
     counts = records.selectExpr(f"stack({len(ORDER_TYPES)}, {cells}) AS ({', '.join(names)})").groupBy(*names).count()
-    every_column = records.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(ORDER_COLUMNS))).alias("column_name"), F.lit(0).alias("count")
-    )
+    zeros = [(name, 0) for name in ORDER_COLUMNS]
+    every_column = small_table(records.sparkSession, "column_name string, count bigint", zeros)
 
     count, number = F.col("count"), F.coalesce(F.col("whole").cast("double"), "fraction")
     is_usable = F.coalesce(F.col("text") != "", is_finite(number))
@@ -114,7 +114,7 @@ def list_mismatches(records: DataFrame, products: DataFrame, cities: DataFrame)
         "state": ("listed_state IS NOT NULL AND is_served IS NULL", "state", "listed_state"),
     }
     findings = ", ".join(
-        f"struct({applies} AS applies, '{problem}' AS problem, {found} AS found, CAST({expected} AS string) AS expected)"
+        f"struct({applies} AS applies, '{problem}' AS problem, {found} AS found, string({expected}) AS expected)"
         for problem, (applies, found, expected) in checks.items()
     )
     problems = (

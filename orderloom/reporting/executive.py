@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import to_number
 from orderloom.functions.text import split_quoted, strip, unquote
-from orderloom.operators.parsing import evaluate_once, to_discount
+from orderloom.operators.parsing import to_discount
+from orderloom.operators.reuse import evaluate_once
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.sources import filesystem
 from orderloom.sources.tables import small_table

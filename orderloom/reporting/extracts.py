@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import revenue, total
 from orderloom.operators.cleaning import clean_orders, valid_orders
-from orderloom.operators.joins import join_lookup
-from orderloom.operators.ordering import top_ranked, with_position
+from orderloom.operators.joins import Lookup
+from orderloom.operators.ordering import in_order, top_ranked
+from orderloom.operators.reuse import evaluate_once
 from orderloom.workspace import materialize
 
 DIMENSIONS = ("category", "product_name", "payment_method", "city", "state", "order_status")
@@ -14,12 +15,21 @@ DIMENSIONS = ("category", "product_name", "payment_method", "city", "state", "or
 
 def preview(records: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` clean orders by transaction id. Only the first ``n`` ids get de-duplicated."""
-    first_ids = valid_orders(records).select("transaction_id").distinct().orderBy("transaction_id").limit(n)
+    candidates = records.where(F.col("transaction_id").isin(_first_ids(records, n)))
     shown = ["transaction_id", "product_name", "category", "revenue", "order_status"]
-    orders = clean_orders(join_lookup(records, first_ids, ["transaction_id"], "left_semi"), [*shown, "record_id"])
+    orders = clean_orders(candidates, [*shown, "record_id"])
     return top_ranked(orders, ["transaction_id", "record_id"], n, "position").drop("record_id")
 
 
+def _first_ids(records: DataFrame, n: int) -> list[str]:
+    """The ``n`` lowest ids of valid orders. Nothing is shuffled unless repeats crowd them out."""
+    ids = valid_orders(records).select("transaction_id")
+    lowest = sorted(set(ids.orderBy("transaction_id").take(10 * n)))[:n]
+    if len(lowest) < n:
+        lowest = ids.distinct().orderBy("transaction_id").take(n)
+    return [row.transaction_id for row in lowest]
+
+
 def with_status(orders: DataFrame, status: str) -> DataFrame:
     """The orders whose status is exactly ``status``."""
     return orders.where(F.col("order_status") == status)
@@ -30,11 +40,11 @@ def largest_orders(records: DataFrame) -> DataFrame:
 
     Repeats cannot change a maximum, so only the few winning rows get de-duplicated.
     """
-    priced = valid_orders(records).withColumn("revenue", revenue())
-    peaks = materialize(priced.groupBy("category").agg(F.max("revenue").alias("revenue")))
-    winners = join_lookup(priced, peaks, ["category", "revenue"], "left_semi").drop("revenue")
+    priced = evaluate_once(valid_orders(records).withColumn("revenue", revenue()), "revenue")
+    peaks = Lookup.of(priced.groupBy("category").agg(F.max("revenue").alias("revenue")))
+    winners = peaks.join_to(priced, ["category", "revenue"], "left_semi").drop("revenue")
     orders = clean_orders(winners, ["record_id", "transaction_id", "category", "product_name", "revenue"])
-    return orders.withColumn("is_overall_max", F.col("revenue") == peaks.agg(F.max("revenue")).scalar())
+    return orders.withColumn("is_overall_max", F.col("revenue") == peaks.table.agg(F.max("revenue")).scalar())
 
 
 def dimension_values(orders: DataFrame) -> DataFrame:
@@ -66,7 +76,7 @@ def _repeat_amount(run: Column) -> Column:
 
 def payment_value_pages(orders: DataFrame, page_size: int = 1000) -> DataFrame:
     """`payment_value_lists` cut into numbered pages of at most ``page_size`` amounts."""
-    placed = with_position(orders, ["revenue", "record_id"], ["payment_method", "date"])
+    placed = in_order(orders, ["revenue", "record_id"], ["payment_method", "date"]).scan(running={"position": "1"}).rows
     return placed.groupBy("payment_method", "date", F.expr(f"(position - 1) DIV {page_size} + 1 AS page")).agg(
         F.sort_array(F.collect_list(F.col("revenue").cast("double"))).alias("revenues"),
         F.count("*").alias("transaction_count"),

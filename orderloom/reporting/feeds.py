@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import rounded_ratio, total
 from orderloom.reporting import reports
-from orderloom.reporting.reports import SUMMARY_LABELS, Report, as_metrics, listed_order
-from orderloom.reporting.series import series, stack
+from orderloom.reporting.reports import SUMMARY_LABELS, Report
+from orderloom.reporting.series import metric_series, series, stack
 from orderloom.sources.csv_files import write_csv
 
 logger = logging.getLogger(__name__)
@@ -105,7 +105,7 @@ def dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
     figures = summary.agg(
         *(total(F.when(F.col("metric") == SUMMARY_LABELS[name], F.col("value"))).alias(name) for name in KPI_LABELS)
     )
-    kpis = series("kpi", as_metrics(figures, KPI_LABELS), "metric", "value", listed_order("metric", list(KPI_LABELS.values())))
+    kpis = metric_series("kpi", figures, KPI_LABELS)
     share = rounded_ratio(F.col("value") * 100, F.col("series_value"), places=1)
     return stack([kpis, *(panel.points(spark, folder) for panel in PANELS)]).select(
         F.col("series").alias("panel"),

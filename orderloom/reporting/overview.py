@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import clean_lines
 from orderloom.reporting import reports
-from orderloom.reporting.series import series, stack
+from orderloom.reporting.series import metric_series, series, stack
 from orderloom.schema import TEXT_COLUMNS
 from orderloom.workspace import scratch_folder
 
@@ -35,12 +35,11 @@ def overview_of_lines(lines: DataFrame) -> DataFrame:
 def overview(orders: DataFrame, top_n: int = 10, months: int = 12) -> DataFrame:
     """Seven totals, then revenue by category, top product, top city, payment, status and first month."""
     figures = reports.headline_figures(orders, F.count_distinct("city").alias("unique_cities"))
-    totals = reports.as_metrics(figures, _TOTAL_LABELS)
     top_products, top_cities = (reports.top_by_revenue(orders, name, top_n) for name in ("product_name", "city"))
     first_months = reports.monthly_revenue(orders).orderBy("year_month").limit(months)
     revenue, highest_first = "total_revenue", "-total_revenue"
     sections = [
-        series("totals", totals, "metric", "value", reports.listed_order("metric", list(_TOTAL_LABELS.values()))),
+        metric_series("totals", figures, _TOTAL_LABELS),
         series("category", reports.revenue_by(orders, "category"), "category", revenue),
         series("top_products", top_products, "product_name", revenue, highest_first),
         series("top_cities", top_cities, "city", revenue, highest_first),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_prefix
 from orderloom.functions.money import rounded_ratio, total
+from orderloom.functions.numbers import decimal_text
 from orderloom.operators.ordering import top_ranked
 from orderloom.schema import TOTAL_TYPE
 from orderloom.sources import filesystem
@@ -28,6 +29,7 @@ SUMMARY_LABELS = {
     "unique_products": "Unique Products",
     "unique_customers": "Unique Customers",
 }
+MONEY_FIGURES = ("total_revenue", "avg_order_value")
 
 
 def headline_figures(orders: DataFrame, *extras: Column) -> DataFrame:
@@ -69,7 +71,9 @@ def revenue_by(orders: DataFrame, dimension: str) -> DataFrame:
 
 def sales_by(orders: DataFrame, dimension: Column | str) -> DataFrame:
     """``total_revenue`` and ``transaction_count`` of each value of ``dimension``."""
-    return orders.groupBy(dimension).agg(total("revenue").alias("total_revenue"), F.count("*").alias("transaction_count"))
+    return orders.groupBy(dimension).agg(
+        total("revenue").alias("total_revenue"), F.count("*").alias("transaction_count")
+    )
 
 
 def top_by_revenue(orders: DataFrame, dimension: str, n: int = 10) -> DataFrame:
@@ -131,9 +135,7 @@ class Report:
         """
         written = Observation()
         rows = self.ordered(self.build(orders)).observe(written, F.count(F.lit(1)).alias("rows"))
-        amounts = [name for name, kind in rows.dtypes if kind == TOTAL_TYPE]
-        trimmed = {name: F.regexp_replace(F.col(name).cast("string"), r"\.00$|0$", "") for name in amounts}
-        write_csv(rows.withColumns(trimmed), folder, self.name)
+        write_csv(_with_amounts_as_text(rows), folder, self.name)
         logger.info("Wrote report %s: %d rows", self.name, written.get["rows"])
 
     def exists(self, spark: SparkSession, folder: str) -> bool:
@@ -147,6 +149,15 @@ class Report:
         return read_csv(spark, folder, self.name, self.schema)
 
 
+def _with_amounts_as_text(rows: DataFrame) -> DataFrame:
+    """Spell money as ``30.0`` or ``28.5``, and the counts among the summary's values as whole numbers."""
+    texts = {name: decimal_text(F.col(name)) for name, kind in rows.dtypes if kind == TOTAL_TYPE}
+    if "metric" in rows.columns:
+        is_money = F.col("metric").isin([SUMMARY_LABELS[name] for name in MONEY_FIGURES])
+        texts["value"] = F.when(is_money, texts["value"]).otherwise(F.floor("value").cast("string"))
+    return rows.withColumns(texts)
+
+
 def _revenue_report(dimension: str, precedence: str | None) -> Report:
     return Report(
         name=f"revenue_by_{dimension}",

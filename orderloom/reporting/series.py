@@ -6,22 +6,30 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.ordering import in_order
-from orderloom.reporting.reports import Report
+from orderloom.reporting.reports import Report, as_metrics, listed_order
 from orderloom.schema import TOTAL_TYPE
 
 
 def series(name: str, rows: DataFrame, label: str, value: str, precedence: str | None = None) -> DataFrame:
     """One series. Its points go by the SQL number ``precedence``, if given, and then by label."""
-    optional = {"transaction_count": "bigint", "avg_transaction_value": TOTAL_TYPE}
+    optional = (
+        f"CAST({column if column in rows.columns else 'NULL'} AS {kind}) AS {column}"
+        for column, kind in {"transaction_count": "bigint", "avg_transaction_value": TOTAL_TYPE}.items()
+    )
     return rows.selectExpr(
         f"'{name}' AS series",
         f"CAST({precedence or 0} AS {TOTAL_TYPE}) AS precedence",
         f"{label} AS label",
         f"CAST({value} AS {TOTAL_TYPE}) AS value",
-        *(f"CAST({column if column in rows.columns else 'NULL'} AS {kind}) AS {column}" for column, kind in optional.items()),
+        *optional,
     )
 
 
+def metric_series(name: str, figures: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """One row of ``figures`` as a series of the columns in ``labels``, in that order."""
+    return series(name, as_metrics(figures, labels), "metric", "value", listed_order("metric", list(labels.values())))
+
+
 def stack(parts: Sequence[DataFrame]) -> DataFrame:
     """Join several `series`, adding each point's ``position`` and the totals of its series."""
     ordered = in_order(reduce(DataFrame.unionByName, parts), ["precedence", "label"], ["series"])

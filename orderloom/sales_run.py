@@ -5,22 +5,19 @@ import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.config import RunConfig
 from orderloom.operators.cleaning import StageCounts, clean_lines
 from orderloom.reporting.feeds import write_chart_data
-from orderloom.reporting.reports import SUMMARY, SUMMARY_LABELS, all_reports, write_reports
+from orderloom.reporting.reports import MONEY_FIGURES, SUMMARY, SUMMARY_LABELS, all_reports, write_reports
 from orderloom.sources import filesystem
 from orderloom.sources.raw_files import read_lines, write_cleaned_csv
-from orderloom.sources.tables import read_table
+from orderloom.sources.tables import read_table, small_table
 from orderloom.synthetic.orders import CATALOG_FOLDER, SHOP_FOLDER, write_catalog_orders, write_shop_orders
 from orderloom.workspace import run_together, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_MONEY_FIGURES = ("total_revenue", "avg_order_value")
-
 
 def run_sales(spark: SparkSession, config: RunConfig) -> DataFrame:
     """Run everything and return one row: the raw and valid line counts and the headline figures.
@@ -37,9 +34,9 @@ def run_sales(spark: SparkSession, config: RunConfig) -> DataFrame:
         **{name: summary[label] for name, label in SUMMARY_LABELS.items()},
     }
     logger.info("Sales run finished in %.1f s; outputs are in %s", time.monotonic() - started, config.output_dir)
-    return spark.range(1, numPartitions=1).select(
-        *(F.lit(value).cast("double" if name in _MONEY_FIGURES else "bigint").alias(name) for name, value in figures.items())
-    )
+    schema = ", ".join(f"{name} {'double' if name in MONEY_FIGURES else 'bigint'}" for name in figures)
+    row = [float(value) if name in MONEY_FIGURES else int(value) for name, value in figures.items()]
+    return small_table(spark, schema, [row])
 
 
 def _ingest_catalog(spark: SparkSession, config: RunConfig) -> None:
@@ -59,7 +56,9 @@ def _clean_and_report(spark: SparkSession, config: RunConfig) -> StageCounts:
     with scratch_folder(spark, "cleaning") as scratch:
         orders, counts = clean_lines(lines, scratch)
         run_together(
-            spark, partial(write_reports, orders, config.output_dir, reports), partial(write_cleaned_csv, orders, config.output_dir)
+            spark,
+            partial(write_reports, orders, config.output_dir, reports),
+            partial(write_cleaned_csv, orders, config.output_dir),
         )
     write_chart_data(spark, config.output_dir)
     return counts

@@ -20,7 +20,6 @@ ORDER_TYPES = {
 
 ORDER_COLUMNS = tuple(ORDER_TYPES)
 TEXT_COLUMNS = tuple(name for name, kind in ORDER_TYPES.items() if kind == "string")
-NUMBER_COLUMNS = tuple(name for name in ORDER_COLUMNS if name not in TEXT_COLUMNS)
 CLEAN_COLUMNS = (*ORDER_COLUMNS, "revenue")
 
 HEADER = ",".join(ORDER_COLUMNS)

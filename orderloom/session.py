@@ -30,10 +30,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_settings(cores: int) -> dict[str, str]:
-    """Settings for one machine: as many partitions as cores, and small files split across them."""
+def local_settings(cores: int, memory_gb: int = 8) -> dict[str, str]:
+    """Settings for one machine: a partition per core, small files split, and a JVM tuned for throughput."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": f"{memory_gb}g",
+        "spark.driver.extraJavaOptions": (
+            f"-Xms{memory_gb * 512}m -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "512k",
     }

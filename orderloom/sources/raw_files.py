@@ -4,12 +4,13 @@ Raw exports are too dirty for a CSV parser, which would skip blank lines and let
 swallow the lines after it. They are read as text, so that every line is accounted for.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import decimal_text, shortest_text
-from orderloom.operators.ordering import is_first_in_partition
-from orderloom.schema import CLEAN_COLUMNS
+from orderloom.operators.ordering import place_in_partition
+from orderloom.schema import CLEAN_COLUMNS, HEADER
+from orderloom.sources.tables import small_table
 
 CLEANED_HEADER = ",".join(CLEAN_COLUMNS)
 CLEANED_FOLDER = "cleaned_data"
@@ -32,14 +33,20 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def restore_files(archive: DataFrame, folder: str, name: str) -> str:
-    """Write a table of archived lines back out as raw CSV files, and return their folder."""
+    """Write a table of archived lines back out as raw CSV files, and return their folder.
+
+    Each file starts with the header, because readers drop a byte order mark from a first line.
+    """
     path = f"{folder}/{name}"
-    archive.select("line").write.text(path)
+    archive.select(_after_header(F.col("line"), HEADER)).write.option("maxRecordsPerFile", 0).text(path)
     return path
 
 
 def write_cleaned_csv(orders: DataFrame, folder: str) -> None:
-    """Write clean orders as 15 unquoted fields a line, with ``None`` for a missing rating."""
+    """Write clean orders as 15 unquoted fields a line, with ``None`` for a missing rating.
+
+    Every task writes one file that starts with the header. No orders give just a header.
+    """
     texts = orders.withColumns(
         {
             "quantity": F.col("quantity").cast("string"),
@@ -49,7 +56,15 @@ def write_cleaned_csv(orders: DataFrame, folder: str) -> None:
             "revenue": decimal_text(F.col("revenue")),
         }
     )
-    _write_lines(texts, F.concat_ws(",", *CLEAN_COLUMNS), CLEANED_HEADER, f"{folder}/{CLEANED_FOLDER}")
+    lines = texts.select(_after_header(F.concat_ws(",", *CLEAN_COLUMNS), CLEANED_HEADER))
+
+    def replace_files(rows: DataFrame) -> None:
+        rows.write.mode("overwrite").option("maxRecordsPerFile", 0).text(f"{folder}/{CLEANED_FOLDER}")
+
+    written = Observation()
+    replace_files(lines.observe(written, F.count(F.lit(1)).alias("rows")))
+    if written.get["rows"] == 0:
+        replace_files(small_table(orders.sparkSession, "line string", [[CLEANED_HEADER]]))
 
 
 def read_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,11 +72,7 @@ def read_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, f"{folder}/{CLEANED_FOLDER}").where(F.col("line") != CLEANED_HEADER)
 
 
-def _write_lines(rows: DataFrame, line: Column, header: str, path: str) -> None:
-    """Write one file per partition, each starting with ``header``; no rows give one such file."""
-    if rows.isEmpty():
-        text = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-    else:
-        opening = F.when(is_first_in_partition(F.monotonically_increasing_id()), header)
-        text = rows.select(F.concat_ws("\n", opening, line))
-    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+def _after_header(line: Column, header: str) -> Column:
+    """``line``, preceded by ``header`` if it is the first that its task writes."""
+    is_first = place_in_partition(F.monotonically_increasing_id()) == 0
+    return F.concat_ws("\n", F.when(is_first, header), line)

@@ -111,6 +111,14 @@ class KeyedTable(AppendTable):
         kept = snapshot.join(changes, self.key, "left_anti")
         return self._newest(changes, len(live) - 1).unionByName(kept)
 
+    def history(self) -> DataFrame:
+        """All versions from one scan: each stored row is current from ``from_version`` until ``until_version``."""
+        rows = self._scan(self.versions).withColumn("from_version", F.substring_index("commit", "-", 1).cast("bigint"))
+        replaced = F.lead("from_version").over(Window.partitionBy(*self.key).orderBy("from_version"))
+        superseded = (F.when(F.col("from_version") < snapshot, snapshot) for snapshot in self._snapshots())
+        until = F.least(replaced, *superseded, F.lit(self.latest_version + 1))
+        return rows.withColumn("until_version", until).drop("commit")
+
     def live_rows(self) -> DataFrame:
         """The current rows mixed with those they replaced since the last snapshot: a plain scan."""
         return self._scan(self._live_versions()).drop("commit")
@@ -125,9 +133,12 @@ class KeyedTable(AppendTable):
     def _live_versions(self, version: int | None = None) -> list[int]:
         """The last snapshot up to ``version`` and the upserts after it."""
         versions = self._versions_up_to(version)
-        snapshot = max((v for v in versions if "-full-" in self._folders[v]), default=0)
+        snapshot = max(set(versions).intersection(self._snapshots()), default=0)
         return [v for v in versions if v >= snapshot]
 
+    def _snapshots(self) -> list[int]:
+        return [version for version, name in self._folders.items() if "-full-" in name]
+
     def _newest(self, rows: DataFrame, commits: int) -> DataFrame:
         if commits > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))

@@ -25,7 +25,8 @@ class LineCleaner(StreamJob):
         self.table = AppendTable(spark, f"{folder}/clean_lines", f"{CLEAN_SCHEMA}, first_landed_at timestamp_ntz")
 
     def changes(self, lines: DataFrame) -> DataFrame:
-        return new_orders(parse_lines(lines), CLEAN_COLUMNS, "landed_at").withColumnRenamed("landed_at", "first_landed_at")
+        orders = new_orders(parse_lines(lines), CLEAN_COLUMNS, "landed_at")
+        return orders.withColumnRenamed("landed_at", "first_landed_at")
 
     def commit(self, batch: DataFrame, version: int) -> None:
         self.table.append(batch, version)
@@ -55,8 +56,8 @@ class QualityMonitor(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/daily_quality", self.SCHEMA, ["received_day"])
 
     def changes(self, records: DataFrame) -> DataFrame:
-        judged = records.select(
-            F.col("received_at").cast("date").alias("received_day"), is_invalid().alias("invalid"), order_day().alias("day"), "rating"
+        judged = records.withColumns(
+            {"received_day": F.col("received_at").cast("date"), "invalid": is_invalid(), "day": order_day()}
         )
         days = judged.groupBy("received_day").agg(
             F.expr("count(*) AS row_count"),
@@ -66,9 +67,11 @@ class QualityMonitor(StreamJob):
             F.expr("count_if(NOT invalid AND rating IS NULL) AS unrated_rows"),
         )
         invalid, rows = F.col("invalid_rows"), F.col("row_count")
-        return days.withColumns({"invalid_share": invalid / rows, "alert": invalid * 100 > rows * self.max_invalid_percent})
+        alert = invalid * 100 > rows * self.max_invalid_percent
+        return days.withColumns({"invalid_share": invalid / rows, "alert": alert})
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        self.table.upsert(batch.hint("rebalance"), version)
-        for day in sorted(batch.where("alert").collect()):
-            logger.warning("%d of %d records received on %s are invalid", day.invalid_rows, day.row_count, day.received_day)
+        with self.staged(batch) as days:
+            for day in sorted(days.where("alert").collect()):
+                logger.warning("%s: %d of %d records are invalid", day.received_day, day.invalid_rows, day.row_count)
+            self.table.upsert(days.hint("rebalance"), version)

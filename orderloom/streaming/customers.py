@@ -27,20 +27,27 @@ class CustomerTotals(StreamJob):
         return new_orders(records, ["customer_id", "revenue"], "received_at")
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        # The stored row acts as an opening balance in front of the batch's orders.
-        moments = batch.groupBy("customer_id", F.col("received_at").alias("last_order_at")).agg(
-            F.count("*").alias("transaction_count"), total("revenue").alias("total_spend"), F.lit(True).alias("is_new")
+        with self.staged(batch) as orders:
+            self.table.upsert(self._new_totals(orders), version)
+
+    def _new_totals(self, orders: DataFrame) -> DataFrame:
+        """The totals of the customers with new ``orders``. A stored row is their opening balance."""
+        entries = orders.selectExpr(
+            "customer_id",
+            "1L AS transaction_count",
+            "revenue AS total_spend",
+            "received_at AS last_order_at",
+            "true AS is_new",
         )
-        ledger = moments.unionByName(self.table.lookup(batch), allowMissingColumns=True)
-        balances = in_order(ledger, ["is_new", "last_order_at"], ["customer_id"]).scan(running={"balance": "total_spend"})
+        ledger = entries.unionByName(self.table.lookup(orders), allowMissingColumns=True)
+        ordered = in_order(ledger, ["is_new", "last_order_at", "total_spend"], ["customer_id"])
         reached_at = F.min(F.when(F.col("balance") >= self.high_value, F.col("last_order_at")))
-        customers = balances.rows.groupBy("customer_id").agg(
+        return ordered.scan(running={"balance": "total_spend"}).rows.groupBy("customer_id").agg(
             F.sum("transaction_count").alias("transaction_count"),
             total("total_spend").alias("total_spend"),
             F.max("last_order_at").alias("last_order_at"),
             F.coalesce(F.min("high_value_at"), reached_at).alias("high_value_at"),
         )
-        self.table.upsert(customers, version)
 
 
 class ShoppingSessions(StreamJob):
@@ -64,16 +71,21 @@ class ShoppingSessions(StreamJob):
         return new_orders(records, ["customer_id", "revenue"], "received_at")
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        gap = F.expr(f"INTERVAL {self.gap}")
         intervals = batch.groupBy("customer_id", F.window("received_at", self.gap)).agg(
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
             F.count("*").alias("transaction_count"),
             total("revenue").alias("total_revenue"),
         )
-        earliest = batch.agg(F.min("received_at") - gap).scalar()
+        with self.staged(intervals.drop("window")) as staged:
+            self.table.upsert(self._changed_sessions(staged), version)
+
+    def _changed_sessions(self, intervals: DataFrame) -> DataFrame:
+        """Join new ``intervals`` to each other and to the stored visits that they can reach."""
+        gap = F.expr(f"INTERVAL {self.gap}")
+        earliest = intervals.agg(F.min("first_at") - gap).scalar()
         within_reach = self.result().where(F.col("last_at") >= earliest).withColumn("is_stored", F.lit(True))
-        pieces = intervals.drop("window").unionByName(within_reach, allowMissingColumns=True)
+        pieces = intervals.unionByName(within_reach, allowMissingColumns=True)
 
         timeline = Window.partitionBy("customer_id").orderBy("first_at", "is_stored")
         reach = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + gap
@@ -86,7 +98,7 @@ class ShoppingSessions(StreamJob):
         )
         # An order that comes out of turn can join a stored visit to an earlier one; its row is blanked.
         absorbed = assigned.where("is_stored AND first_at <> session").select("customer_id", "first_at")
-        self.table.upsert(sessions.unionByName(absorbed, allowMissingColumns=True), version)
+        return sessions.unionByName(absorbed, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
         return self.table.read().where("last_at IS NOT NULL")

@@ -1,7 +1,8 @@
 """What all streaming jobs share: exactly-once commits and de-duplication without a time limit."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.operators.cleaning import identity_key, select_priced, valid_orders
 from orderloom.sources.versioned import AppendTable
+from orderloom.workspace import scratch_folder
 
 
 class StreamJob(ABC):
@@ -32,7 +34,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def commit(self, batch: DataFrame, version: int) -> None:
-        """Write one batch of `changes` as ``version`` of the table."""
+        """Write one batch of `changes` as ``version`` of the table.
+
+        Reading the batch advances the stream's state, so it must be read exactly once and in full.
+        `staged` gives a copy without that restriction.
+        """
 
     def result(self) -> DataFrame:
         """The job's answer as of its last commit."""
@@ -43,6 +49,16 @@ class StreamJob(ABC):
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self._take_batch)
         return [self._launch(writer, "checkpoint", available_now)]
 
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Keep rows of a batch as files for the ``with`` block.
+
+        Files have a known size, so Spark can join a small batch to a large table without shuffling it.
+        """
+        with scratch_folder(self.spark, "batch") as scratch:
+            rows.write.parquet(f"{scratch}/rows")
+            yield self.spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
+
     def _launch(self, writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
         if available_now:
             writer = writer.trigger(availableNow=True)
@@ -50,14 +66,11 @@ class StreamJob(ABC):
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + self.first_version
-        batch.persist()
-        try:
-            # Stateful steps save their state only when the batch is read in full, even a repeated one.
+        if version in self.table.versions:
+            # The table has this batch already, but the stream's state doesn't until it is read.
             batch.write.format("noop").mode("append").save()
-            if version not in self.table.versions:
-                self.commit(batch, version)
-        finally:
-            batch.unpersist()
+        else:
+            self.commit(batch, version)
 
 
 def first_sightings(stream: DataFrame, key: Sequence[Column | str], time: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Revenue reports that stay current while orders arrive."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,22 @@ from orderloom.sources.versioned import KeyedTable
 from orderloom.streaming.job import StreamJob, new_orders
 
 
-def add_to(table: KeyedTable, increments: DataFrame, version: int) -> None:
-    """Add ``increments`` to the table's sums, rewriting only the keys that they touch."""
-    sums = (F.sum(name).alias(name) for name in increments.columns if name not in table.key)
-    table.upsert(increments.unionByName(table.lookup(increments)).groupBy(*table.key).agg(*sums), version)
+class RunningSums(StreamJob):
+    """A job whose table holds sums by key. A batch rewrites only the keys that it adds to."""
+
+    table: KeyedTable
 
+    @abstractmethod
+    def increments(self, batch: DataFrame) -> DataFrame:
+        """What the batch adds to each key."""
+
+    def commit(self, batch: DataFrame, version: int) -> None:
+        with self.staged(self.increments(batch)) as added:
+            sums = (F.sum(name).alias(name) for name in added.columns if name not in self.table.key)
+            self.table.upsert(added.unionByName(self.table.lookup(added)).groupBy(*self.table.key).agg(*sums), version)
 
-class MonthlyRevenue(StreamJob):
+
+class MonthlyRevenue(RunningSums):
     """The monthly revenue report over a stream of raw lines. No month is ever closed to late orders."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,14 +38,17 @@ class MonthlyRevenue(StreamJob):
     def changes(self, lines: DataFrame) -> DataFrame:
         return new_orders(parse_lines(lines), MONTHS.needs, "landed_at")
 
-    def commit(self, batch: DataFrame, version: int) -> None:
-        add_to(self.table, MONTHS.build(batch), version)
+    def increments(self, batch: DataFrame) -> DataFrame:
+        return MONTHS.build(batch)
 
 
-class RollingCategoryRevenue(StreamJob):
+class RollingCategoryRevenue(RunningSums):
     """Each category's sales by arrival time, in windows of ``days`` that start at every midnight."""
 
-    SCHEMA = f"window_start date, category string, transaction_count bigint, total_quantity bigint, total_revenue {TOTAL_TYPE}"
+    SCHEMA = (
+        "window_start date, category string, "
+        f"transaction_count bigint, total_quantity bigint, total_revenue {TOTAL_TYPE}"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7):
         super().__init__(spark, folder)
@@ -44,10 +58,12 @@ class RollingCategoryRevenue(StreamJob):
     def changes(self, records: DataFrame) -> DataFrame:
         return new_orders(records, ["category", "quantity", "revenue"], "received_at")
 
-    def commit(self, batch: DataFrame, version: int) -> None:
+    def increments(self, batch: DataFrame) -> DataFrame:
         # Summing by day first means that daily totals, not orders, are copied into each window.
         daily = batch.groupBy(F.col("received_at").cast("date").alias("day"), "category").agg(
-            F.count("*").alias("transaction_count"), F.sum("quantity").alias("total_quantity"), total("revenue").alias("total_revenue")
+            F.count("*").alias("transaction_count"),
+            F.sum("quantity").alias("total_quantity"),
+            total("revenue").alias("total_revenue"),
         )
         spread = daily.withColumn("days_in", F.explode(F.sequence(F.lit(0), F.lit(self.days - 1))))
-        add_to(self.table, spread.withColumn("window_start", F.date_sub("day", "days_in")).drop("day", "days_in"), version)
+        return spread.withColumn("window_start", F.date_sub("day", "days_in")).drop("day", "days_in")

@@ -9,7 +9,13 @@ from orderloom.schema import REVENUE_TYPE
 from orderloom.sources.tables import TABLE_SCHEMAS
 from orderloom.sources.versioned import AppendTable
 from orderloom.streaming.job import StreamJob, first_sightings
-from orderloom.warehouse.current_orders import current_orders, is_usable_update, merge_records, merge_updates, state_table
+from orderloom.warehouse.current_orders import (
+    current_orders,
+    is_usable_update,
+    merge_records,
+    merge_updates,
+    state_table,
+)
 
 
 class OrderUpserts(StreamJob):
@@ -31,8 +37,9 @@ class OrderUpserts(StreamJob):
         return updates
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        self.quarantine.append(batch.where(~is_usable_update()), version)
-        merge_updates(self.table, batch, version)
+        with self.staged(batch) as updates:
+            self.quarantine.append(updates.where(~is_usable_update()), version)
+            merge_updates(self.table, updates, version)
 
     def result(self) -> DataFrame:
         return current_orders(self.table)
@@ -63,23 +70,31 @@ class QuickCancellations(StreamJob):
             *identity_key(["transaction_id", "customer_id", "order_status"]), revenue().alias("revenue"), "received_at"
         )
         cancellations = updates.where("NOT is_deleted AND order_status = 'Cancelled' AND transaction_id <> ''")
-        both = orders.unionByName(cancellations.select("update_id", "transaction_id", "changed_at"), allowMissingColumns=True)
+        both = orders.unionByName(
+            cancellations.select("update_id", "transaction_id", "changed_at"), allowMissingColumns=True
+        )
         return first_sightings(both, both.drop("received_at").columns, "received_at").drop(*FINGERPRINT)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        self.arrivals.append(batch, version)
+        with self.staged(batch) as arrived:
+            self.arrivals.append(arrived, version)
+            self.table.append(self._new_matches(arrived, version), version)
+
+    def _new_matches(self, arrived: DataFrame, version: int) -> DataFrame:
+        """New cancellations with all orders so far, and new orders with the earlier cancellations."""
         reach = f"INTERVAL {self.hours} HOURS"
-        order_span, cancellation_span = batch.selectExpr(
+        order_span, cancellation_span = arrived.selectExpr(
             f"CAST(array(min(changed_at) - {reach}, max(changed_at)) AS array<string>)",
             f"CAST(array(min(received_at), max(received_at) + {reach}) AS array<string>)",
         ).first()
-        matches = self._match(self._stored(version, "received_at", order_span), batch)
-        if version > self.first_version:
-            matches = matches.unionByName(self._match(batch, self._stored(version - 1, "changed_at", cancellation_span)))
-        self.table.append(matches, version)
+        matches = self._match(self._stored(version, "received_at", order_span), arrived)
+        if version == self.first_version:
+            return matches
+        return matches.unionByName(self._match(arrived, self._stored(version - 1, "changed_at", cancellation_span)))
 
     def _stored(self, version: int, time: str, span: list[str | None]) -> DataFrame:
-        return self.arrivals.read(version).where(F.col(time).between(*(F.lit(end).cast("timestamp_ntz") for end in span)))
+        start, end = (F.lit(moment).cast("timestamp_ntz") for moment in span)
+        return self.arrivals.read(version).where(F.col(time).between(start, end))
 
     def _match(self, orders: DataFrame, cancellations: DataFrame) -> DataFrame:
         """Join on the id and the day of arrival, so that even a hot id meets only rows close in time."""
@@ -91,4 +106,5 @@ class QuickCancellations(StreamJob):
             "changed_at",
             f"explode(sequence(unix_date(date({earliest})), unix_date(date(changed_at)))) AS day",
         )
-        return arrived.join(cancelled, ["transaction_id", "day"]).where(f"received_at BETWEEN {earliest} AND changed_at")
+        near = arrived.join(cancelled, ["transaction_id", "day"])
+        return near.where(f"received_at BETWEEN {earliest} AND changed_at")

@@ -4,12 +4,13 @@ import math
 from dataclasses import astuple, dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.draws import Draws
-from orderloom.operators.joins import join_lookup
+from orderloom.operators.joins import Lookup
 from orderloom.operators.ordering import with_position
+from orderloom.workspace import materialize_with
 
 # The columns that can go missing, and the out-of-range values that can be planted.
 MISSABLE_COLUMNS = ("rating", "payment_method", "city", "state", "discount")
@@ -35,50 +36,67 @@ class DirtRates:
 
 
 def inject_dirt(orders: DataFrame, key: str, rates: DirtRates = DirtRates(), seed: int = 0) -> DataFrame:
-    """Damage orders that the unique column ``key`` identifies; see `damage_numbered`."""
-    numbered = with_position(orders, [key])
-    return damage_numbered(numbered, numbered.count(), rates, seed).drop("position", "copy_no")
+    """Damage orders that the unique column ``key`` identifies, and add copies marked ``is_copy``.
+
+    The orders queue up in random order, and the damage from `plan_damage` goes to the front of the
+    queue. That is the same as hitting random rows, but only the front has to be sorted.
+    """
+    stored, count = materialize_with(orders, F.count(F.lit(1)))
+    planned = plan_damage(orders.sparkSession, count, rates, seed).withColumnRenamed("position", "_hit")
+    damage = Lookup.of(with_position(planned, ["_hit"]).drop("_hit"))
+
+    # The margin of ten standard deviations leaves no real chance that the front is too short.
+    front_share = (damage.row_count + 10 * math.sqrt(damage.row_count) + 100) / max(count, 1)
+    ticket = Draws(seed, key).fraction("queue")
+    front = with_position(stored.where(ticket < front_share), [ticket, key])
+    damaged = apply_damage(add_copies(damage.join_to(front, ["position"], "left")), seed)
+    spared = stored.where(ticket >= front_share).withColumn("is_copy", F.lit(False))
+    return spared.unionByName(damaged.selectExpr(*orders.columns, "copy_no > 0 AS is_copy"))
 
 
-def damage_numbered(orders: DataFrame, count: int, rates: DirtRates, seed: int) -> DataFrame:
-    """Damage orders whose ``position`` runs from 1 to ``count``; adds ``copy_no`` and ``is_copy``.
+def plan_damage(spark: SparkSession, count: int, rates: DirtRates, seed: int) -> DataFrame:
+    """Draw hits on the positions 1 to ``count``, uniformly and with replacement.
 
-    Each hit falls on a uniformly drawn row, with replacement. Invalid values overwrite missing
-    ones, and copies are made last. The hits are a small table of their own that is joined to the
-    orders, so the result doesn't depend on how the orders are partitioned.
+    Gives one row per ``position`` that was hit, with a bit for each column that goes ``_missing``
+    or becomes ``_invalid``, and its number of extra ``_copies``.
     """
-    spark, by_hit = orders.sparkSession, Draws(seed, "id")
+    by_hit = Draws(seed, "id")
 
-    def one_bit_of(name: str, columns: tuple[str, ...]):
-        return by_hit.choice(f"{name} column", [1 << place for place in range(len(columns))]).alias(name)
+    def hits(kind: str, rate: float, effect: Column) -> DataFrame:
+        position = by_hit.between(f"{kind} row", 1, max(count, 1)).alias("position")
+        return spark.range(math.floor(Fraction(str(rate)) * count)).select(position, effect.alias(kind))
 
-    missing = _hits(spark, count, rates.missing, by_hit, "missing").select("position", one_bit_of("missing", MISSABLE_COLUMNS))
-    invalid = _hits(spark, count, rates.invalid, by_hit, "invalid").select("position", one_bit_of("invalid", _SPOILABLE_COLUMNS))
-    copies = _hits(spark, count, rates.duplicate, by_hit, "copy").select("position", F.lit(1).alias("copies"))
-    damage = (
+    def column_bit(kind: str, columns: tuple[str, ...]) -> Column:
+        return by_hit.choice(f"{kind} column", [1 << place for place in range(len(columns))])
+
+    missing = hits("missing", rates.missing, column_bit("missing", MISSABLE_COLUMNS))
+    invalid = hits("invalid", rates.invalid, column_bit("invalid", _SPOILABLE_COLUMNS))
+    copies = hits("copy", rates.duplicate, F.lit(True))
+    return (
         missing.unionByName(invalid, allowMissingColumns=True)
         .unionByName(copies, allowMissingColumns=True)
         .groupBy("position")
-        .agg(F.bit_or("missing").alias("_missing"), F.bit_or("invalid").alias("_invalid"), F.count("copies").alias("_copies"))
+        .agg(F.bit_or("missing"), F.bit_or("invalid"), F.count("copy"))
+        .toDF("position", "_missing", "_invalid", "_copies")
     )
 
+
+def add_copies(rows: DataFrame) -> DataFrame:
+    """Repeat rows joined to their `plan_damage` as it says; ``copy_no`` is 0 for the original."""
+    return rows.withColumn("copy_no", F.expr("explode(sequence(0, coalesce(_copies, 0)))"))
+
+
+def apply_damage(orders: DataFrame, seed: int) -> DataFrame:
+    """Blank and spoil the values of orders joined to their `plan_damage`. Spoiling comes second."""
     by_row = Draws(seed, "position")
     spoiled = {"unit_price": -F.abs("unit_price")} | {
         name: by_row.choice(f"invalid {name}", values) for name, values in INVALID_VALUES.items()
     }
-    hit = join_lookup(orders, damage, ["position"], "left")
     for flags, values in (("_missing", dict.fromkeys(MISSABLE_COLUMNS)), ("_invalid", spoiled)):
-        hit = hit.withColumns(
+        orders = orders.withColumns(
             {
                 name: F.when(F.expr(f"getbit({flags}, {place}) = 1"), value).otherwise(F.col(name))
                 for place, (name, value) in enumerate(values.items())
             }
         )
-    copied = hit.selectExpr(*orders.columns, "explode(sequence(0, coalesce(_copies, 0))) AS copy_no")
-    return copied.withColumn("is_copy", F.col("copy_no") > 0)
-
-
-def _hits(spark: SparkSession, count: int, rate: float, by_hit: Draws, kind: str) -> DataFrame:
-    """``floor(rate * count)`` hits, each with the ``position`` it falls on."""
-    hits = spark.range(math.floor(Fraction(str(rate)) * count))
-    return hits.withColumn("position", by_hit.between(f"{kind} row", 1, max(count, 1)))
+    return orders

@@ -18,8 +18,8 @@ from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.tables import small_table
 from orderloom.synthetic.codes import hash_id
-from orderloom.synthetic.dirt import DirtRates, damage_numbered
-from orderloom.workspace import materialize
+from orderloom.synthetic.dirt import DirtRates, add_copies, apply_damage, plan_damage
+from orderloom.workspace import materialize_with
 
 logger = logging.getLogger(__name__)
 
@@ -55,12 +55,17 @@ class ShopSettings:
 def write_shop_orders(products: DataFrame, cities: DataFrame, folder: str, settings: ShopSettings) -> DataFrame:
     """Draw dirty shop orders, write them shuffled as raw CSV below ``folder``, and return them.
 
-    Each category is equally likely, and so is each product within it.
+    Each category is equally likely, and so is each product within it. Only the order numbers cross
+    the network; all values are drawn in the tasks that write them.
     """
-    draws = Draws(settings.seed, "position")
-    listed = products.select(hash_id().alias("product_id"), "product_name", "category", F.col("list_price").alias("unit_price"))
-    orders = _numbered_rows(products.sparkSession, settings.rows)
-    orders = _with_drawn_row(orders, listed, draws, "product", group="category")
+    spark, draws = products.sparkSession, Draws(settings.seed, "position")
+    damage = plan_damage(spark, settings.rows, settings.dirt, settings.seed)
+    numbers = add_copies(_numbered_rows(spark, settings.rows).join(damage, "position", "left"))
+    mix = F.xxhash64(F.lit(settings.seed), "position", "copy_no")
+    shuffled = numbers.repartition(_task_count(spark, settings.rows), mix)
+
+    listed = products.withColumn("product_id", hash_id()).withColumnRenamed("list_price", "unit_price")
+    orders = _with_drawn_row(shuffled, listed, draws, "product", group="category")
     orders = _with_drawn_row(orders, cities, draws, "city").withColumns(
         {
             "transaction_id": numbered_id("TXN", F.col("position"), 7),
@@ -73,9 +78,8 @@ def write_shop_orders(products: DataFrame, cities: DataFrame, folder: str, setti
             "rating": F.rint(10 + 40 * draws.fraction("rating")) / 10,
         }
     )
-    dirty = damage_numbered(orders, settings.rows, settings.dirt, settings.seed)
-    mixed = dirty.withColumn("_mix", F.xxhash64(F.lit(settings.seed), "position", "copy_no"))
-    write_csv(mixed.repartition("_mix").sortWithinPartitions("_mix").select(*ORDER_COLUMNS), folder, SHOP_FOLDER)
+    dirty = apply_damage(orders, settings.seed)
+    write_csv(dirty.sortWithinPartitions(mix).select(*ORDER_COLUMNS), folder, SHOP_FOLDER)
     logger.info("Generated %d shop orders in %s/%s", settings.rows, folder, SHOP_FOLDER)
     return dirty.select(*ORDER_COLUMNS)
 
@@ -94,8 +98,7 @@ def write_catalog_orders(
     Without ``rows`` there are ``rows_per_product`` for each product. Without products nothing is written.
     """
     spark = pages.sparkSession
-    products = materialize(mapped_products(read_and_log_entries(pages)))
-    product_count = products.count()
+    products, product_count = materialize_with(mapped_products(read_and_log_entries(pages)), F.count(F.lit(1)))
     logger.info("Found %d products in the catalogue", product_count)
     if product_count == 0:
         logger.warning("The catalogue has no products; no orders were written")
@@ -122,9 +125,12 @@ def write_catalog_orders(
     return orders.select(*ORDER_COLUMNS)
 
 
+def _task_count(spark: SparkSession, rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
+
+
 def _numbered_rows(spark: SparkSession, count: int) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_TASK))
-    return spark.range(1, count + 1, numPartitions=tasks).toDF("position")
+    return spark.range(1, count + 1, numPartitions=_task_count(spark, count)).toDF("position")
 
 
 def _drawn_date(draws: Draws, first_day: datetime.date, last_day: datetime.date) -> Column:
@@ -146,12 +152,12 @@ def _with_drawn_row(
         return draws.between(draw, 1, max(numbered.row_count, 1))
 
     group_first = sorted(choices.columns, key=lambda column: column != group)
-    rows = Lookup(with_position(choices, group_first).withColumnRenamed("position", "_choice"))
+    rows = Lookup.of(with_position(choices, group_first).withColumnRenamed("position", "_choice"))
     if group is None:
         drawn = orders.withColumn("_choice", draw_from(rows, name))
     else:
         spans = rows.table.groupBy(group).agg(F.min("_choice").alias("_first"), F.count("*").alias("_size"))
-        groups = Lookup(with_position(spans.drop(group), ["_first"]).withColumnRenamed("position", "_span"))
+        groups = Lookup.of(with_position(spans.drop(group), ["_first"]).withColumnRenamed("position", "_span"))
         grouped = groups.join_to(orders.withColumn("_span", draw_from(groups, f"{name} {group}")), ["_span"])
         drawn = grouped.select(*orders.columns, (F.col("_first") + draws.below(name, F.col("_size"))).alias("_choice"))
     return rows.join_to(drawn, ["_choice"]).drop("_choice")

@@ -8,7 +8,6 @@ table as a marker, which keeps an older update from bringing the transaction bac
 
 import datetime
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import revenue, total
 from orderloom.operators.cleaning import clean_orders, mark_shared_ids, valid_orders
 from orderloom.operators.periods import periods
+from orderloom.operators.reuse import shuffle_once
 from orderloom.operators.validation import is_valid
 from orderloom.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMNS
 from orderloom.sources.tables import store_table
@@ -57,7 +57,7 @@ def _highest(changes: DataFrame) -> DataFrame:
 
 def record_changes(records: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """The base of each transaction: its clean order that arrived last."""
-    marked = mark_shared_ids(valid_orders(records))
+    marked = shuffle_once(valid_orders(mark_shared_ids(records)))
     change = [*columns, F.lit(False).alias("is_deleted"), _precedence(False, "received_at", "record_id")]
     rivals = clean_orders(marked.where("shares_id"), [*columns, "received_at", "record_id"])
     return marked.where("NOT shares_id").select(*change).unionByName(_highest(rivals.select(*change)))
@@ -65,7 +65,8 @@ def record_changes(records: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -
 
 def update_changes(updates: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """The usable updates as changes, repeats included."""
-    return updates.where(is_usable_update()).select(*columns, "is_deleted", _precedence(True, "changed_at", "update_id"))
+    usable = updates.where(is_usable_update())
+    return usable.select(*columns, "is_deleted", _precedence(True, "changed_at", "update_id"))
 
 
 def merge_records(table: KeyedTable, records: DataFrame, version: int) -> None:
@@ -101,11 +102,9 @@ def commit_versions(
     versions = range(1, len(cutoffs) + 2)
     if table.latest_version >= versions[-1]:
         return
-    contents = (
-        records.selectExpr("false AS is_update", "record_id AS id", "false AS is_deleted", *ORDER_COLUMNS)
-        .unionByName(updates.selectExpr("true AS is_update", "update_id AS id", "is_deleted", *ORDER_COLUMNS).distinct())
-    )
-    changes = contents.join(_new_winners(records, updates, cutoffs), ["is_update", "id"])
+    bases = records.selectExpr("false AS is_update", "record_id AS id", "false AS is_deleted", *ORDER_COLUMNS)
+    edits = updates.selectExpr("true AS is_update", "update_id AS id", "is_deleted", *ORDER_COLUMNS).distinct()
+    changes = bases.unionByName(edits).join(_new_winners(records, updates, cutoffs), ["is_update", "id"])
     with scratch_folder(table.spark, "versions") as scratch:
         ranked = changes.withColumn("precedence", F.struct("is_update", "at", "id"))
         staged = store_table(ranked.drop("is_update", "at", "id"), scratch, "staged", split_by="version")
@@ -125,7 +124,8 @@ def _new_winners(records: DataFrame, updates: DataFrame, cutoffs: Sequence[datet
         limits = [*(f"{time} < TIMESTAMP_NTZ '{cutoff}'" for cutoff in cutoffs), "true"]
         return {name: F.expr(f"IF({limit}, {source_id}, NULL)") for name, limit in zip(ids, limits)}
 
-    orders = clean_orders(records.withColumns(visible_ids("received_at", "record_id")), ["transaction_id", "received_at", *ids])
+    copies = records.withColumns(visible_ids("received_at", "record_id"))
+    orders = clean_orders(copies, ["transaction_id", "received_at", *ids])
     usable = updates.where(is_usable_update()).withColumns(visible_ids("changed_at", "update_id"))
     candidates = orders.selectExpr("transaction_id", "false AS is_update", "received_at AS at", *ids).unionByName(
         usable.selectExpr("transaction_id", "true AS is_update", "changed_at AS at", *ids)
@@ -144,9 +144,14 @@ def _new_winners(records: DataFrame, updates: DataFrame, cutoffs: Sequence[datet
 
 def statuses_by_version(table: KeyedTable) -> DataFrame:
     """Order count and revenue of each status, as each version of the table saw them."""
-    versions = (current_orders(table, version).withColumn("version", F.lit(version).cast("bigint")) for version in table.versions)
-    return reduce(DataFrame.unionByName, versions).groupBy("version", "order_status").agg(
-        F.count("*").alias("transaction_count"), total("revenue").alias("total_revenue")
+    spans = table.history().where("NOT is_deleted").groupBy("from_version", "until_version", "order_status").agg(
+        F.count("*").alias("orders"), total("revenue").alias("revenue")
+    )
+    return (
+        spans.withColumn("version", F.explode(F.lit(table.versions).cast("array<bigint>")))
+        .where("version >= from_version AND version < until_version")
+        .groupBy("version", "order_status")
+        .agg(F.sum("orders").alias("transaction_count"), total("revenue").alias("total_revenue"))
     )
 
 

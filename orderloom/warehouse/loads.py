@@ -79,7 +79,8 @@ class LoadedOrders:
         self.table.append(offered.join(present, list(FINGERPRINT), "left_anti"), self.table.latest_version + 1)
 
     def _log_load(self, load: Row, before: Row) -> Row:
-        inserted, added_revenue = self.table.read(after=before.table_version).agg(F.count("*"), total("revenue")).first()
+        gained = self.table.read(after=before.table_version)
+        inserted, added_revenue = gained.agg(F.count("*"), total("revenue")).first()
         entry = {
             "load_quarter": load.load_quarter,
             "files": load.files,

@@ -31,7 +31,8 @@ def store_by_month(orders: DataFrame, folder: str, months: Sequence[str] | None
     if months is not None:
         rows = rows.where(F.col("order_month").isin(list(months)))
     writer = rows.hint("rebalance", "order_month").write.partitionBy("order_month").mode("overwrite")
-    writer.option("partitionOverwriteMode", "static" if months is None else "dynamic").parquet(f"{folder}/{ORDER_TABLE}")
+    scope = "static" if months is None else "dynamic"
+    writer.option("partitionOverwriteMode", scope).parquet(f"{folder}/{ORDER_TABLE}")
 
 
 def read_by_month(spark: SparkSession, folder: str) -> DataFrame:

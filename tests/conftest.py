@@ -5,26 +5,18 @@ import os
 
 import pytest
 
-from orderloom.operators import joins
-from orderloom.session import build_session
+from orderloom.operators import joins, skew
+from orderloom.session import build_session, local_settings
 from tests.helpers import write_tables
 from tests.odd_tables import odd_tables
 
-# Tests run many tiny jobs, which end before the JVM's optimizing compiler could repay its work.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": _QUICK_JVM,
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        }
-    )
+    settings = {**local_settings(cores=8), "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    # Tests run many tiny jobs, which end before the JVM's optimizing compiler could repay its work.
+    settings["spark.driver.extraJavaOptions"] += " -XX:TieredStopAtLevel=1"
+    session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -46,9 +38,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_partitions(configure):
-    """Keep small data in many partitions, as large data would be."""
+def many_partitions(configure, monkeypatch):
+    """Keep small data in many partitions and split its hot keys, as happens to large data."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
 
 
 @pytest.fixture

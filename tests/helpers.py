@@ -64,18 +64,16 @@ def at(minutes: float) -> datetime.datetime:
 
 
 def record(record_id: int, **changes) -> dict:
-    return order(**{"record_id": record_id, "transaction_id": f"TXN{record_id}", "received_at": at(record_id), **changes})
+    return order(record_id=record_id, transaction_id=f"TXN{record_id}", received_at=at(record_id)) | changes
 
 
 def update(update_id: int, **changes) -> dict:
-    return order(**{"update_id": update_id, "changed_at": at(update_id), "is_deleted": False, **changes})
+    return order(update_id=update_id, changed_at=at(update_id), is_deleted=False) | changes
 
 
 def archived(lines: Iterable[str], file_name: str = "a.csv", landed_at=START, first_id: int = 1) -> list[dict]:
-    return [
-        {"line_id": first_id + index, "file_name": file_name, "line_no": index + 1, "landed_at": landed_at, "line": text}
-        for index, text in enumerate(lines)
-    ]
+    file = {"file_name": file_name, "landed_at": landed_at}
+    return [file | {"line_id": first_id + n, "line_no": n + 1, "line": text} for n, text in enumerate(lines)]
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:

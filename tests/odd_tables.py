@@ -19,8 +19,9 @@ _CATEGORIES = ["Kitchen", "Garden", "kitchen", 'Toys "R"', "\ufeffBooks", "null"
 _PLACES = [("Eastwick", "North"), ("Eastwick", "South"), ("Westby", "North"), ("Zürn", "Öst"), ("Ash", "South")]
 _STATUSES = ["Delivered"] * 4 + ["Shipped", "Processing", "Cancelled", "Returned", "Returned", "delivered"]
 
+_NO_DAYS = ["2024/03/15", "2024-03-15T00:00:00", "2023-02-29", "0000-01-01", "2024-3-5", "?"]
 _ODD_VALUES = {
-    "date": ["2024/03/15", "2024-03-15T00:00:00", "2023-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "2024-3-5", "?"],
+    "date": [*_NO_DAYS, "0001-01-01", "1582-10-10"],
     "quantity": [None, 0, -1, 10**7, 2**62],
     "unit_price": [None, 0.0, -5.0, 1e10, 9999999999.5, math.nan, math.inf, 1e-5, 2.5e-7, 2.675, 0.00015, 4000.0],
     "discount": [None, -0.0, -0.1, 1.0, 1.0000001, math.nan, 0.00005, 0.33335],
@@ -29,7 +30,7 @@ _ODD_VALUES = {
     "city": ["Nowhere", " Ash", "two\nlines", "return\r"],
     "state": ["Elsewhere", "__HIVE_DEFAULT_PARTITION__"],
 }
-_ODD_NUMBERS = ["two", "2.0", "+3", "$18.50", "7.5d", "1.25e2", "1e999", "nan", "10%", "None", ".5", "5.", "1_0", "-0", ""]
+_ODD_NUMBERS = ["", *"two 2.0 +3 $18.50 7.5d 1.25e2 1e999 nan 10% None .5 5. 1_0 -0".split()]
 _PADDING = [" ", "  ", "\t", "\u00a0", "\u2003 ", "\x1f", "\u200b", "\x00"]
 
 

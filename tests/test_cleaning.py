@@ -6,10 +6,11 @@ from decimal import Decimal
 import pytest
 
 from orderloom.operators.cleaning import StageCounts, clean_lines, clean_orders
-from orderloom.operators.parsing import parse_lines
+from orderloom.operators.parsing import parse_lines, without_headers
 from orderloom.operators.validation import is_invalid, is_valid, order_faults
 from orderloom.quality.lines import judge_lines, quarantine, recover_quoted
 from orderloom.schema import HEADER, ORDER_COLUMNS, TEXT_COLUMNS
+from orderloom.sources.raw_files import read_lines, restore_files
 from tests.helpers import archived, at, frame, line, order, record, rows_of
 
 REASONS_OF_LINES = {
@@ -69,7 +70,8 @@ def test_each_line_is_told_every_rule_it_breaks(spark):
 def test_nulls_and_non_finite_numbers_are_faults(spark):
     faults = [(name, None) for name in ORDER_COLUMNS if name != "rating"]
     faults += [(name, value) for name in ("unit_price", "discount", "rating") for value in (math.nan, math.inf)]
-    records = frame(spark, "order_records", [record(place, **{name: value}) for place, (name, value) in enumerate(faults)])
+    rows = [record(place, **{name: value}) for place, (name, value) in enumerate(faults)]
+    records = frame(spark, "order_records", rows)
     assert records.where(is_valid()).isEmpty()
     assert rows_of(records.select("record_id", order_faults())) == list(enumerate(name for name, _ in faults))
 
@@ -78,11 +80,19 @@ def test_stages_are_counted_and_logged(spark, tmp_path, log):
     respelled = [line(discount=0.0), line(quantity=" 2 ", discount=""), line(unit_price="4e1", discount="-0")]
     lines = lines_of(spark, [HEADER, *respelled, line(rating=3), line(quantity=0), "", HEADER])
     orders, counts = clean_lines(lines, str(tmp_path))
-    assert counts == StageCounts(raw_rows=6, malformed_rows=1, invalid_rows=1, valid_rows=4, duplicate_rows=2, final_rows=2)
+    assert counts == StageCounts(
+        raw_rows=6, malformed_rows=1, invalid_rows=1, valid_rows=4, duplicate_rows=2, final_rows=2
+    )
     assert rows_of(orders.select("revenue")) == [(Decimal("60.00"),), (Decimal("80.00"),)]
     assert "6 raw rows: 4 valid, 2 dropped, 2 duplicates, 2 final" in log.text
 
 
+def test_archived_lines_come_back_from_files_unchanged(spark, tmp_path):
+    texts = ["\ufeff" + HEADER, "", ' "unclosed', "\u2028\x00", line()]
+    restored = read_lines(spark, restore_files(lines_of(spark, texts), str(tmp_path), "raw"))
+    assert rows_of(without_headers(restored)) == [(text,) for text in sorted(texts)]
+
+
 def test_required_columns_are_a_parameter(spark, tmp_path):
     lines = lines_of(spark, [line(product_id=""), line(city="")])
     lenient = [name for name in TEXT_COLUMNS if name != "product_id"]

@@ -57,7 +57,8 @@ def test_heavy_hitters_hold_when_the_sketch_overflows(spark):
 
 def test_the_sample_covers_each_category_and_estimates_its_revenue(spark, any_dir):
     orders = stated_orders(any_dir).set_index("record_id")
-    sample = to_pandas(analytics.weighted_order_sample(spark, any_dir)).astype({"revenue": float}).set_index("record_id")
+    drawn_orders = to_pandas(analytics.weighted_order_sample(spark, any_dir))
+    sample = drawn_orders.astype({"revenue": float}).set_index("record_id")
     assert sample.index.is_unique and np.allclose(sample.revenue, orders.revenue[sample.index])
     for category, group in orders.groupby("category"):
         drawn, chance = sample[sample.category == category], min(1, max(0.1, 200 / len(group)))

@@ -1,6 +1,7 @@
 """The models on held-out orders against simple baselines, and on odd and empty tables for their shape."""
 
 import datetime
+import itertools
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -113,8 +114,8 @@ def test_the_forecast_beats_the_recent_mean(spark, any_dir):
 
 def test_recommendations_are_unbought_and_beat_the_best_sellers(spark, any_dir):
     orders = dated_orders(any_dir)
-    past = orders[orders.age >= 90]
-    bought, later = (part.groupby("customer_id").product_id.agg(set).to_dict() for part in (past, orders[orders.age < 90]))
+    past, recent = orders[orders.age >= 90], orders[orders.age < 90]
+    bought, later = (part.groupby("customer_id").product_id.agg(set).to_dict() for part in (past, recent))
     popular = list(past.groupby("product_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index)
     offers = {}
     for customer, *offer in rows_of(models.product_recommendations(spark, any_dir)):
@@ -125,7 +126,7 @@ def test_recommendations_are_unbought_and_beat_the_best_sellers(spark, any_dir):
     known = set(popular)
     for customer, offered in offers.items():
         ranks, products, scores = zip(*offered)
-        best_sellers = [product for product in popular[: len(bought[customer]) + 5] if product not in bought[customer]][:5]
+        best_sellers = list(itertools.islice((product for product in popular if product not in bought[customer]), 5))
         assert ranks == tuple(range(1, len(best_sellers) + 1)) and list(scores) == sorted(scores, reverse=True)
         assert len(known.intersection(products) - bought[customer]) == len(products)
         hits += not later.get(customer, set()).isdisjoint(products)
@@ -147,7 +148,8 @@ def test_held_out_outcomes_do_not_reach_the_model(spark, small_dir, tmp_path, pl
     settled = dated_orders(small_dir).query("order_status in ['Delivered', 'Returned'] and rating > 0")
     ages = settled.drop_duplicates("transaction_id").set_index("record_id").age
     is_held_out = (ages - ages.min() < held_out_days).to_dict()
-    records = [row for row in pq.read_table(f"{small_dir}/order_records.parquet").to_pylist() if row["record_id"] in ages]
+    table = pq.read_table(f"{small_dir}/order_records.parquet")
+    records = [row for row in table.to_pylist() if row["record_id"] in is_held_out]
     changed = [row | change if is_held_out[row["record_id"]] else row for row in records]
     before, after = (
         plan(spark, write_tables(tmp_path / name, order_records=rows)).select(*columns).toArrow()

@@ -65,7 +65,7 @@ def test_positions_run_through_all_slices(skewed):
 
 def test_no_task_of_a_scan_holds_the_hot_group(skewed, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
-    assert largest_partition(in_order(skewed, ["id"], ["key"]).scan(running={"n": "1"}).rows.where("n > 0")) < 300
+    assert largest_partition(in_order(skewed, ["id"], ["key"]).scan(running={"n": "1"}).rows.where("n > 0")) < 100
 
 
 def test_periods_of_a_hot_key_cross_slices(skewed):

@@ -31,23 +31,26 @@ EXPECTED_FILES = {
         "metric,value|Total Transactions,4|Total Revenue ($),1048.49|Total Quantity Sold,7|"
         "Average Order Value ($),262.12|Unique Products,3|Unique Customers,3"
     ),
-    "revenue_by_category": "category,total_revenue|Books,28.49|Garden,60|Kitchen,960",
-    "top_products": "rank,product_name,total_revenue|1,Oven,960|2,Hose,60|3,Atlas,28.49",
-    "top_customers": "rank,customer_id,total_spend|1,C1,928.49|2,C2,60",
-    "revenue_by_city": "city,total_revenue|Ash,928.49|Birch,60|Cedar,60",
-    "revenue_by_state": "state,total_revenue|North,900|South,88.49|West,60",
+    "revenue_by_category": "category,total_revenue|Books,28.49|Garden,60.0|Kitchen,960.0",
+    "top_products": "rank,product_name,total_revenue|1,Oven,960.0|2,Hose,60.0|3,Atlas,28.49",
+    "top_customers": "rank,customer_id,total_spend|1,C1,928.49|2,C2,60.0",
+    "revenue_by_city": "city,total_revenue|Ash,928.49|Birch,60.0|Cedar,60.0",
+    "revenue_by_state": "state,total_revenue|North,900.0|South,88.49|West,60.0",
     "payment_method_analysis": (
         "payment_method,transaction_count,total_revenue,avg_transaction_value|"
-        "Card,2,928.49,464.25|Cash,1,60,60|Voucher,1,60,60"
+        "Card,2,928.49,464.25|Cash,1,60.0,60.0|Voucher,1,60.0,60.0"
     ),
-    "order_status_analysis": "order_status,total_revenue,transaction_count|Delivered,960,2|Shipped,60,1|Cancelled,28.49,1",
-    "monthly_revenue": "year_month,total_revenue,transaction_count|2024-01,928.49,2|2024-02,60,1|unknown,60,1",
+    "order_status_analysis": (
+        "order_status,total_revenue,transaction_count|Delivered,960.0,2|Shipped,60.0,1|Cancelled,28.49,1"
+    ),
+    "monthly_revenue": "year_month,total_revenue,transaction_count|2024-01,928.49,2|2024-02,60.0,1|unknown,60.0,1",
     "quantity_by_product": "product_name,total_quantity|Hose,3|Oven,3|Atlas,1",
 }
 
 
 def orders_of(spark, changes):
-    return clean_orders(frame(spark, "order_records", [record(place, **change) for place, change in enumerate(changes)]))
+    records = [record(place, **change) for place, change in enumerate(changes)]
+    return clean_orders(frame(spark, "order_records", records))
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +85,8 @@ def test_a_large_report_continues_its_order_across_files(spark, tmp_path, many_p
 
 
 def test_labels_survive_writing_and_reading(spark, tmp_path):
-    labels = ['say "hi"', '"', '""', "a,b", " padded ", "back\\", '\\"', "#1", "two\nlines", "cr\r\nlf", "null", "\ufeffé"]
+    labels = ['say "hi"', '"', '""', "a,b", " padded ", "back\\", '\\"', "#1", "null"]
+    labels += ["two\nlines", "cr\r\nlf", "\ufeffé"]
     reports.BY_CITY.write(orders_of(spark, [{"city": label} for label in labels]), str(tmp_path))
     assert sorted(row.city for row in reports.BY_CITY.read(spark, str(tmp_path)).collect()) == sorted(labels)
     [text] = part_files(tmp_path / "revenue_by_city")

@@ -109,5 +109,6 @@ def test_a_cancellation_may_arrive_before_or_after_its_order(spark, tmp_path, de
         for number, order, minutes in [(1, 2, 0), (2, 1, 48 * 60), (3, 1, 48 * 60 + 1)]
     )
     assert deliver(job, order_records=[record(1)], order_updates=[early]).isEmpty()
-    pairs = deliver(job, order_records=[record(2), record(3, transaction_id="TXN1")], order_updates=[early, just_in_time, too_late])
+    copy = record(3, transaction_id="TXN1")
+    pairs = deliver(job, order_records=[record(2), copy], order_updates=[early, just_in_time, too_late])
     assert rows_of(pairs.select("update_id", "received_at")) == [(1, at(2)), (2, at(1))]

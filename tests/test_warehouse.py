@@ -51,6 +51,14 @@ def test_every_version_stays_readable_through_snapshots(spark, tmp_path):
         reopened.read(6)
 
 
+def test_history_ends_a_row_when_it_is_replaced_or_left_out(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    table.upsert(small_table(spark, SCHEMA, [("a", 1), ("b", 1)]), 1)
+    table.upsert(small_table(spark, SCHEMA, [("a", 2)]), 2)
+    table.replace(small_table(spark, SCHEMA, [("c", 3)]), 3)
+    assert rows_of(table.history()) == [("a", 1, 1, 2), ("a", 2, 2, 3), ("b", 1, 1, 3), ("c", 3, 3, 4)]
+
+
 def test_a_repeated_commit_changes_nothing(spark, tmp_path):
     for value in (1, 2):
         keyed(spark, tmp_path).upsert(small_table(spark, SCHEMA, [("a", value)]), 1)
@@ -108,7 +116,8 @@ def test_a_stopped_load_resumes_and_a_repeated_one_adds_nothing(spark, three_qua
 
     loads = warehouse.incremental_file_load(spark, three_quarters, str(tmp_path))
     assert_same_rows(loads.toArrow(), stated("incremental_file_load", three_quarters))
-    assert_same_rows(LoadedOrders(spark, str(tmp_path)).orders().toArrow(), stated("clean_export_lines", three_quarters))
+    orders = LoadedOrders(spark, str(tmp_path)).orders()
+    assert_same_rows(orders.toArrow(), stated("clean_export_lines", three_quarters))
     before = files_in(tmp_path)
     warehouse.incremental_file_load(spark, three_quarters, str(tmp_path))
     assert files_in(tmp_path) == before
