@@ -44,7 +44,7 @@ def profiles(orders: DataFrame) -> DataFrame:
         latest.city.alias("last_city"),
         latest.state.alias("last_state"),
     )
-    return activity.join(range_and_place, "customer_id").select(
+    return activity.join(range_and_place.hint("merge"), "customer_id").select(
         "customer_id",
         "transaction_count",
         "total_spend",

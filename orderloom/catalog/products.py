@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import order_day
-from orderloom.functions.text import numbered_id, title_case
+from orderloom.functions.text import title_case
 from orderloom.operators.joins import join_lookup
 from orderloom.operators.parsing import parse_lines
 from orderloom.operators.periods import periods
@@ -18,7 +18,7 @@ def _usable(entries: DataFrame) -> DataFrame:
 
 
 def _product_id() -> Column:
-    return numbered_id("P", F.col("id"), 4).alias("product_id")
+    return F.format_string("P%04d", "id").alias("product_id")
 
 
 def mapped_products(entries: DataFrame) -> DataFrame:

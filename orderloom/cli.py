@@ -9,14 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.config import RunConfig
+from orderloom.operators.parsing import parse_lines
 from orderloom.plans.registry import all_plans
 from orderloom.reporting.executive import write_executive_report
 from orderloom.reporting.feeds import MissingReportError, dashboard_data, write_chart_data
 from orderloom.reporting.overview import overview_of_lines
 from orderloom.sales_run import run_sales
-from orderloom.session import build_session
-from orderloom.sources.raw_files import read_lines, read_pages
-from orderloom.sources.tables import read_table
+from orderloom.schema import ORDER_COLUMNS
+from orderloom.session import build_session, local_settings
+from orderloom.sources.raw_files import archive_lines, read_lines, read_pages
+from orderloom.sources.tables import read_table, table_path
 from orderloom.synthetic.orders import write_catalog_orders
 
 
@@ -53,14 +55,24 @@ def ingest(
     return write_catalog_orders(read_pages(spark, json_dir), cities, output_dir, rows, seed)
 
 
+def archive(spark: SparkSession, raw_dir: str, tables_dir: str) -> DataFrame:
+    """Store a folder of raw CSV files as the new tables export_lines and order_records."""
+    archive_lines(spark, raw_dir).write.parquet(table_path(tables_dir, "export_lines"))
+    parsed = parse_lines(read_table(spark, tables_dir, "export_lines"))
+    records = parsed.selectExpr("line_id AS record_id", *ORDER_COLUMNS, "landed_at AS received_at")
+    records.write.parquet(table_path(tables_dir, "order_records"))
+    return read_table(spark, tables_dir, "order_records")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands on raw files, followed by one command for each plan."""
     parser = argparse.ArgumentParser(prog="orderloom", description="Clean, report on and analyse retail orders.")
     parser.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
     parser.add_argument("--show", metavar="ROWS", type=int, default=100, help="rows to print if it isn't saved")
+    parser.add_argument("--local", metavar="CORES", type=int, help="run on this machine, with settings to suit")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (run, charts, dashboard, executive, overview, ingest, *all_plans().values()):
+    for command in (run, charts, dashboard, executive, overview, ingest, archive, *all_plans().values()):
         summary = inspect.getdoc(command).splitlines()[0]
         _add_arguments(commands.add_parser(command.__name__, help=summary, description=summary), command)
     return parser
@@ -89,11 +101,12 @@ def _load_config(path: str) -> RunConfig:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print or save its result."""
     arguments = vars(build_parser().parse_args(argv))
-    command, save, show, log_level = (arguments.pop(name) for name in ("command", "save", "show", "log_level"))
+    command, save, show, cores, log_level = map(arguments.pop, ("command", "save", "show", "local", "log_level"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(log_level)
 
-    spark = build_session(arguments["config"].spark if "config" in arguments else None)
+    configured = arguments["config"].spark if "config" in arguments else {}
+    spark = build_session((local_settings(cores) if cores else {}) | configured)
     try:
         result = command(spark, **arguments)
     except MissingReportError as error:

@@ -41,8 +41,9 @@ def title_case(text: Column) -> Column:
 
 
 def numbered_id(prefix: str, number: Column, digits: int) -> Column:
-    """``prefix`` and ``number``, zero-padded to at least ``digits`` digits and never cut."""
-    return F.format_string(f"{prefix}%0{digits}d", number)
+    """``prefix`` and a non-negative ``number``, zero-padded to at least ``digits`` digits and never cut."""
+    text = number.cast("string")
+    return F.concat(F.lit(prefix), F.repeat(F.lit("0"), digits - F.length(text)), text)
 
 
 def split_quoted(line: Column) -> Column:

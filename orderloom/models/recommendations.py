@@ -1,8 +1,8 @@
 """Products that each customer hasn't bought yet.
 
-The score is the chance that the customer's next product is this one: their taste for its category
-times the product's share of that category's buyers. Taste is the customer's own mix of categories,
-blended with that of the whole shop.
+The score is the customer's taste for a product's category times the product's share of that
+category's buyers. Taste is the number of products that the customer has bought in the category,
+plus a little of the whole shop's mix of categories.
 
 Within a category the order of products is the same for everybody, and outside the customer's own
 categories it is the shop's order. The best ``n`` of all products are therefore exactly found among
@@ -44,15 +44,13 @@ def recommend(orders: DataFrame, n: int = 5, held_out_days: int = 90) -> DataFra
 
     buyers, is_whole_shop = F.col("buyers"), F.col("shelf") == _WHOLE_SHOP
     own_taste = F.when(is_whole_shop, 0).otherwise(F.col("purchases") * buyers / F.col("shelf_buyers"))
-    score = (own_taste + _PRIOR_PURCHASES * buyers / all_buyers) / (F.col("all_purchases") + _PRIOR_PURCHASES)
-    customer = Window.partitionBy("customer_id")
     scored = (
         shelves.join_to(candidates, ["shelf", "place"])
-        .withColumn("all_purchases", F.max("purchases").over(customer))
         .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
+        .agg(F.max(own_taste + _PRIOR_PURCHASES * buyers / all_buyers).alias("score"))
     )
-    ranked = scored.withColumn("rank", F.row_number().over(customer.orderBy(F.desc("score"), "product_id")))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    ranked = scored.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= n).select("customer_id", "rank", "product_id", "score")
 
 

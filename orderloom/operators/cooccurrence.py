@@ -77,7 +77,7 @@ def _strip_pairs(strips: DataFrame, several_blocks: bool) -> DataFrame:
     if not several_blocks:
         return diagonal
     later = strips.selectExpr("basket", "block AS other_block", "positions AS other_positions")
-    return diagonal.unionByName(strips.join(later, "basket").where("block < other_block"))
+    return diagonal.unionByName(strips.join(later.hint("merge"), "basket").where("block < other_block"))
 
 
 def _multiply(strips: pa.Table) -> pa.Table:

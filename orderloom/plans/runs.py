@@ -16,7 +16,7 @@ from orderloom.sales_run import run_sales
 from orderloom.schema import CLEAN_COLUMNS
 from orderloom.sources import filesystem
 from orderloom.sources.raw_files import read_cleaned_csv, restore_files, write_cleaned_csv
-from orderloom.sources.tables import read_table
+from orderloom.sources.tables import read_table, table_path
 from orderloom.workspace import new_folder, scratch_folder
 
 
@@ -77,7 +77,7 @@ def combined_sources_run(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_dir or new_folder(spark, "combined")
     with scratch_folder(spark, "raw") as scratch:
         exports = restore_files(read_table(spark, data_dir, "export_lines"), scratch, "export_lines")
-        if filesystem.exists(spark, f"{data_dir}/catalog_lines.parquet"):
+        if filesystem.exists(spark, table_path(data_dir, "catalog_lines")):
             restore_files(read_table(spark, data_dir, "catalog_lines"), scratch, "catalog_lines")
         orders = combined.clean_feeds(spark, exports, f"{scratch}/catalog_lines", folder)
     return totals_as_double(combined.months_by_source(orders))

@@ -20,6 +20,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Put the marker of a finished job in ``folder``, unless Spark has."""
+    if not is_complete(spark, folder):
+        write_text(spark, f"{folder}/_SUCCESS", "")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder``; none if it is missing."""
     store, location = resolve(spark, folder)

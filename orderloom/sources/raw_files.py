@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import decimal_text, shortest_text
-from orderloom.operators.ordering import place_in_partition
+from orderloom.operators.joins import join_lookup
+from orderloom.operators.ordering import place_in_partition, with_position
 from orderloom.schema import CLEAN_COLUMNS, HEADER
 from orderloom.sources.tables import small_table
 
@@ -16,6 +17,8 @@ CLEANED_HEADER = ",".join(CLEAN_COLUMNS)
 CLEANED_FOLDER = "cleaned_data"
 MISSING_RATING = "None"
 
+_WRITTEN_AT = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or a folder of files into the column ``line``, headers included."""
@@ -26,12 +29,28 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read saved catalogue responses, one JSON file each, as pages fetched when the file was written."""
     return spark.read.text(path, wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS page_id",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at",
+        f"{_WRITTEN_AT} AS fetched_at",
         "200 AS http_status",
         "value AS body",
     )
 
 
+def archive_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of raw files as a table of archived lines, numbered in the order in which they landed."""
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_name",
+        f"{_WRITTEN_AT} AS landed_at",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS row_id",
+        "value AS line",
+    )
+    numbered = with_position(lines, ["landed_at", "file_name", "block", "row_id"])
+    files = numbered.groupBy("file_name").agg(F.min("position").alias("file_start"))
+    return join_lookup(numbered, files, ["file_name"]).selectExpr(
+        "position AS line_id", "file_name", "position - file_start + 1 AS line_no", "landed_at", "line"
+    )
+
+
 def restore_files(archive: DataFrame, folder: str, name: str) -> str:
     """Write a table of archived lines back out as raw CSV files, and return their folder.
 

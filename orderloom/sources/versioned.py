@@ -1,13 +1,14 @@
 """Parquet tables whose changes appear all at once and can be repeated safely.
 
 Each commit is an ordinary Spark write into a folder of its own, named after its version. It
-counts once Spark has put ``_SUCCESS`` there. Nothing is ever rewritten, so a stop midway leaves
-the previous version intact and old versions stay readable. A table has one writer at a time.
+counts once the folder is marked complete. Nothing is ever rewritten, so a stop midway leaves the
+previous version intact and old versions stay readable. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from orderloom.sources.tables import small_table
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(?:full|delta)-\w+")
 
 
-class AppendTable:
-    """A table that grows by numbered commits."""
+class VersionedTable:
+    """The numbered commits below ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -41,42 +42,47 @@ class AppendTable:
         """The highest committed version; 0 for a new table."""
         return max(self._folders, default=0)
 
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Commit ``rows`` as ``version``, unless that version is already there."""
-        self._commit(rows, version, "delta")
-
-    def read(self, version: int | None = None, *, after: int = 0) -> DataFrame:
-        """The rows of the commits later than ``after``, up to ``version`` (default: the latest)."""
-        return self._scan([v for v in self._versions_up_to(version) if v > after]).drop("commit")
-
     def _versions_up_to(self, version: int | None) -> list[int]:
         if version is not None and version not in self._folders:
             raise LookupError(f"{self.path} has no version {version}.")
         return [v for v in self.versions if version is None or v <= version]
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _commit(self, version: int, kind: str, fill: Callable[[str], None]) -> None:
+        """Let ``fill`` create a new folder and then mark it, unless ``version`` is already there."""
         if version in self._folders:
             return
         if version <= self.latest_version:
             raise ValueError(f"Version {version} is not above version {self.latest_version} of {self.path}.")
         name = f"commit={version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = self._conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        fill(f"{self.path}/{name}")
+        filesystem.mark_complete(self.spark, f"{self.path}/{name}")
         self._folders[version] = name
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        fields = self._empty.schema
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+    def _conform(self, rows: DataFrame, *extra_columns: str) -> DataFrame:
+        columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._empty.dtypes)
+        return rows.selectExpr(*columns, *extra_columns)
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of these commits, with a ``commit`` column that sorts by version."""
+        """The rows of these commits, with a ``commit`` column that starts with the padded version."""
         if not versions:
             return self._empty.withColumn("commit", F.lit(""))
         reader = self.spark.read.schema(self._empty.schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{self._folders[v]}" for v in versions))
 
 
-class KeyedTable(AppendTable):
+class AppendTable(VersionedTable):
+    """A table to which each commit adds rows."""
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Commit ``rows`` as ``version``, unless that version is already there."""
+        self._commit(version, "delta", self._conform(rows).write.parquet)
+
+    def read(self, version: int | None = None, *, after: int = 0) -> DataFrame:
+        """The rows of the commits later than ``after``, up to ``version`` (default: the latest)."""
+        return self._scan([v for v in self._versions_up_to(version) if v > after]).drop("commit")
+
+
+class KeyedTable(VersionedTable):
     """A table with one current row per non-null key, where a later commit replaces earlier rows.
 
     An upsert writes only the changed rows, and reading lays them over the last full snapshot.
@@ -90,16 +96,25 @@ class KeyedTable(AppendTable):
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows``, at most one per key, as ``version``, unless that version is already there."""
-        if not self.versions:
-            self._commit(rows, version, "full")
-        elif len(self._live_versions()) > self.max_deltas:
-            self._commit(self._overlay(self.read(), self._conform(rows)), version, "full")
+        changes = self._conform(rows)
+        if 0 < len(self._live_versions()) <= self.max_deltas:
+            self._commit(version, "delta", changes.write.parquet)
         else:
-            self._commit(rows, version, "delta")
+            self.replace(changes.unionByName(self.read().join(changes, self.key, "left_anti")), version)
+
+    def upsert_versions(self, rows: DataFrame, last_version: int) -> None:
+        """Commit all missing versions up to ``last_version`` from one write; each row names its ``version``."""
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        pending = rows.where(F.col("version") > self.latest_version)
+        self._conform(pending, "version").write.partitionBy("version").parquet(staging)
+        for version in range(self.latest_version + 1, last_version + 1):
+            written = f"{staging}/version={version}"
+            filesystem.make_folder(self.spark, written)
+            self._commit(version, "delta" if self.versions else "full", partial(filesystem.rename, self.spark, written))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows`` as the whole table."""
-        self._commit(rows, version, "full")
+        self._commit(version, "full", self._conform(rows).write.parquet)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest)."""
@@ -126,8 +141,6 @@ class KeyedTable(AppendTable):
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``."""
         live = self._live_versions()
-        if not live:
-            return self._empty
         return self._newest(self._scan(live).join(keys.select(*self.key), self.key, "left_semi"), len(live))
 
     def _live_versions(self, version: int | None = None) -> list[int]:
@@ -140,10 +153,8 @@ class KeyedTable(AppendTable):
         return [version for version, name in self._folders.items() if "-full-" in name]
 
     def _newest(self, rows: DataFrame, commits: int) -> DataFrame:
+        """The latest row of each key. A key has at most one row per commit, so no group is large."""
         if commits > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
             rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.drop("commit", "_age")
-
-    def _overlay(self, current: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(current.join(changes, self.key, "left_anti"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.operators.cleaning import identity_key, select_priced, valid_orders
-from orderloom.sources.versioned import AppendTable
+from orderloom.sources.versioned import AppendTable, KeyedTable
 from orderloom.workspace import scratch_folder
 
 
@@ -21,7 +21,7 @@ class StreamJob(ABC):
     tables live together in ``folder``; starting on the same folder resumes.
     """
 
-    table: AppendTable
+    table: AppendTable | KeyedTable
     first_version = 1
 
     def __init__(self, spark: SparkSession, folder: str):

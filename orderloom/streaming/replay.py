@@ -9,6 +9,8 @@ from orderloom.session import STATE_STORE_SETTINGS
 from orderloom.sources import filesystem
 from orderloom.streaming.job import StreamJob
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 def replay(job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: int = 3) -> DataFrame:
     """Run ``job`` over stored history and return its result.
@@ -18,7 +20,8 @@ def replay(job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: i
     and becomes one micro-batch. The deliveries are kept with the job, so a second call on the same
     job folder goes on where the first one stopped.
     """
-    spark, session = job.spark, _streaming_session(job.spark)
+    spark = job.spark
+    session = _streaming_session(spark, sum(rows.count() for rows, _ in feeds))
     inboxes = [f"{job.folder}/feed-{number}" for number in range(len(feeds))]
     streams = []
     for inbox, (rows, order) in zip(inboxes, feeds):
@@ -50,11 +53,17 @@ def _cut(rows: DataFrame, order: str, deliveries: int) -> DataFrame:
     return rows.withColumn("delivery", sum(passed, F.lit(0)))
 
 
-def _streaming_session(spark: SparkSession) -> SparkSession:
-    """A session with the caller's settings, and the disk-based state store unless they name another."""
+def _streaming_session(spark: SparkSession, row_count: int) -> SparkSession:
+    """A session with the caller's settings, and the disk-based state store unless they name another.
+
+    Spark never merges a stream's partitions and opens a store for each, so a small history gets fewer.
+    """
+    settings = {**STATE_STORE_SETTINGS, **spark.conf.getAll}
+    needed = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_STATE_PARTITION)
+    settings["spark.sql.shuffle.partitions"] = str(min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in {**STATE_STORE_SETTINGS, **spark.conf.getAll}.items():
+    for key, value in settings.items():
         if inherited.get(key) != value:
             session.conf.set(key, value)
     return session

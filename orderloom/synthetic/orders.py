@@ -60,7 +60,7 @@ def write_shop_orders(products: DataFrame, cities: DataFrame, folder: str, setti
     """
     spark, draws = products.sparkSession, Draws(settings.seed, "position")
     damage = plan_damage(spark, settings.rows, settings.dirt, settings.seed)
-    numbers = add_copies(_numbered_rows(spark, settings.rows).join(damage, "position", "left"))
+    numbers = add_copies(_numbered_rows(spark, settings.rows).join(damage.hint("merge"), "position", "left"))
     mix = F.xxhash64(F.lit(settings.seed), "position", "copy_no")
     shuffled = numbers.repartition(_task_count(spark, settings.rows), mix)
 

@@ -9,18 +9,18 @@ table as a marker, which keeps an older update from bringing the transaction bac
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import revenue, total
-from orderloom.operators.cleaning import clean_orders, mark_shared_ids, valid_orders
+from orderloom.operators.cleaning import identity_key, mark_shared_ids, valid_orders
+from orderloom.operators.joins import join_lookup
 from orderloom.operators.periods import periods
 from orderloom.operators.reuse import shuffle_once
 from orderloom.operators.validation import is_valid
 from orderloom.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMNS
-from orderloom.sources.tables import store_table
 from orderloom.sources.versioned import KeyedTable
-from orderloom.workspace import scratch_folder
+from orderloom.workspace import materialize
 
 _STATE_SCHEMA = (
     f"{CLEAN_SCHEMA}, is_deleted boolean, precedence struct<is_update: boolean, at: timestamp_ntz, id: bigint>"
@@ -47,20 +47,26 @@ def _precedence(is_update: bool, time: str, source_id: str) -> Column:
     return F.expr(f"struct({is_update} AS is_update, {time} AS at, {source_id} AS id) AS precedence")
 
 
-def _highest(changes: DataFrame) -> DataFrame:
+def _highest(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each transaction's highest change. An aggregate, not a window, so that it combines map-side."""
-    details = F.struct(*changes.drop("transaction_id").columns)
-    return changes.groupBy("transaction_id").agg(F.max_by(details, "precedence").alias("change")).select(
-        "transaction_id", "change.*"
+    key = ["transaction_id", *by]
+    highest = F.max_by(F.struct(*changes.drop(*key).columns), "precedence")
+    return changes.groupBy(*key).agg(highest.alias("change")).select(*key, "change.*")
+
+
+def _bases(marked: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """`record_changes` within each group of ``by``. Only rows marked ``shares_id`` have to compete."""
+    valid = shuffle_once(valid_orders(marked))
+    rivals = valid.where("shares_id").groupBy(*identity_key(columns), *by).agg(
+        F.min("received_at").alias("received_at"), F.min("record_id").alias("record_id")
     )
+    change = [*columns, *by, F.lit(False).alias("is_deleted"), _precedence(False, "received_at", "record_id")]
+    return valid.where("NOT shares_id").select(*change).unionByName(_highest(rivals.select(*change), by))
 
 
 def record_changes(records: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """The base of each transaction: its clean order that arrived last."""
-    marked = shuffle_once(valid_orders(mark_shared_ids(records)))
-    change = [*columns, F.lit(False).alias("is_deleted"), _precedence(False, "received_at", "record_id")]
-    rivals = clean_orders(marked.where("shares_id"), [*columns, "received_at", "record_id"])
-    return marked.where("NOT shares_id").select(*change).unionByName(_highest(rivals.select(*change)))
+    return _bases(mark_shared_ids(records), columns)
 
 
 def update_changes(updates: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
@@ -72,12 +78,13 @@ def update_changes(updates: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -
 def merge_records(table: KeyedTable, records: DataFrame, version: int) -> None:
     """Commit, as ``version``, the bases that outrank what the table holds."""
     changes = record_changes(records)
-    _upsert(table, _outranking(changes, table) if table.versions else changes, version)
+    table.upsert(_priced(_outranking(changes, table)), version)
 
 
 def merge_updates(table: KeyedTable, updates: DataFrame, version: int) -> None:
     """Commit, as ``version``, the usable updates that outrank what the table holds."""
-    _upsert(table, _outranking(_highest(update_changes(updates)), table, "precedence.is_update"), version)
+    changes = _highest(update_changes(updates))
+    table.upsert(_priced(_outranking(changes, table, "precedence.is_update")), version)
 
 
 def _outranking(changes: DataFrame, table: KeyedTable, could_win: str = "true") -> DataFrame:
@@ -86,9 +93,9 @@ def _outranking(changes: DataFrame, table: KeyedTable, could_win: str = "true")
     return changes.join(stored, F.expr("transaction_id = stored_id AND stored >= precedence"), "left_anti")
 
 
-def _upsert(table: KeyedTable, changes: DataFrame, version: int) -> None:
+def _priced(changes: DataFrame) -> DataFrame:
     # Adding zero turns a discount of -0.0 into 0.0.
-    table.upsert(changes.withColumns({"revenue": revenue(), "discount": F.col("discount") + 0.0}), version)
+    return changes.withColumns({"revenue": revenue(), "discount": F.col("discount") + 0.0})
 
 
 def commit_versions(
@@ -96,50 +103,47 @@ def commit_versions(
 ) -> None:
     """Commit the state before each ascending cutoff as versions 1, 2, ..., then the final state.
 
-    One pass finds every transaction's winner in all versions, and a version stores only the
-    transactions whose winner changed. Versions that are already there are left as they are.
+    All versions come from one pass, and each stores only what can differ from the one before.
+    Versions that are already there are left as they are.
     """
-    versions = range(1, len(cutoffs) + 2)
-    if table.latest_version >= versions[-1]:
+    last_version = len(cutoffs) + 1
+    if table.latest_version >= last_version:
         return
-    bases = records.selectExpr("false AS is_update", "record_id AS id", "false AS is_deleted", *ORDER_COLUMNS)
-    edits = updates.selectExpr("true AS is_update", "update_id AS id", "is_deleted", *ORDER_COLUMNS).distinct()
-    changes = bases.unionByName(edits).join(_new_winners(records, updates, cutoffs), ["is_update", "id"])
-    with scratch_folder(table.spark, "versions") as scratch:
-        ranked = changes.withColumn("precedence", F.struct("is_update", "at", "id"))
-        staged = store_table(ranked.drop("is_update", "at", "id"), scratch, "staged", split_by="version")
-        for version in versions:
-            _upsert(table, staged.where(F.col("version") == version), version)
 
+    def first_version(time: str) -> Column:
+        return F.expr(" + ".join(["1", *(f"int({time} >= TIMESTAMP_NTZ '{cutoff}')" for cutoff in cutoffs)]))
 
-def _new_winners(records: DataFrame, updates: DataFrame, cutoffs: Sequence[datetime.date]) -> DataFrame:
-    """The ``version`` in which a record or update takes over its transaction.
+    edits = materialize(_leading_edits(update_changes(updates).withColumn("version", first_version("precedence.at"))))
+    bases = _unedited_bases(records.withColumn("version", first_version("received_at")), edits, last_version)
+    table.upsert_versions(_priced(bases.unionByName(edits)), last_version)
 
-    An order's id, which breaks ties, is the lowest among the copies that a version can see. So
-    each candidate carries one id per version, null while it is still in the future.
-    """
-    ids = [f"id_{version}" for version in range(1, len(cutoffs) + 2)]
 
-    def visible_ids(time: str, source_id: str) -> dict[str, Column]:
-        limits = [*(f"{time} < TIMESTAMP_NTZ '{cutoff}'" for cutoff in cutoffs), "true"]
-        return {name: F.expr(f"IF({limit}, {source_id}, NULL)") for name, limit in zip(ids, limits)}
+def _leading_edits(edits: DataFrame) -> DataFrame:
+    """Each transaction's highest update of each ``version``, if it also outranks all earlier ones."""
+    best_so_far = F.max("precedence").over(Window.partitionBy("transaction_id").orderBy("version"))
+    return _highest(edits, ["version"]).withColumn("best", best_so_far).where("precedence = best").drop("best")
+
 
-    copies = records.withColumns(visible_ids("received_at", "record_id"))
-    orders = clean_orders(copies, ["transaction_id", "received_at", *ids])
-    usable = updates.where(is_usable_update()).withColumns(visible_ids("changed_at", "update_id"))
-    candidates = orders.selectExpr("transaction_id", "false AS is_update", "received_at AS at", *ids).unionByName(
-        usable.selectExpr("transaction_id", "true AS is_update", "changed_at AS at", *ids)
+def _unedited_bases(records: DataFrame, edits: DataFrame, last_version: int) -> DataFrame:
+    """Each transaction's base in the versions before its first update.
+
+    A lone record is stored once. Records that share an id compete anew in every version that sees
+    them, because a later copy can change an order's id and with it a tie.
+    """
+    mentions = records.select("transaction_id").unionByName(
+        edits.select("transaction_id", "version"), allowMissingColumns=True
     )
-    best = ", ".join(
-        f"max(IF({name} IS NULL, NULL, struct(is_update, at, {name} AS tie_break, {ids[-1]} AS id)))" for name in ids
+    transactions = mentions.groupBy("transaction_id").agg(
+        F.expr("count_if(version IS NULL) > 1 AS shares_id"), F.expr("min(version) - 1 AS last_unedited")
     )
-    return (
-        candidates.groupBy("transaction_id")
-        .agg(F.expr(f"array({best}) AS winners"))
-        .selectExpr("winners", "posexplode(winners) AS (place, winner)")
-        .where("NOT (winner <=> get(winners, place - 1))")
-        .selectExpr("place + 1 AS version", "winner.is_update", "winner.at", "winner.id")
+    eventful = transactions.where("shares_id OR last_unedited IS NOT NULL")
+    marked = (
+        join_lookup(records, eventful, ["transaction_id"], "left")
+        .fillna({"shares_id": False, "last_unedited": last_version})
+        .where("version <= last_unedited")
+        .withColumn("version", F.expr("explode(sequence(version, IF(shares_id, last_unedited, version)))"))
     )
+    return _bases(marked, ORDER_COLUMNS, ["version"])
 
 
 def statuses_by_version(table: KeyedTable) -> DataFrame:

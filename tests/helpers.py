@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.plans import sql
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.sources.tables import TABLE_SCHEMAS
-from orderloom.sources.versioned import AppendTable
+from orderloom.sources.versioned import VersionedTable
 
 START = datetime.datetime(2024, 3, 15, 12)
 
@@ -180,14 +180,14 @@ class Stopped(Exception):
 @contextlib.contextmanager
 def stopping_at_commit(table: str, version: int, written: bool = False) -> Iterator[None]:
     """Let jobs die at this commit of the named table: before it, or just after it is ``written``."""
-    commit = AppendTable._commit
+    commit = VersionedTable._commit
 
-    def dying(self, rows, number, kind):
+    def dying(self, number, kind, fill):
         is_fatal = self.path.endswith(f"/{table}") and number == version
         if written or not is_fatal:
-            commit(self, rows, number, kind)
+            commit(self, number, kind, fill)
         if is_fatal:
             raise Stopped
 
-    with mock.patch.object(AppendTable, "_commit", dying):
+    with mock.patch.object(VersionedTable, "_commit", dying):
         yield

@@ -9,9 +9,11 @@ import pytest
 
 from orderloom.cli import main
 from orderloom.config import RunConfig
+from orderloom.plans.quality import clean_order_records
 from orderloom.reporting.reports import all_reports
 from orderloom.sales_run import run_sales
 from orderloom.schema import HEADER
+from orderloom.sources.tables import read_table
 from orderloom.synthetic.orders import ShopSettings
 from tests.helpers import line, part_files, rows_of
 
@@ -92,6 +94,18 @@ def test_command_line_ingests_saved_responses(spark, small_dir, tmp_path):
     assert rows_of(orders) == [("P0003", "Mug large", 10.0)] * 7
 
 
+def test_command_line_archives_raw_files_for_the_other_jobs(spark, raw_dir, tmp_path, configure, many_partitions):
+    long_file = [HEADER, *(line(quantity=number) for number in range(300))]
+    Path(raw_dir, "c.csv").write_text("\n".join(long_file))
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    main(["archive", raw_dir, f"{tmp_path}/tables"])
+
+    lines = read_table(spark, f"{tmp_path}/tables", "export_lines")
+    assert rows_of(lines.where("file_name = 'c.csv'").select("line_no", "line")) == list(enumerate(long_file, 1))
+    assert rows_of(lines.select("line_id")) == [(number,) for number in range(1, 309)]
+    assert clean_order_records(spark, f"{tmp_path}/tables").count() == 300
+
+
 def test_command_line_explains_what_is_missing(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="No summary report"):
         main(["dashboard", str(tmp_path)])
