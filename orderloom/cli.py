@@ -73,8 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (run, charts, dashboard, executive, overview, ingest, archive, *all_plans().values()):
-        summary = inspect.getdoc(command).splitlines()[0]
-        _add_arguments(commands.add_parser(command.__name__, help=summary, description=summary), command)
+        text = inspect.getdoc(command).replace("`", "")
+        _add_arguments(commands.add_parser(command.__name__, help=text.splitlines()[0], description=text), command)
     return parser
 
 

@@ -42,7 +42,8 @@ class Segmentation:
             F.array(*(F.coalesce(F.avg(value), F.lit(0.0)) for value in logs)),
             F.array(*(F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0) for value in logs)),
         ).first()
-        if count == 0:
+        if not any(deviations):
+            # MLlib fails on fewer than two distinct points.
             return cls(means, deviations, [[0.0] * len(MEASURES)])
 
         # MLlib seeds per partition, so the layout is made to depend on nothing but the customers.

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import order_day
@@ -127,17 +127,17 @@ def tally(
     return blanked.groupBy(*identity_key(columns), "verdict", *by).agg(F.count("*").alias("copies"), *extras)
 
 
-def stage_counts(tallied: DataFrame) -> DataFrame:
-    """The fields of `StageCounts` as one row, from a `tally`."""
-    return tallied.selectExpr(
-        "coalesce(sum(copies), 0) AS raw_rows",
-        *(
-            f"coalesce(sum(copies) FILTER (WHERE verdict = '{verdict}'), 0) AS {verdict}_rows"
-            for verdict in ("malformed", "invalid", "valid")
-        ),
-        "coalesce(sum(copies - 1) FILTER (WHERE verdict = 'valid'), 0) AS duplicate_rows",
-        "count_if(verdict = 'valid') AS final_rows",
-    )
+def stage_counts() -> list[Column]:
+    """Aggregates over a `tally`: the fields of `StageCounts`."""
+    rows_behind = {
+        "raw_rows": "copies",
+        "malformed_rows": "IF(verdict = 'malformed', copies, 0)",
+        "invalid_rows": "IF(verdict = 'invalid', copies, 0)",
+        "valid_rows": "IF(verdict = 'valid', copies, 0)",
+        "duplicate_rows": "IF(verdict = 'valid', copies - 1, 0)",
+        "final_rows": "IF(verdict = 'valid', 1, 0)",
+    }
+    return [F.expr(f"coalesce(sum({rows}), 0) AS {name}") for name, rows in rows_behind.items()]
 
 
 def clean_lines(
@@ -148,13 +148,14 @@ def clean_lines(
     required: Collection[str] = TEXT_COLUMNS,
     extras: Sequence[Column] = (),
 ) -> Cleaned:
-    """Clean raw lines in one pass into a table below ``folder``, and log the counts of each stage.
+    """Clean raw lines in one pass into the table ``<folder>/clean_orders``, and log the counts of each stage.
 
     ``columns`` are those of the returned orders and may name the aggregates in ``extras``.
     """
-    tallied = tally(parse_lines(lines), columns, required, extras)
-    stored = store_table(select_priced(tallied, [*columns, "verdict", "copies"]), folder, "line_tally")
-    counts = StageCounts(*stage_counts(stored).first())
+    stages = Observation()
+    tallied = tally(parse_lines(lines), columns, required, extras).observe(stages, *stage_counts())
+    orders = store_table(select_priced(tallied.where("verdict = 'valid'"), columns), folder, "clean_orders")
+    counts = StageCounts(**stages.get)
     logger.info(
         "Cleaned %d raw rows: %d valid, %d dropped, %d duplicates, %d final",
         counts.raw_rows,
@@ -163,4 +164,4 @@ def clean_lines(
         counts.duplicate_rows,
         counts.final_rows,
     )
-    return Cleaned(stored.where("verdict = 'valid'").select(*columns), counts)
+    return Cleaned(orders, counts)

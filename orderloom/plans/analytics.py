@@ -1,4 +1,7 @@
-"""Trends, product and customer analyses, and estimates over the clean order records."""
+"""Trends, product and customer analyses, and estimates over the clean order records.
+
+Analyses that work on calendar days or months leave out the orders whose date is no real day.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,117 +14,198 @@ from orderloom.workspace import new_folder
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures for every mix of month, category, state and payment method."""
+    """The headline figures for every mix of month, category, state and payment method.
+
+    A null dimension means all of its values. Customer counts are exact in every cell, which a
+    dashboard could not get by adding cells up.
+    """
     dimensions = ("date", "category", "state", "payment_method")
     orders = load_orders(spark, data_dir, *dimensions, "customer_id", "quantity", "revenue")
     return totals_as_double(sales.revenue_cube(orders))
 
 
 def monthly_metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and order count of each category and year, one column per month."""
+    """Revenue and order count of each category and year, one column per month.
+
+    Seasons stand out when the years lie under one another. A month without orders is 0.
+    """
     return totals_as_double(sales.seasonality_table(load_dated_orders(spark, data_dir, "category", "revenue")))
 
 
 def top_products_by_state_month(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The best-selling products of every state and month, with their rank a month earlier."""
+    """The best-selling products of every state and month, with their rank a month earlier.
+
+    The earlier rank is taken among all products, so a climber shows where it came from.
+    """
     orders = load_dated_orders(spark, data_dir, "state", "product_name", "revenue")
     return totals_as_double(sales.top_products_by_state_month(orders, n))
 
 
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly revenue against the month and the year before."""
+    """Each category's monthly revenue against the month and the year before.
+
+    A ratio is null if the earlier month has no revenue. Rows also carry the year to date and the
+    category's share of the month.
+    """
     return totals_as_double(sales.category_growth(load_dated_orders(spark, data_dir, "category", "revenue")))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's daily revenue with a moving average, active customers and spikes."""
+    """Each state's daily revenue with a moving average, active customers and spikes.
+
+    The average covers 7 calendar days and the customers 28. A spike is a day with more than twice the
+    average of the 28 before it.
+    """
     return totals_as_double(sales.daily_trend(load_dated_orders(spark, data_dir, "state", "customer_id", "revenue")))
 
 
 def fulfilment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completion, cancellation and return rates by state and payment method."""
+    """Completion, cancellation and return rates by state and payment method.
+
+    Revenue is split into completed (delivered or shipped), lost (cancelled or returned) and open, to
+    show where sales leak away.
+    """
     orders = load_orders(spark, data_dir, "state", "payment_method", "order_status", "revenue")
     return totals_as_double(sales.fulfilment_rates(orders))
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many more units an order holds as its discount grows, in each category."""
+    """How many more units an order holds as its discount grows, in each category.
+
+    This is the least-squares line of quantity on discount. A category with only one discount has no
+    line.
+    """
     return sales.discount_response(load_orders(spark, data_dir, "category", "quantity", "discount"))
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, buyers, discounts, ratings and returns of each listed product."""
+    """Sales, buyers, discounts, ratings and returns of each listed product.
+
+    Products that never sold are included, since they are the ones to question. Each is ranked by
+    revenue within its category.
+    """
     measures = ("quantity", "discount", "rating", "revenue")
     orders = load_orders(spark, data_dir, "product_id", "customer_id", "order_status", *measures)
     return totals_as_double(products.scorecard(orders, read_table(spark, data_dir, "product_list")))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """For each product, the others that its buyers most often also bought."""
+    """For each product, the others that its buyers most often also bought.
+
+    A pair needs two shared buyers. ``confidence`` is the share of the product's buyers who bought the
+    other, and ``lift`` compares that with all customers.
+    """
     return products.bought_together(load_valid_records(spark, data_dir), n)
 
 
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_customers: int = 10, min_support: float = 0.01
 ) -> DataFrame:
-    """All sets of products that many customers have each bought in full, as candidates for bundles."""
+    """All sets of products that many customers have each bought in full, as candidates for bundles.
+
+    A set of any size qualifies if it has at least ``min_customers`` and at least ``min_support`` of
+    all customers.
+    """
     return products.frequent_sets(load_valid_records(spark, data_dir), min_customers, min_support)
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of products that are linked by largely shared buyers."""
+    """Families of products that are linked by largely shared buyers.
+
+    Two products are linked if at least three customers, and 15% of those who bought either, bought
+    both. A family is named after its first product id.
+    """
     return products.affinity_groups(load_valid_records(spark, data_dir))
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One lifetime profile per customer."""
+    """One lifetime profile per customer.
+
+    It holds orders, spend, range of products, first and last day, mean rating, favourite category and
+    latest place.
+    """
     columns = ("customer_id", "date", "product_name", "category", "city", "state", "rating", "revenue")
     return totals_as_double(customers.profiles(load_orders(spark, data_dir, *columns, "record_id", "received_at")))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer scored from 1 to 5 on recency, frequency and spend."""
+    """Every customer scored from 1 to 5 on recency, frequency and spend.
+
+    A score is the fifth of all customers that the customer falls in, 5 being the best. Equal values
+    get equal scores.
+    """
     return totals_as_double(customers.rfm_scores(load_dated_orders(spark, data_dir, "customer_id", "revenue")))
 
 
 def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers ranked by spend and classed by how much of the revenue they carry."""
+    """All customers ranked by spend and classed by how much of the revenue they carry.
+
+    Class A brings the first 80% of the revenue, class B the next 15% and class C the rest.
+    """
     return totals_as_double(customers.spend_ranking(load_orders(spark, data_dir, "customer_id", "revenue")))
 
 
 def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's place in its customer's history, with the spend so far."""
+    """Each order's place in its customer's history, with the spend so far.
+
+    Orders go by day and then by record id. Each also gets the days since the one before, and that
+    one's category.
+    """
     orders = load_dated_orders(spark, data_dir, "record_id", "customer_id", "category", "revenue")
     return totals_as_double(customers.running_spend(orders))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers of each first-purchase month come back in each later month."""
+    """How many customers of each first-purchase month come back in each later month.
+
+    Comparing cohorts at the same ``months_since`` shows whether newer customers stay longer than
+    older ones did.
+    """
     return totals_as_double(customers.cohort_retention(load_dated_orders(spark, data_dir, "customer_id", "revenue")))
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how soon customers buy again in each category."""
+    """How often and how soon customers buy again in each category.
+
+    Gaps are the days between a customer's successive order days. Their mean, median and 90th
+    percentile say when a reminder is due.
+    """
     return customers.repurchase_intervals(dated(load_valid_records(spark, data_dir)))
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a customer sketch per month and category, and estimate all wider counts from them."""
+    """Store a customer sketch per month and category, and estimate all wider counts from them.
+
+    Distinct counts don't add up but sketches merge, so no wider count needs the orders again. The
+    typical error is below 1%.
+    """
     sketches = estimates.customer_sketches(load_orders(spark, data_dir, "date", "category", "customer_id"))
     stored = store_table(sketches, output_dir or new_folder(spark, "sketches"), "customer_sketches")
     return estimates.unique_customers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, quartiles and upper tail of order value, per category and overall."""
+    """The median, quartiles and upper tail of order value, per category and overall.
+
+    A few bulk orders distort averages but not these. The rows for all orders together have a null
+    category.
+    """
     return estimates.order_value_quantiles(load_orders(spark, data_dir, "category", "revenue"))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products, customers and cities that hold a large share of all orders."""
+    """The products, customers and cities that hold a large share of all orders.
+
+    Every value with at least 0.5% of the orders is found, without counting all the others. These are
+    the keys that skew jobs.
+    """
     return estimates.heavy_hitters(load_orders(spark, data_dir, "product_name", "customer_id", "city"))
 
 
 def weighted_order_sample(spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 0) -> DataFrame:
-    """A repeatable weighted sample of orders that covers small categories too."""
+    """A repeatable weighted sample of orders that covers small categories too.
+
+    Orders are drawn at ``rate``, or more often so that each category expects 200. Sums weighted by
+    ``weight`` estimate the true sums.
+    """
     return estimates.weighted_sample(load_orders(spark, data_dir, "record_id", "category", "revenue"), rate, seed)

@@ -8,23 +8,39 @@ from orderloom.workspace import new_folder
 
 
 def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per product listed on each readable catalogue page."""
+    """One row per product listed on each readable catalogue page.
+
+    Failed fetches and broken JSON are logged and skipped. A missing or unfit field is null and its
+    product stays.
+    """
     return pages.read_and_log_entries(read_table(spark, data_dir, "catalog_pages"))
 
 
 def catalog_mapped_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest entry of each catalogue product, as the product columns of an order."""
+    """The latest entry of each catalogue product, as the product columns of an order.
+
+    Entries without an id, title, category or price are passed over. A product that later crawls no
+    longer list stays.
+    """
     return products.mapped_products(_entries(spark, data_dir))
 
 
 def catalog_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each catalogue product's price periods."""
+    """Store each catalogue product's price periods.
+
+    A period lasts from the first crawl that shows a price until one shows another, so unchanged
+    crawls take no room.
+    """
     history = products.price_history(_entries(spark, data_dir))
     return store_table(history, output_dir or new_folder(spark, "catalog"), "price_history")
 
 
 def catalog_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each catalogue order was charged the price in force on its day."""
+    """Whether each catalogue order was charged the price in force on its day.
+
+    The ``verdict`` is ``match``, ``negated`` or ``different``, or says why there is no price to
+    compare with. Lines are checked as they came, without cleaning.
+    """
     return products.price_check(read_table(spark, data_dir, "catalog_lines"), _entries(spark, data_dir))
 
 

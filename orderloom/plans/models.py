@@ -17,7 +17,11 @@ from orderloom.workspace import new_folder
 
 
 def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
-    """Split the customers into five segments by recency, frequency and spend, and store the model."""
+    """Split the customers into five segments by recency, frequency and spend, and store the model.
+
+    Segments come from k-means and are numbered from the lowest spenders up. The stored model assigns
+    new customers without refitting.
+    """
     customers = rfm_measures(load_dated_orders(spark, data_dir, "customer_id", "revenue"))
     model = Segmentation.fit(customers, seed=seed)
     model.save(spark, output_dir or new_folder(spark, "segments"))
@@ -25,31 +29,50 @@ def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict who will place no order in the next 90 days, tested on the last 90."""
+    """Predict who will place no order in the next 90 days, tested on the last 90.
+
+    One row per customer known before those days, with the prediction and what happened. The model is
+    stored and its test figures are logged.
+    """
     orders = dated(load_valid_records(spark, data_dir))
     return predict_churn(orders, f"{output_dir or new_folder(spark, 'models')}/churn_model")
 
 
 def return_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score how likely an order is to be returned, tested on the last 90 days."""
+    """Score how likely an order is to be returned, tested on the last 90 days.
+
+    Only what is known when an order is placed enters its score. The model is stored and its test
+    figures are logged.
+    """
     orders = load_dated_orders(spark, data_dir, "record_id", "product_id", "quantity", "discount", "order_status")
     return score_return_risk(orders, f"{output_dir or new_folder(spark, 'models')}/return_model")
 
 
 def rating_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the missing ratings, tested on the rated orders of the last 90 days."""
+    """Estimate the missing ratings, tested on the rated orders of the last 90 days.
+
+    Rows with a ``rating`` are the test: the model hasn't seen it, so it shows how far to trust the
+    other estimates.
+    """
     orders = load_orders(spark, data_dir, "record_id", "date", "customer_id", "product_id", "order_status", "rating")
     return estimate_ratings(orders)
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast four weeks of daily revenue per category, tested on the last four."""
+    """Forecast four weeks of daily revenue per category, tested on the last four.
+
+    Each day's forecast stands beside what happened and beside the plain recent average that it has to
+    beat.
+    """
     return forecast_category_revenue(load_dated_orders(spark, data_dir, "category", "revenue"))
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_days: int = 90
 ) -> DataFrame:
-    """Store five products that each customer hasn't bought yet, learned without the latest orders."""
+    """Store five products that each customer hasn't bought yet, learned without the latest orders.
+
+    The held-out orders allow a fair test. With ``held_out_days=0`` the model learns from everything.
+    """
     recommendations = recommend(dated(load_valid_records(spark, data_dir)), held_out_days=held_out_days)
     return store_table(recommendations, output_dir or new_folder(spark, "models"), "recommendations")

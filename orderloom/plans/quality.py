@@ -13,67 +13,117 @@ from orderloom.workspace import new_folder
 
 
 def parse_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line but the headers, split, trimmed and typed into the order columns."""
+    """Every raw line but the headers, split, trimmed and typed into the order columns.
+
+    Nothing is dropped or judged, which makes this the place to look when a line behaves oddly. A line
+    without 14 fields has only its ``field_count``.
+    """
     return parse_lines(read_table(spark, data_dir, "export_lines")).select("line_id", "field_count", *ORDER_COLUMNS)
 
 
 def clean_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct valid order records with their revenue."""
+    """The distinct valid order records with their revenue.
+
+    An order that came several times keeps its lowest ``record_id`` and its earliest ``received_at``.
+    """
     return clean_orders(read_table(spark, data_dir, "order_records"))
 
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each cleaning stage keeps and drops in each of the three order feeds."""
+    """How many rows each cleaning stage keeps and drops in each of the three order feeds.
+
+    Raw rows are malformed, invalid or valid, and valid rows are duplicates or final, so every row is
+    accounted for.
+    """
     feeds = {name: parse_lines(read_table(spark, data_dir, name)) for name in ("export_lines", "catalog_lines")}
     return records.feed_counts({**feeds, "order_records": read_table(spark, data_dir, "order_records")})
 
 
 def validation_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many order records break each validity rule, and how many break only that one."""
+    """How many order records break each validity rule, and how many break only that one.
+
+    The second figure is what fixing that one fault at its source would win back.
+    """
     return records.rule_failures(read_table(spark, data_dir, "order_records"))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every bad raw line with its origin and the rules it breaks."""
+    """Quarantine every bad raw line with its origin and the rules it breaks.
+
+    ``reasons`` names the offending columns, or ``field_count``. With the file and line number it is
+    enough for the sender to correct the line.
+    """
     return lines.quarantine(read_table(spark, data_dir, "export_lines"), output_dir or new_folder(spark, "rejects"))
 
 
 def quoted_lines_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sound orders that the plain comma split loses because a quoted field holds a comma."""
+    """Sound orders that the plain comma split loses because a quoted field holds a comma.
+
+    Rejected lines are read again with standard CSV quoting. Those that are valid then are returned,
+    repeats included.
+    """
     return lines.recover_quoted(read_table(spark, data_dir, "export_lines"))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which raw lines de-duplication merges, where the copies came from and what they would have added."""
+    """Which raw lines de-duplication merges, where the copies came from and what they would have added.
+
+    One row per order with several valid lines. Many files or spellings in a group point to a sender
+    that exports twice.
+    """
     return totals_as_double(lines.duplicate_groups(read_table(spark, data_dir, "export_lines")))
 
 
 def file_quality_gate(spark: SparkSession, data_dir: str, max_reject_percent: int = 10) -> DataFrame:
-    """Pass or fail each delivered file by its share of bad lines."""
+    """Pass or fail each delivered file by its share of bad lines.
+
+    Each file gets its rejected, repeated and accepted lines and its commonest fault. An order is
+    accepted from the file that brought it first.
+    """
     return lines.file_gate(read_table(spark, data_dir, "export_lines"), max_reject_percent)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap between the executive report's revenue and the cleaned total, cause by cause."""
+    """The gap between the executive report's revenue and the cleaned total, cause by cause.
+
+    Every line is ``kept``, a ``repeat``, or counted under its first fault. Each of these rows shows
+    what the lines add to either total.
+    """
     return totals_as_double(lines.reconcile_revenue(read_table(spark, data_dir, "export_lines")))
 
 
 def conflicting_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction ids that survive cleaning more than once with different contents."""
+    """Transaction ids that survive cleaning more than once with different contents.
+
+    The reports count all such versions. Each row names the columns that differ and the revenue of all
+    but the latest version.
+    """
     return totals_as_double(records.conflicting_transactions(read_table(spark, data_dir, "order_records")))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each order column before cleaning."""
+    """A profile of each order column before cleaning.
+
+    Gaps, distinct values, ranges, lengths and the commonest text reveal a change in a feed before it
+    reaches the reports.
+    """
     return records.column_profile(read_table(spark, data_dir, "order_records"))
 
 
 def reference_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean orders whose product or place disagrees with the product and city lists."""
+    """Clean orders whose product or place disagrees with the product and city lists.
+
+    Validation cannot catch these, since the values are well-formed. One row per order and problem,
+    with the value found and the one listed.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("order_records", "product_list", "city_list"))
     return records.list_mismatches(*tables)
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: float = 4.0) -> DataFrame:
-    """Valid orders priced far from their product's median, such as slipped decimal points."""
+    """Valid orders priced far from their product's median, such as slipped decimal points.
+
+    An order is ``high`` or ``low`` if its price is more than ``factor`` times off. The median is
+    exact, and outliers hardly move it.
+    """
     return records.price_outliers(load_orders(spark, data_dir, "record_id", "product_id", "unit_price"), factor)

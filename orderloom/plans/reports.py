@@ -11,83 +11,134 @@ from orderloom.workspace import new_folder
 
 
 def summary_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The six headline figures."""
+    """The six headline figures.
+
+    These are orders, revenue, units, average order value, and distinct product names and customers.
+    Without orders they are all 0.
+    """
     return _publish(reports.SUMMARY, spark, data_dir, output_dir)
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Total revenue of each category."""
+    """Total revenue of each category.
+
+    Rows go by category. Cancelled and returned orders count here as in every report.
+    """
     return _publish(reports.BY_CATEGORY, spark, data_dir, output_dir)
 
 
 def top_products(spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 10) -> DataFrame:
-    """The products that earned the most revenue."""
+    """The products that earned the most revenue.
+
+    Products go by name, so ids that share a name count together. Ranks are never shared.
+    """
     return _publish(reports.TOP_PRODUCTS.with_size(n), spark, data_dir, output_dir)
 
 
 def top_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 10) -> DataFrame:
-    """The customers who spent the most."""
+    """The customers who spent the most.
+
+    The guest account counts like any customer and will usually lead. Ranks are never shared.
+    """
     return _publish(reports.TOP_CUSTOMERS.with_size(n), spark, data_dir, output_dir)
 
 
 def revenue_by_city(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Total revenue of each city, highest first."""
+    """Total revenue of each city, highest first.
+
+    Cities go by name alone, so namesakes in different states count together.
+    """
     return _publish(reports.BY_CITY, spark, data_dir, output_dir)
 
 
 def revenue_by_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Total revenue of each state, highest first."""
+    """Total revenue of each state, highest first.
+
+    The state is the one written on the order, whether or not it fits the city.
+    """
     return _publish(reports.BY_STATE, spark, data_dir, output_dir)
 
 
 def payment_method_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Order count, revenue and average order value of each payment method."""
+    """Order count, revenue and average order value of each payment method.
+
+    Rows go by method. The average is rounded half up to cents.
+    """
     return _publish(reports.PAYMENTS, spark, data_dir, output_dir)
 
 
 def order_status_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Revenue and order count of each status, completed or not."""
+    """Revenue and order count of each status, completed or not.
+
+    Rows go by revenue, highest first. Every spelling of a status gets a row of its own.
+    """
     return _publish(reports.STATUSES, spark, data_dir, output_dir)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Revenue and order count of each month."""
+    """Revenue and order count of each month.
+
+    A month is the first seven characters of the date text, so a malformed date shows up as a row of
+    its own instead of vanishing.
+    """
     return _publish(reports.MONTHS, spark, data_dir, output_dir)
 
 
 def quantity_by_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Units sold of every product, highest first."""
+    """Units sold of every product, highest first.
+
+    Products go by name, so ids that share a name count together.
+    """
     return _publish(reports.QUANTITIES, spark, data_dir, output_dir)
 
 
 def sample_records(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """A repeatable preview of the clean orders."""
+    """A repeatable preview of the clean orders.
+
+    It shows the first ``n`` by transaction id, so two runs can be compared by eye.
+    """
     return extracts.preview(read_table(spark, data_dir, "order_records"), n)
 
 
 def delivered_orders(spark: SparkSession, data_dir: str, status: str = "Delivered") -> DataFrame:
-    """The clean orders that have one given status."""
+    """The clean orders that have one given status.
+
+    The status must match exactly. The filter reaches the scan, so other orders are never shuffled.
+    """
     return extracts.with_status(load_orders(spark, data_dir, "record_id", *CLEAN_COLUMNS), status)
 
 
 def largest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders with the highest revenue, in each category and overall."""
+    """The orders with the highest revenue, in each category and overall.
+
+    Orders that tie for the top all stay. ``is_overall_max`` marks those that no order of any category
+    beats.
+    """
     return extracts.largest_orders(read_table(spark, data_dir, "order_records"))
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct values of each reporting dimension, for filters and for spotting stray spellings."""
+    """The distinct values of each reporting dimension, for filters and for spotting stray spellings.
+
+    Each value comes with its order count and with the number of values that its dimension has.
+    """
     return extracts.dimension_values(load_orders(spark, data_dir, *extracts.DIMENSIONS))
 
 
 def payment_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order amounts of each payment method and day as one list, for matching against settlements."""
+    """The order amounts of each payment method and day as one list, for matching against settlements.
+
+    Lists are ascending and complete. For days with many millions of orders use `payment_value_pages`.
+    """
     orders = load_orders(spark, data_dir, "payment_method", "date", "revenue")
     return totals_as_double(extracts.payment_value_lists(orders))
 
 
 def payment_value_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
-    """The same amounts in pages of bounded size, for days too busy for one list."""
+    """The same amounts in pages of bounded size, for days too busy for one list.
+
+    The pages of one payment method and day, read in order, give the list of `payment_value_lists`.
+    """
     orders = load_orders(spark, data_dir, "record_id", "payment_method", "date", "revenue")
     return totals_as_double(extracts.payment_value_pages(orders, page_size))
 

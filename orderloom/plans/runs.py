@@ -21,20 +21,32 @@ from orderloom.workspace import new_folder, scratch_folder
 
 
 def full_sales_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The main job on the archived exports: cleaned data, ten reports, chart data and a summary row."""
+    """The main job on the archived exports: cleaned data, ten reports, chart data and a summary row.
+
+    The archive is written out as CSV files first, so the run is the one that a real delivery gets.
+    The row holds the raw and valid line counts and the six headline figures.
+    """
     with scratch_folder(spark, "raw") as scratch:
         raw_dir = restore_files(read_table(spark, data_dir, "export_lines"), scratch, "export_lines")
         return run_sales(spark, RunConfig(raw_dir, data_dir, output_dir or new_folder(spark, "sales-run")))
 
 
 def clean_export_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The cleaned data set: raw lines parsed, validated, de-duplicated and priced."""
+    """The cleaned data set: raw lines parsed, validated, de-duplicated and priced.
+
+    Repeats are judged after parsing and across all files, so a re-sent or respelled line counts once.
+    The count of each stage is logged.
+    """
     with scratch_folder(spark, "raw") as scratch:
         return clean_lines(load_raw_files(spark, data_dir, scratch), output_dir or new_folder(spark, "cleaned")).orders
 
 
 def cleaned_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the cleaned data set as 15-column CSV text and return its lines as read back."""
+    """Write the cleaned data set as 15-column CSV text and return its lines as read back.
+
+    Its readers split at commas, so nothing is quoted, a missing rating is ``None``, and numbers take
+    the fewest digits that read back the same.
+    """
     folder = output_dir or new_folder(spark, "export")
     lines = read_table(spark, data_dir, "export_lines")
     write_cleaned_csv(clean_orders(parse_lines(lines), CLEAN_COLUMNS), folder)
@@ -42,38 +54,60 @@ def cleaned_csv_export(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def report_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all ten reports from one cleaning of the raw files and return their rows as one table."""
+    """Write all ten reports from one cleaning of the raw files and return their rows as one table.
+
+    ``position`` is a row's place in its own report, ``label`` its text and ``value`` its main figure.
+    Because all reports see the same orders, their totals agree.
+    """
     folder = _write_reports(spark, data_dir, output_dir, all_reports())
     return totals_as_double(read_bundle(spark, folder, all_reports()))
 
 
 def chart_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The data series of the six standard charts, derived from the written reports."""
+    """The data series of the six standard charts, derived from the written reports.
+
+    One row per point, in drawing order. The payment and status charts also carry each point's share
+    of the orders.
+    """
     folder = _write_reports(spark, data_dir, output_dir, feeds.CHART_REPORTS)
     points = feeds.write_chart_data(spark, folder)
     return points.withColumn("revenue", points.revenue.cast("double"))
 
 
 def dashboard_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The dashboard's five headline figures and six panels, loaded from the written reports."""
+    """The dashboard's five headline figures and six panels, loaded from the written reports.
+
+    One row per point, in drawing order. The payment panel also carries each method's share of the
+    revenue.
+    """
     folder = _write_reports(spark, data_dir, output_dir, feeds.DASHBOARD_REPORTS)
     return totals_as_double(feeds.dashboard_data(spark, folder))
 
 
 def executive_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the quick Markdown report on the uncleaned raw files and return its bullets."""
+    """Write the quick Markdown report on the uncleaned raw files and return its bullets.
+
+    It gives the line count, the revenue and the five best categories and states. Repeats and invalid
+    amounts are in its sums; `revenue_reconciliation` shows how much they matter.
+    """
     with scratch_folder(spark, "raw") as scratch:
         lines = load_raw_files(spark, data_dir, scratch)
         return executive.write_executive_report(lines, output_dir or new_folder(spark, "executive"))
 
 
 def notebook_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals and six overview tables, from a cleaning that lets the product id be missing."""
+    """Totals and six overview tables, from a cleaning that lets the product id be missing.
+
+    This is the first look at a data set, where an order without a product id is still of interest.
+    """
     return totals_as_double(overview.overview_of_lines(read_table(spark, data_dir, "export_lines")))
 
 
 def combined_sources_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean shop exports and catalogue orders together, and report each month by source and overall."""
+    """Clean shop exports and catalogue orders together, and report each month by source and overall.
+
+    An order that is in both feeds counts as an export. The source ``all`` covers both feeds.
+    """
     folder = output_dir or new_folder(spark, "combined")
     with scratch_folder(spark, "raw") as scratch:
         exports = restore_files(read_table(spark, data_dir, "export_lines"), scratch, "export_lines")

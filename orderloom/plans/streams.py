@@ -16,43 +16,74 @@ _DELIVERY_ORDER = {"export_lines": "landed_at", "order_records": "received_at",
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean raw lines as their files land, writing each order once and quarantining bad lines."""
+    """Clean raw lines as their files land, writing each order once and quarantining bad lines.
+
+    A repeat is recognized however long after the original it comes. Each order carries the time at
+    which it first landed.
+    """
     return _catch_up(LineCleaner(spark, _folder(spark, output_dir)), data_dir, "export_lines")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch the order feed day by day and raise an alert when too many records are invalid."""
+    """Watch the order feed day by day and raise an alert when too many records are invalid.
+
+    The alert is set and logged once more than 5% of a day's records are invalid. Undated, late and
+    unrated records are counted too.
+    """
     return _catch_up(QualityMonitor(spark, _folder(spark, output_dir)), data_dir, "order_records")
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the monthly revenue report current while raw files land."""
+    """Keep the monthly revenue report current while raw files land.
+
+    A late order goes to the month of its date, so the result always equals the batch report on the
+    same files.
+    """
     return _catch_up(MonthlyRevenue(spark, _folder(spark, output_dir)), data_dir, "export_lines")
 
 
 def stream_weekly_category_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rolling seven-day sales of each category, advancing daily."""
+    """Rolling seven-day sales of each category, advancing daily.
+
+    Orders count once, at their first arrival. A window starts at every midnight, which evens out the
+    weekdays.
+    """
     return _catch_up(RollingCategoryRevenue(spark, _folder(spark, output_dir)), data_dir, "order_records")
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each customer's lifetime spend current and note when they become a high-value customer."""
+    """Keep each customer's lifetime spend current and note when they become a high-value customer.
+
+    ``high_value_at`` is the arrival of the order that took the customer to $1,000.
+    """
     return _catch_up(CustomerTotals(spark, _folder(spark, output_dir)), data_dir, "order_records")
 
 
 def stream_shopping_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group each customer's incoming orders into shopping visits."""
+    """Group each customer's incoming orders into shopping visits.
+
+    A pause of more than 30 minutes ends a visit. An order is a single product, so a visit is the
+    nearest thing to a basket.
+    """
     return _catch_up(ShoppingSessions(spark, _folder(spark, output_dir)), data_dir, "order_records")
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the feed of order changes to the current-state table."""
+    """Apply the feed of order changes to the current-state table.
+
+    An older change that arrives later never overwrites a newer one, so the table ends up as the batch
+    merge would leave it.
+    """
     job = OrderUpserts(spark, _folder(spark, output_dir), read_table(spark, data_dir, "order_records"))
     return _catch_up(job, data_dir, "order_updates")
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Catch orders that are cancelled within two days of their arrival."""
+    """Catch orders that are cancelled within two days of their arrival.
+
+    One row per order and cancellation, whichever of the two arrived first. Such orders can often be
+    stopped before they ship.
+    """
     return _catch_up(QuickCancellations(spark, _folder(spark, output_dir)), data_dir, "order_records", "order_updates")
 
 

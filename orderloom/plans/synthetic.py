@@ -21,7 +21,11 @@ def generate_raw_dataset(
     duplicate_rate: float = DirtRates.duplicate,
     seed: int = 0,
 ) -> DataFrame:
-    """Write a dirty raw order CSV of the listed products and cities, by default as large as the real feed."""
+    """Write a dirty raw order CSV of the listed products and cities, by default as large as the real feed.
+
+    It is meant for load tests of cleaning and reports. The same seed gives the same rows on any
+    cluster.
+    """
     if rows is None:
         rows = read_table(spark, data_dir, "order_records").count()
     settings = ShopSettings(rows=rows, dirt=DirtRates(missing_rate, invalid_rate, duplicate_rate), seed=seed)
@@ -32,7 +36,11 @@ def generate_raw_dataset(
 def catalog_ingest_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int | None = None, seed: int = 0
 ) -> DataFrame:
-    """Turn the landed catalogue into a raw order CSV with drawn details and planted faults."""
+    """Turn the landed catalogue into a raw order CSV with drawn details and planted faults.
+
+    Products, prices and ratings are the partner's; dates, customers and places are drawn. By default
+    there are 20 orders per product.
+    """
     pages, cities = (read_table(spark, data_dir, name) for name in ("catalog_pages", "city_list"))
     return write_catalog_orders(pages, cities, output_dir or new_folder(spark, "catalog"), rows, seed)
 
@@ -45,12 +53,20 @@ def dirty_data_injection(
     duplicate_rate: float = DirtRates.duplicate,
     seed: int = 0,
 ) -> DataFrame:
-    """The clean orders with missing values, invalid values and duplicates planted at set rates."""
+    """The clean orders with missing values, invalid values and duplicates planted at set rates.
+
+    Every order keeps its ``record_id`` and added rows have ``is_copy``, so a cleaner's output can be
+    checked against the truth.
+    """
     orders = load_orders(spark, data_dir, "record_id", *ORDER_COLUMNS)
     dirty = inject_dirt(orders, "record_id", DirtRates(missing_rate, invalid_rate, duplicate_rate), seed)
     return dirty.select("record_id", "is_copy", *ORDER_COLUMNS)
 
 
 def product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stable codes for the names of the products sold, and where they collide."""
+    """Stable codes for the names of the products sold, and where they collide.
+
+    Codes depend on the name alone and so need no registry. ``names_sharing`` above 1 marks a numeric
+    code that is not unique.
+    """
     return codes.product_codes(load_valid_records(spark, data_dir))

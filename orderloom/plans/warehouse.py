@@ -18,27 +18,43 @@ HALF_YEAR_CLOSES = "2023-07-01,2024-01-01,2024-07-01,2025-01-01"
 def monthly_order_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None
 ) -> DataFrame:
-    """Store the clean orders by month, or rewrite just one ``month``, and return the table's manifest."""
+    """Store the clean orders by month, or rewrite just one ``month``, and return the table's manifest.
+
+    Readers of one month then touch one folder. The manifest is computed from the stored files, so it
+    vouches for what was written.
+    """
     folder = output_dir or new_folder(spark, "warehouse")
     monthly.store_by_month(load_orders(spark, data_dir, *RECORD_COLUMNS), folder, [month] if month else None)
     return totals_as_double(monthly.manifest(monthly.read_by_month(spark, folder)))
 
 
 def monthly_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Correct closed months for orders that arrived late, and show how much each month moved."""
+    """Correct closed months for orders that arrived late, and show how much each month moved.
+
+    An order is late if it first arrived after its month had ended. The figures as closed stay
+    readable as an earlier version.
+    """
     orders = load_dated_orders(spark, data_dir, "revenue", "received_at")
     return totals_as_double(monthly.restate_months(orders, output_dir or new_folder(spark, "warehouse")).read())
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the raw lines not loaded before to the cleaned table, and return the log of all loads."""
+    """Append the raw lines not loaded before to the cleaned table, and return the log of all loads.
+
+    Each calendar quarter of landings is one load. An order that the table already has is never added
+    again, and a stopped run resumes.
+    """
     loaded = LoadedOrders(spark, output_dir or new_folder(spark, "warehouse"))
     loaded.load(read_table(spark, data_dir, "export_lines"))
     return totals_as_double(loaded.finished_loads())
 
 
 def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the order records and then their changes into the current-state table, and return it."""
+    """Merge the order records and then their changes into the current-state table, and return it.
+
+    Each transaction ends up as its latest usable update left it, or else as its latest record.
+    Unusable updates are stored apart.
+    """
     folder = output_dir or new_folder(spark, "warehouse")
     records, updates = _records_and_updates(spark, data_dir)
     table = current_orders.state_table(spark, folder)
@@ -51,7 +67,11 @@ def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def order_table_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: str = HALF_YEAR_CLOSES
 ) -> DataFrame:
-    """Keep the current-state table as of each cutoff day and of today, and report the statuses in each."""
+    """Keep the current-state table as of each cutoff day and of today, and report the statuses in each.
+
+    A version sees only what had arrived or changed before its cutoff, so an old report can be
+    reproduced. ``cutoffs`` are days joined by commas.
+    """
     table = current_orders.state_table(spark, output_dir or new_folder(spark, "warehouse"), "order_versions")
     days = sorted(map(datetime.date.fromisoformat, cutoffs.split(",")))
     current_orders.commit_versions(table, *_records_and_updates(spark, data_dir), days)
@@ -59,7 +79,11 @@ def order_table_versions(
 
 
 def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each order's status periods, from its first record through its updates."""
+    """Store each order's status periods, from its first record through its updates.
+
+    Updates that leave the status as it is extend a period, and a deleted order has no status. The
+    periods show how long each step of fulfilment took.
+    """
     history = current_orders.status_history(*_records_and_updates(spark, data_dir))
     return store_table(history, output_dir or new_folder(spark, "warehouse"), "status_history")
 

@@ -19,7 +19,7 @@ from orderloom.workspace import materialize
 
 def feed_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that each cleaning stage keeps and drops, for each named feed of records or parsed lines."""
-    counts = (stage_counts(tally(rows)).select(F.lit(name).alias("feed"), "*") for name, rows in feeds.items())
+    counts = (tally(rows).agg(F.lit(name).alias("feed"), *stage_counts()) for name, rows in feeds.items())
     return reduce(DataFrame.unionByName, counts)
 
 

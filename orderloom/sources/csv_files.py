@@ -26,5 +26,6 @@ def write_csv(rows: DataFrame, folder: str, name: str, split_by: str | None = No
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """Read what `write_csv` wrote. A header or a row that doesn't fit ``schema`` is an error."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
+    # Left unset, this option is U+0000, which the reader then drops from fields that hold a quote.
+    reader = spark.read.schema(schema).options(**_DIALECT, charToEscapeQuoteEscaping='"')
     return reader.csv(f"{folder}/{name}", multiLine=True, enforceSchema=False, mode="FAILFAST")

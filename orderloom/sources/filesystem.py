@@ -1,9 +1,13 @@
 """Small file operations through Hadoop's file system API, so that any path Spark can read works."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
-def resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str):
     """Return the Hadoop ``FileSystem`` and ``Path`` of ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
@@ -11,7 +15,7 @@ def resolve(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at ``path``."""
-    store, location = resolve(spark, path)
+    store, location = _resolve(spark, path)
     return store.exists(location)
 
 
@@ -28,7 +32,7 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder``; none if it is missing."""
-    store, location = resolve(spark, folder)
+    store, location = _resolve(spark, folder)
     if not store.exists(location):
         return []
     return [entry.getPath().getName() for entry in store.listStatus(location)]
@@ -36,27 +40,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """True if ``path`` is a file, or a folder that holds anything but markers and hidden files."""
-    store, location = resolve(spark, path)
+    store, location = _resolve(spark, path)
     entries = store.listStatus(location) if store.exists(location) else []
     return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents."""
-    store, location = resolve(spark, folder)
+    store, location = _resolve(spark, folder)
+    store.mkdirs(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder in ``parent`` for the ``with`` block, and remove just that folder afterwards."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    store, location = _resolve(spark, folder)
     store.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        store.delete(location, True)
 
 
 def rename(spark: SparkSession, path: str, target: str) -> None:
     """Give ``path`` a new name on the same file system."""
-    store, location = resolve(spark, path)
-    if not store.rename(location, resolve(spark, target)[1]):
+    store, location = _resolve(spark, path)
+    if not store.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"Could not rename {path} to {target}.")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, creating missing folders and replacing an earlier file."""
-    store, location = resolve(spark, path)
+    store, location = _resolve(spark, path)
     stream = store.create(location, True)
     try:
         stream.write(bytearray(text.encode()))

@@ -104,13 +104,13 @@ class KeyedTable(VersionedTable):
 
     def upsert_versions(self, rows: DataFrame, last_version: int) -> None:
         """Commit all missing versions up to ``last_version`` from one write; each row names its ``version``."""
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        pending = rows.where(F.col("version") > self.latest_version)
-        self._conform(pending, "version").write.partitionBy("version").parquet(staging)
-        for version in range(self.latest_version + 1, last_version + 1):
-            written = f"{staging}/version={version}"
-            filesystem.make_folder(self.spark, written)
-            self._commit(version, "delta" if self.versions else "full", partial(filesystem.rename, self.spark, written))
+        pending = self._conform(rows.where(F.col("version") > self.latest_version), "version")
+        with filesystem.temporary_folder(self.spark, self.path, "_staging") as staging:
+            pending.write.partitionBy("version").parquet(f"{staging}/rows")
+            for version in range(self.latest_version + 1, last_version + 1):
+                written, kind = f"{staging}/rows/version={version}", "delta" if self.versions else "full"
+                filesystem.make_folder(self.spark, written)
+                self._commit(version, kind, partial(filesystem.rename, self.spark, written))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows`` as the whole table."""

@@ -9,9 +9,9 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,11 +24,11 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+        context.setCheckpointDir(configured or _local_folder(context.master))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
-def _temporary_folder(master: str) -> str:
+def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     folder = tempfile.mkdtemp(prefix="orderloom-")
@@ -41,16 +41,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a folder for files that are needed only inside the ``with`` block, then remove it."""
-    folder = new_folder(spark, purpose)
-    filesystem.make_folder(spark, folder)
-    try:
-        yield folder
-    finally:
-        store, location = filesystem.resolve(spark, folder)
-        store.delete(location, True)
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in shared storage for files that are needed only inside a ``with`` block."""
+    return filesystem.temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

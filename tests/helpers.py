@@ -3,6 +3,7 @@
 import contextlib
 import datetime
 import functools
+import itertools
 import math
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping
@@ -76,6 +77,11 @@ def archived(lines: Iterable[str], file_name: str = "a.csv", landed_at=START, fi
     return [file | {"line_id": first_id + n, "line_no": n + 1, "line": text} for n, text in enumerate(lines)]
 
 
+def texts_of(alphabet: str, longest: int) -> list[str]:
+    """Every text of up to ``longest`` of these characters, starting with the empty one."""
+    return ["".join(letters) for size in range(longest + 1) for letters in itertools.product(alphabet, repeat=size)]
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     fields = (field.split() for field in TABLE_SCHEMAS[name].split(", "))
     return pa.Table.from_pylist(list(rows), pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields]))

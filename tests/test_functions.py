@@ -2,7 +2,6 @@
 
 import csv
 import datetime
-import itertools
 import math
 import random
 from collections import Counter
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import dates, money, numbers, text
 from orderloom.functions.draws import Draws
 from orderloom.sources.tables import small_table
-from tests.helpers import assert_frequencies
+from tests.helpers import assert_frequencies, texts_of
 
 SPACES = [character for character in map(chr, range(0x3001)) if character.isspace()]
 
@@ -31,10 +30,6 @@ def apply(spark):
     return evaluate
 
 
-def texts_of(alphabet, longest):
-    return ["".join(letters) for size in range(longest + 1) for letters in itertools.product(alphabet, repeat=size)]
-
-
 def half_up(value, places):
     return Decimal(str(value)).quantize(Decimal(10) ** -places, ROUND_HALF_UP)
 

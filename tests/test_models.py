@@ -45,7 +45,7 @@ def test_segments_do_not_depend_on_the_partitioning(spark, small_dir, configure)
     assert rows_of(models.customer_segments(spark, small_dir, seed=3)) == first
 
 
-@pytest.mark.parametrize("quantities", [[1, 1, 1, 9], [1] * 200 + [2, 3, 4, 9000]])
+@pytest.mark.parametrize("quantities", [[1], [1, 1, 1, 9], [1] * 200 + [2, 3, 4, 9000]])
 def test_few_distinct_customers_get_a_segment_each(spark, tmp_path, quantities):
     records = [record(place, customer_id=f"C{place}", quantity=quantity) for place, quantity in enumerate(quantities)]
     segmented = models.customer_segments(spark, write_tables(tmp_path, order_records=records))

@@ -16,7 +16,7 @@ from orderloom.reporting.executive import write_executive_report
 from orderloom.schema import CLEAN_COLUMNS, HEADER
 from orderloom.sources.raw_files import read_cleaned_csv, write_cleaned_csv
 from orderloom.sources.tables import read_table
-from tests.helpers import archived, frame, line, part_files, record, rows_of
+from tests.helpers import archived, frame, line, part_files, record, rows_of, texts_of
 
 _COLUMNS = "date customer_id product_name category quantity unit_price discount payment_method city state order_status"
 _SALES = [
@@ -85,12 +85,11 @@ def test_a_large_report_continues_its_order_across_files(spark, tmp_path, many_p
 
 
 def test_labels_survive_writing_and_reading(spark, tmp_path):
-    labels = ['say "hi"', '"', '""', "a,b", " padded ", "back\\", '\\"', "#1", "null"]
-    labels += ["two\nlines", "cr\r\nlf", "\ufeffé"]
+    labels = ["null", *texts_of('a",\n\r \\#\x00\ufeff', 4)[1:]]
     reports.BY_CITY.write(orders_of(spark, [{"city": label} for label in labels]), str(tmp_path))
     assert sorted(row.city for row in reports.BY_CITY.read(spark, str(tmp_path)).collect()) == sorted(labels)
-    [text] = part_files(tmp_path / "revenue_by_city")
-    assert [row["city"] for row in csv.DictReader(io.StringIO(text, newline=""))] == sorted(labels)
+    files = (io.StringIO(text, newline="") for text in part_files(tmp_path / "revenue_by_city"))
+    assert [row["city"] for file in files for row in csv.DictReader(file)] == sorted(labels)
 
 
 def test_every_report_adds_up_to_the_summary(spark, small_dir):
