@@ -1,6 +1,6 @@
 """Profiles, scores and histories of customers.
 
-The shared guest account holds a large part of all orders. No job here puts one customer's orders
+The shared guest account holds a large part of all orders. No job here puts such a customer's orders
 in one task: they are aggregated first, or scanned in slices by `orderloom.operators.ordering`.
 """
 

@@ -4,6 +4,8 @@ Every window here runs over rows that are already aggregated to days, months or
 groups are bounded by the calendar or the range of products and not by the number of orders.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,7 +166,7 @@ def discount_response(orders: DataFrame) -> DataFrame:
     discount_varies = F.min("discount") < F.max("discount")
     quantity_varies = F.min("quantity") < F.max("quantity")
 
-    def fitted(statistic, if_flat) -> Column:
+    def fitted(statistic: Callable[[str, str], Column], if_flat: Column | float | None) -> Column:
         return F.when(discount_varies, F.when(quantity_varies, statistic("quantity", "discount")).otherwise(if_flat))
 
     return orders.groupBy("category").agg(

@@ -12,7 +12,7 @@ from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import Lookup
@@ -38,7 +38,8 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, shard_rows: int = S
 
     kept = frequent.join_to(contents, ["item"], "left_semi")
 
-    def by_shard():
+    def by_shard() -> GroupedData:
+        # Fresh aliases let Spark tell the two sides of the cogroup apart.
         shard = F.pmod(F.hash("basket"), F.lit(shards)).alias("shard")
         return kept.select(shard, F.col("basket").alias("basket"), F.col("item").alias("item")).groupBy("shard")
 

@@ -146,4 +146,4 @@ def payment_value_pages(spark: SparkSession, data_dir: str, page_size: int = 100
 def _publish(report: reports.Report, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     folder = output_dir or new_folder(spark, "reports")
     report.write(load_orders(spark, data_dir, *report.needs), folder)
-    return totals_as_double(report.ordered(report.read(spark, folder)))
+    return totals_as_double(report.read_in_order(spark, folder))

@@ -148,6 +148,11 @@ class Report:
             return small_table(spark, self.schema)
         return read_csv(spark, folder, self.name, self.schema)
 
+    def read_in_order(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The written report in its order, which a single file already has."""
+        rows = self.read(spark, folder)
+        return rows if len(rows.inputFiles()) == 1 else self.ordered(rows)
+
 
 def _with_amounts_as_text(rows: DataFrame) -> DataFrame:
     """Spell money as ``30.0`` or ``28.5``, and the counts among the summary's values as whole numbers."""

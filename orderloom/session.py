@@ -38,6 +38,7 @@ def local_settings(cores: int, memory_gb: int = 8) -> dict[str, str]:
         "spark.driver.extraJavaOptions": (
             f"-Xms{memory_gb * 512}m -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
         ),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.files.openCostInBytes": "256k",

@@ -64,9 +64,10 @@ class VersionedTable:
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         """The rows of these commits, with a ``commit`` column that starts with the padded version."""
+        no_rows = self._empty.withColumn("commit", F.lit(""))
         if not versions:
-            return self._empty.withColumn("commit", F.lit(""))
-        reader = self.spark.read.schema(self._empty.schema).option("basePath", self.path)
+            return no_rows
+        reader = self.spark.read.schema(no_rows.schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{self._folders[v]}" for v in versions))
 
 

@@ -67,12 +67,16 @@ class StreamJob(ABC):
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + self.first_version
         if version in self.table.versions:
-            # The table has this batch already, but the stream's state doesn't until it is read.
-            batch.write.format("noop").mode("append").save()
+            discard(batch)
         else:
             self.commit(batch, version)
 
 
+def discard(batch: DataFrame) -> None:
+    """Read a repeated batch that is already stored, since the stream's state advances only by reading."""
+    batch.write.format("noop").mode("append").save()
+
+
 def first_sightings(stream: DataFrame, key: Sequence[Column | str], time: str) -> DataFrame:
     """Emit each ``key`` once, in the batch that first holds it, with its earliest ``time`` there.
 

@@ -8,7 +8,7 @@ from orderloom.operators.cleaning import FINGERPRINT, identity_key, valid_orders
 from orderloom.schema import REVENUE_TYPE
 from orderloom.sources.tables import TABLE_SCHEMAS
 from orderloom.sources.versioned import AppendTable
-from orderloom.streaming.job import StreamJob, first_sightings
+from orderloom.streaming.job import StreamJob, discard, first_sightings
 from orderloom.warehouse.current_orders import (
     current_orders,
     is_usable_update,
@@ -76,12 +76,15 @@ class QuickCancellations(StreamJob):
         return first_sightings(both, both.drop("received_at").columns, "received_at").drop(*FINGERPRINT)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        with self.staged(batch) as arrived:
-            self.arrivals.append(arrived, version)
-            self.table.append(self._new_matches(arrived, version), version)
+        if version in self.arrivals.versions:
+            discard(batch)
+        else:
+            self.arrivals.append(batch, version)
+        self.table.append(self._new_matches(version), version)
 
-    def _new_matches(self, arrived: DataFrame, version: int) -> DataFrame:
+    def _new_matches(self, version: int) -> DataFrame:
         """New cancellations with all orders so far, and new orders with the earlier cancellations."""
+        arrived = self.arrivals.read(version, after=version - 1)
         reach = f"INTERVAL {self.hours} HOURS"
         order_span, cancellation_span = arrived.selectExpr(
             f"CAST(array(min(changed_at) - {reach}, max(changed_at)) AS array<string>)",

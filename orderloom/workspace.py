@@ -57,7 +57,8 @@ def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
     figures = Observation()
     named = {f"figure_{place}": aggregate for place, aggregate in enumerate(aggregates)}
     stored = materialize(rows.observe(figures, *(aggregate.alias(name) for name, aggregate in named.items())))
-    return stored, *map(figures.get.get, named)
+    values = figures.get
+    return stored, *(values[name] for name in named)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -13,6 +13,7 @@ from unittest import mock
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -137,17 +138,27 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for one, other in zip(actual.schema, expected.schema):
         assert _plain_type(one.type) == _plain_type(other.type), (one, other)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for one, other in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert one == other or _is_close(one, other), f"{one} instead of {other}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for place, (one, other) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _is_close(one, other), f"{name} is {one!r} in {expected.slice(place, 1).to_pylist()}"
 
 
 def _plain_type(kind: pa.DataType):
     return [kind.value_type] if pa.types.is_list(kind) else kind
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    doubles_last = sorted(table.columns, key=lambda column: pa.types.is_floating(column.type))
-    return sorted(zip(*(column.to_pylist() for column in doubles_last)), key=_sort_key)
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sort by the exact columns first, and by lists of text as their joined text."""
+    columns = (
+        pc.binary_join(column, "\n") if _plain_type(column.type) == [pa.string()] else column
+        for column in table.columns
+        if _plain_type(column.type) != [pa.float64()]
+    )
+    doubles_last = sorted(columns, key=lambda column: pa.types.is_floating(column.type))
+    keys = pa.table({str(place): column for place, column in enumerate(doubles_last)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
 def _sort_key(row: tuple) -> list:

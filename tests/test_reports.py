@@ -82,6 +82,7 @@ def test_a_large_report_continues_its_order_across_files(spark, tmp_path, many_p
     files = part_files(tmp_path / "revenue_by_city")
     cities = [row["city"] for text in files for row in csv.DictReader(io.StringIO(text))]
     assert len(files) > 1 and cities == [f"C{n}" for n in range(200, 0, -1)]
+    assert [row.city for row in reports.BY_CITY.read_in_order(spark, str(tmp_path)).collect()] == cities
 
 
 def test_labels_survive_writing_and_reading(spark, tmp_path):

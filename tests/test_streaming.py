@@ -1,5 +1,8 @@
 """Streams that die in the middle of a batch, and feeds that arrive in awkward order."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,6 +26,18 @@ from tests.helpers import (
     update,
 )
 
+# The table at whose second commit each stream dies, and whether that commit is written by then.
+DEATHS = {
+    streams.stream_clean_lines: ("clean_lines", True),
+    streams.stream_quality_monitor: ("daily_quality", False),
+    streams.stream_monthly_revenue: ("monthly_revenue", True),
+    streams.stream_weekly_category_revenue: ("category_windows", False),
+    streams.stream_customer_totals: ("customer_totals", True),
+    streams.stream_shopping_sessions: ("sessions", False),
+    streams.stream_order_upsert: ("current_orders", True),
+    streams.stream_quick_cancellations: ("quick_cancellations", False),
+}
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -42,23 +57,28 @@ def deliver(spark, tmp_path):
     return land_and_run
 
 
-@pytest.mark.parametrize(
-    ("plan", "table", "written"),
-    [
-        (streams.stream_clean_lines, "clean_lines", True),
-        (streams.stream_quality_monitor, "daily_quality", False),
-        (streams.stream_monthly_revenue, "monthly_revenue", True),
-        (streams.stream_weekly_category_revenue, "category_windows", False),
-        (streams.stream_customer_totals, "customer_totals", True),
-        (streams.stream_shopping_sessions, "sessions", False),
-        (streams.stream_order_upsert, "current_orders", True),
-        (streams.stream_quick_cancellations, "quick_cancellations", False),
-    ],
-)
-def test_a_stream_that_dies_at_a_commit_resumes_to_the_exact_result(spark, odd_dir, tmp_path, plan, table, written):
-    with stopping_at_commit(table, 2, written), pytest.raises(StreamingQueryException, match="Stopped"):
-        plan(spark, odd_dir, str(tmp_path))
-    assert_same_rows(plan(spark, odd_dir, str(tmp_path)).toArrow(), stated(plan.__name__, odd_dir))
+@pytest.fixture(scope="module")
+def restarted(spark, odd_dir, tmp_path_factory):
+    """Run all streams side by side until they die, and then again. Gives both runs of each."""
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run_all():
+        with ThreadPoolExecutor(4) as pool:
+            return {plan: pool.submit(plan, spark, odd_dir, f"{folder}/{plan.__name__}") for plan in DEATHS}
+
+    with ExitStack() as deaths:
+        for table, written in DEATHS.values():
+            deaths.enter_context(stopping_at_commit(table, 2, written))
+        first_runs = run_all()
+    return first_runs, run_all()
+
+
+@pytest.mark.parametrize("plan", DEATHS)
+def test_a_stream_that_dies_at_a_commit_resumes_to_the_exact_result(restarted, odd_dir, plan):
+    first_runs, second_runs = restarted
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        first_runs[plan].result()
+    assert_same_rows(second_runs[plan].result().toArrow(), stated(plan.__name__, odd_dir))
 
 
 def test_a_copy_years_later_is_dropped_and_each_bad_line_is_quarantined(spark, tmp_path, deliver):

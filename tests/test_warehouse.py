@@ -59,6 +59,12 @@ def test_history_ends_a_row_when_it_is_replaced_or_left_out(spark, tmp_path):
     assert rows_of(table.history()) == [("a", 1, 1, 2), ("a", 2, 2, 3), ("b", 1, 1, 3), ("c", 3, 3, 4)]
 
 
+def test_versions_from_one_write_may_be_empty(spark, tmp_path):
+    keyed(spark, tmp_path).upsert_versions(small_table(spark, f"{SCHEMA}, version int", [("a", 1, 2)]), 3)
+    assert [rows_of(keyed(spark, tmp_path).read(version)) for version in (1, 2, 3)] == [[], [("a", 1)], [("a", 1)]]
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def test_a_repeated_commit_changes_nothing(spark, tmp_path):
     for value in (1, 2):
         keyed(spark, tmp_path).upsert(small_table(spark, SCHEMA, [("a", value)]), 1)
