@@ -5,6 +5,8 @@ Writers take a parent folder and a name, and replace only that one child of the
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sources import filesystem
+
 # Spark's defaults escape quotes with a backslash and trim values on writing; labels must survive
 # unchanged, and other tools expect doubled quotes.
 _DIALECT = {
@@ -22,6 +24,7 @@ def write_csv(rows: DataFrame, folder: str, name: str, split_by: str | None = No
     if split_by:
         writer = writer.partitionBy(split_by)
     writer.csv(f"{folder}/{name}")
+    filesystem.mark_complete(rows.sparkSession, f"{folder}/{name}")
 
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:

@@ -25,7 +25,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Put the marker of a finished job in ``folder``, unless Spark has."""
+    """Put the marker of a finished job in ``folder``. Spark does so too, unless told not to."""
     if not is_complete(spark, folder):
         write_text(spark, f"{folder}/_SUCCESS", "")
 

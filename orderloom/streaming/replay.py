@@ -27,6 +27,7 @@ def replay(job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: i
     for inbox, (rows, order) in zip(inboxes, feeds):
         if not filesystem.is_complete(spark, f"{inbox}/waiting"):
             _cut(rows, order, deliveries).write.parquet(f"{inbox}/waiting", "overwrite", partitionBy="delivery")
+            filesystem.mark_complete(spark, f"{inbox}/waiting")
         filesystem.make_folder(spark, f"{inbox}/landed")
         streams.append(session.readStream.schema(rows.schema).parquet(f"{inbox}/landed", recursiveFileLookup=True))
 

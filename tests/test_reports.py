@@ -77,6 +77,13 @@ def test_a_report_replaces_the_earlier_one(spark, orders, tmp_path, log):
     assert "revenue_by_category: 3 rows" in log.text and "revenue_by_category: 1 rows" in log.text
 
 
+def test_a_report_is_found_where_spark_writes_no_markers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    reports.BY_CATEGORY.write(orders_of(session, [{}]), str(tmp_path))
+    assert rows_of(reports.BY_CATEGORY.read(session, str(tmp_path))) == [("Kitchen", 60)]
+
+
 def test_a_large_report_continues_its_order_across_files(spark, tmp_path, many_partitions):
     reports.BY_CITY.write(orders_of(spark, [{"city": f"C{n}", "quantity": n} for n in range(1, 201)]), str(tmp_path))
     files = part_files(tmp_path / "revenue_by_city")

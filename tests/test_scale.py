@@ -8,7 +8,7 @@ import pytest
 
 from orderloom import workspace
 from orderloom.plans.registry import all_plans
-from tests.helpers import assert_same_rows, stated
+from tests.helpers import assert_same_rows, rows_of, stated
 
 # The JVM doesn't compile longer methods; they run interpreted, several times slower.
 JIT_LIMIT_BYTES = 8000
@@ -57,6 +57,15 @@ def test_answers_are_the_same_with_salted_joins_and_sliced_groups(spark, odd_dir
     assert not {name: check.exception() for name, check in checks.items() if check.exception()}
 
 
+@pytest.mark.parametrize("name", ["customer_running_spend", "dirty_data_injection"])
+def test_lost_shuffle_output_is_rebuilt_to_the_same_rows(spark, odd_dir, many_partitions, no_broadcasts, name):
+    result = all_plans()[name](spark, odd_dir)
+    before = rows_of(result)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(result) == before
+
+
 def test_validity_and_status_filters_reach_the_scan(executed_plan, configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     pushed = re.search(r"PushedFilters: \[(.*?)\]", executed_plan("delivered_orders"))[1]
