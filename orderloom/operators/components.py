@@ -1,12 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs
-O(log^2 n) steps however long the chains are, and never adds to the number of edges.
+O(log^2 n) steps however long the chains are, and never adds to the number of edges. The edges of a
+node with very many neighbours stay spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import join_lookup
 from orderloom.workspace import materialize
 
 
@@ -27,14 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's higher neighbours at the lowest node of its neighbourhood."""
     lowest = links.groupBy(F.col("node").alias("target")).agg(F.min(links.target).alias("lowest"))
-    return links.join(lowest, "target", "left").selectExpr("node", "coalesce(lowest, target) AS target")
+    return join_lookup(links, lowest, ["target"], "left").selectExpr("node", "coalesce(lowest, target) AS target")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its lower neighbours at the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("target").alias("lowest"))
-    moved = links.join(lowest, "node").selectExpr("IF(target = lowest, node, target) AS node", "lowest AS target")
-    return moved.distinct()
+    moved = join_lookup(links, lowest, ["node"])
+    return moved.selectExpr("IF(target = lowest, node, target) AS node", "lowest AS target").distinct()
 
 
 def _forms_stars(links: DataFrame) -> bool:

@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it means the same on every machine."""
+    store, location = _resolve(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at ``path``."""
     store, location = _resolve(spark, path)
@@ -70,11 +76,16 @@ def rename(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"Could not rename {path} to {target}.")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file, creating missing folders and replacing an earlier file."""
+def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Write one small file, creating missing folders and replacing an earlier file."""
     store, location = _resolve(spark, path)
     stream = store.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(contents))
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file."""
+    write_bytes(spark, path, text.encode())

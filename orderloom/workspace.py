@@ -5,19 +5,25 @@ executor never loses data that a later step depends on.
 """
 
 import atexit
+import io
 import shutil
 import sys
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
+from pathlib import Path
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderloom.sources import filesystem
 
+_CONTEXTS_WITH_PACKAGE = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's shared folder; a local session without one gets a temporary folder."""
@@ -71,3 +77,21 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 def ship_to_executors(module_name: str) -> None:
     """Send a module's task functions along with the tasks, so executors needn't install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package by name, so that what they cache outlives a task.
+
+    A package that was itself loaded from an archive came with ``--py-files`` and is there already.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    if context in _CONTEXTS_WITH_PACKAGE or not package.is_dir():
+        return
+    contents = io.BytesIO()
+    with zipfile.ZipFile(contents, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    path = f"{new_folder(spark, package.name)}.zip"
+    filesystem.write_bytes(spark, path, contents.getvalue())
+    context.addPyFile(filesystem.full_uri(spark, path))
+    _CONTEXTS_WITH_PACKAGE.add(context)
