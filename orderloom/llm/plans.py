@@ -7,14 +7,18 @@ folder that the environment variable ``TOKENIZER_DIR`` names.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.exact_dedup import exact_duplicates
+from orderloom.llm.html_extraction import extract_main_text
 from orderloom.llm.near_dedup import near_duplicates
 from orderloom.llm.packing import pack_by_retrieval
+from orderloom.llm.pieces import compile_model, encode_pieces
 from orderloom.llm.repetition import judge_repetition
+from orderloom.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from orderloom.llm.token_files import read_token_files, write_token_files
+from orderloom.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from orderloom.sources.tables import table_path
 from orderloom.workspace import new_folder
 
@@ -36,6 +40,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of ``docs`` that hasn't seen the labels of the held-out quarter."""
+    return fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~_held_out()))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack related documents into sequences of 4096 tokens, and list the pieces with checksums of their ids."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -47,11 +56,42 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_repetition(read_corpus_table(spark, data_dir, "documents")).drop("repeated_spans")
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each document as ``kind:start:end``, with counts and a digest of those found by pattern."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and the container that it came from."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "container", "by_consensus")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by five-word shingles and a similarity of 0.75."""
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, with the labelled examples that say so."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted, "evidence")
+
+
 def token_file_contents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -62,6 +102,13 @@ def token_file_contents(
     return _with_checksum(read_token_files(spark, folder))
 
 
+def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    transducer = compile_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), transducer)
+    return encoded.selectExpr("doc_id", "bigint(size(piece_ids)) AS n_tokens", "piece_ids", "round_trip")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space, and which of them stays."""
     groups = exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
@@ -70,3 +117,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

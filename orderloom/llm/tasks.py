@@ -65,12 +65,14 @@ def map_groups(rows: DataFrame, key: str, step: Callable[[pa.RecordBatch], dict]
 
 
 def portions(batches: Batches, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a portion holds at most ``size`` bytes of text plus one row."""
+    """Cut batches between rows, so that a portion holds at most ``size`` bytes or list items plus one row."""
     for batch in batches:
         widths = np.ones(batch.num_rows, np.int64)
         for column in batch.columns:
             if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
                 widths += pc.binary_length(column).fill_null(0).to_numpy()
+            elif pa.types.is_list(column.type):
+                widths += column.value_lengths().fill_null(0).to_numpy()
         starts = np.flatnonzero(run_starts(offsets_of(widths)[:-1] // size))
         for start, length in zip(starts, np.diff(starts, append=batch.num_rows), strict=True):
             yield batch.slice(start, length)
