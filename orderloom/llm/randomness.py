@@ -7,7 +7,7 @@ alphabet it takes three tests:
 - a runs test on how often the class changes;
 - the serial correlation of neighbouring symbols.
 
-Their sum, the *departure*, is about chi-squared for a key of any length, whereas for names, paths and
+Their sum, the *departure*, is at most chi-squared for a key of any length, whereas for names, paths and
 other made tokens it grows with every symbol. Passing the battery therefore means little for a short token
 and much for a long one. Each token gets the chance that a made token of its length departs so little,
 and the Benjamini-Hochberg procedure picks the discoveries from these chances.
@@ -126,7 +126,9 @@ def _run_tests(token: Column) -> Column:
 
 def _combine(token: Column) -> Column:
     """For a made token the departure is noncentral chi-squared, so its root is about normal with variance one."""
-    departure = token["between_classes"] + token["within_classes"] ** 2 + token["runs"] ** 2 + token["serial"] ** 2
+    # Being mixed better than chance is no sign of ordinary text; keys that people type are often like that.
+    uneven, clumped = F.greatest(token["within_classes"], F.lit(0)), F.least(token["runs"], F.lit(0))
+    departure = token["between_classes"] + uneven**2 + clumped**2 + token["serial"] ** 2
     freedom = F.array_size(token["encoding"]["sizes"]) + 2
     if_made = F.sqrt(DEPARTURE_PER_SYMBOL * F.octet_length(token["value"]) + freedom - 1)
     p_key, p_made = _normal_cdf(-_as_z_score(departure, freedom)), _normal_cdf(F.sqrt(departure) - if_made)

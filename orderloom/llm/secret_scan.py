@@ -63,7 +63,8 @@ def _with_spans(rows: DataFrame, false_discovery_rate: float) -> DataFrame:
         return _span("assign", match["end"], F.length(F.regexp_extract(match["value"], _ASSIGNMENT, 2)))
 
     def named(span: Column) -> Column:
-        return span.withField("kind", F.lit(list(KINDS))[span["kind"]])
+        kind = F.lit(list(KINDS))[span["kind"]]
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     text = F.col("text")
     values = F.transform(located_matches(text, _ASSIGNMENT), assigned)
