@@ -1,6 +1,8 @@
 """Which customers will place no order in the coming days."""
 
 import logging
+import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,40 +20,46 @@ _FEATURES = {
     "log_missed_visits": "ln(1 + recency_days * visits / (tenure_days - recency_days + 60))",
 }
 
-# For a history too short to learn from: the longer the silence, the likelier the churn.
-_RECENCY_RULE = LogisticModel(intercept=-2.0, weights={"log_recency": 0.6})
-
 
 def predict_churn(orders: DataFrame, folder: str, horizon_days: int = 90) -> DataFrame:
     """Score the customers as they stood ``horizon_days`` before the last order day, and test the scores.
 
-    The model learns from the same question asked one horizon earlier, whose answers were all known
-    by the cutoff. It counts order days, so repeated orders change nothing. It is stored in ``folder``.
+    The model learns from the same question asked earlier, so that its answers were all known by the cutoff.
+    That trial lasts one horizon, or half the history if that is less. It counts order days, so repeated
+    orders change nothing. The model is stored in ``folder``.
     """
     visits = store_with_age(orders.select("customer_id", "order_day").distinct())
-    snapshots = materialize(_snapshots(visits, horizon_days)).withColumns(
+    history_days = (visits.agg(F.max("age")).first()[0] or 0) - horizon_days + 1
+    trial_days = max(min(horizon_days, history_days // 2), 1)
+    snapshots = materialize(_snapshots(visits, horizon_days, trial_days)).withColumns(
         {name: F.expr(feature) for name, feature in _FEATURES.items()}
     )
-    model = LogisticModel.fit(snapshots.where("horizons_back = 2"), list(_FEATURES), "churned") or _RECENCY_RULE
+    trial = LogisticModel.fit(snapshots.where("is_trial"), list(_FEATURES), "churned", rescale=False)
+    if trial is None:
+        logger.warning("The history shows no churn to learn from, or nothing else; every customer gets even odds")
+        model = LogisticModel(0.0, dict.fromkeys(_FEATURES, 0.0))
+    else:
+        # If like customers' purchase rates are spread exponentially, the odds of silence are inverse to its length.
+        model = replace(trial, intercept=trial.intercept - math.log(horizon_days / trial_days))
     model.save(orders.sparkSession, folder)
-    scored = snapshots.where("horizons_back = 1").select(
+    scored = snapshots.where("NOT is_trial").select(
         "customer_id", "recency_days", "churned", model.probability().alias("churn_probability")
     )
     quality = measure_quality(scored, "churn_probability", "churned")
-    logger.info("Churn model on the last %d days: %s", horizon_days, quality)
+    logger.info("Churn model from a trial of %d days, on the last %d days: %s", trial_days, horizon_days, quality)
     return scored
 
 
-def _snapshots(visits: DataFrame, horizon_days: int) -> DataFrame:
-    """Each customer's history one and two horizons before the end, and whether the next was silent."""
-    shifted = visits.withColumn("horizons_back", F.explode(F.lit([1, 2])))
-    days_before = F.col("age") - F.col("horizons_back") * horizon_days
-    known = F.when(days_before >= 0, days_before)
-    snapshots = shifted.groupBy("customer_id", "horizons_back").agg(
+def _snapshots(visits: DataFrame, horizon_days: int, trial_days: int) -> DataFrame:
+    """Each customer's history at the cutoff and at the start of the trial, and whether what followed was silent."""
+    is_trial = F.col("is_trial")
+    days_before = F.col("age") - horizon_days - F.when(is_trial, trial_days).otherwise(0)
+    known, watched = F.when(days_before >= 0, days_before), F.when(is_trial, trial_days).otherwise(horizon_days)
+    snapshots = visits.withColumn("is_trial", F.explode(F.lit([False, True]))).groupBy("customer_id", "is_trial").agg(
         F.min(known).cast("bigint").alias("recency_days"),
         F.max(known).alias("tenure_days"),
         F.count(known).alias("visits"),
-        F.count_if(known < horizon_days).alias("recent_visits"),
-        (F.count_if(days_before.between(-horizon_days, -1)) == 0).alias("churned"),
+        F.count_if(known < trial_days).alias("recent_visits"),
+        (F.count_if(days_before.between(-watched, -1)) == 0).alias("churned"),
     )
     return snapshots.where("visits > 0")

@@ -2,10 +2,13 @@
 
 A forecast is the category's recent level times the expected pace of the day. The pace is learned
 from the order counts of all categories together, which are far steadier than one category's
-revenue: a factor for the weekday, times the busyness of the same dates a year earlier. Orders are
-first summed by category and day, so all windows run over the calendar only.
+revenue: a trend and a factor for the weekday, both fitted to all days, times the busyness of the
+same dates a year earlier wherever the history has them. Orders are first summed by category and
+day, so all windows run over the calendar only.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +16,14 @@ from orderloom.functions.money import total
 from orderloom.operators.joins import Lookup
 from orderloom.workspace import materialize_with
 
+logger = logging.getLogger(__name__)
+
 _YEAR_DAYS = 365
 _LEVEL_DAYS = 56
 _SMOOTHING_DAYS = 2
-_LOOKBACK_DAYS = _YEAR_DAYS + _LEVEL_DAYS + _SMOOTHING_DAYS
+
+# Over a few weeks a season looks like a trend. A history whose days spread this far gets half its slope.
+_TREND_DAMPING_DAYS = 90
 
 
 def forecast_category_revenue(orders: DataFrame, horizon_days: int = 28) -> DataFrame:
@@ -32,7 +39,10 @@ def forecast_category_revenue(orders: DataFrame, horizon_days: int = 28) -> Data
     days = sums.withColumn("offset", F.unix_date("order_day") - cutoff)
     history = days.where("offset <= 0")
 
-    pace = Lookup.of(_pace(history, max((first_day or 0) - cutoff, -_LOOKBACK_DAYS), horizon_days))
+    history_days = max(cutoff - (first_day or 0) + 1, 0)
+    if history_days < _YEAR_DAYS + _LEVEL_DAYS:
+        logger.warning("With %d days of history, the yearly season is known in part or not at all", history_days)
+    pace = Lookup.of(_pace(history, 1 - min(history_days, _LEVEL_DAYS), horizon_days))
     recent_pace = pace.table.where(F.col("offset").between(1 - _LEVEL_DAYS, 0)).agg(F.sum("pace")).scalar()
 
     def revenue_of_last(day_count: int) -> Column:
@@ -53,19 +63,22 @@ def forecast_category_revenue(orders: DataFrame, horizon_days: int = 28) -> Data
 
 
 def _pace(history: DataFrame, first_offset: int, horizon_days: int) -> DataFrame:
-    """The positive relative ``pace`` of each day from ``first_offset`` to the horizon: under 800 rows."""
-    calendar = history.sparkSession.range(first_offset, horizon_days + 1, numPartitions=1).selectExpr(
-        "CAST(id AS int) AS offset", "IF(id <= 0, 0, NULL) AS orders"
-    )
-    observed = history.where(F.col("offset") >= first_offset).select("offset", "orders")
-    daily = calendar.unionByName(observed).groupBy("offset").agg(F.sum("orders").alias("orders"))
-    same_weekday = Window.partitionBy(F.pmod("offset", F.lit(7)))
-    by_weekday = daily.withColumn("weekday", F.avg(F.col("orders") + 1).over(same_weekday))
+    """The positive relative ``pace`` of each day from ``first_offset`` to the horizon.
+
+    It is fitted to the logarithms of the daily order counts, one effect after another. Days without any order
+    say nothing about these: the shop was shut, or a stray date lies beyond them.
+    """
+    offsets = history.sparkSession.range(first_offset, horizon_days + 1, numPartitions=1)
+    calendar = offsets.selectExpr("int(id) AS offset")
+    days = calendar.unionByName(history.select("offset", "orders"), allowMissingColumns=True)
+    daily = days.groupBy("offset").agg(F.log(F.sum("orders")).alias("busyness"))
 
-    timeline = Window.orderBy("offset")
+    offset, busyness, timeline = F.col("offset"), F.col("busyness"), Window.orderBy("offset")
     everything = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pace = F.coalesce("weekday", F.avg("weekday").over(everything))
-    if first_offset <= -_LOOKBACK_DAYS:
-        year_ago = timeline.rangeBetween(-_YEAR_DAYS - _SMOOTHING_DAYS, -_YEAR_DAYS + _SMOOTHING_DAYS)
-        pace *= F.avg((F.col("orders") + 1) / F.col("weekday")).over(year_ago)
-    return by_weekday.select("offset", pace.alias("pace"))
+    year_ago = timeline.rangeBetween(-_YEAR_DAYS - _SMOOTHING_DAYS, -_YEAR_DAYS + _SMOOTHING_DAYS)
+    spread = F.var_pop(F.when(busyness.isNotNull(), offset)).over(everything) + _TREND_DAMPING_DAYS**2
+    fitted = daily.withColumn("fit", offset * F.covar_pop(offset, busyness).over(everything) / spread)
+    for alike in (everything, Window.partitionBy(F.pmod(offset, F.lit(7))), year_ago):
+        effect = F.coalesce(F.avg(busyness - F.col("fit")).over(alike), F.lit(0))
+        fitted = fitted.withColumn("fit", F.col("fit") + effect)
+    return fitted.where(offset >= first_offset).select("offset", F.exp("fit").alias("pace"))

@@ -50,7 +50,10 @@ class ReturnModel:
         )
         rated = join_lookup(cells, other_folds, ["product_id", "fold"])
         examples = rated.withColumn("product_log_odds", _log_odds(products))
-        regression = LogisticModel.fit(examples, _FEATURES, "returned", F.col("count")) or _PRODUCT_RATE_RULE
+        regression = LogisticModel.fit(examples, _FEATURES, "returned", F.col("count"))
+        if regression is None:
+            logger.warning("The history lacks returned or kept orders; scores are the products' smoothed return rates")
+            regression = _PRODUCT_RATE_RULE
         regression.save(orders.sparkSession, folder)
         return cls(products, regression)
 

@@ -31,9 +31,13 @@ class LogisticModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], label: str, weight: Column | None = None
+        cls, rows: DataFrame, features: Sequence[str], label: str, weight: Column | None = None, rescale: bool = True
     ) -> "LogisticModel | None":
-        """Fit with MLlib; None unless the boolean ``label`` occurs with both outcomes."""
+        """Fit with MLlib; None unless the boolean ``label`` occurs with both outcomes.
+
+        Without ``rescale``, the penalty falls on the weights as they are. A feature that hardly varies in ``rows``
+        then gets little weight, which is safer if it varies more where the model is used.
+        """
         examples = rows.select(
             array_to_vector(F.array(*features)).alias("features"),
             F.col(label).cast("double").alias("label"),
@@ -41,7 +45,8 @@ class LogisticModel:
         )
         if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
             return None
-        fitted = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5, maxIter=50).fit(examples)
+        solver = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=rescale, tol=1e-5, maxIter=50)
+        fitted = solver.fit(examples)
         return cls(float(fitted.intercept), dict(zip(features, map(float, fitted.coefficients))))
 
     def probability(self) -> Column:

@@ -4,6 +4,7 @@ import datetime
 import itertools
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -157,3 +158,38 @@ def test_held_out_outcomes_do_not_reach_the_model(spark, small_dir, tmp_path, pl
     )
     assert before.num_rows > 0
     assert_same_rows(after, before)
+
+
+def orders_since(first_day, data_dir, folder):
+    orders = pq.read_table(f"{data_dir}/order_records.parquet")
+    pq.write_table(orders.filter(pc.field("date") >= first_day), f"{write_tables(folder)}/order_records.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("first_day", ["2024-07-10", "2024-08-20"])
+def test_churn_is_learned_from_a_short_history(spark, large_dir, tmp_path, log, first_day):
+    scored = to_pandas(models.churn_prediction(spark, orders_since(first_day, large_dir, tmp_path)))
+    assert abs(scored.churn_probability.mean() - scored.churned.mean()) <= 0.1
+    baseline = area_under_roc(scored.recency_days, scored.churned)
+    assert area_under_roc(scored.churn_probability, scored.churned) > baseline
+    assert "WARNING" not in log.text
+
+
+def test_the_forecast_beats_the_recent_mean_without_a_full_year(spark, large_dir, tmp_path, log):
+    forecast = to_pandas(models.category_revenue_forecast(spark, orders_since("2024-01-01", large_dir, tmp_path)))
+    errors = forecast[["forecast_revenue", "baseline_revenue"]].sub(forecast.actual_revenue, axis=0).abs().sum()
+    assert errors.forecast_revenue < errors.baseline_revenue and "yearly season" in log.text
+
+
+def test_the_forecast_carries_a_trend_on(spark, tmp_path):
+    days = [datetime.date(2024, 1, 1) + datetime.timedelta(n) for n in range(300) for _ in range(round(5 * 1.01**n))]
+    data_dir = write_tables(tmp_path, order_records=[record(n, date=str(day)) for n, day in enumerate(days)])
+    forecast = to_pandas(models.category_revenue_forecast(spark, data_dir)).sort_values("order_day")
+    weeks = forecast.forecast_revenue.to_numpy().reshape(4, 7).sum(axis=1)
+    assert (np.diff(weeks) > 0).all() and weeks.sum() > forecast.baseline_revenue.sum()
+
+
+@pytest.mark.parametrize("plan", [models.churn_prediction, models.return_risk_scores])
+def test_a_model_that_cannot_learn_warns(spark, tmp_path, log, plan):
+    plan(spark, write_tables(tmp_path, order_records=[record(1, date="2023-01-01"), record(2)]))
+    assert "WARNING" in log.text
