@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import to_number
 from orderloom.functions.text import strip
 from orderloom.operators.reuse import evaluate_once
-from orderloom.workspace import materialize_with
+from orderloom.sources.tables import store_table
+from orderloom.workspace import materialize_with, new_folder
 
 logger = logging.getLogger(__name__)
 
+UNREADABLE = "unreadable_pages"
+BROKEN = "broken body"
+
 # Fields are read as variants, which keep their JSON type, so one unfit value spoils only itself.
 _FIELDS = ("id", "title", "category", "price", "rating")
 _PRODUCT = f"struct<{', '.join(f'{name}: variant' for name in _FIELDS)}>"
@@ -26,17 +30,24 @@ def catalog_entries(pages: DataFrame) -> DataFrame:
     return evaluate_once(_listed(_flatten(pages)), *_FIELDS)
 
 
-def read_and_log_entries(pages: DataFrame) -> DataFrame:
-    """`catalog_entries`, with a warning about unreadable pages. Each body is parsed once."""
-    unreadable = F.when(~F.col("is_readable"), F.col("page_id"))
+def read_and_log_entries(pages: DataFrame, folder: str | None = None) -> DataFrame:
+    """`catalog_entries`, with a warning about unreadable pages. Each body is parsed once.
+
+    Their ids and causes go to the table ``unreadable_pages`` in ``folder``, or else in shared storage.
+    """
+    unreadable = F.when(F.col("cause").isNotNull(), F.col("page_id"))
     flattened, count, first = materialize_with(_flatten(pages), F.count(unreadable), F.min(unreadable))
+    if count or folder:
+        folder = folder or new_folder(pages.sparkSession, "catalog")
+        store_table(flattened.where("cause IS NOT NULL").select("page_id", "fetched_at", "cause"), folder, UNREADABLE)
     if count:
-        logger.warning("Skipped %d unreadable catalogue pages; the first is page %d", count, first)
+        message = "Skipped %d unreadable catalogue pages; the first is page %d, and all are listed in %s/%s"
+        logger.warning(message, count, first, folder, UNREADABLE)
     return _listed(flattened)
 
 
 def _listed(flattened: DataFrame) -> DataFrame:
-    return flattened.where("position IS NOT NULL").drop("is_readable")
+    return flattened.where("position IS NOT NULL").drop("cause")
 
 
 def _flatten(pages: DataFrame) -> DataFrame:
@@ -48,11 +59,13 @@ def _flatten(pages: DataFrame) -> DataFrame:
         _page("array<variant>").products.try_cast(f"array<{_PRODUCT}>"),
         F.when(_page("string").isNotNull(), F.array()),
     )
-    parsed = pages.select("page_id", "fetched_at", F.when(F.col("http_status") < 400, products).alias("products"))
+    parsed = pages.withColumn("products", F.when(F.col("http_status") < 400, products))
+    cause = f"""CASE WHEN http_status IS NULL THEN 'no response' WHEN http_status >= 400 THEN 'status ' || http_status
+                     WHEN products IS NULL THEN '{BROKEN}' END"""
     elements = parsed.select(
         "page_id",
         "fetched_at",
-        F.col("products").isNotNull().alias("is_readable"),
+        F.expr(cause).alias("cause"),
         F.posexplode_outer("products").alias("index", "product"),
     )
     product = F.col("product")
@@ -65,7 +78,7 @@ def _flatten(pages: DataFrame) -> DataFrame:
         _of_type(product.category, "STRING").alias("category"),
         _number(product.price).alias("price"),
         _number(product.rating).alias("rating"),
-        "is_readable",
+        "cause",
     )
 
 

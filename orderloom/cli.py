@@ -17,10 +17,13 @@ from orderloom.reporting.overview import overview_of_lines
 from orderloom.sales_run import run_sales
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.session import build_session, local_settings
+from orderloom.sources.pinned import ChangedInputError
 from orderloom.sources.raw_files import archive_lines, read_lines, read_pages
 from orderloom.sources.tables import read_table, table_path
 from orderloom.synthetic.orders import write_catalog_orders
 
+Command = Callable[..., DataFrame]
+
 
 def run(spark: SparkSession, config: RunConfig) -> DataFrame:
     """Clean a folder of raw CSV files and write the cleaned data, ten reports and chart data."""
@@ -64,21 +67,21 @@ def archive(spark: SparkSession, raw_dir: str, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_records")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The commands on raw files, followed by one command for each plan."""
-    parser = argparse.ArgumentParser(prog="orderloom", description="Clean, report on and analyse retail orders.")
+def build_parser(program: str, description: str, functions: Sequence[Command]) -> argparse.ArgumentParser:
+    """One command for each function."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
     parser.add_argument("--show", metavar="ROWS", type=int, default=100, help="rows to print if it isn't saved")
     parser.add_argument("--local", metavar="CORES", type=int, help="run on this machine, with settings to suit")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (run, charts, dashboard, executive, overview, ingest, archive, *all_plans().values()):
+    for command in functions:
         text = inspect.getdoc(command).replace("`", "")
         _add_arguments(commands.add_parser(command.__name__, help=text.splitlines()[0], description=text), command)
     return parser
 
 
-def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataFrame]) -> None:
+def _add_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
     parser.set_defaults(command=command)
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
@@ -99,8 +102,14 @@ def _load_config(path: str) -> RunConfig:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print or save its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    """Run one of the commands on raw files, or one of the plans."""
+    commands = (run, charts, dashboard, executive, overview, ingest, archive, *all_plans().values())
+    execute(build_parser("orderloom", "Clean, report on and analyse retail orders.", commands), argv)
+
+
+def execute(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv`` names, and print or save its result."""
+    arguments = vars(parser.parse_args(argv))
     command, save, show, cores, log_level = map(arguments.pop, ("command", "save", "show", "local", "log_level"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(log_level)
@@ -109,7 +118,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session((local_settings(cores) if cores else {}) | configured)
     try:
         result = command(spark, **arguments)
-    except MissingReportError as error:
+    except (MissingReportError, ChangedInputError) as error:
         raise SystemExit(str(error)) from error
     if save:
         result.write.parquet(save)

@@ -1,30 +1,50 @@
 """Settings of the full sales run, read from a TOML file; see ``config/sales_run.toml``."""
 
+import re
 import tomllib
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from orderloom.reporting.feeds import CHART_FOLDER
+from orderloom.reporting.reports import all_reports
+from orderloom.sources.raw_files import CLEANED_FOLDER
 from orderloom.synthetic.dirt import DirtRates
-from orderloom.synthetic.orders import ShopSettings
+from orderloom.synthetic.orders import CATALOG_FOLDER, SHOP_FOLDER, ShopSettings
 
 
 @dataclass(frozen=True)
 class RunConfig:
     """Where a run reads and writes, and what it generates if there is nothing to read.
 
-    ``raw_dir`` holds the raw order CSV files. ``tables_dir`` holds the catalogue pages and the
-    product and city lists, which only the generators need.
+    ``raw_dir`` holds the raw order CSV files, and ``catalog_dir`` may name a second folder of them, with the
+    partner's orders. With ``honour_quotes``, fields in quotes may hold commas. ``cleaned_name`` is the folder
+    in ``output_dir`` that gets the cleaned data. ``tables_dir`` holds the catalogue pages and the product and
+    city lists, which only the generators need.
     """
 
     raw_dir: str
     tables_dir: str
     output_dir: str
+    catalog_dir: str | None = None
+    honour_quotes: bool = False
+    cleaned_name: str = CLEANED_FOLDER
     top_products: int = 10
     top_customers: int = 10
     catalog_orders: int | None = None
     generation: ShopSettings = ShopSettings()
     spark: dict[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        taken = {SHOP_FOLDER, CATALOG_FOLDER, CHART_FOLDER, *(report.name for report in all_reports())}
+        if not re.fullmatch(r"[^\W_][\w.-]*", self.cleaned_name) or self.cleaned_name in taken:
+            raise ValueError(f"cleaned_name must be a plain name that no other output has, not {self.cleaned_name!r}.")
+        cleaned = Path(self.output_dir, self.cleaned_name).resolve()
+        inputs = filter(None, (self.raw_dir, self.tables_dir, self.catalog_dir))
+        if any(Path(folder).resolve().is_relative_to(cleaned) for folder in inputs):
+            raise ValueError(f"The cleaned data would replace the input in {self.cleaned_name!r}.")
+        if Path(self.output_dir).resolve().is_relative_to(Path(self.raw_dir).resolve()):
+            raise ValueError("output_dir lies in raw_dir, so the outputs would be read as raw files.")
+
     @classmethod
     def load(cls, path: str | Path) -> "RunConfig":
         """Read a configuration file. A missing or unknown setting is an error."""

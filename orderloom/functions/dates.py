@@ -11,9 +11,9 @@ def month_prefix() -> Column:
     return F.substring("date", 1, 7)
 
 
-def order_day() -> Column:
-    """``date`` as a day if it is exactly a real yyyy-MM-dd day of year 1 or later, else null."""
-    date = F.col("date")
+def order_day(text: Column | None = None) -> Column:
+    """``date``, or another ``text``, as a day if it is exactly a real yyyy-MM-dd day of year 1 or later, else null."""
+    date = F.col("date") if text is None else text
     return F.when(date.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), date.try_cast("date"))
 
 

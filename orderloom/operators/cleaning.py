@@ -1,8 +1,7 @@
 """The cleaner: validate orders, count repeats once and add revenue.
 
-Two orders are repeats if they are equal in all 14 order columns. Removing them takes the one big
-shuffle of most jobs, so callers say which columns they need and the others travel as a
-fingerprint. Copies are merged before the shuffle, so an order sent a billion times is no hot key.
+Two orders are repeats if they are equal in all 14 order columns. Grouping by these values is the one
+big shuffle of most jobs. Copies are merged before it, so an order sent a billion times is no hot key.
 """
 
 import logging
@@ -13,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import order_day
-from orderloom.functions.money import REVENUE_INPUTS, revenue
-from orderloom.operators.joins import join_lookup
+from orderloom.functions.money import revenue
+from orderloom.operators.joins import mark_possible_repeats
 from orderloom.operators.parsing import parse_lines
 from orderloom.operators.reuse import evaluate_once
 from orderloom.operators.validation import is_valid
@@ -24,7 +23,6 @@ from orderloom.sources.tables import store_table
 logger = logging.getLogger(__name__)
 
 RECORD_COLUMNS = ("record_id", *CLEAN_COLUMNS, "received_at")
-FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
 
 class StageCounts(NamedTuple):
@@ -45,23 +43,15 @@ class Cleaned(NamedTuple):
     counts: StageCounts
 
 
-def fingerprint() -> dict[str, Column]:
-    """A 128-bit hash of the 14 order columns, as two columns.
+def fingerprint() -> Column:
+    """The SHA-256 of a valid order's 14 values, for remembering orders without keeping them.
 
-    Among a trillion different orders, the chance that any two share one is about 1e-15.
+    The texts come last and after their lengths, so no two orders are spelled alike. Adding zero turns a
+    discount of -0.0 into 0.0.
     """
-    # Spark's hash skips nulls, which would let a text slide into a null neighbour's place.
-    values = ", ".join(f"{name}, {name} IS NULL" if name in TEXT_COLUMNS else name for name in ORDER_COLUMNS)
-    return {half: F.expr(f"xxhash64({seed}, {values})") for seed, half in enumerate(FINGERPRINT)}
-
-
-def identity_key(columns: Collection[str]) -> list[Column | str]:
-    """A grouping key that tells different orders apart and carries what ``columns`` need."""
-    needed = {*columns, *(REVENUE_INPUTS if "revenue" in columns else ())}
-    carried = [name for name in ORDER_COLUMNS if name in needed]
-    if len(carried) == len(ORDER_COLUMNS):
-        return carried
-    return [*(value.alias(half) for half, value in fingerprint().items()), *carried]
+    numbers = ("quantity", "unit_price", "discount + 0", "coalesce(rating, 0)")
+    figures = (f"string({figure})" for figure in (*numbers, *(f"octet_length({name})" for name in TEXT_COLUMNS)))
+    return F.expr(f"unhex(sha2(concat_ws(',', {', '.join([*figures, *TEXT_COLUMNS])}), 256)) AS fingerprint")
 
 
 def select_priced(orders: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -82,21 +72,19 @@ def clean_orders(
     Besides order columns and ``revenue``, these may name any other column of ``records``, such as
     ``record_id`` or ``received_at``; it gets the lowest value among the order's copies.
     """
-    valid, key = valid_orders(records, required), identity_key(columns)
+    valid = valid_orders(records, required)
     earliest = [F.min(name).alias(name) for name in columns if name not in CLEAN_COLUMNS]
-    distinct = valid.groupBy(*key).agg(*earliest) if earliest else valid.select(*key).distinct()
+    distinct = valid.groupBy(*ORDER_COLUMNS).agg(*earliest) if earliest else valid.select(*ORDER_COLUMNS).distinct()
     return select_priced(distinct, columns)
 
 
 def mark_shared_ids(records: DataFrame) -> DataFrame:
-    """Add ``shares_id``: whether another row, valid or not, has the same transaction id.
+    """Add ``shares_id``, which is false only if no other row, valid or not, has the same transaction id.
 
     Few do, and finding them reads one column, so jobs that compare the versions of a transaction
     can pass over the rest.
     """
-    counts = records.groupBy("transaction_id").count()
-    shared = counts.where("count > 1").select("transaction_id", F.lit(True).alias("shares_id"))
-    return join_lookup(records, shared, ["transaction_id"], "left").fillna(False, ["shares_id"])
+    return mark_possible_repeats(records, F.col("transaction_id"), "shares_id")
 
 
 def dated(orders: DataFrame) -> DataFrame:
@@ -106,11 +94,7 @@ def dated(orders: DataFrame) -> DataFrame:
 
 
 def tally(
-    parsed: DataFrame,
-    columns: Sequence[str] = (),
-    required: Collection[str] = TEXT_COLUMNS,
-    extras: Sequence[Column] = (),
-    by: Sequence[str] = (),
+    parsed: DataFrame, required: Collection[str] = TEXT_COLUMNS, extras: Sequence[Column] = (), by: Sequence[str] = ()
 ) -> DataFrame:
     """Clean and count in one pass.
 
@@ -124,7 +108,7 @@ def tally(
     blanked = parsed.withColumn("verdict", verdict).withColumns(
         {name: F.expr(f"IF(verdict = 'valid', {name}, NULL)") for name in ORDER_COLUMNS}
     )
-    return blanked.groupBy(*identity_key(columns), "verdict", *by).agg(F.count("*").alias("copies"), *extras)
+    return blanked.groupBy(*ORDER_COLUMNS, "verdict", *by).agg(F.count("*").alias("copies"), *extras)
 
 
 def stage_counts() -> list[Column]:
@@ -147,13 +131,15 @@ def clean_lines(
     columns: Sequence[str] = CLEAN_COLUMNS,
     required: Collection[str] = TEXT_COLUMNS,
     extras: Sequence[Column] = (),
+    quoted: bool = False,
 ) -> Cleaned:
     """Clean raw lines in one pass into the table ``<folder>/clean_orders``, and log the counts of each stage.
 
-    ``columns`` are those of the returned orders and may name the aggregates in ``extras``.
+    ``columns`` are those of the returned orders and may name the aggregates in ``extras``. With ``quoted``,
+    fields in quotes may hold commas.
     """
     stages = Observation()
-    tallied = tally(parse_lines(lines), columns, required, extras).observe(stages, *stage_counts())
+    tallied = tally(parse_lines(lines, quoted=quoted), required, extras).observe(stages, *stage_counts())
     orders = store_table(select_priced(tallied.where("verdict = 'valid'"), columns), folder, "clean_orders")
     counts = StageCounts(**stages.get)
     logger.info(

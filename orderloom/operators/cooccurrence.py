@@ -2,7 +2,8 @@
 
 With A the basket-by-item matrix, the counts are the cells of A'A. A self-join would shuffle one
 row for every pair in every basket. Here Spark cuts the items into blocks and the baskets into
-shards; a task multiplies two blocks of one shard with NumPy and emits each cell once.
+shards, at least one for each core; a task multiplies two blocks of one shard with NumPy and emits
+each cell once.
 """
 
 import math
@@ -49,10 +50,12 @@ def shared_baskets(
     strips = entries.groupBy("basket", F.expr(f"(position - 1) DIV {block_items} AS block")).agg(
         F.collect_list("position").alias("positions")
     )
-    shard = F.pmod(F.xxhash64("basket"), F.lit(math.ceil(row_count / shard_rows)))
+    shards = max(math.ceil(row_count / shard_rows), contents.sparkSession.sparkContext.defaultParallelism, 2)
+    shard = F.pmod(F.hash("basket", "block", "other_block"), F.lit(shards))
     cells = (
         _strip_pairs(strips, several_blocks=items.row_count > block_items)
         .select(shard.alias("shard"), "block", "other_block", "positions", "other_positions")
+        .repartitionById(shards, "shard")
         .groupBy("shard", "block", "other_block")
         .applyInArrow(_multiply, "item_position bigint, other_position bigint, shared bigint")
         .groupBy("item_position", "other_position")

@@ -1,86 +1,61 @@
-"""Exact frequent item sets in two passes over shards of baskets.
+"""Exact frequent item sets, grown level by level.
 
-The method is from Savasere, Omiecinski and Navathe (1995). A set that is frequent overall reaches
-its share of the threshold in at least one shard, so the first pass mines each shard for candidates
-and the second counts every candidate in every shard. Unlike FP-growth, whose trees grow with the
-baskets that hold a popular item, no task holds more than one shard.
+The frequent pairs come from `shared_baskets`. From there on, each basket that holds a frequent set
+carries the later items by which the set might still grow, and one count over these gives the next
+level. An item is carried on only while it makes a frequent set with the shorter prefix too, so the
+rows dwindle quickly. They are never grouped by set or by basket, so neither a popular item nor any
+threshold gathers them in one task.
 """
 
-import math
 from functools import reduce
-from operator import and_
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import Lookup
-from orderloom.workspace import ship_to_executors
-
-ship_to_executors(__name__)
-
-SHARD_ROWS = 100_000
-
-# With a lower threshold per shard, a few very large baskets would make all their subsets candidates.
-_MIN_SHARD_THRESHOLD = 10
+from orderloom.operators.cooccurrence import SHARD_ROWS, shared_baskets
+from orderloom.operators.joins import join_lookup
+from orderloom.workspace import materialize, materialize_with
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """All sets of ``items`` (sorted) that at least ``min_baskets`` hold, with their count ``baskets``.
 
-    ``contents`` has distinct rows of ``basket`` and a text ``item``, and is read several times.
+    ``contents`` has distinct rows of ``basket`` and ``item``, and is read several times.
     """
-    frequent = Lookup.of(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
-    row_count = frequent.table.agg(F.sum("count")).first()[0] or 0
-    shards = max(1, min(math.ceil(row_count / shard_rows), min_baskets // _MIN_SHARD_THRESHOLD))
-    shard_threshold = math.ceil(min_baskets / shards)
-
-    kept = frequent.join_to(contents, ["item"], "left_semi")
-
-    def by_shard() -> GroupedData:
-        # Fresh aliases let Spark tell the two sides of the cogroup apart.
-        shard = F.pmod(F.hash("basket"), F.lit(shards)).alias("shard")
-        return kept.select(shard, F.col("basket").alias("basket"), F.col("item").alias("item")).groupBy("shard")
-
-    schema = "items array<string>, baskets bigint"
-    found = by_shard().applyInPandas(lambda shard: _mine(shard, shard_threshold), schema)
-    if shards == 1:
-        return found
-
-    # The candidates are few but the shards are many, so copying them is spread over the cluster.
-    distinct = found.select("items").repartition(found.sparkSession.sparkContext.defaultParallelism, "items").distinct()
-    candidates = distinct.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    counted = by_shard().cogroup(candidates.groupBy("shard")).applyInPandas(_count, schema)
-    return counted.groupBy("items").agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
-
-
-def _bitmaps(shard: pd.DataFrame) -> dict[str, int]:
-    """Each item's baskets as the bits of an integer."""
-    numbers, baskets = pd.factorize(shard["basket"])
-    bitmaps = {}
-    for item, rows in shard.groupby("item").indices.items():
-        held = np.zeros(len(baskets), dtype=bool)
-        held[numbers[rows]] = True
-        bitmaps[item] = int.from_bytes(np.packbits(held).tobytes())
-    return bitmaps
-
-
-def _mine(shard: pd.DataFrame, threshold: int) -> pd.DataFrame:
-    """Grow sets depth first, extending each only with later items that keep it frequent."""
-    found = []
-    pending = [([], sorted(_bitmaps(shard).items()))]
-    while pending:
-        prefix, extensions = pending.pop()
-        extensions = [(item, bits) for item, bits in extensions if bits.bit_count() >= threshold]
-        for place, (item, bits) in enumerate(extensions):
-            found.append(([*prefix, item], bits.bit_count()))
-            later = ((other, bits & other_bits) for other, other_bits in extensions[place + 1 :])
-            pending.append(([*prefix, item], [pair for pair in later if pair[1].bit_count() >= threshold]))
-    return pd.DataFrame(found, columns=["items", "baskets"])
-
-
-def _count(shard: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-    bitmaps = _bitmaps(shard)
-    counts = [reduce(and_, (bitmaps.get(item, 0) for item in items)).bit_count() for items in candidates["items"]]
-    return pd.DataFrame({"items": candidates["items"], "baskets": counts})
+    singles = contents.groupBy(F.array("item").alias("items")).agg(F.count("*").alias("baskets"))
+    levels = [singles.where(F.col("baskets") >= min_baskets)]
+    pairs = shared_baskets(contents, max(min_baskets, 1), shard_rows=shard_rows)
+    grown, count = _stored(pairs.selectExpr("array(item) AS items", "other AS item", "shared AS baskets"))
+    holders = _single_item_holders(contents, grown)
+    while count:
+        levels.append(grown.selectExpr("array_append(items, item) AS items", "baskets"))
+        holders = materialize(_grow(holders, grown))
+        counts = holders.select("items", F.explode("later").alias("item")).groupBy("items", "item").count()
+        grown, count = _stored(counts.where(F.col("count") >= min_baskets).withColumnRenamed("count", "baskets"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _stored(rows: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_with(rows, F.count(F.lit(1)))
+
+
+def _single_item_holders(contents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A row for each item of each basket, among the items of the frequent ``pairs``."""
+    paired = pairs.select(F.explode(F.array_append("items", F.col("item"))).alias("item")).distinct()
+    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = join_lookup(contents, paired, ["item"], "left_semi").repartition(tasks, "basket")
+    baskets = kept.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("later"))
+    return _take_each(baskets.withColumn("items", F.slice("later", 1, 0)))
+
+
+def _grow(holders: DataFrame, grown: DataFrame) -> DataFrame:
+    """The holders of the ``grown`` sets, from those of the sets without their last item."""
+    allowed = grown.groupBy("items").agg(F.collect_list("item").alias("allowed"))
+    matched = join_lookup(holders, allowed, ["items"])
+    return _take_each(matched.withColumn("later", F.array_intersect("later", "allowed")))
+
+
+def _take_each(holders: DataFrame) -> DataFrame:
+    """Add each ``later`` item to the set in turn. After the last there is nothing left to grow by."""
+    taken = holders.selectExpr("items", "later", "posexplode(later) AS (place, item)").where("place + 1 < size(later)")
+    return taken.selectExpr("array_append(items, item) AS items", "slice(later, place + 2, size(later)) AS later")

@@ -12,6 +12,7 @@ from orderloom.workspace import materialize_with
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
+_BITMAP_WORDS = 2**20
 _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 
 
@@ -63,6 +64,20 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def mark_possible_repeats(rows: DataFrame, key: Column, name: str) -> DataFrame:
+    """Add the column ``name``: true for every row whose ``key`` another row has too, and by chance for some more.
+
+    Only hashes are shuffled, never the rows. The repeated ones come back as a broadcast bitmap of at most
+    8 MB of bits. Tens of millions of them fill it, and then simply every row is marked.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    word, bit = F.expr(f"pmod(shiftright(_hash, 6), {_BITMAP_WORDS})"), F.expr("shiftleft(1L, int(_hash & 63))")
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = hashed.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return probed.select(*rows.columns, F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)).alias(name))
+
+
 def _size_in_bytes(rows: DataFrame) -> Column:
     """Aggregate: the memory that ``rows`` take, as a word per value plus what isn't of fixed width."""
     fixed = _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)

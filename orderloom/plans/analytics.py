@@ -5,7 +5,7 @@ Analyses that work on calendar days or months leave out the orders whose date is
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.analytics import customers, estimates, products, sales
+from orderloom.analytics import bridge, customers, estimates, products, sales
 from orderloom.functions.money import totals_as_double
 from orderloom.operators.cleaning import dated
 from orderloom.plans.inputs import load_dated_orders, load_orders, load_valid_records
@@ -50,6 +50,15 @@ def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_as_double(sales.category_growth(load_dated_orders(spark, data_dir, "category", "revenue")))
 
 
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly revenue change against a year earlier, by units, price and products gained or lost.
+
+    The four parts lead exactly from the earlier revenue to the later.
+    """
+    orders = load_dated_orders(spark, data_dir, "category", "product_id", "quantity", "revenue")
+    return totals_as_double(bridge.revenue_bridge(orders))
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's daily revenue with a moving average, active customers and spikes.
 

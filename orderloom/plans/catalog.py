@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.catalog import pages, products
+from orderloom.catalog import audit, pages, products
 from orderloom.sources.tables import read_table, store_table
 from orderloom.workspace import new_folder
 
 
-def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per product listed on each readable catalogue page.
 
-    Failed fetches and broken JSON are logged and skipped. A missing or unfit field is null and its
-    product stays.
+    Failed fetches and broken JSON are skipped, and listed in a table of their own. A missing or unfit
+    field is null and its product stays.
     """
-    return pages.read_and_log_entries(read_table(spark, data_dir, "catalog_pages"))
+    return pages.read_and_log_entries(read_table(spark, data_dir, "catalog_pages"), output_dir)
 
 
 def catalog_mapped_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +44,14 @@ def catalog_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_check(read_table(spark, data_dir, "catalog_lines"), _entries(spark, data_dir))
 
 
+def catalog_crawl_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Audit each monthly crawl: failed and broken fetches, and products that appeared, came back or vanished.
+
+    A crawl that lost pages also seems to lose products, so both stand side by side. The pages and the ids
+    behind the counts are stored.
+    """
+    return audit.audit_crawls(read_table(spark, data_dir, "catalog_pages"), output_dir or new_folder(spark, "catalog"))
+
+
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.catalog_entries(read_table(spark, data_dir, "catalog_pages"))

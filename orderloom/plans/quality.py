@@ -6,7 +6,7 @@ from orderloom.functions.money import totals_as_double
 from orderloom.operators.cleaning import clean_orders
 from orderloom.operators.parsing import parse_lines
 from orderloom.plans.inputs import load_orders
-from orderloom.quality import lines, records
+from orderloom.quality import lines, records, repair
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.sources.tables import read_table
 from orderloom.workspace import new_folder
@@ -127,3 +127,13 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: float = 4.0) -> D
     exact, and outliers hardly move it.
     """
     return records.price_outliers(load_orders(spark, data_dir, "record_id", "product_id", "unit_price"), factor)
+
+
+def order_repair_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mend the order records from the product and city lists, then clean them.
+
+    Gaps that can be filled no longer lose orders, and stray spellings no longer split reports. Every changed
+    value is audited, and what is still invalid goes to a quarantine.
+    """
+    tables = (read_table(spark, data_dir, name) for name in ("order_records", "product_list", "city_list"))
+    return repair.repair_orders(*tables, output_dir or new_folder(spark, "repair"))

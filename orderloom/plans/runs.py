@@ -110,13 +110,30 @@ def combined_sources_run(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     folder = output_dir or new_folder(spark, "combined")
     with scratch_folder(spark, "raw") as scratch:
-        exports = restore_files(read_table(spark, data_dir, "export_lines"), scratch, "export_lines")
-        if filesystem.exists(spark, table_path(data_dir, "catalog_lines")):
-            restore_files(read_table(spark, data_dir, "catalog_lines"), scratch, "catalog_lines")
-        orders = combined.clean_feeds(spark, exports, f"{scratch}/catalog_lines", folder)
+        orders = combined.clean_feeds(spark, *_restore_feeds(spark, data_dir, scratch), folder)
     return totals_as_double(combined.months_by_source(orders))
 
 
+def all_feeds_sales_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The main job on shop exports and catalogue orders together, read as quoted CSV; gives all report rows.
+
+    Honouring quotes wins back the orders whose names hold commas. An order in both feeds counts once.
+    """
+    folder = output_dir or new_folder(spark, "sales-run")
+    with scratch_folder(spark, "raw") as scratch:
+        exports, catalog = _restore_feeds(spark, data_dir, scratch)
+        run_sales(spark, RunConfig(exports, data_dir, folder, catalog_dir=catalog, honour_quotes=True))
+    return totals_as_double(read_bundle(spark, folder, all_reports()))
+
+
+def _restore_feeds(spark: SparkSession, data_dir: str, scratch: str) -> tuple[str, str]:
+    """The folders of both feeds' raw files. That of the catalogue is missing if its table is."""
+    exports = restore_files(read_table(spark, data_dir, "export_lines"), scratch, "export_lines")
+    if filesystem.exists(spark, table_path(data_dir, "catalog_lines")):
+        restore_files(read_table(spark, data_dir, "catalog_lines"), scratch, "catalog_lines")
+    return exports, f"{scratch}/catalog_lines"
+
+
 def _write_reports(spark: SparkSession, data_dir: str, output_dir: str | None, reports: Sequence[Report]) -> str:
     folder = output_dir or new_folder(spark, "reports")
     with scratch_folder(spark, "cleaning") as scratch:

@@ -1,13 +1,16 @@
 """DuckDB statements of what the plans return, written for plainness and not for speed.
 
 A file is named after its plan and reads the input tables as views. Its first line may be
-``-- uses: a, b`` to build on other files, including the shared steps in ``parts/``.
+``-- uses: a, b`` to build on other files, including the shared steps in ``parts/``. A line
+``-- of rows AS table: a`` stands for the whole statement ``a``, with ``rows`` in the place of ``table``.
 """
 
+import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 _USES = "-- uses:"
+_APPLIED = re.compile(r"-- of (?P<rows>\w+) AS (?P<table>\w+): (?P<name>\w+)")
 
 
 def names() -> list[str]:
@@ -15,16 +18,18 @@ def names() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def statement(name: str) -> str:
+def statement(name: str, **replaced: str) -> str:
     """One self-contained query, with everything it uses as common table expressions."""
-    steps: dict[str, str] = {}
+    steps = {table: f"SELECT * FROM {rows}\n" for table, rows in replaced.items()}
 
     def include(step: str) -> None:
+        if step in steps:
+            return
         text = next(_FOLDER.rglob(f"{step}.sql")).read_text(encoding="utf-8")
         if text.startswith(_USES):
             for used in text.splitlines()[0].removeprefix(_USES).split(","):
                 include(used.strip())
-        steps.setdefault(step, text)
+        steps[step] = _APPLIED.sub(lambda line: statement(line["name"], **{line["table"]: line["rows"]}), text)
 
     include(name)
     definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())

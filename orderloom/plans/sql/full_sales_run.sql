@@ -1,4 +1,4 @@
--- uses: clean_export_lines
+-- uses: judged_lines, clean_export_lines
 SELECT (SELECT count(*) FROM judged_lines WHERE feed = 'export_lines') AS raw_rows,
        (SELECT count(*) FROM judged_lines WHERE feed = 'export_lines' AND reasons IS NULL) AS valid_rows,
        count(*) AS total_transactions,

@@ -1,8 +1,12 @@
-"""The streaming jobs, each run over the stored history of its feeds until it has caught up."""
+"""The streaming jobs, each run over the stored history of its feeds until it has caught up.
+
+A later run on the same ``output_dir`` takes in the rows that the feeds have gained.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.money import totals_as_double
+from orderloom.sources.pinned import pin_input
 from orderloom.sources.tables import read_table
 from orderloom.streaming.cleaning import LineCleaner, QualityMonitor
 from orderloom.streaming.customers import CustomerTotals, ShoppingSessions
@@ -72,10 +76,12 @@ def stream_order_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
     """Apply the feed of order changes to the current-state table.
 
     An older change that arrives later never overwrites a newer one, so the table ends up as the batch
-    merge would leave it.
+    merge would leave it. A later run on the same ``output_dir`` takes in new updates, but refuses other
+    order records than those that the table started from.
     """
-    job = OrderUpserts(spark, _folder(spark, output_dir), read_table(spark, data_dir, "order_records"))
-    return _catch_up(job, data_dir, "order_updates")
+    folder, records = _folder(spark, output_dir), read_table(spark, data_dir, "order_records")
+    pin_input(folder, records)
+    return _catch_up(OrderUpserts(spark, folder, records), data_dir, "order_updates")
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.money import totals_as_double
 from orderloom.operators.cleaning import RECORD_COLUMNS
 from orderloom.plans.inputs import load_dated_orders, load_orders
+from orderloom.sources.pinned import pin_input
 from orderloom.sources.tables import read_table, store_table
-from orderloom.warehouse import current_orders, monthly
+from orderloom.warehouse import current_orders, mart, monthly
 from orderloom.warehouse.loads import LoadedOrders
 from orderloom.workspace import new_folder
 
@@ -39,10 +40,10 @@ def monthly_restatement(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the raw lines not loaded before to the cleaned table, and return the log of all loads.
+    """Append the raw lines not loaded before to the cleaned table, and return the log of loads by quarter.
 
-    Each calendar quarter of landings is one load. An order that the table already has is never added
-    again, and a stopped run resumes.
+    Each calendar quarter of landings is one load, and a file that turns up later adds to its quarter. An
+    order that the table already has is never added again, and a stopped run resumes.
     """
     loaded = LoadedOrders(spark, output_dir or new_folder(spark, "warehouse"))
     loaded.load(read_table(spark, data_dir, "export_lines"))
@@ -70,11 +71,14 @@ def order_table_versions(
     """Keep the current-state table as of each cutoff day and of today, and report the statuses in each.
 
     A version sees only what had arrived or changed before its cutoff, so an old report can be
-    reproduced. ``cutoffs`` are days joined by commas.
+    reproduced. ``cutoffs`` are days joined by commas. Versions never change, so a second run on the same
+    ``output_dir`` completes the first, and is refused if its rows or cutoffs differ.
     """
     table = current_orders.state_table(spark, output_dir or new_folder(spark, "warehouse"), "order_versions")
     days = sorted(map(datetime.date.fromisoformat, cutoffs.split(",")))
-    current_orders.commit_versions(table, *_records_and_updates(spark, data_dir), days)
+    records, updates = _records_and_updates(spark, data_dir)
+    pin_input(table.path, records, updates, settings=",".join(map(str, days)))
+    current_orders.commit_versions(table, records, updates, days)
     return totals_as_double(current_orders.statuses_by_version(table))
 
 
@@ -88,5 +92,14 @@ def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | N
     return store_table(history, output_dir or new_folder(spark, "warehouse"), "status_history")
 
 
+def sales_mart_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the clean orders as a fact table with customer, product and place dimensions.
+
+    The integer keys stay put as later orders arrive, so dashboards may keep them.
+    """
+    facts = mart.load_mart(load_orders(spark, data_dir, *RECORD_COLUMNS), output_dir or new_folder(spark, "warehouse"))
+    return facts.select("record_id", "customer_key", "product_key", "place_key", "order_day", "quantity", "revenue")
+
+
 def _records_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "order_records"), read_table(spark, data_dir, "order_updates")

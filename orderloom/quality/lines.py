@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import revenue, share, total
 from orderloom.functions.text import strip
-from orderloom.operators.cleaning import FINGERPRINT, fingerprint, identity_key, select_priced, valid_orders
-from orderloom.operators.joins import join_lookup
+from orderloom.operators.cleaning import select_priced, valid_orders
+from orderloom.operators.joins import mark_possible_repeats
 from orderloom.operators.parsing import parse_lines
 from orderloom.operators.reuse import evaluate_once
 from orderloom.operators.validation import MALFORMED, line_faults
 from orderloom.reporting.executive import summable_parts, with_reported_amount
-from orderloom.schema import CLEAN_COLUMNS, HEADER
+from orderloom.schema import CLEAN_COLUMNS, HEADER, ORDER_COLUMNS
 from orderloom.sources.tables import store_table
 
 logger = logging.getLogger(__name__)
@@ -51,13 +51,12 @@ def recover_quoted(lines: DataFrame) -> DataFrame:
 def duplicate_groups(lines: DataFrame) -> DataFrame:
     """The groups of valid lines that de-duplication merges, and the revenue they would have added.
 
-    Copies share their first field, which is cheap to cut off. Only lines whose first field comes
+    Copies share their first field, which is cheap to cut off. Only lines whose first field may come
     more than once are parsed and compared in full.
     """
-    keyed = lines.withColumn("first_field", F.xxhash64(strip(F.substring_index("line", ",", 1))))
-    repeated = keyed.groupBy("first_field").count().where("count > 1").drop("count")
-    suspects = valid_orders(parse_lines(join_lookup(keyed, repeated, ["first_field"], "left_semi")))
-    groups = suspects.groupBy(*identity_key(["transaction_id", "revenue"])).agg(
+    marked = mark_possible_repeats(lines, strip(F.substring_index("line", ",", 1)), "is_suspect")
+    suspects = valid_orders(parse_lines(marked.where("is_suspect")))
+    groups = suspects.groupBy(*ORDER_COLUMNS).agg(
         F.min("line_id").alias("first_line_id"),
         F.count("*").alias("copies"),
         F.count_distinct("line").alias("spellings"),
@@ -85,7 +84,7 @@ def file_gate(lines: DataFrame, max_reject_percent: int = 10) -> DataFrame:
     is_rejected = F.col("reasons").isNotNull()
     outcomes = (
         judge_lines(lines)
-        .groupBy(*identity_key([]), "reasons", F.when(is_rejected, F.col("file_name")))
+        .groupBy(*ORDER_COLUMNS, "reasons", F.when(is_rejected, F.col("file_name")))
         .agg(
             F.min_by("file_name", F.struct("landed_at", "line_id")).alias("file_name"),
             F.count("*").alias("copies"),
@@ -130,13 +129,13 @@ def reconcile_revenue(lines: DataFrame) -> DataFrame:
     exact, rest = summable_parts(F.col("amount"))
     is_valid = F.col("reasons").isNull()
     judged = judge_lines(with_reported_amount(lines.select("line_id", "line"))).select(
-        *(F.when(is_valid, value).alias(half) for half, value in fingerprint().items()),
+        *(F.when(is_valid, F.col(name)).alias(name) for name in ORDER_COLUMNS),
         F.coalesce(F.substring_index("reasons", ",", 1), F.lit("repeat")).alias("verdict"),
         F.when(is_valid, revenue()).alias("revenue"),
         F.when(is_valid, F.col("line_id")).alias("valid_line_id"),
         "amount",
     )
-    groups = judged.groupBy(*FINGERPRINT, "verdict", "revenue").agg(
+    groups = judged.groupBy(*ORDER_COLUMNS, "verdict", "revenue").agg(
         F.count("*").alias("lines"),
         F.count("amount").alias("reported"),
         F.sum(exact).alias("exact"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import share, total
 from orderloom.functions.numbers import is_finite
-from orderloom.operators.cleaning import clean_orders, identity_key, mark_shared_ids, stage_counts, tally, valid_orders
+from orderloom.operators.cleaning import clean_orders, mark_shared_ids, stage_counts, tally, valid_orders
 from orderloom.operators.joins import join_lookup
 from orderloom.operators.quantiles import medians
 from orderloom.operators.validation import order_faults
@@ -119,7 +119,7 @@ def list_mismatches(records: DataFrame, products: DataFrame, cities: DataFrame)
     )
     problems = (
         matched.where(" OR ".join(applies for applies, _, _ in checks.values()))
-        .select("record_id", *identity_key([]), F.expr(f"inline(array({findings}))"))
+        .select("record_id", *ORDER_COLUMNS, F.expr(f"inline(array({findings}))"))
         .where("applies")
     )
     distinct = problems.groupBy(*problems.drop("record_id").columns).agg(F.min("record_id").alias("record_id"))

@@ -9,22 +9,27 @@ from orderloom.functions.dates import month_prefix
 from orderloom.functions.money import total
 from orderloom.operators.cleaning import clean_lines
 from orderloom.schema import CLEAN_COLUMNS
-from orderloom.sources import filesystem
-from orderloom.sources.raw_files import read_lines
+from orderloom.sources.raw_files import has_files, read_lines
 
 logger = logging.getLogger(__name__)
 
 
+def read_feeds(spark: SparkSession, export_dir: str, catalog_dir: str | None) -> DataFrame:
+    """The lines of the exports and, if there are any, of the catalogue orders, told apart by ``is_export``."""
+    exports = read_lines(spark, export_dir).withColumn("is_export", F.lit(True))
+    if catalog_dir and has_files(spark, catalog_dir):
+        return exports.unionByName(read_lines(spark, catalog_dir).withColumn("is_export", F.lit(False)))
+    if catalog_dir:
+        logger.warning("No catalogue orders in %s; going on with the exports alone", catalog_dir)
+    return exports
+
+
 def clean_feeds(spark: SparkSession, export_dir: str, catalog_dir: str, folder: str) -> DataFrame:
     """Clean two folders of raw files into one table below ``folder``, with each order's ``source``.
 
     An order found in both feeds counts once, as an export. The catalogue folder may be missing.
     """
-    lines = read_lines(spark, export_dir).withColumn("is_export", F.lit(True))
-    if filesystem.has_data(spark, catalog_dir):
-        lines = lines.unionByName(read_lines(spark, catalog_dir).withColumn("is_export", F.lit(False)))
-    else:
-        logger.warning("No catalogue orders in %s; going on with the exports alone", catalog_dir)
+    lines = read_feeds(spark, export_dir, catalog_dir)
     source = F.when(F.bool_or("is_export"), "export").otherwise("catalog").alias("source")
     return clean_lines(lines, folder, columns=[*CLEAN_COLUMNS, "source"], extras=[source]).orders
 

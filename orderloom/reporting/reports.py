@@ -1,4 +1,7 @@
-"""The ten sales reports. Each takes clean orders of any status and keeps money exact."""
+"""The ten sales reports. Each takes clean orders of any status and keeps money exact.
+
+A row with an ``order_count`` stands for that many orders, so the reports can be built from sums too.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -16,7 +19,7 @@ from orderloom.schema import TOTAL_TYPE
 from orderloom.sources import filesystem
 from orderloom.sources.csv_files import read_csv, write_csv
 from orderloom.sources.tables import small_table
-from orderloom.workspace import run_together
+from orderloom.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -31,14 +34,25 @@ SUMMARY_LABELS = {
 }
 MONEY_FIGURES = ("total_revenue", "avg_order_value")
 
+_MEASURES = ("quantity", "revenue")
+
+
+def _count(orders: DataFrame) -> Column:
+    return F.coalesce(F.sum("order_count"), F.lit(0)) if "order_count" in orders.columns else F.count("*")
+
+
+def _units() -> Column:
+    """``quantity`` in a type whose sums can't overflow."""
+    return F.col("quantity").cast("decimal(26,0)")
+
 
 def headline_figures(orders: DataFrame, *extras: Column) -> DataFrame:
     """The six summary figures as one row, all 0 without orders. Products count by name."""
     return orders.agg(
-        F.count("*").alias("total_transactions"),
+        _count(orders).alias("total_transactions"),
         total("revenue").alias("total_revenue"),
-        total(F.col("quantity").cast("decimal(19,0)")).alias("total_quantity"),
-        rounded_ratio(total("revenue"), F.count("*")).alias("avg_order_value"),
+        total(_units()).alias("total_quantity"),
+        rounded_ratio(total("revenue"), _count(orders)).alias("avg_order_value"),
         F.count_distinct("product_name").alias("unique_products"),
         F.count_distinct("customer_id").alias("unique_customers"),
         *extras,
@@ -72,7 +86,7 @@ def revenue_by(orders: DataFrame, dimension: str) -> DataFrame:
 def sales_by(orders: DataFrame, dimension: Column | str) -> DataFrame:
     """``total_revenue`` and ``transaction_count`` of each value of ``dimension``."""
     return orders.groupBy(dimension).agg(
-        total("revenue").alias("total_revenue"), F.count("*").alias("transaction_count")
+        total("revenue").alias("total_revenue"), _count(orders).alias("transaction_count")
     )
 
 
@@ -101,7 +115,7 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
 
 def quantity_by_product(orders: DataFrame) -> DataFrame:
     """Units sold under each product name."""
-    return orders.groupBy("product_name").agg(F.sum("quantity").alias("total_quantity"))
+    return orders.groupBy("product_name").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
 
 
 @dataclass(frozen=True)
@@ -251,5 +265,33 @@ def columns_needed(reports: Sequence[Report]) -> list[str]:
 
 
 def write_reports(orders: DataFrame, folder: str, reports: Sequence[Report]) -> None:
-    """Write several reports side by side. Each reads only its own columns of the stored ``orders``."""
-    run_together(orders.sparkSession, *(partial(report.write, orders, folder) for report in reports))
+    """Write several reports side by side, from two scans of the stored ``orders``.
+
+    One scan sums by customer, and the other by each of the small dimensions in turn.
+    """
+    needed = columns_needed(reports)
+    measures = [name for name in _MEASURES if name in needed]
+    small = [name for name in needed if name not in ("customer_id", *_MEASURES)]
+    scans = [dimensions for dimensions in (small, ["customer_id"]) if set(dimensions) & set(needed)]
+    stored = run_together(orders.sparkSession, *(partial(_sums, orders, names, measures) for names in scans))
+    sums = {name: rows for scan in stored for name, rows in scan.items()}
+
+    def write(report: Report) -> None:
+        first, *others = (name for name in report.needs if name not in _MEASURES)
+        rows = sums[first]
+        for name in others:
+            # A further dimension is only counted, so it brings its labels and no figures.
+            rows = rows.unionByName(sums[name].select(name), allowMissingColumns=True)
+        report.write(rows, folder)
+
+    run_together(orders.sparkSession, *(partial(write, report) for report in reports))
+
+
+def _sums(orders: DataFrame, dimensions: Sequence[str], measures: Sequence[str]) -> dict[str, DataFrame]:
+    """For each dimension, the orders of each of its values as one row. Dates count by month."""
+    labels = [month_prefix().alias(name) if name == "date" else F.col(name) for name in dimensions]
+    amounts = {"quantity": _units(), "revenue": F.col("revenue")}
+    by_label = orders.select(*labels, *measures).unpivot(measures, dimensions, "dimension", "label")
+    totals = (F.sum(amounts[name]).alias(name) for name in measures)
+    sums = materialize(by_label.groupBy("dimension", "label").agg(F.count("*").alias("order_count"), *totals))
+    return {name: sums.where(F.col("dimension") == name).withColumnRenamed("label", name) for name in dimensions}

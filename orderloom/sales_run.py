@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.config import RunConfig
 from orderloom.operators.cleaning import StageCounts, clean_lines
+from orderloom.reporting.combined import read_feeds
 from orderloom.reporting.feeds import write_chart_data
 from orderloom.reporting.reports import MONEY_FIGURES, SUMMARY, SUMMARY_LABELS, all_reports, write_reports
 from orderloom.sources import filesystem
-from orderloom.sources.raw_files import read_lines, write_cleaned_csv
+from orderloom.sources.raw_files import has_files, write_cleaned_csv
 from orderloom.sources.tables import read_table, small_table
 from orderloom.synthetic.orders import CATALOG_FOLDER, SHOP_FOLDER, write_catalog_orders, write_shop_orders
 from orderloom.workspace import run_together, scratch_folder
@@ -23,10 +24,12 @@ def run_sales(spark: SparkSession, config: RunConfig) -> DataFrame:
     """Run everything and return one row: the raw and valid line counts and the headline figures.
 
     Every output is replaced, so the job can simply be run again after a stop. The catalogue orders
-    are a separate product of the run and never enter its figures.
+    that the run draws are a separate product; only those in ``config.catalog_dir`` enter its figures.
     """
     started = time.monotonic()
-    _, counts = run_together(spark, partial(_ingest_catalog, spark, config), partial(_clean_and_report, spark, config))
+    steps = partial(_ingest_catalog, spark, config), partial(_clean_and_report, spark, config)
+    # The catalogue input may be the very folder that the first step writes.
+    _, counts = [step() for step in steps] if config.catalog_dir else run_together(spark, *steps)
     summary = dict(SUMMARY.read(spark, config.output_dir).collect())
     figures = {
         "raw_rows": counts.raw_rows,
@@ -51,14 +54,14 @@ def _ingest_catalog(spark: SparkSession, config: RunConfig) -> None:
 
 
 def _clean_and_report(spark: SparkSession, config: RunConfig) -> StageCounts:
-    lines = read_lines(spark, _raw_folder(spark, config))
+    lines = read_feeds(spark, _raw_folder(spark, config), config.catalog_dir)
     reports = all_reports(config.top_products, config.top_customers)
     with scratch_folder(spark, "cleaning") as scratch:
-        orders, counts = clean_lines(lines, scratch)
+        orders, counts = clean_lines(lines, scratch, quoted=config.honour_quotes)
         run_together(
             spark,
             partial(write_reports, orders, config.output_dir, reports),
-            partial(write_cleaned_csv, orders, config.output_dir),
+            partial(write_cleaned_csv, orders, config.output_dir, config.cleaned_name, config.honour_quotes),
         )
     write_chart_data(spark, config.output_dir)
     return counts
@@ -66,7 +69,7 @@ def _clean_and_report(spark: SparkSession, config: RunConfig) -> StageCounts:
 
 def _raw_folder(spark: SparkSession, config: RunConfig) -> str:
     """The delivered raw files or, if there are none, generated ones, which are kept apart from them."""
-    if filesystem.has_data(spark, config.raw_dir):
+    if has_files(spark, config.raw_dir):
         return config.raw_dir
     generated = f"{config.output_dir}/{SHOP_FOLDER}"
     logger.warning("No raw files in %s; using generated orders in %s", config.raw_dir, generated)

@@ -44,11 +44,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in store.listStatus(location)]
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` is a file, or a folder that holds anything but markers and hidden files."""
-    store, location = _resolve(spark, path)
-    entries = store.listStatus(location) if store.exists(location) else []
-    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    store, location = _resolve(spark, folder)
+    return store.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

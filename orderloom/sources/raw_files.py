@@ -4,6 +4,8 @@ Raw exports are too dirty for a CSV parser, which would skip blank lines and let
 swallow the lines after it. They are read as text, so that every line is accounted for.
 """
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from orderloom.functions.numbers import decimal_text, shortest_text
 from orderloom.operators.joins import join_lookup
 from orderloom.operators.ordering import place_in_partition, with_position
 from orderloom.schema import CLEAN_COLUMNS, HEADER
+from orderloom.sources import filesystem
+from orderloom.sources.csv_files import write_csv
 from orderloom.sources.tables import small_table
 
 CLEANED_HEADER = ",".join(CLEAN_COLUMNS)
@@ -21,13 +25,18 @@ _WRITTEN_AT = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or a folder of files into the column ``line``, headers included."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """Read a file, or the files of a folder and its subfolders, into the column ``line``, headers included."""
+    return spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line"))
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True if `read_lines` finds a file at ``path``."""
+    return filesystem.exists(spark, path) and bool(read_lines(spark, path).inputFiles())
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read saved catalogue responses, one JSON file each, as pages fetched when the file was written."""
-    return spark.read.text(path, wholetext=True).selectExpr(
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
         "xxhash64(_metadata.file_path) AS page_id",
         f"{_WRITTEN_AT} AS fetched_at",
         "200 AS http_status",
@@ -36,9 +45,14 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of raw files as a table of archived lines, numbered in the order in which they landed."""
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_name",
+    """Read a folder of raw files as a table of archived lines, numbered in the order in which they landed.
+
+    The name of a file in a subfolder starts with that subfolder.
+    """
+    depth = urlsplit(filesystem.full_uri(spark, path)).path.rstrip("/").count("/")
+    subfolder = f"regexp_extract(_metadata.file_path, '^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(.*/)', 1)"
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        f"{subfolder} || _metadata.file_name AS file_name",
         f"{_WRITTEN_AT} AS landed_at",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS row_id",
@@ -61,10 +75,11 @@ def restore_files(archive: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def write_cleaned_csv(orders: DataFrame, folder: str) -> None:
-    """Write clean orders as 15 unquoted fields a line, with ``None`` for a missing rating.
+def write_cleaned_csv(orders: DataFrame, folder: str, name: str = CLEANED_FOLDER, quoted: bool = False) -> None:
+    """Write clean orders to ``<folder>/<name>`` as 15 fields a line, with ``None`` for a missing rating.
 
-    Every task writes one file that starts with the header. No orders give just a header.
+    Every task writes one file that starts with the header. No orders give just a header. Nothing is put in
+    quotes, unless the orders were read as ``quoted`` CSV and so may hold commas.
     """
     texts = orders.withColumns(
         {
@@ -75,10 +90,13 @@ def write_cleaned_csv(orders: DataFrame, folder: str) -> None:
             "revenue": decimal_text(F.col("revenue")),
         }
     )
+    if quoted:
+        write_csv(texts.select(*CLEAN_COLUMNS), folder, name)
+        return
     lines = texts.select(_after_header(F.concat_ws(",", *CLEAN_COLUMNS), CLEANED_HEADER))
 
     def replace_files(rows: DataFrame) -> None:
-        rows.write.mode("overwrite").option("maxRecordsPerFile", 0).text(f"{folder}/{CLEANED_FOLDER}")
+        rows.write.mode("overwrite").option("maxRecordsPerFile", 0).text(f"{folder}/{name}")
 
     written = Observation()
     replace_files(lines.observe(written, F.count(F.lit(1)).alias("rows")))

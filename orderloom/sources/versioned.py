@@ -13,10 +13,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import Lookup
 from orderloom.sources import filesystem
 from orderloom.sources.tables import small_table
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(?:full|delta)-\w+")
+# A commit holds the whole table, or changes, or changes merged with all those from the version named on.
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(?:full|delta|from(\d+))-\w+")
+
+# Up to this many keys are looked up by a filter, with which Parquet skips the pages that cannot hold them.
+_MAX_FILTER_KEYS = 1000
 
 
 class VersionedTable:
@@ -86,8 +91,9 @@ class AppendTable(VersionedTable):
 class KeyedTable(VersionedTable):
     """A table with one current row per non-null key, where a later commit replaces earlier rows.
 
-    An upsert writes only the changed rows, and reading lays them over the last full snapshot.
-    After ``max_deltas`` upserts the next one writes a new snapshot, which bounds the work of a read.
+    An upsert writes only the changed rows, sorted by key, and reading lays them over the last full snapshot.
+    Beyond ``max_deltas`` layers, an upsert merges in the latest ones for as long as the next is at most twice
+    their size. That bounds the work of a read, and small changes never rewrite a large table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_deltas: int = 16):
@@ -97,11 +103,11 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows``, at most one per key, as ``version``, unless that version is already there."""
-        changes = self._conform(rows)
-        if 0 < len(self._live_versions()) <= self.max_deltas:
-            self._commit(version, "delta", changes.write.parquet)
-        else:
-            self.replace(changes.unionByName(self.read().join(changes, self.key, "left_anti")), version)
+        changes, live = self._conform(rows), self._live_versions()
+        merged = self._due_for_merging(live)
+        if merged:
+            changes = changes.unionByName(self._overlay(merged).join(changes, self.key, "left_anti"))
+        self._write(changes, version, "full" if merged == live else f"from{merged[0]}" if merged else "delta")
 
     def upsert_versions(self, rows: DataFrame, last_version: int) -> None:
         """Commit all missing versions up to ``last_version`` from one write; each row names its ``version``."""
@@ -115,17 +121,11 @@ class KeyedTable(VersionedTable):
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows`` as the whole table."""
-        self._commit(version, "full", self._conform(rows).write.parquet)
+        self._write(self._conform(rows), version, "full")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest)."""
-        live = self._live_versions(version)
-        snapshot = self._scan(live[:1]).drop("commit")
-        if len(live) < 2:
-            return snapshot
-        changes = self._scan(live[1:])
-        kept = snapshot.join(changes, self.key, "left_anti")
-        return self._newest(changes, len(live) - 1).unionByName(kept)
+        return self._overlay(self._live_versions(version))
 
     def history(self) -> DataFrame:
         """All versions from one scan: each stored row is current from ``from_version`` until ``until_version``."""
@@ -135,20 +135,51 @@ class KeyedTable(VersionedTable):
         until = F.least(replaced, *superseded, F.lit(self.latest_version + 1))
         return rows.withColumn("until_version", until).drop("commit")
 
-    def live_rows(self) -> DataFrame:
-        """The current rows mixed with those they replaced since the last snapshot: a plain scan."""
-        return self._scan(self._live_versions()).drop("commit")
+    def live_rows(self, keys: DataFrame) -> DataFrame:
+        """The rows that match the key columns in ``keys``, mixed with some that they replaced, and their ``commit``.
+
+        The table isn't shuffled unless the keys are too many to broadcast.
+        """
+        stored, on = self._scan(self._live_versions()), [name for name in self.key if name in keys.columns]
+        if not self.versions:
+            return stored
+        wanted = Lookup.of(keys.select(*on).distinct())
+        if wanted.row_count <= _MAX_FILTER_KEYS:
+            stored = stored.where(F.col(on[0]).isin([row[0] for row in wanted.table.collect()]))
+        return wanted.join_to(stored, on, "left_semi")
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``."""
-        live = self._live_versions()
-        return self._newest(self._scan(live).join(keys.select(*self.key), self.key, "left_semi"), len(live))
+        """The current rows that match the key columns in ``keys``."""
+        return self._newest(self.live_rows(keys), len(self._live_versions()))
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        self._commit(version, kind, rows.sortWithinPartitions(*self.key).write.parquet)
+
+    def _overlay(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of the first of these commits, with those of the others laid over them."""
+        bottom = self._scan(versions[:1]).drop("commit")
+        if len(versions) < 2:
+            return bottom
+        changes = self._scan(versions[1:])
+        return self._newest(changes, len(versions) - 1).unionByName(bottom.join(changes, self.key, "left_anti"))
+
+    def _due_for_merging(self, live: list[int]) -> list[int]:
+        if len(live) <= self.max_deltas:
+            return []
+        sizes = [filesystem.size_in_bytes(self.spark, f"{self.path}/{self._folders[version]}") for version in live]
+        first = len(live) - 1
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return live[first:]
 
     def _live_versions(self, version: int | None = None) -> list[int]:
-        """The last snapshot up to ``version`` and the upserts after it."""
-        versions = self._versions_up_to(version)
-        snapshot = max(set(versions).intersection(self._snapshots()), default=0)
-        return [v for v in versions if v >= snapshot]
+        """The commits up to ``version`` that no later one of them contains."""
+        live = []
+        for commit in self._versions_up_to(version):
+            name = self._folders[commit]
+            contains_from = 0 if "-full-" in name else int(_COMMIT_FOLDER.fullmatch(name)[2] or commit)
+            live = [*(earlier for earlier in live if earlier < contains_from), commit]
+        return live
 
     def _snapshots(self) -> list[int]:
         return [version for version, name in self._folders.items() if "-full-" in name]

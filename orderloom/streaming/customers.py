@@ -81,10 +81,11 @@ class ShoppingSessions(StreamJob):
             self.table.upsert(self._changed_sessions(staged), version)
 
     def _changed_sessions(self, intervals: DataFrame) -> DataFrame:
-        """Join new ``intervals`` to each other and to the stored visits that they can reach."""
+        """Join new ``intervals`` to each other and to the stored visits of their customers that they reach."""
         gap = F.expr(f"INTERVAL {self.gap}")
         earliest = intervals.agg(F.min("first_at") - gap).scalar()
-        within_reach = self.result().where(F.col("last_at") >= earliest).withColumn("is_stored", F.lit(True))
+        stored = self.table.lookup(intervals.select("customer_id"))
+        within_reach = stored.where(F.col("last_at") >= earliest).withColumn("is_stored", F.lit(True))
         pieces = intervals.unionByName(within_reach, allowMissingColumns=True)
 
         timeline = Window.partitionBy("customer_id").orderBy("first_at", "is_stored")
@@ -95,10 +96,11 @@ class ShoppingSessions(StreamJob):
             F.max("last_at").alias("last_at"),
             F.sum("transaction_count").alias("transaction_count"),
             total("total_revenue").alias("total_revenue"),
+            F.expr("bool_or(is_stored IS NULL) AS is_changed"),
         )
         # An order that comes out of turn can join a stored visit to an earlier one; its row is blanked.
         absorbed = assigned.where("is_stored AND first_at <> session").select("customer_id", "first_at")
-        return sessions.unionByName(absorbed, allowMissingColumns=True)
+        return sessions.where("is_changed").unionByName(absorbed, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
         return self.table.read().where("last_at IS NOT NULL")

@@ -4,11 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderloom.operators.cleaning import identity_key, select_priced, valid_orders
+from orderloom.functions.money import revenue
+from orderloom.operators.cleaning import fingerprint, valid_orders
 from orderloom.sources.versioned import AppendTable, KeyedTable
 from orderloom.workspace import scratch_folder
 
@@ -77,18 +78,25 @@ def discard(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def first_sightings(stream: DataFrame, key: Sequence[Column | str], time: str) -> DataFrame:
-    """Emit each ``key`` once, in the batch that first holds it, with its earliest ``time`` there.
+def first_sightings(stream: DataFrame, time: str) -> DataFrame:
+    """Emit each row once, in the batch that first holds it. Copies may differ in ``time``; the earliest counts.
 
     ``dropDuplicates`` would keep an arbitrary copy and shuffle every copy to one task. An aggregate
-    keeps the earliest and merges copies before the shuffle. Within a stream, ``current_timestamp``
-    is the logged time of the batch, so a key is new exactly if it has been seen at only one.
+    keeps the earliest and merges copies before the shuffle. A subquery runs once per batch and gives
+    it a random name, so a row is new exactly if it has been seen under only one.
     """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*key).agg(F.min(time).alias(time), (F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    batch_name = "SELECT xxhash64(reflect('java.util.UUID', 'randomUUID')) FROM range(0, 1, 1, 1)"
+    stamped = stream.selectExpr("*", f"({batch_name}) AS _batch")
+    is_new = F.min("_batch") == F.max("_batch")
+    seen = stamped.groupBy(*stream.drop(time).columns).agg(F.min(time).alias(time), is_new.alias("_is_new"))
     return seen.where("_is_new").drop("_is_new")
 
 
+def identified_orders(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each valid order, and the ``fingerprint`` that stands for all its values in a stream's state."""
+    return valid_orders(stream).withColumn("revenue", revenue()).select(fingerprint(), *columns)
+
+
 def new_orders(stream: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
     """The streaming `clean_orders`: ``columns`` and ``time`` of each valid order, at its first arrival."""
-    return select_priced(first_sightings(valid_orders(stream), identity_key(columns), time), [*columns, time])
+    return first_sightings(identified_orders(stream, [*columns, time]), time).drop("fingerprint")

@@ -1,6 +1,7 @@
 """Backfilling a streaming job from stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count, takewhile, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,25 +19,23 @@ def replay(job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: i
     Each feed is a table and the column that orders it. It is cut into ``deliveries`` of similar
     size, which land one after another in a folder that the job watches. A delivery is many files
     and becomes one micro-batch. The deliveries are kept with the job, so a second call on the same
-    job folder goes on where the first one stopped.
+    job folder goes on where the first one stopped, and then delivers the rows that are new since.
     """
     spark = job.spark
     session = _streaming_session(spark, sum(rows.count() for rows, _ in feeds))
     inboxes = [f"{job.folder}/feed-{number}" for number in range(len(feeds))]
     streams = []
     for inbox, (rows, order) in zip(inboxes, feeds):
-        if not filesystem.is_complete(spark, f"{inbox}/waiting"):
-            _cut(rows, order, deliveries).write.parquet(f"{inbox}/waiting", "overwrite", partitionBy="delivery")
-            filesystem.mark_complete(spark, f"{inbox}/waiting")
         filesystem.make_folder(spark, f"{inbox}/landed")
+        _queue_new_rows(rows, order, deliveries, inbox)
         streams.append(session.readStream.schema(rows.schema).parquet(f"{inbox}/landed", recursiveFileLookup=True))
 
     queries = job.start(*streams)
     try:
-        for delivery in (f"delivery={number}" for number in range(deliveries)):
-            for inbox in inboxes:
-                if filesystem.exists(spark, f"{inbox}/waiting/{delivery}"):
-                    filesystem.rename(spark, f"{inbox}/waiting/{delivery}", f"{inbox}/landed/{delivery}")
+        # A stop may have left a delivery landed but unread, so the job first catches up with what is there.
+        for moves in [(), *zip_longest(*(_waiting(spark, inbox) for inbox in inboxes))]:
+            for waiting, landed in filter(None, moves):
+                filesystem.rename(spark, waiting, landed)
             for query in queries:
                 query.processAllAvailable()
     finally:
@@ -45,6 +44,30 @@ def replay(job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: i
     return job.result()
 
 
+def _queues(spark: SparkSession, inbox: str) -> list[str]:
+    """One folder for each call that brought rows, oldest first."""
+    return list(takewhile(lambda queue: filesystem.is_complete(spark, queue), (f"{inbox}/queue-{n}" for n in count())))
+
+
+def _waiting(spark: SparkSession, inbox: str) -> Iterator[tuple[str, str]]:
+    """The deliveries still to land, in order: where each is and where it goes."""
+    for number, queue in enumerate(_queues(spark, inbox)):
+        names = (name for name in filesystem.list_names(spark, queue) if name.startswith("delivery="))
+        for delivery in sorted(int(name.removeprefix("delivery=")) for name in names):
+            yield f"{queue}/delivery={delivery}", f"{inbox}/landed/{number}-{delivery}"
+
+
+def _queue_new_rows(rows: DataFrame, order: str, deliveries: int, inbox: str) -> None:
+    spark = rows.sparkSession
+    earlier = _queues(spark, inbox)
+    if earlier:
+        known = spark.read.schema(rows.schema).parquet(*earlier, f"{inbox}/landed", recursiveFileLookup=True)
+        rows = rows.exceptAll(known)
+    queue = f"{inbox}/queue-{len(earlier)}"
+    _cut(rows, order, deliveries).write.parquet(queue, "overwrite", partitionBy="delivery")
+    filesystem.mark_complete(spark, queue)
+
+
 def _cut(rows: DataFrame, order: str, deliveries: int) -> DataFrame:
     """Add ``delivery``, from 0, by quantiles of ``order``; equal values share a delivery."""
     fractions = [number / deliveries for number in range(deliveries)]

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import revenue
-from orderloom.operators.cleaning import FINGERPRINT, identity_key, valid_orders
 from orderloom.schema import REVENUE_TYPE
 from orderloom.sources.tables import TABLE_SCHEMAS
-from orderloom.sources.versioned import AppendTable
-from orderloom.streaming.job import StreamJob, discard, first_sightings
+from orderloom.sources.versioned import AppendTable, KeyedTable
+from orderloom.streaming.job import StreamJob, first_sightings, identified_orders
 from orderloom.warehouse.current_orders import (
     current_orders,
     is_usable_update,
@@ -49,55 +47,40 @@ class QuickCancellations(StreamJob):
     """Pairs orders with the cancellations made within ``hours`` of their arrival.
 
     Either side may come first and arbitrarily late, which a watermarked stream join cannot promise.
-    Both sides are kept in a narrow stored table instead, and each batch is joined to the stretch of
-    time in it that the batch can match.
+    Both sides are kept in a narrow stored table instead, and each batch is joined to the rows that
+    its own transactions have there.
     """
 
     SCHEMA = (
         "update_id bigint, transaction_id string, customer_id string, order_status string, "
         f"revenue {REVENUE_TYPE}, received_at timestamp_ntz, changed_at timestamp_ntz"
     )
+    _ARRIVALS = f"{SCHEMA}, fingerprint binary, batch bigint"
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 48):
         super().__init__(spark, folder)
         self.hours = hours
-        self.arrivals = AppendTable(spark, f"{folder}/arrivals", self.SCHEMA)
+        self.arrivals = KeyedTable(spark, f"{folder}/arrivals", self._ARRIVALS, ["transaction_id", "fingerprint"])
         self.table = AppendTable(spark, f"{folder}/quick_cancellations", self.SCHEMA)
 
     def changes(self, records: DataFrame, updates: DataFrame) -> DataFrame:
         """New orders, which have a ``received_at``, and new cancellations, which have a ``changed_at``."""
-        orders = valid_orders(records).where("order_status <> 'Cancelled'").select(
-            *identity_key(["transaction_id", "customer_id", "order_status"]), revenue().alias("revenue"), "received_at"
+        columns = ["transaction_id", "customer_id", "order_status", "revenue", "received_at"]
+        orders = identified_orders(records.where("order_status <> 'Cancelled'"), columns)
+        cancelling = updates.where("NOT is_deleted AND order_status = 'Cancelled' AND transaction_id <> ''")
+        cancellations = cancelling.selectExpr(
+            "binary(string(update_id)) AS fingerprint", "update_id", "transaction_id", "changed_at"
         )
-        cancellations = updates.where("NOT is_deleted AND order_status = 'Cancelled' AND transaction_id <> ''")
-        both = orders.unionByName(
-            cancellations.select("update_id", "transaction_id", "changed_at"), allowMissingColumns=True
-        )
-        return first_sightings(both, both.drop("received_at").columns, "received_at").drop(*FINGERPRINT)
+        return first_sightings(orders.unionByName(cancellations, allowMissingColumns=True), "received_at")
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        if version in self.arrivals.versions:
-            discard(batch)
-        else:
-            self.arrivals.append(batch, version)
-        self.table.append(self._new_matches(version), version)
-
-    def _new_matches(self, version: int) -> DataFrame:
-        """New cancellations with all orders so far, and new orders with the earlier cancellations."""
-        arrived = self.arrivals.read(version, after=version - 1)
-        reach = f"INTERVAL {self.hours} HOURS"
-        order_span, cancellation_span = arrived.selectExpr(
-            f"CAST(array(min(changed_at) - {reach}, max(changed_at)) AS array<string>)",
-            f"CAST(array(min(received_at), max(received_at) + {reach}) AS array<string>)",
-        ).first()
-        matches = self._match(self._stored(version, "received_at", order_span), arrived)
-        if version == self.first_version:
-            return matches
-        return matches.unionByName(self._match(arrived, self._stored(version - 1, "changed_at", cancellation_span)))
-
-    def _stored(self, version: int, time: str, span: list[str | None]) -> DataFrame:
-        start, end = (F.lit(moment).cast("timestamp_ntz") for moment in span)
-        return self.arrivals.read(version).where(F.col(time).between(start, end))
+        """Match new cancellations with all orders so far, and new orders with the earlier cancellations."""
+        with self.staged(batch.withColumn("batch", F.lit(version))) as arrived:
+            stored = self.arrivals.live_rows(arrived.select("transaction_id"))
+            earlier = stored.where(F.col("batch") < version).select(arrived.columns)
+            matches = self._match(earlier.unionByName(arrived), arrived).unionByName(self._match(arrived, earlier))
+            self.arrivals.upsert(arrived, version)
+            self.table.append(matches, version)
 
     def _match(self, orders: DataFrame, cancellations: DataFrame) -> DataFrame:
         """Join on the id and the day of arrival, so that even a hot id meets only rows close in time."""

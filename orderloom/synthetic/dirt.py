@@ -20,6 +20,7 @@ INVALID_VALUES = {
     "discount": (-0.1, 1.5),
 }
 _SPOILABLE_COLUMNS = ("unit_price", *INVALID_VALUES)
+_MARGIN = 10
 
 
 @dataclass(frozen=True)
@@ -45,9 +46,11 @@ def inject_dirt(orders: DataFrame, key: str, rates: DirtRates = DirtRates(), see
     planned = plan_damage(orders.sparkSession, count, rates, seed).withColumnRenamed("position", "_hit")
     damage = Lookup.of(with_position(planned, ["_hit"]).drop("_hit"))
 
-    # The margin of ten standard deviations leaves no real chance that the front is too short.
-    front_share = (damage.row_count + 10 * math.sqrt(damage.row_count) + 100) / max(count, 1)
+    # A margin of ten standard deviations all but ensures that the front is long enough at the first try.
+    front_share = (damage.row_count + _MARGIN * (math.sqrt(damage.row_count) + 10)) / max(count, 1)
     ticket = Draws(seed, key).fraction("queue")
+    while stored.where(ticket < front_share).count() < damage.row_count:
+        front_share *= 2
     front = with_position(stored.where(ticket < front_share), [ticket, key])
     damaged = apply_damage(add_copies(damage.join_to(front, ["position"], "left")), seed)
     spared = stored.where(ticket >= front_share).withColumn("is_copy", F.lit(False))

@@ -3,23 +3,23 @@
 import datetime
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.catalog.pages import read_and_log_entries
 from orderloom.catalog.products import mapped_products
 from orderloom.functions.draws import Draws
 from orderloom.functions.text import numbered_id
-from orderloom.operators.joins import Lookup
+from orderloom.operators.joins import Lookup, join_lookup
 from orderloom.operators.ordering import with_position
 from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.tables import small_table
 from orderloom.synthetic.codes import hash_id
 from orderloom.synthetic.dirt import DirtRates, add_copies, apply_damage, plan_damage
-from orderloom.workspace import materialize_with
+from orderloom.workspace import materialize, materialize_with
 
 logger = logging.getLogger(__name__)
 
@@ -60,9 +60,10 @@ def write_shop_orders(products: DataFrame, cities: DataFrame, folder: str, setti
     """
     spark, draws = products.sparkSession, Draws(settings.seed, "position")
     damage = plan_damage(spark, settings.rows, settings.dirt, settings.seed)
-    numbers = add_copies(_numbered_rows(spark, settings.rows).join(damage.hint("merge"), "position", "left"))
-    mix = F.xxhash64(F.lit(settings.seed), "position", "copy_no")
-    shuffled = numbers.repartition(_task_count(spark, settings.rows), mix)
+    # Joining by the hash of the position is also what deals the orders to the files at random.
+    tasks = _task_count(spark, settings.rows)
+    numbers, damage = (rows.repartition(tasks, "position") for rows in (_numbered_rows(spark, settings.rows), damage))
+    shuffled = add_copies(numbers.join(damage.hint("shuffle_hash"), "position", "left"))
 
     listed = products.withColumn("product_id", hash_id()).withColumnRenamed("list_price", "unit_price")
     orders = _with_drawn_row(shuffled, listed, draws, "product", group="category")
@@ -78,10 +79,11 @@ def write_shop_orders(products: DataFrame, cities: DataFrame, folder: str, setti
             "rating": F.rint(10 + 40 * draws.fraction("rating")) / 10,
         }
     )
-    dirty = apply_damage(orders, settings.seed)
-    write_csv(dirty.sortWithinPartitions(mix).select(*ORDER_COLUMNS), folder, SHOP_FOLDER)
+    mix = F.xxhash64(F.lit(settings.seed), "position", "copy_no")
+    dirty = materialize(apply_damage(orders, settings.seed).sortWithinPartitions(mix).select(*ORDER_COLUMNS))
+    write_csv(dirty, folder, SHOP_FOLDER)
     logger.info("Generated %d shop orders in %s/%s", settings.rows, folder, SHOP_FOLDER)
-    return dirty.select(*ORDER_COLUMNS)
+    return dirty
 
 
 def write_catalog_orders(
@@ -107,7 +109,9 @@ def write_catalog_orders(
     last_day = pages.agg(F.max("fetched_at").cast("date")).first()[0]
     draws, price = Draws(seed, "position"), F.col("unit_price")
     orders = _numbered_rows(spark, rows_per_product * product_count if rows is None else rows)
-    orders = _with_drawn_row(orders, products, draws, "product")
+    numbered = with_position(products, products.columns).withColumnRenamed("position", "_choice")
+    choice = draws.between("product", 1, product_count)
+    orders = join_lookup(orders.withColumn("_choice", choice), numbered, ["_choice"]).drop("_choice")
     orders = _with_drawn_row(orders, cities, draws, "city", group="state").withColumns(
         {
             "transaction_id": numbered_id("TXN", F.col("position"), 6),
@@ -121,8 +125,9 @@ def write_catalog_orders(
             "order_status": draws.choice("status", CATALOG_STATUSES),
         }
     )
-    write_csv(orders.select(*ORDER_COLUMNS), folder, CATALOG_FOLDER)
-    return orders.select(*ORDER_COLUMNS)
+    drawn = materialize(orders.select(*ORDER_COLUMNS))
+    write_csv(drawn, folder, CATALOG_FOLDER)
+    return drawn
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:
@@ -141,23 +146,25 @@ def _drawn_date(draws: Draws, first_day: datetime.date, last_day: datetime.date)
 def _with_drawn_row(
     orders: DataFrame, choices: DataFrame, draws: Draws, name: str, group: str | None = None
 ) -> DataFrame:
-    """Give each order the columns of a uniformly drawn row of ``choices``.
+    """Give each order the columns of a uniformly drawn row of ``choices``, a list that doesn't grow.
 
     With ``group``, first draw one value of that column and then one of the rows that have it.
     """
-
-    def draw_from(numbered: Lookup, draw: str) -> Column:
-        if numbered.row_count == 0 and not orders.isEmpty():
-            raise ValueError(f"There is no {name} to draw from.")
-        return draws.between(draw, 1, max(numbered.row_count, 1))
-
-    group_first = sorted(choices.columns, key=lambda column: column != group)
-    rows = Lookup.of(with_position(choices, group_first).withColumnRenamed("position", "_choice"))
-    if group is None:
-        drawn = orders.withColumn("_choice", draw_from(rows, name))
+    listing = Window.orderBy(*sorted(choices.columns, key=lambda column: column != group))
+    numbers = {"_choice": F.row_number().over(listing)}
+    if group:
+        groups, alike = Window.orderBy(group), (Window.currentRow, Window.currentRow)
+        numbers["_span"] = F.when(F.rank().over(groups) == numbers["_choice"], F.dense_rank().over(groups))
+        numbers["_size"] = F.count("*").over(groups.rangeBetween(*alike))
+    rows = Lookup.of(choices.withColumns(numbers))
+    if rows.row_count == 0 and not orders.isEmpty():
+        raise ValueError(f"There is no {name} to draw from.")
+
+    if group:
+        spans = rows.table.where("_span IS NOT NULL").selectExpr("_span", "_choice AS _first", "_size")
+        grouped = orders.withColumn("_span", draws.between(f"{name} {group}", 1, max(spans.count(), 1)))
+        placed = replace(rows, table=spans).join_to(grouped, ["_span"])
+        drawn = placed.select(*orders.columns, (F.col("_first") + draws.below(name, F.col("_size"))).alias("_choice"))
     else:
-        spans = rows.table.groupBy(group).agg(F.min("_choice").alias("_first"), F.count("*").alias("_size"))
-        groups = Lookup.of(with_position(spans.drop(group), ["_first"]).withColumnRenamed("position", "_span"))
-        grouped = groups.join_to(orders.withColumn("_span", draw_from(groups, f"{name} {group}")), ["_span"])
-        drawn = grouped.select(*orders.columns, (F.col("_first") + draws.below(name, F.col("_size"))).alias("_choice"))
-    return rows.join_to(drawn, ["_choice"]).drop("_choice")
+        drawn = orders.withColumn("_choice", draws.between(name, 1, max(rows.row_count, 1)))
+    return rows.join_to(drawn, ["_choice"]).drop(*numbers)

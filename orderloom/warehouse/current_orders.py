@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import revenue, total
-from orderloom.operators.cleaning import identity_key, mark_shared_ids, valid_orders
+from orderloom.operators.cleaning import mark_shared_ids, valid_orders
 from orderloom.operators.joins import join_lookup
 from orderloom.operators.periods import periods
 from orderloom.operators.reuse import shuffle_once
@@ -57,7 +57,7 @@ def _highest(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _bases(marked: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """`record_changes` within each group of ``by``. Only rows marked ``shares_id`` have to compete."""
     valid = shuffle_once(valid_orders(marked))
-    rivals = valid.where("shares_id").groupBy(*identity_key(columns), *by).agg(
+    rivals = valid.where("shares_id").groupBy(*ORDER_COLUMNS, *by).agg(
         F.min("received_at").alias("received_at"), F.min("record_id").alias("record_id")
     )
     change = [*columns, *by, F.lit(False).alias("is_deleted"), _precedence(False, "received_at", "record_id")]
@@ -77,19 +77,18 @@ def update_changes(updates: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -
 
 def merge_records(table: KeyedTable, records: DataFrame, version: int) -> None:
     """Commit, as ``version``, the bases that outrank what the table holds."""
-    changes = record_changes(records)
-    table.upsert(_priced(_outranking(changes, table)), version)
+    table.upsert(_priced(_outranking(record_changes(records), table.live_rows(records))), version)
 
 
 def merge_updates(table: KeyedTable, updates: DataFrame, version: int) -> None:
     """Commit, as ``version``, the usable updates that outrank what the table holds."""
-    changes = _highest(update_changes(updates))
-    table.upsert(_priced(_outranking(changes, table, "precedence.is_update")), version)
+    rivals = table.live_rows(updates).where("precedence.is_update")
+    table.upsert(_priced(_outranking(_highest(update_changes(updates)), rivals)), version)
 
 
-def _outranking(changes: DataFrame, table: KeyedTable, could_win: str = "true") -> DataFrame:
-    """Drop the changes that a stored row equals or outranks; ``could_win`` narrows the rows to read."""
-    stored = table.live_rows().where(could_win).selectExpr("transaction_id AS stored_id", "precedence AS stored")
+def _outranking(changes: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Drop the changes that one of the stored ``rivals`` equals or outranks."""
+    stored = rivals.selectExpr("transaction_id AS stored_id", "precedence AS stored")
     return changes.join(stored, F.expr("transaction_id = stored_id AND stored >= precedence"), "left_anti")
 
 

@@ -1,32 +1,36 @@
 """Appending newly landed raw lines to a table of clean orders, one calendar quarter at a time.
 
-A load commits its new orders first and its log entry second. The log's latest landing time marks
-the input that is done. A stop between the two commits is harmless: the load runs again, finds its
-orders present, and logs everything that the table gained since the previous entry.
+A load commits its new orders first and its log entry second. The entry lists the files that the load
+took, so a file counts as done only if it was read, whenever it landed. A stop between the two commits is
+harmless: the load runs again, finds its orders present, and logs everything that the table gained since
+the previous entry.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import order_month
 from orderloom.functions.money import revenue, total
-from orderloom.operators.cleaning import FINGERPRINT, fingerprint, tally
+from orderloom.operators.cleaning import fingerprint, tally
+from orderloom.operators.joins import join_lookup
 from orderloom.operators.parsing import parse_lines
-from orderloom.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, HEADER, ORDER_COLUMNS, TOTAL_TYPE
-from orderloom.sources.tables import store_table
+from orderloom.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, HEADER, TOTAL_TYPE
+from orderloom.sources.tables import small_table, store_table
 from orderloom.sources.versioned import AppendTable
-from orderloom.workspace import scratch_folder
+from orderloom.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_TABLE_SCHEMA = f"{CLEAN_SCHEMA}, order_month string, " + ", ".join(f"{half} bigint" for half in FINGERPRINT)
-_LOG_SCHEMA = (
-    "load_quarter string, files bigint, raw_rows bigint, rejected_rows bigint, repeated_rows bigint, "
-    f"inserted_rows bigint, table_rows bigint, table_revenue {TOTAL_TYPE}, "
-    "table_version bigint, last_landed_at timestamp_ntz"
+_TABLE_SCHEMA = f"{CLEAN_SCHEMA}, order_month string, fingerprint binary"
+
+# A log entry is one row for each file of the load, and one for its outcome.
+_FILE_SCHEMA = "file_name string, landed_at timestamp_ntz, last_line_no bigint, raw_rows bigint"
+_OUTCOME_SCHEMA = (
+    f"load_quarter string, valid_rows bigint, inserted_rows bigint, inserted_revenue {TOTAL_TYPE}, table_version bigint"
 )
+_FILE = ("file_name", "landed_at")
 
 
 class LoadedOrders:
@@ -35,79 +39,74 @@ class LoadedOrders:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.table = AppendTable(spark, f"{folder}/loaded_orders", _TABLE_SCHEMA)
-        self.log = AppendTable(spark, f"{folder}/load_log", _LOG_SCHEMA)
+        self.log = AppendTable(spark, f"{folder}/load_log", f"{_OUTCOME_SCHEMA}, {_FILE_SCHEMA}")
 
     def orders(self) -> DataFrame:
         """The clean orders loaded so far."""
         return self.table.read().select(*CLEAN_COLUMNS)
 
     def finished_loads(self) -> DataFrame:
-        """One row per load, with its counts and the size of the table after it."""
-        return self.log.read().drop("table_version", "last_landed_at")
+        """One row per quarter, with the counts of its loads and what the table holds up to and including it."""
+        valid, inserted = F.sum("valid_rows"), F.sum("inserted_rows")
+        so_far = Window.orderBy(F.min("landed_at"))
+        return self.log.read().groupBy("load_quarter").agg(
+            F.count_distinct("file_name").alias("files"),
+            F.sum("raw_rows").alias("raw_rows"),
+            (F.sum("raw_rows") - valid).alias("rejected_rows"),
+            (valid - inserted).alias("repeated_rows"),
+            inserted.alias("inserted_rows"),
+            F.sum(inserted).over(so_far).alias("table_rows"),
+            F.sum(total("inserted_revenue")).over(so_far).alias("table_revenue"),
+        )
 
     def load(self, lines: DataFrame) -> None:
-        """Load the lines that landed after the last finished load, oldest quarter first."""
-        done = self._progress()
-        if done.last_landed_at:
-            lines = lines.where(F.col("landed_at") > F.lit(done.last_landed_at).cast("timestamp_ntz"))
+        """Load the lines that no finished load has taken, oldest quarter first."""
         quarter = F.concat(F.year("landed_at").cast("string"), F.lit("-Q"), F.quarter("landed_at").cast("string"))
-        pending = lines.withColumn("load_quarter", quarter)
-
+        pending = self._not_loaded(lines).withColumn("load_quarter", quarter)
+        files = materialize(
+            pending.groupBy("load_quarter", *_FILE).agg(
+                F.max("line_no").alias("last_line_no"), F.count_if(F.col("line") != HEADER).alias("raw_rows")
+            )
+        )
         with scratch_folder(self.spark, "loads") as scratch:
-            tallied = tally(parse_lines(pending), ORDER_COLUMNS, by=["load_quarter"]).withColumns(
-                {"revenue": revenue(), "order_month": order_month(), **fingerprint()}
+            tallied = tally(parse_lines(pending), by=["load_quarter"]).select(
+                "*", revenue().alias("revenue"), order_month().alias("order_month"), fingerprint()
             )
             clustered = tallied.sortWithinPartitions("load_quarter", "order_month")
-            staged = store_table(clustered, scratch, "staged", split_by="load_quarter")
-            for load in _describe_loads(pending, staged):
-                offered = staged.where((F.col("load_quarter") == load.load_quarter) & (F.col("verdict") == "valid"))
-                self._append_new(offered, load.order_months or [])
-                done = self._log_load(load, done)
-
-    def _progress(self) -> Row:
-        """Where the last finished load left off. Every figure only ever grows."""
-        return self.log.read().selectExpr(
-            "coalesce(max(table_version), 0) AS table_version",
-            "coalesce(max(table_rows), 0) AS table_rows",
-            "coalesce(max(table_revenue), 0) AS table_revenue",
-            "CAST(max(last_landed_at) AS string) AS last_landed_at",
-        ).first()
+            staged = store_table(clustered, scratch, "staged", split_by="load_quarter").where("verdict = 'valid'")
+            logged_version = self.log.read().agg(F.max("table_version")).first()[0] or 0
+            for load in _describe_loads(files, staged):
+                in_quarter = F.col("load_quarter") == load.load_quarter
+                self._append_new(staged.where(in_quarter), load.order_months or [])
+                self._log_load(load, files.where(in_quarter), logged_version)
+                logged_version = self.table.latest_version
+
+    def _not_loaded(self, lines: DataFrame) -> DataFrame:
+        """The lines of unknown files, and those that a known file has gained at its end."""
+        if not self.log.versions:
+            return lines
+        loaded = self.log.read().groupBy(*_FILE).agg(F.max("last_line_no").alias("loaded_to"))
+        return join_lookup(lines, loaded, _FILE, "left").where("loaded_to IS NULL OR line_no > loaded_to")
 
     def _append_new(self, offered: DataFrame, order_months: list[str]) -> None:
         # A copy has the month of its original, so only the fingerprints of these months are read.
-        present = self.table.read().where(F.col("order_month").isin(order_months)).select(*FINGERPRINT)
-        self.table.append(offered.join(present, list(FINGERPRINT), "left_anti"), self.table.latest_version + 1)
-
-    def _log_load(self, load: Row, before: Row) -> Row:
-        gained = self.table.read(after=before.table_version)
-        inserted, added_revenue = gained.agg(F.count("*"), total("revenue")).first()
-        entry = {
-            "load_quarter": load.load_quarter,
-            "files": load.files,
-            "raw_rows": load.raw_rows,
-            "rejected_rows": load.raw_rows - load.valid_rows,
-            "repeated_rows": load.valid_rows - inserted,
-            "inserted_rows": inserted,
-            "table_rows": before.table_rows + inserted,
-            "table_revenue": before.table_revenue + added_revenue,
-            "table_version": self.table.latest_version,
-            "last_landed_at": load.last_landed_at,
-        }
-        row = self.spark.sql("SELECT " + ", ".join(f":{name} AS {name}" for name in entry), entry)
-        self.log.append(row, self.log.latest_version + 1)
+        present = self.table.read().where(F.col("order_month").isin(order_months)).select("fingerprint")
+        self.table.append(offered.join(present, "fingerprint", "left_anti"), self.table.latest_version + 1)
+
+    def _log_load(self, load: Row, files: DataFrame, logged_version: int) -> None:
+        inserted, added_revenue = self.table.read(after=logged_version).agg(F.count("*"), total("revenue")).first()
+        figures = (load.load_quarter, load.valid_rows or 0, inserted, added_revenue, self.table.latest_version)
+        outcome = small_table(self.spark, _OUTCOME_SCHEMA, [figures])
+        self.log.append(files.unionByName(outcome, allowMissingColumns=True), self.log.latest_version + 1)
         logger.info("Loaded %s: %d of %d lines inserted", load.load_quarter, inserted, load.raw_rows)
-        return Row(**entry)
 
 
-def _describe_loads(pending: DataFrame, staged: DataFrame) -> list[Row]:
+def _describe_loads(files: DataFrame, orders: DataFrame) -> list[Row]:
     """One row per quarter that has lines, oldest first."""
-    arrivals = pending.groupBy("load_quarter").agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count_if(F.col("line") != HEADER).alias("raw_rows"),
-        F.max("landed_at").cast("string").alias("last_landed_at"),
+    arrivals = files.groupBy("load_quarter").agg(
+        F.sum("raw_rows").alias("raw_rows"), F.max("landed_at").cast("string").alias("last_landed_at")
     )
-    contents = staged.where("verdict = 'valid'").groupBy("load_quarter").agg(
+    contents = orders.groupBy("load_quarter").agg(
         F.sum("copies").alias("valid_rows"), F.collect_set("order_month").alias("order_months")
     )
-    loads = arrivals.join(contents, "load_quarter", "left").fillna(0, ["valid_rows"])
-    return sorted(loads.collect(), key=lambda load: load.last_landed_at)
+    return sorted(arrivals.join(contents, "load_quarter", "left").collect(), key=lambda load: load.last_landed_at)

@@ -61,7 +61,8 @@ def restate_months(orders: DataFrame, folder: str) -> KeyedTable:
     """Store each month as it stood when it closed, then replace the months that have late orders.
 
     A dated order is late if it first arrived in a later month than its day. The closed figures
-    stay readable as the version before the restatement.
+    stay readable as the version before the restatement. A later run closes only the months that are
+    new, so stopping it midway never undoes a restatement.
     """
     is_late = month_number("received_at") > month_number("order_day")
     revenue = F.col("revenue")
@@ -86,6 +87,7 @@ def restate_months(orders: DataFrame, folder: str) -> KeyedTable:
         }
     )
     table = figures_table(orders.sparkSession, folder)
-    table.replace(closed, table.latest_version + 1)
-    table.upsert(restated.where("late_count > 0"), table.latest_version + 1)
+    table.upsert(closed.join(table.read(), "year_month", "left_anti"), table.latest_version + 1)
+    stored = table.read()
+    table.upsert(restated.select(stored.columns).exceptAll(stored), table.latest_version + 1)
     return table

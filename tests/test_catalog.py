@@ -80,3 +80,10 @@ def test_an_order_is_checked_against_the_price_of_its_day(spark):
     lines = archived(line(product_id=code, date=date, unit_price=price) for code, date, price, _ in cases)
     checked = price_check(frame(spark, "catalog_lines", lines), entries)
     assert [verdict for *_, verdict in rows_of(checked)] == [verdict for *_, verdict in cases]
+
+
+def test_unreadable_pages_are_listed_with_their_causes(spark, tmp_path):
+    fetched = pages(spark, body(product()), "<html>").union(pages(spark, "{}", status=503))
+    read_and_log_entries(fetched.union(pages(spark, None, status=None)), str(tmp_path))
+    listed = spark.read.parquet(f"{tmp_path}/unreadable_pages").select("page_id", "cause")
+    assert rows_of(listed) == [(0, "no response"), (0, "status 503"), (1, "broken body")]

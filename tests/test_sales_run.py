@@ -1,5 +1,6 @@
 """The main job, its configuration and the command line, on raw files that the tests write."""
 
+import csv
 import datetime
 import gzip
 import json
@@ -10,9 +11,10 @@ import pytest
 from orderloom.cli import main
 from orderloom.config import RunConfig
 from orderloom.plans.quality import clean_order_records
-from orderloom.reporting.reports import all_reports
+from orderloom.reporting.reports import TOP_PRODUCTS, all_reports
 from orderloom.sales_run import run_sales
 from orderloom.schema import HEADER
+from orderloom.sources.raw_files import archive_lines, has_files
 from orderloom.sources.tables import read_table
 from orderloom.synthetic.orders import ShopSettings
 from tests.helpers import line, part_files, rows_of
@@ -112,3 +114,48 @@ def test_command_line_explains_what_is_missing(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["run", f"{tmp_path}/absent.toml"])
     assert "absent.toml" in capsys.readouterr().err
+
+
+def test_raw_files_in_subfolders_are_read(spark, tmp_path):
+    raw = tmp_path / "raw files"
+    for month in ("2024-03", "2024-04/late", "_hidden"):
+        (raw / month).mkdir(parents=True)
+    (raw / "_hidden" / "a.csv").write_text(line(quantity=9))
+    assert not has_files(spark, str(raw))
+    for quantity, month in enumerate(("2024-03", "2024-04/late", "."), 1):
+        (raw / month / "a.csv").write_text(f"{HEADER}\n{line(quantity=quantity)}")
+    config = RunConfig(str(raw), f"{tmp_path}/no-tables", f"{tmp_path}/output")
+    assert rows_of(run_sales(spark, config)) == [(3, 3, 3, 180.0, 6, 60.0, 1, 1)]
+    last_lines = archive_lines(spark, str(raw)).where("line_no = 2").select("file_name")
+    assert rows_of(last_lines) == [("2024-03/a.csv",), ("2024-04/late/a.csv",), ("a.csv",)]
+
+
+def test_quotes_the_catalogue_feed_and_the_cleaned_name_are_separate_settings(spark, tmp_path):
+    feeds = {"raw": [line(), line(product_name='"Pot, 9"" wide"')], "partner": [line(), line(rating=1)]}
+    for feed, lines in feeds.items():
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "a.csv").write_text("\n".join(lines))
+
+    def orders(**settings):
+        config = RunConfig(f"{tmp_path}/raw", f"{tmp_path}/no-tables", f"{tmp_path}/output", **settings)
+        return run_sales(spark, config).first().total_transactions
+
+    assert orders(catalog_dir=f"{tmp_path}/missing") == 1
+    assert orders(catalog_dir=f"{tmp_path}/partner") == 2
+    assert orders(honour_quotes=True, cleaned_name="orders.csv") == 2
+    files = part_files(tmp_path / "output" / "orders.csv")
+    written = [row for text in files for row in csv.DictReader(text.splitlines())]
+    reported = TOP_PRODUCTS.read(spark, f"{tmp_path}/output").collect()
+    for rows in (written, reported):
+        assert sorted(row["product_name"] for row in rows) == ["Copper Kettle", 'Pot, 9" wide']
+
+
+@pytest.mark.parametrize("name", ["", ".", "../raw", "_hidden", "top_products", "raw"])
+def test_the_cleaned_data_can_replace_no_other_folder(name):
+    with pytest.raises(ValueError, match="cleaned"):
+        RunConfig("data/raw", "data/tables", "data", cleaned_name=name)
+
+
+def test_outputs_cannot_lie_among_the_raw_files():
+    with pytest.raises(ValueError, match="raw_dir"):
+        RunConfig("data", "tables", "data/output")

@@ -5,8 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
 from orderloom import workspace
+from orderloom.operators import cooccurrence, joins
 from orderloom.plans.registry import all_plans
 from tests.helpers import assert_same_rows, rows_of, stated
 
@@ -115,3 +117,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(Mock(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("name", ["products_bought_together", "product_affinity_groups", "frequent_product_sets"])
+def test_every_core_counts_pairs_of_products(spark, large_dir, tmp_path, monkeypatch, name):
+    multiply = cooccurrence._multiply
+
+    def noting_its_task(strips):
+        (tmp_path / str(TaskContext.get().partitionId())).touch()
+        return multiply(strips)
+
+    monkeypatch.setattr(cooccurrence, "_multiply", noting_its_task)
+    assert all_plans()[name](spark, large_dir).count() > 0
+    assert len(list(tmp_path.iterdir())) == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("name", ["conflicting_transactions", "duplicate_groups", "order_upsert"])
+def test_a_full_bitmap_of_repeated_ids_changes_no_answer(spark, medium_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 1)
+    assert_same_rows(all_plans()[name](spark, medium_dir).toArrow(), stated(name, medium_dir))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.plans import streams
+from orderloom.sources.pinned import ChangedInputError
 from orderloom.sources.tables import TABLE_SCHEMAS
 from orderloom.streaming.cleaning import LineCleaner, QualityMonitor
 from orderloom.streaming.customers import CustomerTotals, ShoppingSessions
@@ -24,6 +25,7 @@ from tests.helpers import (
     stated,
     stopping_at_commit,
     update,
+    write_tables,
 )
 
 # The table at whose second commit each stream dies, and whether that commit is written by then.
@@ -132,3 +134,32 @@ def test_a_cancellation_may_arrive_before_or_after_its_order(spark, tmp_path, de
     copy = record(3, transaction_id="TXN1")
     pairs = deliver(job, order_records=[record(2), copy], order_updates=[early, just_in_time, too_late])
     assert rows_of(pairs.select("update_id", "received_at")) == [(1, at(2)), (2, at(1))]
+
+
+def test_a_later_run_takes_in_just_the_new_rows(spark, tmp_path):
+    for numbers in ([2], [2, 1, 3], [2, 1, 3]):
+        data_dir = write_tables(tmp_path / "in", order_records=map(record, numbers))
+        days = streams.stream_quality_monitor(spark, data_dir, f"{tmp_path}/monitor")
+        assert rows_of(days.select("row_count")) == [(len(numbers),)]
+    for numbers in ([1], [1, 2]):
+        data_dir = write_tables(tmp_path / "in", order_records=map(record, numbers))
+        customers = streams.stream_customer_totals(spark, data_dir, f"{tmp_path}/totals")
+        assert rows_of(customers.select("transaction_count")) == [(len(numbers),)]
+
+
+def test_the_upsert_stream_takes_new_updates_but_refuses_a_new_base(spark, tmp_path):
+    def run(**tables):
+        return streams.stream_order_upsert(spark, write_tables(tmp_path / "in", **tables), f"{tmp_path}/job")
+
+    run(order_records=[record(1)])
+    assert rows_of(run(order_records=[record(1)], order_updates=[update(7)]).select("last_update_id")) == [(7,)]
+    with pytest.raises(ChangedInputError):
+        run(order_records=[record(1), record(2)])
+
+
+def test_a_batch_writes_only_the_visits_that_it_changes(spark, tmp_path, deliver):
+    job = ShoppingSessions(spark, f"{tmp_path}/job")
+    deliver(job, order_records=[record(0), record(500), *(record(n, customer_id=f"other{n}") for n in range(2, 50))])
+    assert deliver(job, order_records=[record(1)]).count() == 50
+    written = job.table.history().where("from_version = 2")
+    assert rows_of(written.select("customer_id", "first_at", "transaction_count")) == [("CUST1", at(0), 2)]

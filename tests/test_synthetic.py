@@ -13,6 +13,7 @@ from orderloom.plans import synthetic
 from orderloom.schema import HEADER, ORDER_COLUMNS, ORDER_SCHEMA
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.tables import read_table
+from orderloom.synthetic import dirt
 from orderloom.synthetic.dirt import DirtRates, inject_dirt
 from tests.helpers import (
     assert_about,
@@ -173,6 +174,13 @@ def test_dirt_does_not_depend_on_how_the_orders_are_split(spark, odd_dir, many_p
     assert rows_of(whole) == rows_of(split)
 
 
+def test_a_front_that_is_too_short_for_the_damage_is_widened(spark, small_dir, monkeypatch):
+    orders = clean_orders(read_table(spark, small_dir, "order_records"))
+    expected = rows_of(inject_dirt(orders, "record_id"))
+    monkeypatch.setattr(dirt, "_MARGIN", -4)
+    assert rows_of(inject_dirt(orders, "record_id")) == expected
+
+
 def test_product_codes_depend_on_the_whole_name_only(spark, small_dir, medium_dir, odd_dir):
     by_name = {}
     for data_dir in (odd_dir, small_dir, medium_dir):

@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from orderloom.functions.money import totals_as_double
-from orderloom.operators.cleaning import clean_orders
+from orderloom.operators.cleaning import clean_orders, fingerprint
 from orderloom.plans import runs, warehouse
+from orderloom.sources.pinned import ChangedInputError
 from orderloom.sources.tables import read_table, small_table
 from orderloom.sources.versioned import KeyedTable
-from orderloom.warehouse import current_orders, monthly
+from orderloom.warehouse import current_orders, mart, monthly
 from orderloom.warehouse.loads import LoadedOrders
 from tests.helpers import (
     Stopped,
@@ -170,3 +171,86 @@ def test_the_combined_run_goes_on_without_the_catalogue_feed(spark, three_quarte
     months = runs.combined_sources_run(spark, three_quarters, str(tmp_path))
     assert {row.source for row in months.collect()} == {"export", "all"}
     assert "exports alone" in log.text
+
+
+def test_late_files_are_loaded_once_and_a_quarter_stays_one_row(spark, tmp_path):
+    deliveries = [
+        archived([line()]),
+        archived([line(quantity=1), line()], "same-time.csv", at(0), 10),
+        archived([line(quantity=3)], "older.csv", at(-60), 20) + archived([line(), line(quantity=4)], first_id=30)[1:],
+        [],
+    ]
+    lines = []
+    for delivery in deliveries:
+        lines += delivery
+        loads = warehouse.incremental_file_load(spark, write_tables(tmp_path / "in", export_lines=lines), str(tmp_path))
+    assert rows_of(loads) == [("2024-Q1", 3, 5, 0, 1, 4, 4, 300)]
+    assert rows_of(LoadedOrders(spark, str(tmp_path)).orders().select("quantity")) == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_fingerprint_tells_orders_apart_exactly_as_their_values_do(spark):
+    variants = [
+        {"discount": 0.0},
+        {"discount": -0.0},
+        {"discount": 0.0, "rating": None},
+        {"city": "a,b", "state": "c"},
+        {"city": "a", "state": "b,c"},
+    ]
+    orders = frame(spark, "order_records", [record(1, **changes) for changes in variants])
+    prints = [row.fingerprint for row in orders.select(fingerprint()).collect()]
+    assert [prints.index(one) for one in prints] == [0, 0, 2, 3, 4]
+
+
+def test_versions_refuse_other_rows_or_cutoffs(spark, tmp_path):
+    first, grown = (write_tables(tmp_path / f"in{n}", order_records=map(record, range(n))) for n in (1, 2))
+    before = rows_of(warehouse.order_table_versions(spark, first, str(tmp_path)))
+    with pytest.raises(ChangedInputError):
+        warehouse.order_table_versions(spark, grown, str(tmp_path))
+    with pytest.raises(ChangedInputError):
+        warehouse.order_table_versions(spark, first, str(tmp_path), cutoffs="2024-01-01")
+    assert rows_of(warehouse.order_table_versions(spark, first, str(tmp_path))) == before
+
+
+def test_a_stopped_second_restatement_keeps_the_first(spark, tmp_path):
+    late = [record(number, date="2024-02-28") for number in (1, 2)]
+    warehouse.monthly_restatement(spark, write_tables(tmp_path / "in1", order_records=late[:1]), str(tmp_path))
+    grown = write_tables(tmp_path / "in2", order_records=[*late, record(3)])
+    with stopping_at_commit("monthly_figures", 4), pytest.raises(Stopped):
+        warehouse.monthly_restatement(spark, grown, str(tmp_path))
+    stopped = monthly.figures_table(spark, str(tmp_path)).read()
+    assert rows_of(stopped.select("year_month", "restated_revenue")) == [("2024-02", 60), ("2024-03", 60)]
+    finished = warehouse.monthly_restatement(spark, grown, str(tmp_path))
+    assert rows_of(finished.select("year_month", "restated_revenue")) == [("2024-02", 120), ("2024-03", 60)]
+
+
+def test_small_changes_neither_shuffle_nor_rewrite_a_large_table(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = keyed(spark, tmp_path, max_deltas=2)
+    table.upsert(spark.range(100_000).selectExpr("string(id) AS key", "hash(id) AS value"), 1)
+    table.lookup(small_table(spark, SCHEMA, [("7", 0)])).explain()
+    plan = capsys.readouterr().out
+    assert "EqualTo(key,7)" in plan and "hashpartitioning" not in plan
+
+    for version in range(2, 10):
+        table.upsert(small_table(spark, SCHEMA, [(str(version % 3), version)]), version)
+    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    reopened = keyed(spark, tmp_path)
+    assert len({file.split("/")[-2] for file in reopened.read().inputFiles()}) <= 3
+    assert rows_of(reopened.read().where("key IN ('0', '1', '2')")) == [("0", 9), ("1", 7), ("2", 8)]
+    assert rows_of(reopened.read(5).where("key IN ('0', '1', '2')")) == [("0", 3), ("1", 4), ("2", 5)]
+    assert reopened.read().count() == 100_000
+
+
+def test_mart_keys_stay_put_as_orders_arrive(spark, tmp_path):
+    orders = [record(1, customer_id="Z"), record(2, customer_id="A", city="B"), record(3, customer_id="M", date="?")]
+    early, later = (
+        rows_of(warehouse.sales_mart_load(spark, write_tables(tmp_path / "in", order_records=some), str(tmp_path)))
+        for some in (orders[:2], orders[::-1])
+    )
+    assert later[:2] == early and [row[:4] for row in later] == [(1, 1, 1, 1), (2, 2, 1, 2), (3, 3, 1, 1)]
+    facts, customers = (spark.read.parquet(f"{tmp_path}/{name}") for name in (mart.FACT_TABLE, "customer_dimension"))
+    assert rows_of(customers) == [(1, "Z"), (2, "A"), (3, "M")]
+    assert {"transaction_id", "date", "rating"} < set(facts.columns) and "city" not in facts.columns
+    for broken in (customers.where("customer_key > 1"), customers.union(customers)):
+        with pytest.raises(RuntimeError, match="customer_key"):
+            mart.check_keys(facts, broken)
