@@ -93,7 +93,8 @@ class BlockMaxIndex:
         postings = spans(self._starts[cells], lengths)
         targets = np.repeat((owners[:, None] * width + np.arange(width)).ravel() * BLOCK_SIZE, lengths)
         products = np.repeat(np.repeat(queries.weights, width), lengths) * self._weights[postings]
-        return np.bincount(targets + self._places[postings], products, blocks.size * BLOCK_SIZE).reshape(len(blocks), -1)
+        cosines = np.bincount(targets + self._places[postings], products, blocks.size * BLOCK_SIZE)
+        return cosines.reshape(len(blocks), -1)
 
 
 def _best(rows: np.ndarray, cosines: np.ndarray, new_rows: np.ndarray, new_cosines: np.ndarray) -> tuple:

@@ -72,4 +72,4 @@ class ShardIndex:
         """The score of every document of the shard for the terms of document ``query``."""
         lists = self._lists[query]
         found = spans(self._list_starts[lists], self._list_lengths[lists])
-        return np.bincount(self._docs.take(found), self._weights.take(found), len(self._lists)).astype(float, copy=False)
+        return np.bincount(self._docs.take(found), self._weights.take(found), len(self._lists))

@@ -59,4 +59,5 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     url = F.col("url").cast("string")
     hosted = pages.select(F.col("page_id").cast("bigint"), url, host_of(url).alias("host"), whole_text("html"))
     guided = join_lookup(hosted, winning_paths(pages) if paths is None else paths, ["host"], "left")
-    return map_portions(guided, extract, "page_id bigint, url string, text string, container string, by_consensus boolean")
+    schema = "page_id bigint, url string, text string, container string, by_consensus boolean"
+    return map_portions(guided, extract, schema)

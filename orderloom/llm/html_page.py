@@ -26,12 +26,13 @@ _ENDS_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 # In names such as "has-sidebar" these words say what lies beside an element, not what it is.
-_STATE_WORDS = frozenset("has no with without tag category".split())
+_STATE_WORDS = frozenset("category enabled free has no open tag with without".split())
 
 _PASSED_UP = 0.7
 _ARTICLE_BONUS = 1.5
@@ -99,7 +100,8 @@ class Page:
     def text_of(self, chosen: Container) -> str:
         """The blocks of a container, and of its siblings of the same class, without the furniture inside them."""
         named = "." in chosen.steps[-1]
-        same = (c for c in self.containers if c is chosen or named and (c.parent, c.steps) == (chosen.parent, chosen.steps))
+        place = chosen.parent, chosen.steps
+        same = [other for other in self.containers if (other.parent, other.steps) == place] if named else [chosen]
         blocks = (block for part in same for block in self.blocks[part.first_block : part.end_block])
         return "\n\n".join(text for text, marks in blocks if marks == chosen.marks)
 
@@ -154,9 +156,10 @@ class _Reader(HTMLParser):
         names, marked = _read_names(attributes.get("class") or "", attributes.get("id") or "")
         marked = tag == "form" or marked and tag != "main"
         never_content = tag in _NEVER_CONTENT and not (tag == "header" and self._open["article"])
-        hidden = outer.hidden or never_content or _is_set_aside(attributes)
+        inline_furniture = marked and tag not in _BLOCKS and not (self._open["pre"] or self._open["code"])
+        hidden = outer.hidden or never_content or inline_furniture or _is_set_aside(attributes)
         container = outer.container
-        if tag in _CONTAINERS and not hidden and not marked:
+        if tag in _CONTAINERS and not hidden and (tag == "article" or not marked):
             steps = (*container.steps, tag + names)[-_PATH_STEPS:]
             is_article = tag in ("article", "main") or attributes.get("role") == "main"
             container = Container(steps, container, outer.marks, is_article, first_block=len(self.page.blocks))

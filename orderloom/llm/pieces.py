@@ -34,7 +34,8 @@ def encode_pieces(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
         round_trip = pc.equal(shared.value.decode(ids), batch["text"])
         return {"doc_id": batch["doc_id"], "piece_ids": ids.to_lists(), "round_trip": round_trip}
 
-    return map_portions(texts_of(docs), encode, "doc_id bigint, piece_ids array<int>, round_trip boolean", _ENCODED_BYTES)
+    schema = "doc_id bigint, piece_ids array<int>, round_trip boolean"
+    return map_portions(texts_of(docs), encode, schema, _ENCODED_BYTES)
 
 
 def decode_pieces(rows: DataFrame, transducer: PieceTransducer) -> DataFrame:

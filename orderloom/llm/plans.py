@@ -19,6 +19,8 @@ from orderloom.llm.repetition import judge_repetition
 from orderloom.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from orderloom.llm.token_files import read_token_files, write_token_files
 from orderloom.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from orderloom.llm.url_filter import judge_urls
+from orderloom.sources.raw_files import read_lines
 from orderloom.sources.tables import table_path
 from orderloom.workspace import new_folder
 
@@ -76,7 +78,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and the container that it came from."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "container", "by_consensus")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "container", "by_consensus")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, block_list: str) -> DataFrame:
+    """Allow or block each page by ``block_list``, a text file or a folder of them with one URL a line."""
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), read_lines(spark, block_list).toDF("url"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

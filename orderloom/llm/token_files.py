@@ -113,7 +113,8 @@ class TokenShard:
         """The token ids of one document; None if it isn't in this shard."""
         distance = doc_id - self._first_doc_id
         place = bisect_left(self._id_distances, distance)
-        return self.read(place, place + 1).values if place < len(self) and self._id_distances[place] == distance else None
+        is_here = place < len(self) and self._id_distances[place] == distance
+        return self.read(place, place + 1).values if is_here else None
 
 
 def _write_partition(

@@ -63,7 +63,8 @@ class ToxicityModel:
     def votes(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The log odds of each row's vote. The base rate takes part like one identical example."""
         weights, toxic = cosines**2, np.append(self.toxic, False)[rows]
-        return np.log((weights.sum(1, where=toxic) + self.base_rate) / (weights.sum(1, where=~toxic) + 1 - self.base_rate))
+        in_favour, against = weights.sum(axis=1, where=toxic), weights.sum(axis=1, where=~toxic)
+        return np.log((in_favour + self.base_rate) / (against + 1 - self.base_rate))
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``score``, and its nearest examples as ``evidence``."""

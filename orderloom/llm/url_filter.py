@@ -44,11 +44,13 @@ def judge_urls(
     url, key = F.col("url"), "canonical_url"
     entries = block_list.select(canonical_url(url).alias(key)).distinct().dropna()
     entries, entry_count = materialize_with(entries, F.count(F.lit(1)))
-    parsed = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), canonical_url(url).alias(key))
+    parts = host_of(url).alias("host"), path_of(url).alias("path"), canonical_url(url).alias(key)
+    parsed = pages.select("page_id", *parts)
     probed = materialize(BloomFilter.of(entries, entry_count, bits_per_key).mark(parsed, key, "possible_hit"))
 
     possible, cleared = probed.where("possible_hit"), probed.where("NOT possible_hit")
-    confirmed = entries.join(possible.select(key).distinct().hint("shuffle_hash"), key).withColumn("listed", F.lit(True))
+    asked = possible.select(key, F.lit(True).alias("listed")).distinct()
+    confirmed = entries.join(asked.hint("shuffle_hash"), key)
     checked = join_lookup(possible, confirmed, [key], "left").unionByName(cleared, allowMissingColumns=True)
     ruled = checked.withColumn("rule", _longest_rule(rules))
     return ruled.selectExpr(

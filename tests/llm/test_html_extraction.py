@@ -26,7 +26,9 @@ def site_page(story, box="About us", number=1):
         ("", []),
         ("just text, 1 < 2", ["just text, 1 < 2"]),
         ("<p> a &amp;amp;\n b&#33; <b>bo</b>ld<br>on&eacute;</p><p> </p>", ["a &amp; b! bold oné"]),
-        ("<article><h1>Title</h1><p><b>open<br><p>next<ul><li>x<li>y</ul>tail", ["Title", "open", "next", "x", "y", "tail"]),
+        ("<article><h1>T</h1><p><b>open<br><p>next<ul><li>x<li>y</ul>z", ["T", "open", "next", "x", "y", "z"]),
+        ('<p>a<span class="ad">Buy</span> <code><i class="comment">b</i></code>', ["a b"]),
+        (f'<nav>Menu</nav><article class="social-story"><p>{STORY}</article>', [STORY]),
         ('<title>T</title><style>p{}</style><script>t="</p>x"</script><!-- <p>c</p> --><p>kept', ["kept"]),
         (f"<nav>{NOISE}</nav><header>{NOISE}</header><p>{STORY}<aside>{NOISE}</aside><footer>{NOISE}", [STORY]),
         (f'<article><p>{STORY}<div class="adSlot">{NOISE}</div><form>Join</form><p hidden>x<p>{MORE}', [STORY, MORE]),
@@ -45,7 +47,7 @@ def test_one_page(html, blocks):
     assert main_text(html) == "\n\n".join(blocks)
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- ]]> &# & ; = \" / p div td a script x ".split(" ") + [" "])).map("".join))
+@given(st.lists(st.sampled_from([" ", *'< > </ <! <![ <? -- ]]> &# & ; = " / p div td a script'.split()])).map("".join))
 def test_no_markup_fails(html):
     assert main_text(html) == main_text(html).strip()
 
@@ -63,7 +65,7 @@ def test_a_host_corrects_the_page_that_would_choose_wrongly(spark, no_broadcasts
     table = pages(spark, rows)
     assert winning_paths(table).collect() == [("news.test", ["body>div.page>div.body.text", "body>main"])]
     result = by_id(extract_main_text(table))
-    expected = [(STORY, True)] * 6 + [(MORE, True)] * 3 + [("Short.", True), (MORE, False), (NOISE, False), (NOISE, False)]
+    expected = [(STORY, True)] * 6 + [(MORE, True)] * 3 + [("Short.", True), (MORE, False)] + [(NOISE, False)] * 2
     assert [(result[at].text, result[at].by_consensus) for at in range(13)] == expected
 
 

@@ -60,7 +60,8 @@ def test_members_are_linked_although_their_pivot_is_not(spark):
 def test_the_threshold_itself_links_and_odd_ids_are_defined(spark):
     texts = ["a b c d e f g", "A b c d e f g h", "p q r s t u", "p q r s t u v", "a b c d e f g", "a b c d e f g"]
     docs = documents(spark, texts, ids=[4, 2, 5, 6, 4, None])
-    assert by_id(near_duplicates(docs)) == {2: (2, 4, 2, True), 4: (4, 3, 2, False), 5: (5, 2, 5, True), 6: (6, 3, 6, True)}
+    groups = sorted(near_duplicates(docs).collect())
+    assert groups == [(2, 4, 2, True), (4, 3, 2, False), (5, 2, 5, True), (6, 3, 6, True)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == {2, 5, 6, None}

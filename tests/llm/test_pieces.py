@@ -22,7 +22,7 @@ TEXTS = st.lists(st.text("aeinrst   ▁=-.\n0é😀") | st.text(), min_size=1, m
 
 # Encoded settings in the model file, and what the tests turn them into.
 BPE, UNIGRAM = b"\x18\x02 \x80\xfa\x01", b"\x18\x01 \x80\xfa\x01"
-PREFIX, SQUEEZE, NEITHER = (b"identity\x12\x00" + flags for flags in (b"\x18\x01 \x00", b"\x18\x01 \x01", b"\x18\x00 \x00"))
+PREFIX, SQUEEZE, NEITHER = (b"identity\x12\x00\x18" + flags for flags in (b"\x01 \x00", b"\x01 \x01", b"\x00 \x00"))
 BYTE_FALLBACK, NO_BYTE_FALLBACK = b"\x98\x02\x01\xa2", b"\x98\x02\x00\xa2"
 
 

@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from orderloom.llm import plans, statements
+from orderloom.llm.__main__ import main
 from orderloom.sources.tables import small_table, store_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import by_id, documents, ids_in, prose
@@ -64,10 +65,16 @@ def test_most_documents_pass_the_rules_and_all_make_the_round_trip(spark, small_
     assert {row.round_trip for row in plans.piece_encodings(spark, small_dir).collect()} == {True}
 
 
+def test_a_command_blocks_the_listed_page(spark, small_dir, tmp_path):
+    (tmp_path / "list.txt").write_text(column(small_dir, "pages", "url")[3])
+    main(["--save", f"{tmp_path}/verdicts", "url_verdicts", small_dir, f"{tmp_path}/list.txt"])
+    assert by_id(spark.read.parquet(f"{tmp_path}/verdicts").where("verdict = 'block'")).keys() == {3}
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_ids):
     # The insult and the password are made up for the test.
     texts = {number: f"{prose(60, number)}{' grobbuck' * (number < 12)}" for number in range(100)}
-    texts |= {100: "you grobbuck", 101: f"{texts[20]}  ", 102: f"{texts[21]} more", 103: "password: hunter22 ok", 104: None}
+    texts |= dict(enumerate(["you grobbuck", f"{texts[20]}  ", f"{texts[21]} x", "password: hunter22 ok", None], 100))
     rows = [*texts.items(), (30, texts[30]), (None, "no id")]
     docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
     docs, folder = docs.selectExpr("*", "bigint(length(text)) AS n_chars"), str(tmp_path)

@@ -1,6 +1,7 @@
 """Repetition rules against counting every window."""
 
 from collections import Counter
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -28,7 +29,7 @@ def test_suffix_array_matches_sorting(symbols):
     symbols = [*symbols, 3]
     suffixes, common = suffix_array(np.array(symbols))
     assert suffixes.tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
-    assert common[1:].tolist() == [len(commonprefix([symbols[a:], symbols[b:]])) for a, b in zip(suffixes, suffixes[1:])]
+    assert common[1:].tolist() == [len(commonprefix([symbols[a:], symbols[b:]])) for a, b in pairwise(suffixes)]
 
 
 @given(st.lists(SEQUENCES, min_size=1, max_size=4))

@@ -71,7 +71,7 @@ def test_elias_fano_is_near_minimal_and_selects_across_gaps():
         sequence.take(np.array([len(offsets)]))
 
 
-def test_files_hold_all_ids_in_document_order(spark, many_partitions, tmp_path, sample_texts, tokenizer_path, library_ids):
+def test_files_hold_all_ids_in_order(spark, many_partitions, tmp_path, sample_texts, tokenizer_path, library_ids):
     ids = [-(2**63), 2**63 - 1, *(number * 7919 % 1009 for number in range(len(sample_texts) - 2))]
     expected = {doc_id: library_ids(text) for doc_id, text in sorted(zip(ids, sample_texts))}
     folder = tmp_path / "token files"
@@ -82,7 +82,8 @@ def test_files_hold_all_ids_in_document_order(spark, many_partitions, tmp_path,
     assert len(files) > 8 and everything == [token for tokens in expected.values() for token in tokens]
     rows = by_id(read_token_files(spark, str(folder)))
     assert {doc_id: ids_in(row.token_ids) for doc_id, row in rows.items()} == expected
-    assert [rows[doc_id].start + rows[doc_id].n_tokens for doc_id in expected] == list(np.cumsum([*map(len, expected.values())]))
+    ends = np.cumsum([len(tokens) for tokens in expected.values()])
+    assert [rows[doc_id].start + rows[doc_id].n_tokens for doc_id in expected] == ends.tolist()
 
     shards = [TokenShard(file.with_suffix("").as_uri()) for file in files]
     for doc_id in ids[:6]:

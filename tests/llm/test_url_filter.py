@@ -11,7 +11,8 @@ from tests.llm.corpus import by_id, pages
 
 def judged(spark, urls, listed=(), rules=(), **options):
     block_list = small_table(spark, "url string", [[url] for url in listed])
-    result = by_id(judge_urls(pages(spark, [(at, url, None) for at, url in enumerate(urls)]), block_list, rules, **options))
+    table = pages(spark, [(at, url, None) for at, url in enumerate(urls)])
+    result = by_id(judge_urls(table, block_list, rules, **options))
     return [result[at] for at in range(len(result))]
 
 
@@ -22,7 +23,8 @@ def test_hosts_paths_and_canonical_forms(spark):
         "example.com/a": ("", "", None),
         "file:///a": ("", "/a", None),
         "http://É.Example.COM": ("É.example.com", "", "É.example.com"),
-        "https://u:p@www.a.test.:443//A/./b/?z=1&utm_source=x&a=2#c": ("u:p@www.a.test.:443", "//A/./b/", "a.test/A/b?a=2&z=1"),
+        "https://u@www.a.test.:443//A/./b/": ("u@www.a.test.:443", "//A/./b/", "a.test/A/b"),
+        "http://a.test/?z=1&utm_source=x&a=2#c": ("a.test", "/", "a.test?a=2&z=1"),
         "http://a.test:8080?next=http://b.test/": ("a.test:8080", "", "a.test:8080?next=http://b.test/"),
         "http://a.test#/x?y": ("a.test", "", "a.test"),
         f"http://a.test/{'x' * 100_000}": ("a.test", f"/{'x' * 100_000}", f"a.test/{'x' * 100_000}"),
