@@ -158,13 +158,13 @@ class _Reader(HTMLParser):
         never_content = tag in _NEVER_CONTENT and not (tag == "header" and self._open["article"])
         inline_furniture = marked and tag not in _BLOCKS and not (self._open["pre"] or self._open["code"])
         hidden = outer.hidden or never_content or inline_furniture or _is_set_aside(attributes)
-        container = outer.container
+        container, marks = outer.container, outer.marks + marked
         if tag in _CONTAINERS and not hidden and (tag == "article" or not marked):
             steps = (*container.steps, tag + names)[-_PATH_STEPS:]
             is_article = tag in ("article", "main") or attributes.get("role") == "main"
-            container = Container(steps, container, outer.marks, is_article, first_block=len(self.page.blocks))
+            container = Container(steps, container, marks, is_article, first_block=len(self.page.blocks))
             self.page.containers.append(container)
-        return _Element(tag, container, tag if tag in _BLOCKS else outer.block_tag, outer.marks + marked, hidden)
+        return _Element(tag, container, tag if tag in _BLOCKS else outer.block_tag, marks, hidden)
 
     def _pop(self) -> str:
         if self._stack[-1].tag in _BLOCKS:
