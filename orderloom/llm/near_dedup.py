@@ -3,10 +3,13 @@
 Documents that agree in one band of their sketches share a bucket. The groups are those that comparing
 every two members of every bucket would give, but far fewer comparisons are made:
 
-1. Each member is compared with its bucket's *pivot*, the lowest id. That settles a group of copies
-   in linear work, however large it is.
-2. Where a bucket's other members still lie in different groups, those outside its largest group are
-   compared with all the rest, in tiles of bounded size. A tile gives only the links that join groups.
+1. Each member is compared with its bucket's *pivot*, the member that shares the most buckets with
+   others. That settles a group of copies in linear work, however large it is.
+2. Where a bucket's other members still lie in different groups, each counts its shingles that any
+   other group has too. With too few it can't be linked, which rules out in linear work the documents
+   that merely share a passage.
+3. Of those that remain, the ones outside the bucket's largest group are compared with all the rest,
+   in tiles of bounded size. A tile gives only the links that join groups.
 
 Every comparison is made on the two texts' full shingle sets, so no link rests on a hash.
 """
@@ -17,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.ragged import Ragged, mix, offsets_of
@@ -27,9 +30,12 @@ from orderloom.operators.components import connected_components
 from orderloom.operators.joins import join_lookup, salted_join
 from orderloom.workspace import materialize
 
-# A tile has two blocks of about this many shingles, counting some for each document itself.
+# A tile has two blocks of up to about this many shingles, counting some for each document itself.
 BLOCK_SHINGLES = 200_000
 _DOCUMENT_SHINGLES = 50
+_SMALLEST_BLOCK_SHARE = 1 / 16
+
+Counts = np.ndarray | Column
 
 
 @dataclass(frozen=True)
@@ -45,7 +51,7 @@ class Similarity:
     bands: int = 40
     band_rows: int = 5
 
-    def links(self, overlaps: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    def links(self, overlaps: Counts, sizes: Counts, other_sizes: Counts) -> Counts:
         """Which pairs of sets reach the threshold, in integer arithmetic."""
         least = Fraction(self.threshold).limit_denominator(10**6)
         return (overlaps > 0) & (least.denominator * overlaps >= least.numerator * (sizes + other_sizes - overlaps))
@@ -70,7 +76,8 @@ def near_duplicates(
     candidates = materialize(join_lookup(texts, involved, ["doc_id"], "left_semi").distinct())
 
     groups = connected_components(_pivot_links(pairs, candidates, similarity))
-    tiles = _tiles(_follow(members.where("size > 2").withColumn("node", F.col("doc_id")), groups), block_shingles)
+    grouped = _follow(members.where("size > 2").withColumn("node", F.col("doc_id")), groups)
+    tiles = _tiles(_still_linkable(grouped, candidates, similarity), block_shingles)
     compare = partial(_link_tile, similarity=similarity)
     merges = map_groups(salted_join(tiles, candidates, ["doc_id"]), "tile", compare, "node bigint, other bigint")
     merged_groups = connected_components(materialize(merges))
@@ -98,9 +105,13 @@ def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> dict:
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """Each bucket's members besides its pivot, with the bucket's ``pivot`` and ``size``."""
     entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    shared = materialize(buckets.where("size > 1"))
-    return materialize(salted_join(entries, shared, ["bucket"]).where("doc_id != pivot"))
+    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    by_document = salted_join(entries, shared, ["bucket"]).groupBy("doc_id").agg(
+        F.sum("size").alias("company"), F.collect_set(F.struct("bucket", "size", "n_shingles")).alias("entries")
+    )
+    members = materialize(by_document).select("doc_id", "company", F.inline("entries"))
+    pivots = members.groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("pivot"))
+    return materialize(salted_join(members.drop("company"), materialize(pivots), ["bucket"]).where("doc_id != pivot"))
 
 
 def _pivot_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -119,19 +130,44 @@ def _follow(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("node", F.coalesce("component", "node")).drop("component")
 
 
+def _still_linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that would reach the threshold if one of another group (node) had all their shared shingles.
+
+    Shingles count as shared by their hashes, and a collision can only keep a member.
+    """
+
+    def hashed(batch: pa.RecordBatch) -> dict:
+        shingles = ShingleSets.of(batch["text"], similarity.shingle_words)
+        hashes = Ragged(shingles.hashes.view(np.int64)[shingles.sets.values], shingles.sets.offsets)
+        return {"doc_id": batch["doc_id"], "node": batch["node"], "shingles": hashes.to_lists()}
+
+    is_mixed = (F.min("node") < F.max("node")).alias("is_mixed")
+    buckets = members.groupBy("bucket").agg(is_mixed, F.min("n_shingles").alias("smallest")).where("is_mixed")
+    unsettled = materialize(join_lookup(members, buckets, ["bucket"]))
+    documents = join_lookup(texts, unsettled.select("doc_id", "node").distinct(), ["doc_id"])
+    sets = materialize(map_portions(documents, hashed, "doc_id bigint, node bigint, shingles array<bigint>"))
+    entries = sets.select("doc_id", "node", F.explode("shingles").alias("shingle"))
+    crossing = materialize(entries.groupBy("shingle").agg(is_mixed).where("is_mixed"))
+    counts = salted_join(entries, crossing, ["shingle"], "left_semi").groupBy("doc_id").count()
+    at_best = similarity.links(F.col("count"), F.col("n_shingles"), F.greatest("smallest", "count"))
+    return join_lookup(unsettled, counts, ["doc_id"]).where(at_best)
+
+
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Rows of ``tile``, ``doc_id`` and ``node`` in which a bucket's members of different groups (nodes) all meet.
 
     Those outside a bucket's main group form its first blocks, and meet every other block. The main group's
-    blocks need not meet each other. Tiles that several bands give alike are kept once.
+    blocks need not meet each other, and are smaller if there are few to meet them. Tiles that several
+    bands give alike are kept once.
     """
     blocks = F.sum(F.col("n_shingles") + _DOCUMENT_SHINGLES) / block_shingles
     groups = members.groupBy("bucket", "node").agg(blocks.alias("blocks"))
+    inside, outside = F.max("blocks"), F.sum("blocks") - F.max("blocks")
     buckets = groups.groupBy("bucket").agg(
         F.count("*").alias("groups"),
         F.max(F.struct("blocks", "node"))["node"].alias("main"),
-        F.ceil(F.max("blocks")).alias("inside"),
-        F.ceil(F.sum("blocks") - F.max("blocks")).alias("outside"),
+        F.ceil(inside / F.least(F.greatest(outside, F.lit(_SMALLEST_BLOCK_SHARE)), F.lit(1))).alias("inside"),
+        F.ceil(outside).alias("outside"),
     )
     block = "IF(node = main, outside + pmod(xxhash64(doc_id), inside), pmod(xxhash64(doc_id), outside)) AS block"
     partner = "explode(sequence(0, outside - 1 + IF(node = main, 0, inside))) AS partner"

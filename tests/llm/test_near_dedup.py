@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from orderloom.llm import near_dedup
 from orderloom.llm.near_dedup import BLOCK_SHINGLES, Similarity, drop_near_duplicates, near_duplicates
 from orderloom.llm.shingles import ShingleSets
 from tests.llm.corpus import by_id, documents, prose
@@ -67,6 +68,20 @@ def test_the_threshold_itself_links_and_odd_ids_are_defined(spark):
     assert {row.doc_id for row in kept.collect()} == {2, 5, 6, None}
 
 
+def test_copies_and_a_shared_passage_need_no_tiles(spark, monkeypatch):
+    passage, original, tiled = prose(100, 1), prose(100, 2), []
+    texts = [text for seed in range(3, 103) for text in (f"{passage} {prose(30, seed)}", f"{original} {seed}")] * 2
+    cut_tiles = near_dedup._tiles
+
+    def counting(members, block_shingles):
+        tiled.append(members.count())
+        return cut_tiles(members, block_shingles)
+
+    monkeypatch.setattr(near_dedup, "_tiles", counting)
+    assert by_id(near_duplicates(documents(spark, texts))) == all_pairs_groups(texts)
+    assert tiled == [0]
+
+
 def test_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
