@@ -79,7 +79,7 @@ def near_duplicates(
     grouped = _follow(members.where("size > 2").withColumn("node", F.col("doc_id")), groups)
     tiles = _tiles(_still_linkable(grouped, candidates, similarity), block_shingles)
     compare = partial(_link_tile, similarity=similarity)
-    merges = map_groups(salted_join(tiles, candidates, ["doc_id"]), "tile", compare, "node bigint, other bigint")
+    merges = map_groups(salted_join(tiles, candidates, ["doc_id"]), ["tile"], compare, "node bigint, other bigint")
     merged_groups = connected_components(materialize(merges))
 
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.col("doc_id").alias("node"))

@@ -66,7 +66,10 @@ def pack_by_retrieval(
         window=window,
     )
     sharded = texts.groupBy("doc_id").agg(F.max("text").alias("text")).join(_shards(survey, shard_bytes), "doc_id")
-    return map_groups(sharded, "shard", pack, _PIECE_SCHEMA)
+    # Dealt out in turn, the shards load the tasks evenly; by hash some would get three times their share.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sharded.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
+    return map_groups(dealt, ["task", "shard"], pack, _PIECE_SCHEMA)
 
 
 def join_pieces(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:

@@ -1,6 +1,6 @@
 """Handing documents to Python tasks, in portions of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,7 @@ def map_portions(
     return map_tasks(rows, lambda batches: map(step, portions(batches, size)), schema)
 
 
-def map_groups(rows: DataFrame, key: str, step: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, key: Sequence[str], step: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Run ``step`` on the rows of each ``key``. The caller has made sure that every group is small."""
     ship_package(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -61,7 +61,7 @@ def map_groups(rows: DataFrame, key: str, step: Callable[[pa.RecordBatch], dict]
     def run(group: pa.Table) -> pa.Table:
         return pa.Table.from_pydict(step(pa.concat_batches(group.to_batches())), fields)
 
-    return rows.groupBy(key).applyInArrow(run, schema)
+    return rows.groupBy(*key).applyInArrow(run, schema)
 
 
 def portions(batches: Batches, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
