@@ -23,9 +23,9 @@ from orderloom.llm.memo import WordMemo
 from orderloom.llm.merge_order import MergeOrder
 from orderloom.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
 from orderloom.llm.ragged import Ragged, offsets_of
-from orderloom.llm.tasks import portions, utf8_rows
+from orderloom.llm.tasks import portions
 
-# The label of a byte fallback arc. It also stands for the start of a word, since any piece may follow either.
+# The label of a byte fallback arc. It also stands for the start of a path, since any piece may follow either.
 _BYTES = -1
 # What the format adds to the weight of its rarest piece for a character that it doesn't know.
 _FALLBACK_PENALTY = 10.0
@@ -75,8 +75,13 @@ class PieceTransducer:
         """The text of each row of ids. Control pieces give nothing, and each byte that isn't UTF-8 gives U+FFFD."""
         if ((ids.values < 0) | (ids.values >= len(self._surfaces))).any():
             raise ValueError("A piece id lies outside the model's vocabulary.")
-        rows = utf8_rows(self._surfaces.take(ids.values).merge(ids.offsets).to_binary("u1"))
-        return pa.array([_as_text(row[self._added_spaces(ids[at]) :]) for at, row in enumerate(rows)], pa.string())
+        return pa.array([self._spell(ids[row]) for row in range(len(ids))], pa.string())
+
+    def _spell(self, ids: np.ndarray) -> str:
+        """Bytes on either side of a control piece never make one character."""
+        surfaces, skipped = self._surfaces.take(ids), self._added_spaces(ids)
+        controls = np.maximum(surfaces.offsets[1:][surfaces.lengths == 0] - skipped, 0)
+        return "".join(_as_text(run.tobytes()) for run in np.split(surfaces.values[skipped:], controls))
 
     def _added_spaces(self, ids: np.ndarray) -> int:
         """How many of a row's first spaces stand for no part of the text."""
@@ -99,8 +104,7 @@ class PieceTransducer:
         """A word's lattice has a state before each character and one after the last."""
         joined, ends = "".join(words.to_numpy(zero_copy_only=False)), offsets_of(pc.utf8_length(words).to_numpy())
         characters = np.insert(np.frombuffer(joined.encode("utf-32-le"), "<i4"), ends[1:], _NO_CHARACTER)
-        states = Ragged(characters, ends + np.arange(len(ends)))
-        sources, labels = self._shortest_paths(states, *self._lexicon.compose(characters))
+        sources, labels = self._shortest_paths(len(characters), *self._lexicon.compose(characters))
 
         falls_back = labels == _BYTES
         spelled = Ragged.of_lists([chr(code).encode() for code in characters[sources[falls_back]].tolist()], np.uint8)
@@ -108,24 +112,30 @@ class PieceTransducer:
         widths[falls_back] = spelled.lengths
         ids = np.repeat(labels, widths).astype(np.int32)
         ids[ids == _BYTES] = self._byte_ids[spelled.values]
-        return Ragged(ids, offsets_of(widths)[np.searchsorted(sources, states.offsets)])
+        return Ragged(ids, offsets_of(widths)[np.searchsorted(sources, ends + np.arange(len(ends)))])
 
-    def _shortest_paths(self, states: Ragged, *arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The source state and label of each arc on the words' shortest paths, in order.
+    def _shortest_paths(self, size: int, *arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The source and label of each arc on the shortest paths through ``size`` states, in order.
 
-        One best path per state is enough with the merge order too: BPE cuts each prefix in just one way.
+        Every path passes a state that no arc spans, so the stretches between such *gates* are searched side by
+        side. One best path per state is enough with the merge order too: BPE cuts each prefix in just one way.
         """
-        firsts = states.offsets[:-1]
-        depths = (np.arange(len(states.values)) - firsts[states.owners])[arcs[1]]
+        all_sources, all_targets, _ = arcs
+        states, furthest = np.arange(size), np.zeros(size, np.int64)
+        np.maximum.at(furthest, all_sources + 1, all_targets)
+        is_gate = np.maximum.accumulate(furthest) <= states
+        depths = all_targets - np.maximum.accumulate(states * is_gate)[all_sources]
         by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-        arcs = [column[by_depth] for column in arcs]
-        distances, previous, last_labels = (np.full(len(states.values), start) for start in (np.inf, -1, _BYTES))
-        distances[firsts] = 0
+        # An arc that leaves a gate starts afresh, as if from state 0, which no arc enters.
+        arcs = [column[by_depth] for column in (*arcs, all_sources * ~is_gate[all_sources])]
+
+        distances, previous, last_labels = (np.full(size, start) for start in (np.inf, -1, _BYTES))
+        distances[0] = 0
         for first, end in pairwise(offsets_of(np.bincount(depths))):
-            sources, targets, labels = (column[first:end] for column in arcs)
-            lengths = distances[sources] + self._weights[labels]
+            sources, targets, labels, origins = (column[first:end] for column in arcs)
+            lengths = distances[origins] + self._weights[labels]
             if self._merge_order:
-                before = last_labels[sources]
+                before = last_labels[origins]
                 paired = np.flatnonzero((before != _BYTES) & (labels != _BYTES))
                 lengths[paired[~self._merge_order.allows(before[paired], labels[paired])]] = np.inf
             np.minimum.at(distances, targets, lengths)
@@ -133,8 +143,9 @@ class PieceTransducer:
             best = np.flatnonzero(lengths == distances[targets])
             previous[targets[best]], last_labels[targets[best]] = sources[best], labels[best]
 
-        on_path, reached = np.zeros(len(states.values), bool), states.offsets[1:] - 1
-        while len(reached := reached[previous[reached] >= 0]):
+        on_path = is_gate & (previous >= 0)
+        reached = previous[on_path]
+        while len(reached := reached[~is_gate[reached]]):
             on_path[reached] = True
             reached = previous[reached]
         return previous[on_path], last_labels[on_path]

@@ -2,11 +2,16 @@
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from orderloom.llm.plans import END_ID, WORD_TOKENIZER, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS
 
+# The same examples in every run, however busy the machine is.
+settings.register_profile("repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def tokenizer_path():

@@ -46,14 +46,14 @@ def any_normalizer(request):
     return both_encoders(model_with(PREFIX, request.param))
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(TEXTS)
 def test_encoding_matches_the_library(any_normalizer, texts):
     transducer, library = any_normalizer
     assert transducer.encode(pa.array(texts)).to_lists().to_pylist() == list(map(library.encode, texts))
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.integers(0, 270) | st.sampled_from([0, 1, 35, 259, 28705]) | st.integers(0, 31_999), max_size=8))
 def test_decoding_any_ids_matches_the_library(any_normalizer, ids):
     transducer, library = any_normalizer
@@ -76,7 +76,7 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations(sample_texts):
 
 def test_a_corpus_makes_the_round_trip(spark, standard, sample_texts):
     transducer, library = standard
-    texts = [*sample_texts, " " * 100 + "indented" + " " * 37, "a▁mark"]
+    texts = [*sample_texts, " " * 100 + "indented" + " " * 37, "漢字かな" * 50_000, "a▁mark"]
     encoded = encode_pieces(documents(spark, texts), transducer)
     assert by_id(encoded) == {at: (at, library.encode(text or ""), text != "a▁mark") for at, text in enumerate(texts)}
     decoded = by_id(decode_pieces(encoded, transducer))

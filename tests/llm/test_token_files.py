@@ -25,7 +25,7 @@ def encoder(tokenizer_path):
     return TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=1, max_size=5))
 def test_encoding_by_word_gives_the_library_ids(encoder, library_ids, texts):
     assert encoder.encode(pa.array(texts), END_ID).to_lists().to_pylist() == list(map(library_ids, texts))
