@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.patricia import PatriciaTrie
-from orderloom.llm.tasks import Batches, identified_texts, map_tasks, portions, utf8_rows
+from orderloom.llm.tasks import Batches, filter_by_ids, identified_texts, map_tasks, portions, utf8_rows
 from orderloom.llm.words import WHITE_SPACE
-from orderloom.operators.joins import join_lookup
 from orderloom.workspace import materialize
 
 TRIE_BYTES = 32 * 2**20
@@ -79,11 +78,13 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of each group of `exact_duplicates`, with all its columns. Rows without an id stay."""
+    """One row of each group of `exact_duplicates`, with all its columns.
+
+    Rows without an id stay. Rows that share an id are one document here: if any of them has a copy, at most one stays.
+    """
     copies = exact_duplicates(docs, **options).where("group_size > 1")
-    unique = join_lookup(docs, copies.select("doc_id"), ["doc_id"], "left_anti")
-    owners = join_lookup(docs, copies.where("kept").select("doc_id"), ["doc_id"], "left_semi")
-    return unique.unionByName(owners.dropDuplicates(["doc_id"])).select(docs.columns)
+    owners = filter_by_ids(docs, copies.where("kept"), listed=True).dropDuplicates(["doc_id"])
+    return filter_by_ids(docs, copies, listed=False).union(owners)
 
 
 def _merge_locally(batches: Batches, ignored: bytes, budget: int) -> Iterator[dict]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.ragged import Ragged, mix, offsets_of
 from orderloom.llm.shingles import ShingleSets
-from orderloom.llm.tasks import identified_texts, map_groups, map_portions
+from orderloom.llm.tasks import filter_by_ids, identified_texts, map_groups, map_portions
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import join_lookup, salted_join
 from orderloom.workspace import materialize
@@ -89,8 +89,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of the lowest id in each group of `near_duplicates`, with all their columns. Rows without an id stay."""
-    dropped = near_duplicates(docs, **options).where("NOT kept").select("doc_id")
-    return join_lookup(docs, dropped, ["doc_id"], "left_anti").select(docs.columns)
+    return filter_by_ids(docs, near_duplicates(docs, **options).where("NOT kept"), listed=False)
 
 
 def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> dict:

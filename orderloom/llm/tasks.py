@@ -1,4 +1,4 @@
-"""Handing documents to Python tasks, in portions of bounded size."""
+"""Selecting documents and handing them to Python tasks, in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.llm.ragged import offsets_of, run_starts
+from orderloom.operators.joins import join_lookup
 from orderloom.workspace import ship_package
 
 # Working arrays are some tens of times larger than their texts, and are fastest while they fit the CPU's cache.
@@ -34,6 +35,13 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).where(F.col("doc_id").isNotNull())
 
 
+def filter_by_ids(docs: DataFrame, ids: DataFrame, listed: bool) -> DataFrame:
+    """The rows whose ``doc_id`` is ``listed`` in ``ids``, or those whose id isn't, whatever their other columns."""
+    wrapped = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    how = "left_semi" if listed else "left_anti"
+    return join_lookup(wrapped, ids.select("doc_id"), ["doc_id"], how).select("row.*")
+
+
 def map_tasks(rows: DataFrame, task: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
     """Run ``task`` on the batches of each partition. It yields the columns of ``schema`` by name."""
     ship_package(rows.sparkSession)

@@ -41,7 +41,7 @@ _CLASHING = "score kept bucket node shard route rank spans tokens known row host
 
 def with_clashing_columns(rows):
     """Add columns that an operator must neither read nor stumble over."""
-    return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in _CLASHING))
+    return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in _CLASHING), "map('a', 1) AS `meta.data x`")
 
 
 def documents(spark, texts, ids=None):
