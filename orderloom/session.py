@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most orders occur once, so a first, small map of frequent keys only makes de-duplication hash them twice.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     **STATE_STORE_SETTINGS,
 }
@@ -34,6 +36,7 @@ def local_settings(cores: int, memory_gb: int = 8) -> dict[str, str]:
     """Settings for one machine: a partition per core, small files split, and a JVM tuned for throughput."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.buffer.pageSize": "4m",
         "spark.driver.memory": f"{memory_gb}g",
         "spark.driver.extraJavaOptions": (
             f"-Xms{memory_gb * 512}m -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
