@@ -32,7 +32,7 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Settings:
-    """How a model is fitted. The three maxima bound what the driver holds and broadcasts, to about 50 MB.
+    """How a model is fitted. The three maxima bound what is collected and broadcast, to about 50 MB.
 
     A term enters the vocabulary if, at two standard errors, it multiplies the odds of being toxic by
     ``min_lift``; all labelled texts count for that. The examples are a uniform sample of these texts,
