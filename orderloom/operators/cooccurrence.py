@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import Lookup
 from orderloom.operators.ordering import with_position
-from orderloom.workspace import ship_to_executors
-
-ship_to_executors(__name__)
+from orderloom.workspace import ship_package
 
 BLOCK_ITEMS = 2048
 SHARD_ROWS = 2_000_000
@@ -38,6 +36,7 @@ def shared_baskets(
     occurs in some other basket, so they only have to be added to its count afterwards. A guest
     account that holds every item thus costs one bit per item instead of all pairs.
     """
+    ship_package(contents.sparkSession)
     largest = _largest_baskets(contents, min(min_shared - 1, _MAX_SET_ASIDE))
     bits = [F.when(F.col("basket") == basket, 1 << place) for place, basket in enumerate(largest)]
     marked = contents.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))

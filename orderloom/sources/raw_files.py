@@ -80,7 +80,10 @@ def write_cleaned_csv(orders: DataFrame, folder: str, name: str = CLEANED_FOLDER
 
     Every task writes one file that starts with the header. No orders give just a header. Nothing is put in
     quotes, unless the orders were read as ``quoted`` CSV and so may hold commas.
+
+    Earlier cleaned data of that name is replaced. Anything else of that name is left alone, and is an error.
     """
+    _require_cleaned_or_absent(orders.sparkSession, f"{folder}/{name}")
     texts = orders.withColumns(
         {
             "quantity": F.col("quantity").cast("string"),
@@ -109,6 +112,13 @@ def read_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, f"{folder}/{CLEANED_FOLDER}").where(F.col("line") != CLEANED_HEADER)
 
 
+def _require_cleaned_or_absent(spark: SparkSession, path: str) -> None:
+    names = filesystem.list_names(spark, path)
+    is_foreign = any(not name.startswith(("part-", "_SUCCESS", "_temporary")) for name in names)
+    if is_foreign or names and any(row.line != CLEANED_HEADER for row in read_lines(spark, path).take(1)):
+        raise FileExistsError(f"{path} holds something other than cleaned data.")
+
+
 def _after_header(line: Column, header: str) -> Column:
     """``line``, preceded by ``header`` if it is the first that its task writes."""
     is_first = place_in_partition(F.monotonically_increasing_id()) == 0

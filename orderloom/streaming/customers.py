@@ -11,7 +11,10 @@ from orderloom.streaming.job import StreamJob, new_orders
 
 
 class CustomerTotals(StreamJob):
-    """Each customer's lifetime spend, and the time at which it first reached ``high_value``."""
+    """Each customer's lifetime spend, and the time at which it first reached ``high_value``.
+
+    An order that is delivered after later ones counts in the totals, but never moves a time that is already set.
+    """
 
     SCHEMA = (
         f"customer_id string, transaction_count bigint, total_spend {TOTAL_TYPE}, "

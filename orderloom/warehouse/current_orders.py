@@ -129,16 +129,10 @@ def _unedited_bases(records: DataFrame, edits: DataFrame, last_version: int) ->
     A lone record is stored once. Records that share an id compete anew in every version that sees
     them, because a later copy can change an order's id and with it a tie.
     """
-    mentions = records.select("transaction_id").unionByName(
-        edits.select("transaction_id", "version"), allowMissingColumns=True
-    )
-    transactions = mentions.groupBy("transaction_id").agg(
-        F.expr("count_if(version IS NULL) > 1 AS shares_id"), F.expr("min(version) - 1 AS last_unedited")
-    )
-    eventful = transactions.where("shares_id OR last_unedited IS NOT NULL")
+    first_edits = edits.groupBy("transaction_id").agg((F.min("version") - 1).alias("last_unedited"))
     marked = (
-        join_lookup(records, eventful, ["transaction_id"], "left")
-        .fillna({"shares_id": False, "last_unedited": last_version})
+        join_lookup(mark_shared_ids(records), first_edits, ["transaction_id"], "left")
+        .fillna(last_version, ["last_unedited"])
         .where("version <= last_unedited")
         .withColumn("version", F.expr("explode(sequence(version, IF(shares_id, last_unedited, version)))"))
     )

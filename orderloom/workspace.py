@@ -7,7 +7,6 @@ executor never loses data that a later step depends on.
 import atexit
 import io
 import shutil
-import sys
 import tempfile
 import uuid
 import weakref
@@ -17,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from pathlib import Path
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderloom.sources import filesystem
@@ -74,13 +73,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in pending]
 
 
-def ship_to_executors(module_name: str) -> None:
-    """Send a module's task functions along with the tasks, so executors needn't install this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Let tasks import this package by name, so that what they cache outlives a task.
+    """Let tasks import this package, so that executors needn't install it.
 
     A package that was itself loaded from an archive came with ``--py-files`` and is there already.
     """

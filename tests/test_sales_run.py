@@ -13,9 +13,9 @@ from orderloom.config import RunConfig
 from orderloom.plans.quality import clean_order_records
 from orderloom.reporting.reports import TOP_PRODUCTS, all_reports
 from orderloom.sales_run import run_sales
-from orderloom.schema import HEADER
-from orderloom.sources.raw_files import archive_lines, has_files
-from orderloom.sources.tables import read_table
+from orderloom.schema import CLEAN_SCHEMA, HEADER
+from orderloom.sources.raw_files import archive_lines, has_files, write_cleaned_csv
+from orderloom.sources.tables import read_table, small_table
 from orderloom.synthetic.orders import ShopSettings
 from tests.helpers import line, part_files, rows_of
 
@@ -159,3 +159,12 @@ def test_the_cleaned_data_can_replace_no_other_folder(name):
 def test_outputs_cannot_lie_among_the_raw_files():
     with pytest.raises(ValueError, match="raw_dir"):
         RunConfig("data", "tables", "data/output")
+
+
+@pytest.mark.parametrize("file", ["notes", "notes/todo.txt", "notes/part-00000.csv"])
+def test_other_files_of_the_cleaned_name_are_never_replaced(spark, tmp_path, file):
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    (tmp_path / file).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_cleaned_csv(small_table(spark, CLEAN_SCHEMA), str(tmp_path), "notes")
+    assert (tmp_path / file).read_text() == "keep me"
