@@ -12,15 +12,16 @@ already passed are complete. They are spilled to the output whenever the trie ou
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.patricia import PatriciaTrie
-from orderloom.llm.tasks import Batches, filter_by_ids, identified_texts, map_tasks, portions, utf8_rows
+from orderloom.llm.tasks import Batches, filter_by_ids, identified_texts, map_tasks, portions, utf8_rows, whole_text
 from orderloom.llm.words import WHITE_SPACE
+from orderloom.operators.joins import join_lookup
 from orderloom.workspace import materialize
 
 TRIE_BYTES = 32 * 2**20
@@ -77,14 +78,24 @@ def exact_duplicates(
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, ignored: str = WHITE_SPACE, **options) -> DataFrame:
     """One row of each group of `exact_duplicates`, with all its columns.
 
-    Rows without an id stay. Rows that share an id are one document here: if any of them has a copy, at most one stays.
+    Rows without an id stay. Rows that share an id are told apart by their digests, so no text is lost with
+    a copy that has its id. Of copies that also share their id, the longest stays.
     """
-    copies = exact_duplicates(docs, **options).where("group_size > 1")
-    owners = filter_by_ids(docs, copies.where("kept"), listed=True).dropDuplicates(["doc_id"])
-    return filter_by_ids(docs, copies, listed=False).union(owners)
+    groups = exact_duplicates(docs, ignored, **options)
+    copies = materialize(groups.where("group_size > 1").select("doc_id", "digest", "kept").distinct())
+    content = reduce(F.replace, map(F.lit, ignored), whole_text())
+    suspects = filter_by_ids(docs, copies, listed=True).select(
+        F.col("doc_id").cast("bigint"),
+        F.unhex(F.sha2(content, 256)).alias("digest"),
+        F.struct(F.length(whole_text()), F.xxhash64("text")).alias("rank"),
+        F.struct("*").alias("row"),
+    )
+    staying = join_lookup(suspects, copies, ["doc_id", "digest"], "left").where("kept IS NOT FALSE")
+    owners = staying.groupBy("doc_id", "digest").agg(F.max_by("row", "rank").alias("row"))
+    return filter_by_ids(docs, copies, listed=False).union(owners.select("row.*"))
 
 
 def _merge_locally(batches: Batches, ignored: bytes, budget: int) -> Iterator[dict]:

@@ -53,5 +53,21 @@ def test_repeated_rows_count_and_one_of_them_stays(spark):
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["1", "3", "None"]
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_no_text_is_lost_with_a_copy_that_shares_its_id(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    staying = [(0, "é \x00a"), (1, "only here"), (2, "b \t\n\x0b\x0c\r"), (2, "c"), (5, " ")]
+    rows = [(1, "é\x00a"), (2, "b"), (3, "b"), (4, "c"), (5, None), *staying]
+    kept = drop_exact_duplicates(documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows]))
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == staying
+
+
+def test_rows_are_dropped_by_the_characters_that_the_caller_ignores(spark):
+    docs = documents(spark, ["a-b", "ab", "a b", "a b"])
+    assert by_id(drop_exact_duplicates(docs, ignored="-")).keys() == {0, 2}
+    assert by_id(drop_exact_duplicates(docs, ignored="")).keys() == {0, 1, 2}
+
+
 def test_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
