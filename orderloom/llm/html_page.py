@@ -21,7 +21,14 @@ _BLOCKS = _CONTAINERS.union(
     "ol p pre summary th tr ul".split(),
 )
 # The start of each of these elements ends those named, if a page has left them open.
-_ENDS_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
+_ENDS_SIBLING = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -68,13 +75,17 @@ class Container:
 
 @dataclass(slots=True)
 class _Element:
-    """An open element. ``marks`` counts those around it, itself included, whose names suggest furniture."""
+    """An open element. ``marks`` counts those around it, itself included, whose names suggest furniture.
+
+    The count starts afresh at a page's main element, since whatever wraps that is only layout.
+    """
 
     tag: str
     container: Container
     block_tag: str = "body"
     marks: int = 0
     hidden: bool = False
+    in_link: bool = False
 
 
 @dataclass
@@ -131,14 +142,16 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-        if self._open[tag]:
+        if tag == "br":
+            self.handle_data(" ")
+        elif self._open[tag]:
             while self._pop() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].hidden:
             self._pieces.append(data)
-            if self._open["a"]:
+            if self._stack[-1].in_link:
                 self._link_chars += sum(map(str.isalnum, data))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -153,18 +166,20 @@ class _Reader(HTMLParser):
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         outer = self._stack[-1]
-        names, marked = _read_names(attributes.get("class") or "", attributes.get("id") or "")
-        marked = tag == "form" or marked and tag != "main"
+        names, marked = _read_names(attributes.get("class") or "", _telling_id(tag, attributes.get("id") or ""))
+        is_main = tag == "main" or attributes.get("role") == "main"
+        marked = not is_main and (marked or tag == "form" or attributes.get("itemprop") == "comment")
         never_content = tag in _NEVER_CONTENT and not (tag == "header" and self._open["article"])
         inline_furniture = marked and tag not in _BLOCKS and not (self._open["pre"] or self._open["code"])
         hidden = outer.hidden or never_content or inline_furniture or _is_set_aside(attributes)
-        container, marks = outer.container, outer.marks + marked
+        container, marks = outer.container, 0 if is_main else outer.marks + marked
         if tag in _CONTAINERS and not hidden and (tag == "article" or not marked):
             steps = (*container.steps, tag + names)[-_PATH_STEPS:]
-            is_article = tag in ("article", "main") or attributes.get("role") == "main"
+            is_article = is_main or tag == "article"
             container = Container(steps, container, marks, is_article, first_block=len(self.page.blocks))
             self.page.containers.append(container)
-        return _Element(tag, container, tag if tag in _BLOCKS else outer.block_tag, marks, hidden)
+        in_link = "href" in attributes if tag == "a" else outer.in_link
+        return _Element(tag, container, tag if tag in _BLOCKS else outer.block_tag, marks, hidden, in_link)
 
     def _pop(self) -> str:
         if self._stack[-1].tag in _BLOCKS:
@@ -200,6 +215,11 @@ def _read_names(classes: str, element_id: str) -> tuple[str, bool]:
     return "".join(f".{name}" for name in general), marked
 
 
+def _telling_id(tag: str, element_id: str) -> str:
+    """A heading's id usually just repeats its words, as in "social-impact", and then says nothing of its role."""
+    return "" if tag in _HEADINGS and element_id.lower() not in _FURNITURE_WORDS else element_id
+
+
 def _is_set_aside(attributes: dict[str, str | None]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes

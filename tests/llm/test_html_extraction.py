@@ -38,6 +38,12 @@ def site_page(story, box="About us", number=1):
         (f"<article><header><h1>Title</h1></header><div><p>{STORY}</div></article><div>Bye</div>", ["Title", STORY]),
         (f"<table><tr><td>Index<td><p>{STORY}<p>{MORE}</table>", [STORY, MORE]),
         ('<nav>Menu</nav><article></article><div class="cookie-notice">Accept</div>', []),
+        (f'<a name="top"><div><h1>T</h1><div>{STORY}</div><ul><li>one</ul></div>', ["T", STORY, "one"]),
+        (f'<div>Skip to the content</div><div class="content-sidebar-wrap"><main><p>{STORY}</main>{NOISE}', [STORY]),
+        (f'<div>Skip to the content</div><form><div role="main" class="sidebar-left"><p>{STORY}</div>Send', [STORY]),
+        (f'<article><h2 id="social-impact">Impact</h2><p>{STORY}<h2 id="comments">2 replies</h2>', ["Impact", STORY]),
+        (f'<article><p>{STORY}<div itemprop="comment"><p>{NOISE}</div></article>', [STORY]),
+        (f'<article><p>{STORY}<table><tr class="ad"><td>Buy<tr><td>one</br>cell</table>', [STORY, "one cell"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("<p>same</p>" * 20_000, ["same"] * 20_000),
     ],
