@@ -1,6 +1,7 @@
 """Reading a SentencePiece model file, which is a Protocol Buffers message."""
 
 import struct
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
@@ -9,7 +10,7 @@ from enum import IntEnum
 SPACE_MARK = "▁"
 
 # Field numbers of the published format: of the model, of a piece, of the trainer's and of the normaliser's settings.
-_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -42,33 +43,46 @@ class PieceModel:
 
     pieces: list[Piece]
     is_bpe: bool
+    byte_fallback: bool
+    character_map: bytes
     dummy_prefix: bool
     squeeze_spaces: bool
     unknown_surface: str
 
     @classmethod
     def parse(cls, data: bytes) -> "PieceModel":
-        """Read a BPE or unigram model with byte fallback. Any feature that would be encoded wrongly is refused."""
-        fields = list(_fields(data))
-        trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALIZER))
-        pieces = [_piece(dict(_fields(value))) for number, value in fields if number == _PIECES]
+        """Read a BPE or unigram model. Any feature that would be encoded or decoded wrongly is refused."""
+        parts = defaultdict(list)
+        for number, value in _fields(data):
+            parts[number].append(value)
+        trainer, normalizer, denormalizer = (
+            dict(_fields(b"".join(parts[number]))) for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+        )
+        entries = [dict(_fields(value)) for value in parts[_PIECES]]
+        pieces = list(map(_piece, entries))
         unsupported = {
             "word or character segmentation": trainer.get(_ALGORITHM, _UNIGRAM) not in (_UNIGRAM, _BPE),
-            "no byte fallback": not trainer.get(_BYTE_FALLBACK),
-            "a character map": normalizer.get(_CHARACTER_MAP),
+            "a character map for decoding": denormalizer.get(_CHARACTER_MAP),
             "unmarked or trailing spaces": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, 1),
-            "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
+            "unmarked spaces in pieces": any(b" " in entry[_TEXT] for entry in entries),
+            "unused pieces": any(piece.kind is Kind.UNUSED for piece in pieces),
         }
         if features := [feature for feature, present in unsupported.items() if present]:
             raise ValueError(f"Models with {' or '.join(features)} aren't supported.")
         return cls(
             pieces,
             is_bpe=trainer.get(_ALGORITHM) == _BPE,
+            byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
+            character_map=normalizer.get(_CHARACTER_MAP, b""),
             dummy_prefix=bool(normalizer.get(_DUMMY_PREFIX, 1)),
             squeeze_spaces=bool(normalizer.get(_SQUEEZE_SPACES, 1)),
             unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),
         )
 
+    def ids_of(self, kind: Kind) -> dict[str, int]:
+        """The id of each piece of one kind, by its text."""
+        return {piece.text: number for number, piece in enumerate(self.pieces) if piece.kind is kind}
+
 
 def _piece(fields: dict) -> Piece:
     (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))

@@ -23,7 +23,9 @@ def compile_model(model_path: str) -> PieceTransducer:
 def encode_pieces(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
     """Each row's ``doc_id``, its ``piece_ids`` and whether decoding them gives the text back (``round_trip``).
 
-    It does unless the model squeezes spaces or the text holds U+2581, which the format reads as a space.
+    It does unless the model's normaliser changes the text, a character is unknown to a model without byte
+    fallback, or the text holds U+2581, which the format reads as a space.
+
     A null or empty text has no pieces. Of equally short paths, the one with the longer last piece wins.
     Rows with a null or repeated id are encoded like any other, and no rows give no rows.
     """

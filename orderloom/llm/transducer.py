@@ -1,10 +1,10 @@
 """A SentencePiece model compiled into a weighted finite-state transducer.
 
-The transducer is a cascade. The *normaliser* is a few regular rewrites. The *lexicon* is a trie that
-reads characters and writes pieces, with *byte fallback* arcs for characters that are no piece. For a BPE
-model the `MergeOrder` follows. Composing a text with the cascade gives a lattice, and the text's
-encoding is the lattice's shortest path in the tropical semiring, where weights add along a path and the
-lighter of two paths wins. Decoding runs the cascade backwards.
+The transducer is a cascade. The `Normalizer` comes first. The *lexicon* is a trie that reads characters
+and writes pieces. For a character that is no piece, a *fallback* arc writes its bytes, or the unknown
+piece if the model has no byte fallback. For a BPE model the `MergeOrder` follows. Composing a text with the
+cascade gives a lattice, and the text's encoding is the lattice's shortest path in the tropical semiring,
+where weights add along a path and the lighter of two paths wins. Decoding runs the cascade backwards.
 
 Where no piece can span two words, every path passes the borders between them, so each distinct word's
 path is found once. All lattices of a batch advance together, one character per step.
@@ -21,14 +21,17 @@ import pyarrow.compute as pc
 
 from orderloom.llm.memo import WordMemo
 from orderloom.llm.merge_order import MergeOrder
+from orderloom.llm.normalizer import Normalizer, longest_of
 from orderloom.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
-from orderloom.llm.ragged import Ragged, offsets_of
-from orderloom.llm.tasks import portions
+from orderloom.llm.ragged import Ragged, offsets_of, run_starts
+from orderloom.llm.tasks import portions, utf8_rows
 
-# The label of a byte fallback arc. It also stands for the start of a path, since any piece may follow either.
-_BYTES = -1
+# The label of a fallback arc. It also stands for the start of a path, since any piece may follow either.
+_FALLBACK = -1
 # What the format adds to the weight of its rarest piece for a character that it doesn't know.
 _FALLBACK_PENALTY = 10.0
+# A user-defined piece of a unigram model scores this much for each byte after its first.
+_USER_PIECE_BONUS = 0.1
 _CODE_POINT_BITS = 21
 _NO_CHARACTER = 2**_CODE_POINT_BITS - 1
 _LATTICE_BYTES = 2**17
@@ -36,40 +39,48 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
 class PieceTransducer:
-    """Encodes and decodes as the ``sentencepiece`` library does with the same model."""
+    """Encodes and decodes as the ``sentencepiece`` library does with the same model.
+
+    Only where two cuts by a unigram model tie, like ``a aaa`` and ``aaa a``, may the library take the other
+    one, because it rounds its running sum to 32 bits.
+    """
 
     def __init__(self, model: PieceModel):
-        ids = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind is Kind.NORMAL}
-        scores = np.array([piece.score for piece in model.pieces])
-        self._rewrites = _normalizer(model)
+        ids, user_ids = model.ids_of(Kind.NORMAL), model.ids_of(Kind.USER_DEFINED)
+        scores = np.array([_score(piece) for piece in model.pieces])
+        self._normalizer = Normalizer(model)
         self._merge_order = MergeOrder(ids, scores) if model.is_bpe else None
-        self._lexicon = _Lexicon(self._merge_order.reachable if model.is_bpe else ids)
+        self._never_merged = re.compile(longest_of(user_ids)) if model.is_bpe and user_ids else None
+        self._lexicon = _Lexicon((self._merge_order.reachable if model.is_bpe else ids) | user_ids)
         weights = np.ones_like(scores) if model.is_bpe else -scores
         self._weights = np.append(weights, weights.max() + _FALLBACK_PENALTY)
-        self._splits_at_words = not any(" " in text.lstrip(" ") for text in ids)
+        self._splits_at_words = not any(" " in text.lstrip(" ") for text in ids | user_ids)
 
         self._surfaces = Ragged.of_lists([_surface(piece, model) for piece in model.pieces], np.uint8)
         byte_ids = np.flatnonzero([piece.kind is Kind.BYTE for piece in model.pieces])
         self._byte_ids = byte_ids[np.argsort(self._surfaces.take(byte_ids).values)]
+        self._byte_fallback, (self._unknown_id,) = model.byte_fallback, model.ids_of(Kind.UNKNOWN).values()
         trims = model.dummy_prefix or model.squeeze_spaces
         self._trimmed = np.array([trims and piece.text[0] == " " for piece in model.pieces])
         self._trims_all = model.squeeze_spaces
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The piece ids of each text."""
-        rows = texts.to_pylist()
-        for pattern, replacement in self._rewrites:
-            rows = [pattern.sub(replacement, row) for row in rows]
-        rows = [row.encode() for row in rows]
+        rows = list(map(self._normalizer, utf8_rows(texts)))
         data, text_starts = np.frombuffer(b"".join(rows), np.uint8), offsets_of([len(row) for row in rows])
         is_border = np.zeros(len(data) + 1, bool)
         if self._splits_at_words:
             is_border[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        if self._never_merged:
+            for row, origin in zip(rows, text_starts[:-1], strict=True):
+                for found in self._never_merged.finditer(row):
+                    is_border[origin + found.start()] = is_border[origin + found.end()] = True
         is_border[text_starts] = True
         borders = np.flatnonzero(is_border)
         words = Ragged(data, borders).to_binary("u1").view(pa.string()).dictionary_encode()
         by_word = self._memo(words.dictionary.cast(pa.large_string()))
-        return by_word.take(words.indices.to_numpy()).merge(np.searchsorted(borders, text_starts))
+        ids = by_word.take(words.indices.to_numpy()).merge(np.searchsorted(borders, text_starts))
+        return ids if self._byte_fallback else _without_runs(ids, self._unknown_id)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids. Control pieces give nothing, and each byte that isn't UTF-8 gives U+FFFD."""
@@ -106,14 +117,20 @@ class PieceTransducer:
         characters = np.insert(np.frombuffer(joined.encode("utf-32-le"), "<i4"), ends[1:], _NO_CHARACTER)
         sources, labels = self._shortest_paths(len(characters), *self._lexicon.compose(characters))
 
-        falls_back = labels == _BYTES
-        spelled = Ragged.of_lists([chr(code).encode() for code in characters[sources[falls_back]].tolist()], np.uint8)
+        falls_back = labels == _FALLBACK
+        spelled = self._fallback_ids(characters[sources[falls_back]].tolist())
         widths = np.ones(len(labels), np.int64)
         widths[falls_back] = spelled.lengths
         ids = np.repeat(labels, widths).astype(np.int32)
-        ids[ids == _BYTES] = self._byte_ids[spelled.values]
+        ids[ids == _FALLBACK] = spelled.values
         return Ragged(ids, offsets_of(widths)[np.searchsorted(sources, ends + np.arange(len(ends)))])
 
+    def _fallback_ids(self, code_points: list[int]) -> Ragged:
+        if not self._byte_fallback:
+            return Ragged.of_lists([[self._unknown_id]] * len(code_points), np.int32)
+        spelled = Ragged.of_lists([chr(code).encode() for code in code_points], np.uint8)
+        return Ragged(self._byte_ids[spelled.values], spelled.offsets)
+
     def _shortest_paths(self, size: int, *arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The source and label of each arc on the shortest paths through ``size`` states, in order.
 
@@ -129,14 +146,14 @@ class PieceTransducer:
         # An arc that leaves a gate starts afresh, as if from state 0, which no arc enters.
         arcs = [column[by_depth] for column in (*arcs, all_sources * ~is_gate[all_sources])]
 
-        distances, previous, last_labels = (np.full(size, start) for start in (np.inf, -1, _BYTES))
+        distances, previous, last_labels = (np.full(size, start) for start in (np.inf, -1, _FALLBACK))
         distances[0] = 0
         for first, end in pairwise(offsets_of(np.bincount(depths))):
             sources, targets, labels, origins = (column[first:end] for column in arcs)
             lengths = distances[origins] + self._weights[labels]
             if self._merge_order:
                 before = last_labels[origins]
-                paired = np.flatnonzero((before != _BYTES) & (labels != _BYTES))
+                paired = np.flatnonzero((before != _FALLBACK) & (labels != _FALLBACK))
                 lengths[paired[~self._merge_order.allows(before[paired], labels[paired])]] = np.inf
             np.minimum.at(distances, targets, lengths)
             # Of equally short ways the last is kept, which ends in the longest piece.
@@ -162,7 +179,7 @@ class _Lexicon:
                 state = arcs.setdefault(state << _CODE_POINT_BITS | ord(character), len(arcs) + 1)
             outputs[state] = piece
         self._arcs = pd.Index(list(arcs), np.int64)
-        self._outputs = np.array([outputs.get(state, _BYTES) for state in range(len(arcs) + 1)])
+        self._outputs = np.array([outputs.get(state, _FALLBACK) for state in range(len(arcs) + 1)])
 
     def compose(self, characters: np.ndarray) -> list[np.ndarray]:
         """The source, target and label of every piece in ``characters`` and of every fallback, shortest first."""
@@ -171,20 +188,22 @@ class _Lexicon:
         while len(sources):
             states = self._arcs.get_indexer(states << _CODE_POINT_BITS | characters[sources + len(found)]) + 1
             labels = self._outputs[states]
-            writes = np.flatnonzero(labels != _BYTES) if found else slice(None)
+            writes = np.flatnonzero(labels != _FALLBACK) if found else slice(None)
             found.append((sources[writes], sources[writes] + len(found) + 1, labels[writes]))
             sources, states = sources[states > 0], states[states > 0]
         return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
-def _normalizer(model: PieceModel) -> list[tuple[re.Pattern, str]]:
-    rewrites = (
-        (model.squeeze_spaces, r"(?<![^ ]) +", ""),
-        (model.dummy_prefix, r"(?s)\A(?=.)", " "),
-        (True, SPACE_MARK, " "),
-        (model.squeeze_spaces, r"(?<! ) +\Z", ""),
-    )
-    return [(re.compile(pattern), replacement) for applies, pattern, replacement in rewrites if applies]
+def _score(piece: Piece) -> float:
+    if piece.kind is Kind.USER_DEFINED:
+        return _USER_PIECE_BONUS * (len(piece.text.replace(" ", SPACE_MARK).encode()) - 1)
+    return piece.score
+
+
+def _without_runs(ids: Ragged, piece: int) -> Ragged:
+    """Shorten every run of ``piece`` in a row to one."""
+    kept = (ids.values != piece) | run_starts(ids.values) | run_starts(ids.owners)
+    return Ragged(ids.values[kept], offsets_of(kept)[ids.offsets])
 
 
 def _surface(piece: Piece, model: PieceModel) -> bytes:

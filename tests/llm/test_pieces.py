@@ -1,16 +1,18 @@
 """The SentencePiece transducer against the ``sentencepiece`` library."""
 
+import struct
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from orderloom.llm.piece_model import PieceModel
+from orderloom.llm.piece_model import Kind, PieceModel
 from orderloom.llm.pieces import decode_pieces, encode_pieces
 from orderloom.llm.plans import PIECE_MODEL, tokenizer_file
 from orderloom.llm.ragged import Ragged
@@ -23,7 +25,10 @@ TEXTS = st.lists(st.text("aeinrst   ▁=-.\n0é😀") | st.text(), min_size=1, m
 # Encoded settings in the model file, and what the tests turn them into.
 BPE, UNIGRAM = b"\x18\x02 \x80\xfa\x01", b"\x18\x01 \x80\xfa\x01"
 PREFIX, SQUEEZE, NEITHER = (b"identity\x12\x00\x18" + flags for flags in (b"\x01 \x00", b"\x01 \x01", b"\x00 \x00"))
-BYTE_FALLBACK, NO_BYTE_FALLBACK = b"\x98\x02\x01\xa2", b"\x98\x02\x00\xa2"
+
+USER_PIECES = ["<A>", "<A>>", ">b", "ﬁ", "▁▁", "\n"]
+FRAGMENTS = [*"aabbe  ▁<>Aé\u0301\u0338ｂﬃ¨㍿\t\x00\x01\u200b\u3000\u1100\u1161\u11a8😀", *USER_PIECES]
+MAPPED_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1)
 
 
 def model_with(old, new):
@@ -32,6 +37,35 @@ def model_with(old, new):
     return data.replace(old, new)
 
 
+def field(number, payload):
+    """A Protocol Buffers field of bytes."""
+    size, length = len(payload), b""
+    while size > 127:
+        size, length = size >> 7, length + bytes([size & 127 | 128])
+    return bytes([number << 3 | 2, *length, size]) + payload
+
+
+def piece(text, kind=Kind.NORMAL, score=0):
+    return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+
+def small_model(is_bpe, byte_fallback, squeeze, rules, score_step=2**-12):
+    """A made-up vocabulary of all short words of a few letters, with one of the library's character maps.
+
+    The random scores are multiples of ``score_step``, which by default lets the library add them without rounding.
+    """
+    words = ["".join(letters) for length in (1, 2, 3) for letters in product("abé<", repeat=length)]
+    texts = ["▁", ">", *words, *(f"▁{word}" for word in words)]
+    scores = np.random.default_rng(0).uniform(-9, -1, len(texts)) // score_step * score_step
+    pieces = [piece("<s>", Kind.CONTROL), piece("<unk>", Kind.UNKNOWN)]
+    pieces += [piece(text, Kind.USER_DEFINED) for text in USER_PIECES]
+    pieces += [piece(f"<0x{byte:02X}>", Kind.BYTE) for byte in range(256 * byte_fallback)]
+    pieces += [piece(text, score=score) for text, score in zip(texts, scores, strict=True)]
+    trainer = field(2, bytes([0x18, 1 + is_bpe, 0x98, 0x02, byte_fallback]))
+    spaces = field(3, bytes([0x18, 1, 0x20, squeeze, 0x28, 1]))
+    return b"".join([*pieces, trainer, SentencePieceNormalizer(rule_name=rules).serialized_model_proto(), spaces])
+
+
 def both_encoders(data):
     return PieceTransducer(PieceModel.parse(data)), SentencePieceProcessor(model_proto=data)
 
@@ -46,6 +80,36 @@ def any_normalizer(request):
     return both_encoders(model_with(PREFIX, request.param))
 
 
+@pytest.fixture(scope="module", params=list(product([0, 1], [0, 1], [0, 1], ["nmt_nfkc", "nfkc_cf"])), ids=str)
+def any_features(request):
+    return both_encoders(small_model(*request.param))
+
+
+@settings(max_examples=150)
+@given(MAPPED_TEXTS)
+@example(["a▁▁<b", "\x01", "😀", "😀"])
+def test_character_maps_user_pieces_and_unknown_characters_match_the_library(any_features, texts):
+    transducer, library = any_features
+    ids, expected = transducer.encode(pa.array(texts)), list(map(library.encode, texts))
+    assert ids.to_lists().to_pylist() == expected
+    assert transducer.decode(ids).to_pylist() == [library.decode(row) or "" for row in expected]
+
+
+def test_a_tie_that_the_library_breaks_by_rounding_ends_in_the_longer_piece():
+    transducer, library = both_encoders(small_model(False, False, False, "nmt_nfkc", score_step=2**-40))
+    [ids] = transducer.encode(pa.array(["a" * 10])).to_lists().to_pylist()
+    assert list(map(library.id_to_piece, ids)) == ["▁aa", "aa", "aaa", "aaa"]
+    assert sorted(ids) == sorted(library.encode("a" * 10))
+
+
+def test_a_mapping_model_reports_which_texts_it_changes(spark, sample_texts):
+    transducer, library = both_encoders(small_model(is_bpe=True, byte_fallback=False, squeeze=True, rules="nmt_nfkc"))
+    texts = ["ab <A>ﬁ", "ａｂ", "ab 😀😀", *sample_texts]
+    result = by_id(encode_pieces(documents(spark, texts), transducer))
+    assert [result[at].piece_ids for at in range(len(texts))] == [library.encode(text or "") for text in texts]
+    assert [result[at].round_trip for at in range(3)] == [True, False, False]
+
+
 @settings(max_examples=300)
 @given(TEXTS)
 def test_encoding_matches_the_library(any_normalizer, texts):
@@ -93,7 +157,13 @@ def test_odd_ids_and_no_rows(spark, standard):
 
 
 def test_what_cannot_be_handled_is_refused(standard):
-    with pytest.raises(ValueError, match="no byte fallback"):
-        PieceModel.parse(model_with(BYTE_FALLBACK, NO_BYTE_FALLBACK))
+    additions = {
+        "unused pieces": piece("spare", Kind.UNUSED),
+        "unmarked spaces in pieces": piece("a b", Kind.USER_DEFINED),
+        "a character map for decoding": field(5, field(2, b"map")),
+    }
+    for feature, addition in additions.items():
+        with pytest.raises(ValueError, match=feature):
+            PieceModel.parse(model_with(BPE, BPE) + addition)
     with pytest.raises(ValueError, match="outside"):
         standard[0].decode(Ragged.of_lists([[32_000]], np.int32))
