@@ -13,8 +13,10 @@ from orderloom.workspace import materialize
 # 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# Quantile ranks are off by at most 1/5,000 of the group; frequent-item counts by less than that.
-_QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size takes about 400 KB. In 99 of 100 cases a rank is off by less than 1/5,000 of the group.
+_QUANTILE_SKETCH_SIZE = 2**14
+
+# Frequent-item counts are off by less than 1/5,000 of all orders.
 _TRACKED_VALUES = 20_000
 
 # Sketches merge in two steps, so that no task reads those of all partitions.
@@ -39,9 +41,14 @@ def unique_customers(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(orders: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Estimated percentiles of revenue in each category, and overall under a null category."""
     fractions = [percentile / 100 for percentile in percentiles]
-    groups = orders.select("category", F.col("revenue").cast("double")).rollup("category").agg(
-        F.count("*").alias("transaction_count"),
-        F.percentile_approx("revenue", fractions, _QUANTILE_ACCURACY).alias("values"),
+    sketches = _in_branches(orders).groupBy("category", "branch").agg(
+        F.count("*").alias("orders"),
+        F.kll_sketch_agg_double(F.col("revenue").cast("double"), _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    groups = sketches.rollup("category").agg(
+        F.sum("orders").alias("transaction_count"),
+        F.kll_sketch_get_quantile_double(merged, F.lit(fractions)).alias("values"),
     )
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "values")
     quantiles = groups.select("*", F.explode(by_percentile).alias("percentile", "approx_revenue"))
@@ -58,8 +65,7 @@ def heavy_hitters(
     if not 0.002 <= min_share <= 1:
         raise ValueError("min_share must be from 0.002 to 1; the sketch cannot vouch for smaller shares.")
     cut = 0.9 * min_share
-    branches = orders.withColumn("branch", F.expr(f"spark_partition_id() DIV {_PARTITIONS_PER_MERGE}"))
-    sketches = branches.groupBy("branch").agg(
+    sketches = _in_branches(orders).groupBy("branch").agg(
         F.count("*").alias("orders"),
         *(F.expr(f"approx_top_k_accumulate({name}, {_TRACKED_VALUES}) AS {name}") for name in dimensions),
     )
@@ -88,3 +94,8 @@ def weighted_sample(orders: DataFrame, rate: float = 0.1, seed: int = 0, min_exp
     with_chance = join_lookup(orders, orders.groupBy("category").agg(chance.alias("chance")), ["category"])
     drawn = with_chance.where(Draws(seed, "record_id").fraction("sample") < F.col("chance"))
     return drawn.select(*orders.columns, (1 / F.col("chance")).alias("weight"))
+
+
+def _in_branches(orders: DataFrame) -> DataFrame:
+    """Add the ``branch`` in which a row's partition is merged first."""
+    return orders.withColumn("branch", F.expr(f"spark_partition_id() DIV {_PARTITIONS_PER_MERGE}"))

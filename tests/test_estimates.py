@@ -39,6 +39,18 @@ def test_quantiles_are_real_revenues_near_their_place(spark, any_dir):
         assert np.abs(places - percentile * count / 100).min() <= 0.001 * count + 1
 
 
+def test_quantiles_hold_when_full_sketches_are_merged_in_branches(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "_PARTITIONS_PER_MERGE", 4)
+    category = "IF(id < 2000000, 'cheap', 'dear') AS category"
+    orders = spark.range(3_000_000, numPartitions=24).selectExpr(category, "id + 1 AS revenue")
+    ranges = {"cheap": (0, 2_000_000), "dear": (2_000_000, 1_000_000), None: (0, 3_000_000)}
+    estimated = estimates.order_value_quantiles(orders).collect()
+    assert len(estimated) == 15
+    for category, percentile, count, revenue in estimated:
+        below, size = ranges[category]
+        assert count == size and abs(revenue - below - percentile * size / 100) <= 0.001 * size
+
+
 def test_heavy_hitters_are_all_found_and_closely_counted(spark, any_dir):
     orders = stated_orders(any_dir)
     exact = orders.melt(value_vars=["product_name", "customer_id", "city"]).value_counts().to_dict()
