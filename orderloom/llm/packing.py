@@ -32,9 +32,12 @@ SHARD_BYTES = 4 * 2**20
 _DOCUMENT_BYTES = 128
 _FREQUENCY_PARTS = 256
 
+# Texts that share an id are told apart by their SHA-256.
+_DOCUMENT_KEY = ["doc_id", "digest"]
+
 # The first pass gives a row for each document, and one for each part of each task's document frequencies.
-_SURVEY_COLUMNS = ("doc_id", "topic", "size", "words", "part", "frequencies")
-_SURVEY_SCHEMA = "doc_id bigint, topic bigint, size bigint, words bigint, part int, frequencies binary"
+_SURVEY_COLUMNS = ("doc_id", "digest", "topic", "size", "words", "part", "frequencies")
+_SURVEY_SCHEMA = "doc_id bigint, digest binary, topic bigint, size bigint, words bigint, part int, frequencies binary"
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "seed_score double, token_ids binary"
@@ -51,12 +54,12 @@ def pack_by_retrieval(
     ``token_ids``. Every id lies in exactly one piece. Sequence ids are unique but have gaps.
 
     A null or empty text is just ``end_id``, and a long one fills as many sequences as it needs. Equal
-    scores go to the smaller ``doc_id``. Rows without an id are left out; rows that share one are packed
-    once, with the greatest of their texts. No rows give no rows.
+    scores go to the smaller ``doc_id``. Rows without an id are left out. A repeated row is packed once, and
+    different texts that share an id are each packed whole under it. No rows give no rows.
     """
     if window < 1:
         raise ValueError("A window holds at least one token.")
-    spark, texts = docs.sparkSession, identified_texts(docs)
+    spark, texts = docs.sparkSession, identified_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
     survey = materialize(map_tasks(texts, _survey, _SURVEY_SCHEMA))
     pack = partial(
         _pack_shard,
@@ -65,7 +68,8 @@ def pack_by_retrieval(
         end_id=end_id,
         window=window,
     )
-    sharded = texts.groupBy("doc_id").agg(F.max("text").alias("text")).join(_shards(survey, shard_bytes), "doc_id")
+    distinct = texts.groupBy(_DOCUMENT_KEY).agg(F.first("text").alias("text"))
+    sharded = distinct.join(_shards(survey, shard_bytes), _DOCUMENT_KEY).drop("digest")
     # Dealt out in turn, the shards load the tasks evenly; by hash some would get three times their share.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = sharded.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
@@ -92,7 +96,8 @@ def _survey(batches: Batches) -> Iterator[dict]:
         topics = np.full(batch.num_rows, np.iinfo(np.int64).max)
         np.minimum.at(topics, postings.docs, postings.terms)
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _DOCUMENT_BYTES
-        yield rows(batch.num_rows, doc_id=batch["doc_id"], topic=topics, size=sizes, words=postings.doc_lengths)
+        keys = {name: batch[name] for name in _DOCUMENT_KEY}
+        yield rows(batch.num_rows, **keys, topic=topics, size=sizes, words=postings.doc_lengths)
     if frequencies.any():
         parts = [part.tobytes() for part in np.split(frequencies.astype(np.uint32), _FREQUENCY_PARTS)]
         yield rows(_FREQUENCY_PARTS, part=range(_FREQUENCY_PARTS), frequencies=parts)
@@ -114,16 +119,15 @@ def _statistics(survey: DataFrame) -> CorpusStatistics:
 
 
 def _shards(survey: DataFrame, shard_bytes: int) -> DataFrame:
-    documents = survey.where("doc_id IS NOT NULL").groupBy("doc_id")
-    sizes = documents.agg(F.min("topic").alias("topic"), F.max("size").alias("size"))
-    placed = in_order(sizes, ["topic", "doc_id"]).scan(running={"filled": "size"}).rows
-    return placed.selectExpr("doc_id", f"(filled - size) DIV {shard_bytes} AS shard")
+    sizes = survey.where("doc_id IS NOT NULL").select(*_DOCUMENT_KEY, "topic", "size").distinct()
+    placed = in_order(sizes, ["topic", *_DOCUMENT_KEY]).scan(running={"filled": "size"}).rows
+    return placed.selectExpr(*_DOCUMENT_KEY, f"(filled - size) DIV {shard_bytes} AS shard")
 
 
 def _pack_shard(
     shard: pa.RecordBatch, statistics: Broadcast, encoder: Callable[[], TextEncoder], end_id: int, window: int
 ) -> dict:
-    shard = shard.sort_by("doc_id")
+    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids = encoder().encode(shard["text"], end_id)
     pieces = _fill_windows(ShardIndex(shard["text"], statistics.value), ids.lengths.tolist(), window)
     docs, starts, lengths, scores = map(np.array, zip(*pieces, strict=True))

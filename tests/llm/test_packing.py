@@ -74,13 +74,20 @@ def test_the_result_ignores_how_the_input_is_split(spark, many_partitions, token
 
 
 def test_ties_odd_ids_and_padding(spark, tokenizer_path, library_ids):
-    docs = documents(spark, ["c", "a", "b", "a", "lost", "d", "e"], ids=[3, 1, 2, 2, None, 4, 5])
-    everything = [token for text in "abcde" for token in library_ids(text)]
-    for window, last in ((8, everything[8:]), (7, [*everything[7:], 0, 0, 0, 0])):
+    docs = documents(spark, ["c", "a", "b", "a", "b", "lost", "d", "e"], ids=[3, 1, 2, 2, 2, None, 4, 5])
+    everything = [token for text in "aabcde" for token in library_ids(text)]
+    for window, last in ((8, everything[8:]), (7, [*everything[7:], 0, 0])):
         sequences = join_pieces(pack_by_retrieval(docs, tokenizer_path, END_ID, window), pad_id=0, window=window)
         assert [ids_in(row.token_ids) for row in sorted(sequences.collect())] == [everything[:window], last]
 
 
+def test_the_texts_of_one_very_common_id_are_all_packed_in_many_shards(spark, tokenizer_path, library_ids):
+    texts = on_topics(90)
+    pieces = pack_by_retrieval(documents(spark, texts, [7] * 90), tokenizer_path, END_ID, shard_bytes=2000).collect()
+    assert sorted(ids_in(piece.token_ids) for piece in pieces) == sorted(map(library_ids, texts))
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 10
+
+
 def test_no_rows_and_no_words(spark, tokenizer_path):
     assert pack_by_retrieval(documents(spark, []), tokenizer_path, END_ID).collect() == []
     pieces = pack_by_retrieval(documents(spark, [None, " "]), tokenizer_path, END_ID).collect()
