@@ -42,9 +42,10 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model of ``docs`` that hasn't seen the labels of the held-out quarter."""
-    return fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's documents that hasn't seen the labels of the held-out quarter."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity(docs, labels.where(~_held_out()))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -94,9 +95,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, with the labelled examples that say so."""
-    docs = read_corpus_table(spark, data_dir, "documents")
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted, "evidence")
 
 

@@ -80,6 +80,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_ids):
     docs, folder = docs.selectExpr("*", "bigint(length(text)) AS n_chars"), str(tmp_path)
     labels = [(number, int(number < 12)) for number in range(100)]
     store_table(small_table(spark, "doc_id bigint, toxic int", labels), folder, "labels.parquet")
+    store_table(docs, folder, "documents.parquet")
 
     left, types = [doc_id for doc_id, _ in rows], docs.dtypes
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, ([*range(12), 100], [20, 30], [102], [])):
@@ -94,6 +95,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_ids):
     assert redacted == library_ids("password: [SECRET] ok")
 
 
+def test_new_documents_are_judged_by_the_labelled_texts_whatever_their_ids(spark, tmp_path):
+    # The insult is made up for the test.
+    texts, folder = [f"{prose(60, number)}{' grobbuck' * (number < 12)}" for number in range(100)], str(tmp_path)
+    labels = [(number, int(number < 12)) for number in range(100)]
+    store_table(documents(spark, texts), folder, "documents.parquet")
+    store_table(small_table(spark, "doc_id bigint, toxic int", labels), folder, "labels.parquet")
+    new = documents(spark, ["good morning", "you grobbuck"], ids=[0, 50])
+    assert by_id(corpus_pipeline.remove_toxic(spark, new, folder)).keys() == {0}
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     store_table(documents(spark, []), str(tmp_path), "documents.parquet")
     store_table(small_table(spark, "doc_id bigint, toxic int"), str(tmp_path), "labels.parquet")
