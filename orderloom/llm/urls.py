@@ -10,6 +10,9 @@ _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that record where a visitor came from and don't choose the page.
 _TRACKING = "(?i)^(utm_[a-z]*|ref|gclid|fbclid|msclkid)(=|$)"
 
+# The escapes of letters, digits, "-", ".", "_" and "~", which mean the same as those characters (RFC 3986).
+_NEEDLESS_ESCAPE = "(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; empty if there is none."""
@@ -25,14 +28,45 @@ def canonical_url(url: Column) -> Column:
     """Host, path and sorted query; null if there is no host.
 
     Left out are the scheme, user, default port, ``www.``, repeated and trailing slashes, tracking
-    parameters and the fragment.
+    parameters and the fragment. Percent escapes get one spelling and ``.`` and ``..`` are resolved, so
+    that neither can disguise a page.
     """
     host = F.regexp_replace(host_of(url), r"^(.*@)?(www\.)?|\.?(:(80|443)?)?\z", "")
-    path = F.regexp_replace(path_of(url), r"/\.?(?=/|\z)", "")
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING))
+    path = _resolved(_respelled(path_of(url)))
+    parameters = F.filter(F.split(_respelled(_part(url, 3)), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(_part(url, 1) != "", F.concat_ws("?", F.concat(host, path), query))
 
 
+def _respelled(text: Column) -> Column:
+    """Decode the needless escapes, and write the others in capitals."""
+
+    def respell(piece: Column) -> Column:
+        escape, rest = F.substring(piece, 1, 3), F.substr(piece, F.lit(4))
+        character = F.unhex(F.substring(piece, 2, 2)).cast("string")
+        decoded = F.when(piece.rlike(_NEEDLESS_ESCAPE), F.concat(character, rest))
+        return decoded.when(piece.rlike(r"^%\p{XDigit}{2}"), F.concat(F.upper(escape), rest)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), respell), "")
+
+
+def _resolved(path: Column) -> Column:
+    """The path without empty segments and dots. Read from the end, each ``..`` cancels one name."""
+
+    def state(to_cancel: Column, tail: Column) -> Column:
+        return F.struct(to_cancel.alias("to_cancel"), tail.alias("tail"))
+
+    def prepend(after: Column, segment: Column) -> Column:
+        to_cancel, tail = after["to_cancel"], after["tail"]
+        return (
+            F.when(segment.isin("", "."), after)
+            .when(segment == "..", state(to_cancel + 1, tail))
+            .when(to_cancel > 0, state(to_cancel - 1, tail))
+            .otherwise(state(to_cancel, F.concat(F.lit("/"), segment, tail)))
+        )
+
+    return F.aggregate(F.reverse(F.split(path, "/")), state(F.lit(0), F.lit("")), prepend)["tail"]
+
+
 def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, number), F.lit(""))

@@ -1,5 +1,9 @@
 """URL rules, canonical forms and the Bloom filter. All addresses are made up."""
 
+import posixpath
+from itertools import product
+from urllib.parse import quote
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +38,22 @@ def test_hosts_paths_and_canonical_forms(spark):
     assert {row.verdict for row in rows} == {"allow"}
 
 
+def test_escapes_and_dots_are_spelled_as_by_the_standard_library(spark):
+    paths = ["/x/" + "/".join(segments) for segments in product(["a", "...", "", ".", ".."], repeat=4)]
+    cases = {path: posixpath.normpath(path).rstrip("/") for path in paths}
+    cases |= {f"/é%{byte:02x}y": f"/é{quote(bytes([byte]), safe='')}y" for byte in range(256)}
+    cases |= {"/100%": "/100%", "/%zz%4": "/%zz%4", "/%2541": "/%2541", "/a" * 5000 + "/.." * 4999: "/a"}
+    rows = judged(spark, [f"http://a.test{path}" for path in cases])
+    assert [row.canonical_url for row in rows] == [f"a.test{path}" for path in cases.values()]
+
+
+def test_a_listed_page_cannot_hide_behind_another_spelling(spark):
+    disguised = ["/%6Fffer?id=1", "/x/../offer?%69d=1", "/x/%2e%2E/offer?id=%31&%75tm_source=x"]
+    others = ["/x%2F../offer?id=1", "/offer/..?id=1", "/offer?id=1%26utm_source=x"]
+    rows = judged(spark, [f"http://spam.test{rest}" for rest in disguised + others], ["http://spam.test/offer?id=1"])
+    assert [row.verdict for row in rows] == ["block"] * 3 + ["allow"] * 3
+
+
 def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
     rules = [
         Rule("allow", "com"),
