@@ -33,10 +33,10 @@ _ENDS_SIBLING = {
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment commentlist comments "
+    "consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo related replies reply share sharing sidebar sidenav signup social sponsor "
+    "sponsored submenu subnav subscribe toolbar topbar topnav widget".split()
 )
 # In names such as "has-sidebar" these words say what lies beside an element, not what it is.
 _STATE_WORDS = frozenset("category enabled free has no open tag with without".split())
@@ -47,6 +47,7 @@ _INSIDE_FURNITURE = 0.02
 _MENU_LINK_SHARE = 0.8
 _PATH_STEPS = 10
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_UNSEEN_STYLE = re.compile(r"(?<![\w-])(display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
@@ -69,8 +70,12 @@ class Container:
 
     @property
     def score(self) -> float:
-        """Its own text outside links plus part of its children's, raised by signs of an article."""
-        return self.worth * _ARTICLE_BONUS ** (self.is_article + self.has_headline) * _INSIDE_FURNITURE**self.marks
+        """Its own text outside links plus part of its children's, raised by signs of an article.
+
+        Both signs together outweigh one name that suggests furniture, such as a wrapper's "content-sidebar".
+        """
+        signs = self.is_article + self.has_headline
+        return self.worth * _ARTICLE_BONUS**signs * _INSIDE_FURNITURE ** max(self.marks - (signs == 2), 0)
 
 
 @dataclass(slots=True)
@@ -166,10 +171,12 @@ class _Reader(HTMLParser):
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         outer = self._stack[-1]
-        names, marked = _read_names(attributes.get("class") or "", _telling_id(tag, attributes.get("id") or ""))
+        in_article = self._open["article"] > 0
+        element_id = _telling_id(tag, attributes.get("id") or "")
+        names, marked = _read_names(attributes.get("class") or "", element_id, in_article)
         is_main = tag == "main" or attributes.get("role") == "main"
         marked = not is_main and (marked or tag == "form" or attributes.get("itemprop") == "comment")
-        never_content = tag in _NEVER_CONTENT and not (tag == "header" and self._open["article"])
+        never_content = tag in _NEVER_CONTENT and not (tag == "header" and in_article)
         inline_furniture = marked and tag not in _BLOCKS and not (self._open["pre"] or self._open["code"])
         hidden = outer.hidden or never_content or inline_furniture or _is_set_aside(attributes)
         container, marks = outer.container, 0 if is_main else outer.marks + marked
@@ -206,12 +213,16 @@ class _Reader(HTMLParser):
 
 
 @lru_cache(maxsize=4096)
-def _read_names(classes: str, element_id: str) -> tuple[str, bool]:
-    """An element's sorted class names, or its id, without those that hold a digit; and whether they mark furniture."""
+def _read_names(classes: str, element_id: str, in_article: bool) -> tuple[str, bool]:
+    """An element's sorted class names, or its id, without those that hold a digit; and whether they mark furniture.
+
+    A header inside an article is the article's own, and holds its headline.
+    """
+    furniture = _FURNITURE_WORDS - {"header"} if in_article else _FURNITURE_WORDS
     names = [*classes.split(), element_id]
     general = sorted({name.lower() for name in classes.split() or names if name and not any(map(str.isdigit, name))})
     word_sets = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    marked = any(words & _FURNITURE_WORDS and not words & _STATE_WORDS for words in word_sets)
+    marked = any(words & furniture and not words & _STATE_WORDS for words in word_sets)
     return "".join(f".{name}" for name in general), marked
 
 
@@ -225,5 +236,5 @@ def _is_set_aside(attributes: dict[str, str | None]) -> bool:
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or attributes.get("role") in _FURNITURE_ROLES
-        or "display:none" in (attributes.get("style") or "").replace(" ", "").lower()
+        or _UNSEEN_STYLE.search(attributes.get("style") or "") is not None
     )

@@ -44,6 +44,11 @@ def site_page(story, box="About us", number=1):
         (f'<article><h2 id="social-impact">Impact</h2><p>{STORY}<h2 id="comments">2 replies</h2>', ["Impact", STORY]),
         (f'<article><p>{STORY}<div itemprop="comment"><p>{NOISE}</div></article>', [STORY]),
         (f'<article><p>{STORY}<table><tr class="ad"><td>Buy<tr><td>one</br>cell</table>', [STORY, "one cell"]),
+        (f'<div class="header">Site</div><article><header class="entry-header"><h1>T</header>{STORY}', ["T", STORY]),
+        (f'<div>Skip to the content</div><div class="content-sidebar"><article><h1>T</h1>{STORY}', ["T", STORY]),
+        (f'<div>{STORY}</div><div id="comments"><article class="comment"><h1>Re</h1>{NOISE}</article>', [STORY]),
+        (f'<div class="topbar">{NOISE}</div><p>{STORY}<ol class="commentlist"><li>{NOISE}</ol>', [STORY]),
+        ('<p style="Visibility:\thidden">x<p style="display : none">y<p style="backface-visibility:hidden">z', ["z"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("<p>same</p>" * 20_000, ["same"] * 20_000),
     ],
