@@ -1,11 +1,12 @@
 """BM25 retrieval (Robertson and Zaragoza, 2009) over one shard of a corpus, with the whole corpus's statistics."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from orderloom.llm.ragged import Ragged, count_distinct, offsets_of, run_starts, spans
+from orderloom.llm.ragged import Ragged, count_distinct, narrowed, offsets_of
 from orderloom.llm.words import SEARCH_TERMS, Words
 
 # Document frequencies are counted in this many slots by hash, so their table has one size for any corpus.
@@ -14,6 +15,13 @@ TERM_SLOTS = 2**20
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 _DOC_BITS = 24
 
+# Weights are multiples of this, so their sums are exact in any order and equal texts tie in every shard.
+_WEIGHT_STEP = 2.0**-30
+
+# The terms that most queries share are scored by a matrix product, and all others through their postings.
+_COMMON_TERMS = 256
+QUERIES_PER_BLOCK = 32
+
 
 @dataclass(frozen=True)
 class Postings:
@@ -51,25 +59,86 @@ class CorpusStatistics:
         return cls(np.log(np.maximum(odds, 1)).astype(np.float32), max(words, 1) / max(documents, 1))
 
 
+class Queries:
+    """Many queries, each a row of distinct terms, prepared once for all shards."""
+
+    def __init__(self, terms: Ragged):
+        self.vocabulary, numbers, uses = np.unique(terms.values, return_inverse=True, return_counts=True)
+        self.common = np.argsort(-uses, kind="stable")[:_COMMON_TERMS]
+        columns = np.full(len(self.vocabulary), -1, np.int16)
+        columns[self.common] = np.arange(len(self.common))
+        owners, is_common = terms.owners, columns[numbers] >= 0
+        self.has_common = np.zeros((len(terms), len(self.common)), bool)
+        self.has_common[owners[is_common], columns[numbers[is_common]]] = True
+        self.rare = Ragged.grouped(numbers[~is_common].astype(np.int32), owners[~is_common], len(terms))
+
+    def __len__(self) -> int:
+        return len(self.rare)
+
+
 class ShardIndex:
-    """An inverted index whose queries are its own documents, with all their terms."""
+    """An inverted index of all the terms that weigh anything, compact enough to be stored."""
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
         postings = Postings.of(texts)
-        idf, firsts = statistics.idf[postings.slots], run_starts(postings.terms)
-        # A term of just one document leads to no other.
-        useful = np.flatnonzero((idf > 0) & ~(firsts & np.roll(firsts, -1)))
-        counts, firsts = postings.counts[useful], firsts[useful]
-        norms = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * postings.doc_lengths / statistics.mean_length)
-        self._docs = postings.docs[useful]
-        self._weights = idf[useful] * counts * (_SATURATION + 1) / (counts + norms[self._docs])
-        self._list_starts = np.flatnonzero(firsts)
-        self._list_lengths = np.diff(self._list_starts, append=len(useful))
-        lists_by_doc = np.sort(self._docs << 32 | np.cumsum(firsts) - 1) & (2**32 - 1)
-        self._lists = Ragged(lists_by_doc, offsets_of(np.bincount(self._docs, minlength=len(texts))))
+        useful = statistics.idf[postings.slots] > 0
+        self._terms, lengths = count_distinct(postings.terms[useful])
+        self._idf = statistics.idf[self._terms & (TERM_SLOTS - 1)]
+        self._list_lengths = narrowed(lengths)
+        self._docs, self._counts = narrowed(postings.docs[useful]), narrowed(postings.counts[useful])
+        relative_lengths = postings.doc_lengths / statistics.mean_length
+        self._norms = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative_lengths)
+
+    def __len__(self) -> int:
+        return len(self._norms)
+
+    def terms_of(self, chosen: np.ndarray) -> Ragged:
+        """The terms of each document that the mask ``chosen`` marks."""
+        _, lists, docs = self._postings_of(chosen)
+        order = np.argsort(docs, kind="stable")
+        return Ragged.grouped(self._terms[lists[order]], docs[order], chosen.sum())
 
     def scores(self, query: int) -> np.ndarray:
-        """The score of every document of the shard for the terms of document ``query``."""
-        lists = self._lists[query]
-        found = spans(self._list_starts[lists], self._list_lengths[lists])
-        return np.bincount(self._docs.take(found), self._weights.take(found), len(self._lists))
+        """The score of every document of the shard for the terms of its document ``query``."""
+        queries = Queries(self.terms_of(np.arange(len(self)) == query))
+        return next(self.search(queries, np.ones(len(self), bool)))[0]
+
+    def search(self, queries: Queries, chosen: np.ndarray) -> Iterator[np.ndarray]:
+        """For each block of queries, their scores for every document that the mask ``chosen`` marks."""
+        postings, width = self._weighted(chosen), int(chosen.sum())
+        # A term that the shard lacks leads to the last list, which is empty.
+        lists = np.full(len(queries.vocabulary), len(self._terms))
+        if len(lists):
+            places = np.minimum(np.searchsorted(queries.vocabulary, self._terms), len(lists) - 1)
+            shared = np.flatnonzero(queries.vocabulary[places] == self._terms)
+            lists[places[shared]] = shared
+        common, weights = postings.take(lists[queries.common]), np.zeros((len(queries.common), width))
+        weights[common.owners, common.values["doc"]] = common.values["weight"]
+        # Arrow copies a whole list at a time, which is several times faster than indexing each posting.
+        packed, lengths = postings.to_binary(postings.values.dtype), postings.lengths[lists]
+        for first in range(0, len(queries), QUERIES_PER_BLOCK):
+            scores = queries.has_common[first : first + QUERIES_PER_BLOCK].astype(float) @ weights
+            borders = queries.rare.offsets[first : first + QUERIES_PER_BLOCK + 1]
+            terms = queries.rare.values[borders[0] : borders[-1]]
+            counts = lengths.take(terms)
+            taken = packed.take(lists.take(terms.compress(counts > 0)))
+            ends = offsets_of(counts)[borders - borders[0]].tolist()
+            found = np.frombuffer(taken.buffers()[2], postings.values.dtype, ends[-1])
+            docs, values = found["doc"], found["weight"]
+            for row, start, end in zip(scores, ends, ends[1:]):
+                row += np.bincount(docs[start:end], values[start:end], width)
+            yield scores
+
+    def _postings_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the chosen documents' postings, their lists, and their documents counted among the chosen."""
+        places = np.flatnonzero(chosen.take(self._docs))
+        lists = np.repeat(np.arange(len(self._terms)), self._list_lengths).take(places)
+        return places, lists, (np.cumsum(chosen) - 1).take(self._docs.take(places))
+
+    def _weighted(self, chosen: np.ndarray) -> Ragged:
+        places, lists, docs = self._postings_of(chosen)
+        counts = self._counts.take(places).astype(float)
+        weights = self._idf.take(lists) * counts * (_SATURATION + 1) / (counts + self._norms[chosen].take(docs))
+        postings = np.empty(len(places), [("doc", np.int32), ("weight", np.float32)])
+        postings["doc"], postings["weight"] = docs, np.rint(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+        return Ragged.grouped(postings, lists, len(self._terms) + 1)

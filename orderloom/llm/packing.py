@@ -1,15 +1,18 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-A first pass counts the corpus's BM25 statistics and gives each document the lowest hash of its
-terms, which two documents share as often as their vocabularies overlap. In that order the corpus is
-cut into shards of equal size, so similar documents tend to meet and no shard can grow hot.
+A first pass counts the corpus's BM25 statistics. In the order of its ids the corpus is then cut into
+shards of equal size, and each stores its token ids and an inverted index.
 
-Each shard builds an inverted index. A seed document opens a window and queries the index, and its
-unused neighbours fill the window, best first. The neighbour that overflows is cut, and its rest
-seeds the next window. Only the last window of a shard needs padding.
+A seed document opens a window, and its unused neighbours in the whole corpus fill it, best first. The
+neighbour that overflows is cut. Its rest counts as unused, and is first in line to seed a window.
+
+Many seeds query all shards at once, and the windows are then filled one by one from the merged lists.
+A seed whose list is used up takes nothing and asks again, so the length of a list never limits what a
+seed can reach. The search is exact, and its work grows with the windows times the documents.
 """
 
-from collections import defaultdict
+import pickle
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -21,10 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.bm25 import TERM_SLOTS, CorpusStatistics, Postings, ShardIndex
+from orderloom.llm.neighbours import CorpusIndex
+from orderloom.llm.ragged import Ragged, narrowed, offsets_of
 from orderloom.llm.tasks import Batches, identified_texts, map_groups, map_tasks, portions
 from orderloom.llm.tokenizer import ID_TYPE, TextEncoder, shared_encoder
+from orderloom.operators.joins import join_lookup
 from orderloom.operators.ordering import in_order
-from orderloom.workspace import materialize
+from orderloom.sources.tables import small_table
+from orderloom.workspace import materialize, new_folder
 
 SHARD_BYTES = 4 * 2**20
 
@@ -32,12 +39,20 @@ SHARD_BYTES = 4 * 2**20
 _DOCUMENT_BYTES = 128
 _FREQUENCY_PARTS = 256
 
+# One search returns this many hits in all: short lists for many seeds, or longer ones for fewer.
+_HITS_PER_SEARCH = 2**18
+_LEAST_DEPTH = 64
+
 # Texts that share an id are told apart by their SHA-256.
 _DOCUMENT_KEY = ["doc_id", "digest"]
 
 # The first pass gives a row for each document, and one for each part of each task's document frequencies.
-_SURVEY_COLUMNS = ("doc_id", "digest", "topic", "size", "words", "part", "frequencies")
-_SURVEY_SCHEMA = "doc_id bigint, digest binary, topic bigint, size bigint, words bigint, part int, frequencies binary"
+_SURVEY_COLUMNS = ("doc_id", "digest", "size", "words", "part", "frequencies")
+_SURVEY_SCHEMA = "doc_id bigint, digest binary, size bigint, words bigint, part int, frequencies binary"
+_SHARD_SCHEMA = "shard bigint, doc_ids binary, sizes binary, ids binary, index binary"
+
+# A placement is a piece without its ids: ``doc`` is a document's number, and ``left`` its ids from this piece on.
+_PLACEMENT_COLUMNS = ("doc", "left", "length", "sequence_id", "offset", "score")
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "seed_score double, token_ids binary"
@@ -51,7 +66,8 @@ def pack_by_retrieval(
 
     A piece has ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``, its
     ``sequence_id`` and ``offset`` there, its BM25 ``seed_score`` (null for the seed) and its
-    ``token_ids``. Every id lies in exactly one piece. Sequence ids are unique but have gaps.
+    ``token_ids``. Every id lies in exactly one piece. Sequence ids rise in the order of filling. Their upper
+    32 bits number runs of about ``shard_bytes`` of text, and only the last sequence of a run may be short.
 
     A null or empty text is just ``end_id``, and a long one fills as many sequences as it needs. Equal
     scores go to the smaller ``doc_id``. Rows without an id are left out. A repeated row is packed once, and
@@ -61,19 +77,24 @@ def pack_by_retrieval(
         raise ValueError("A window holds at least one token.")
     spark, texts = docs.sparkSession, identified_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
     survey = materialize(map_tasks(texts, _survey, _SURVEY_SCHEMA))
-    pack = partial(
-        _pack_shard,
+    build = partial(
+        _build_shard,
         statistics=spark.sparkContext.broadcast(_statistics(survey)),
         encoder=shared_encoder(spark, tokenizer_path),
         end_id=end_id,
-        window=window,
     )
-    distinct = texts.groupBy(_DOCUMENT_KEY).agg(F.first("text").alias("text"))
-    sharded = distinct.join(_shards(survey, shard_bytes), _DOCUMENT_KEY).drop("digest")
-    # Dealt out in turn, the shards load the tasks evenly; by hash some would get three times their share.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = sharded.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
-    return map_groups(dealt, ["task", "shard"], pack, _PIECE_SCHEMA)
+    # As Parquet, the indexes can be read again and again without the token ids.
+    folder = new_folder(spark, "packing")
+    built = map_groups(_dealt(texts, survey, shard_bytes), ["task", "shard"], build, _SHARD_SCHEMA)
+    built.write.parquet(f"{folder}/shards", compression="zstd")
+    shards = spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards")
+    if shards.isEmpty():
+        return small_table(spark, _PIECE_SCHEMA)
+    for placements in _placements(shards, window):
+        spark.createDataFrame(placements).coalesce(1).write.parquet(f"{folder}/placements", "append")
+    placed = spark.read.parquet(f"{folder}/placements").groupBy("shard")
+    by_shard = placed.agg(F.collect_list(F.struct(*_PLACEMENT_COLUMNS)).alias("placements"))
+    return map_tasks(shards.drop("index").join(by_shard.hint("shuffle_hash"), "shard"), _cut_pieces, _PIECE_SCHEMA)
 
 
 def join_pieces(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -93,11 +114,9 @@ def _survey(batches: Batches) -> Iterator[dict]:
     for batch in portions(batches):
         postings = Postings.of(batch["text"])
         np.add.at(frequencies, postings.slots, 1)
-        topics = np.full(batch.num_rows, np.iinfo(np.int64).max)
-        np.minimum.at(topics, postings.docs, postings.terms)
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _DOCUMENT_BYTES
         keys = {name: batch[name] for name in _DOCUMENT_KEY}
-        yield rows(batch.num_rows, **keys, topic=topics, size=sizes, words=postings.doc_lengths)
+        yield rows(batch.num_rows, **keys, size=sizes, words=postings.doc_lengths)
     if frequencies.any():
         parts = [part.tobytes() for part in np.split(frequencies.astype(np.uint32), _FREQUENCY_PARTS)]
         yield rows(_FREQUENCY_PARTS, part=range(_FREQUENCY_PARTS), frequencies=parts)
@@ -119,45 +138,109 @@ def _statistics(survey: DataFrame) -> CorpusStatistics:
 
 
 def _shards(survey: DataFrame, shard_bytes: int) -> DataFrame:
-    sizes = survey.where("doc_id IS NOT NULL").select(*_DOCUMENT_KEY, "topic", "size").distinct()
-    placed = in_order(sizes, ["topic", *_DOCUMENT_KEY]).scan(running={"filled": "size"}).rows
-    return placed.selectExpr(*_DOCUMENT_KEY, f"(filled - size) DIV {shard_bytes} AS shard")
+    sizes = survey.where("doc_id IS NOT NULL").groupBy(*_DOCUMENT_KEY, "size").agg(F.count("*").alias("copies"))
+    placed = in_order(sizes, _DOCUMENT_KEY).scan(running={"filled": "size"}).rows
+    return placed.selectExpr(*_DOCUMENT_KEY, "copies", f"(filled - size) DIV {shard_bytes} AS shard")
+
+
+def _dealt(texts: DataFrame, survey: DataFrame, shard_bytes: int) -> DataFrame:
+    """Each distinct row with its ``shard``, in that shard's ``task``. Only repeated rows are shuffled to be merged."""
+    sharded = join_lookup(texts, _shards(survey, shard_bytes), _DOCUMENT_KEY, "inner")
+    distinct = sharded.where("copies = 1").unionByName(sharded.where("copies > 1").dropDuplicates(_DOCUMENT_KEY))
+    # Dealt out in turn, the shards load the tasks evenly; by hash some would get three times their share.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = (F.col("shard") % tasks).cast("int").alias("task")
+    return distinct.select("doc_id", "text", "shard", task).repartitionById(tasks, "task")
 
 
-def _pack_shard(
-    shard: pa.RecordBatch, statistics: Broadcast, encoder: Callable[[], TextEncoder], end_id: int, window: int
-) -> dict:
+def _build_shard(shard: pa.RecordBatch, statistics: Broadcast, encoder: Callable[[], TextEncoder], end_id: int) -> dict:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids = encoder().encode(shard["text"], end_id)
-    pieces = _fill_windows(ShardIndex(shard["text"], statistics.value), ids.lengths.tolist(), window)
-    docs, starts, lengths, scores = map(np.array, zip(*pieces, strict=True))
-    packed = ids.cut(ids.offsets[docs] + starts, lengths)
-    numbers, offsets = np.divmod(packed.offsets[:-1], window)
     return {
-        "doc_id": shard["doc_id"].take(docs),
-        "start": starts,
-        "length": lengths,
-        "doc_tokens": ids.lengths[docs],
-        "sequence_id": shard["shard"][0].as_py() << 32 | numbers,
-        "offset": offsets,
-        "seed_score": pa.array(scores, mask=offsets == 0),
-        "token_ids": packed.to_binary(ID_TYPE),
+        "shard": shard["shard"][:1],
+        "doc_ids": [shard["doc_id"].to_numpy().tobytes()],
+        "sizes": [ids.lengths.astype(np.int32).tobytes()],
+        "ids": [pickle.dumps(Ragged(narrowed(ids.values), ids.offsets))],
+        "index": [pickle.dumps(ShardIndex(shard["text"], statistics.value))],
     }
 
 
-def _fill_windows(index: ShardIndex, sizes: list[int], window: int) -> Iterator[tuple[int, int, int, float]]:
-    """Yield ``(document, start, length, score)`` for each piece, in the order in which they fill the windows."""
-    barred = np.zeros(len(sizes))
-    scores, room = barred.copy(), 0
-    for _ in sizes:
-        doc, start = int(scores.argmax()), 0
-        score = scores[doc]
-        scores[doc] = barred[doc] = -np.inf
-        is_seed = sizes[doc] > room
-        while start < sizes[doc]:
-            room = room or window
-            length = min(sizes[doc] - start, room)
-            yield doc, start, length, score
-            start, room = start + length, room - length
-        if is_seed:
-            scores = index.scores(doc) + barred
+def _placements(shards: DataFrame, window: int) -> Iterator[pa.Table]:
+    """The placements that each search leads to, with documents numbered within their ``shard``."""
+    rows = sorted(shards.select("shard", "sizes").collect())
+    names, sizes = np.array([row.shard for row in rows]), [np.frombuffer(row.sizes, np.int32) for row in rows]
+    firsts = offsets_of(list(map(len, sizes)))
+    index = CorpusIndex(shards, dict(zip(names.tolist(), map(range, firsts, firsts[1:]), strict=True)))
+    for placed in _Windows(np.concatenate(sizes), window, runs=len(rows)).fill(index):
+        columns = dict(zip(_PLACEMENT_COLUMNS, map(np.concatenate, zip(*placed, strict=True)), strict=True))
+        owners = np.searchsorted(firsts, columns["doc"], "right") - 1
+        yield pa.table(columns | {"shard": names[owners], "doc": columns["doc"] - firsts[owners]})
+
+
+class _Windows:
+    """Fills windows one after another, knowing only how many ids each document has left."""
+
+    def __init__(self, sizes: np.ndarray, window: int, runs: int):
+        self._left, self._window = sizes, window
+        self._placed, self._total = 0, int(sizes.sum())
+        self._run_length, self._sequences = -(-self._total // runs), Counter()
+
+    def fill(self, index: CorpusIndex) -> Iterator[list[tuple]]:
+        """For each search that fills any, yield the windows, each as the columns of its placements."""
+        rests, depth = [], _LEAST_DEPTH
+        while self._placed < self._total:
+            unused, count = self._left > 0, max(_HITS_PER_SEARCH // depth, 1)
+            rests = [doc for doc in dict.fromkeys(rests) if unused[doc]]
+            seeds = list(dict.fromkeys(rests + np.flatnonzero(unused)[:count].tolist()))[:count]
+            lists = index.neighbours(seeds, unused, max(depth, _HITS_PER_SEARCH // len(seeds)))
+            windows, answered = [], 0
+            for seed in seeds:
+                while self._left[seed] and (placed := self._fill_one(seed, lists.get(seed))):
+                    windows.append(placed)
+                    answered += len(placed[0]) > 1
+                    seed = int(placed[0][-1])
+                    rests.append(seed)
+            waiting = np.count_nonzero(self._left[seeds])
+            if waiting > answered:
+                depth *= 2
+            elif 8 * waiting < answered:
+                depth = max(depth // 2, _LEAST_DEPTH)
+            if windows:
+                yield windows
+
+    def _fill_one(self, seed: int, hits: np.ndarray | None) -> tuple | None:
+        """Place the seed and the best of its unused ``hits``, or nothing if they are too few for the window."""
+        docs, scores = np.array([seed]), np.zeros(1)
+        if hits is not None:
+            unused = hits[(self._left[hits["doc"]] > 0) & (hits["doc"] != seed)]
+            docs, scores = np.append(docs, unused["doc"]), np.append(scores, unused["score"])
+        run, ends = self._placed // self._run_length, np.cumsum(self._left[docs])
+        needed = min(self._window, min((run + 1) * self._run_length, self._total) - self._placed)
+        if ends[-1] < needed:
+            return None
+        count = np.searchsorted(ends, needed) + 1
+        docs, ends = docs[:count].copy(), np.minimum(ends[:count], self._window)
+        left, lengths = self._left[docs], np.diff(ends, prepend=0)
+        sequence_ids = np.full(count, run << 32 | self._sequences[run])
+        self._left[docs] -= lengths
+        self._placed += int(ends[-1])
+        self._sequences[run] += 1
+        return docs, left, lengths, sequence_ids, ends - lengths, scores[:count].copy()
+
+
+def _cut_pieces(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        for doc_ids, stored, placements in zip(batch["doc_ids"], batch["ids"], batch["placements"], strict=True):
+            ids = pickle.loads(stored.as_buffer())
+            docs, left, lengths, sequence_ids, offsets, scores = map(np.asarray, placements.values.flatten())
+            starts = ids.lengths[docs] - left
+            yield {
+                "doc_id": np.frombuffer(doc_ids.as_py(), np.int64)[docs],
+                "start": starts,
+                "length": lengths,
+                "doc_tokens": ids.lengths[docs],
+                "sequence_id": sequence_ids,
+                "offset": offsets,
+                "seed_score": pa.array(scores, mask=offsets == 0),
+                "token_ids": ids.cut(ids.offsets[docs] + starts, lengths).to_binary(ID_TYPE),
+            }

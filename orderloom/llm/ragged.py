@@ -37,6 +37,11 @@ def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[firsts], np.diff(firsts, append=len(values))
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers from 0 in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finalizer of SplitMix64."""
     values = values ^ (values >> 30)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from orderloom.llm import packing
 from orderloom.llm.bm25 import TERM_SLOTS, CorpusStatistics, Postings, ShardIndex
 from orderloom.llm.packing import join_pieces, pack_by_retrieval
 from orderloom.llm.plans import END_ID
@@ -67,6 +68,25 @@ def test_a_seed_is_followed_by_its_best_unused_neighbours(spark, tokenizer_path)
     assert not unused
 
 
+@pytest.mark.parametrize("short_lists", [False, True])
+def test_a_seed_finds_its_best_unused_neighbours_in_all_shards(spark, tokenizer_path, monkeypatch, short_lists):
+    if short_lists:
+        monkeypatch.setattr(packing, "_HITS_PER_SEARCH", 64)
+        monkeypatch.setattr(packing, "_LEAST_DEPTH", 2)
+    texts = [*on_topics(40), *["one very common text"] * 12, ""]
+    pieces = pack_by_retrieval(documents(spark, texts), tokenizer_path, END_ID, 300, shard_bytes=1500).collect()
+    unused = set(range(len(texts)))
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            scores = textbook_scores(texts[piece.doc_id], texts, texts)
+        else:
+            assert piece.doc_id == min(unused, key=lambda doc_id: (-round(scores[doc_id], 9), doc_id))
+            assert piece.seed_score == pytest.approx(scores[piece.doc_id], rel=1e-5)
+        if piece.start + piece.length == piece.doc_tokens:
+            unused.remove(piece.doc_id)
+    assert not unused
+
+
 def test_the_result_ignores_how_the_input_is_split(spark, many_partitions, tokenizer_path):
     docs = documents(spark, on_topics(100))
     one, other = (pack_by_retrieval(docs.repartition(n), tokenizer_path, END_ID, 256, shard_bytes=5000) for n in (1, 7))
