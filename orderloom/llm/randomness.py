@@ -53,15 +53,29 @@ def with_battery(rows: DataFrame, column: str) -> DataFrame:
     return rows
 
 
-def discoveries(tested: Column, false_discovery_rate: float) -> Column:
-    """The keys among an array of tested tokens, by the Benjamini-Hochberg procedure."""
+def distinct_tests(tested: Column) -> Column:
+    """The p-values of each distinct token that took the battery. A repeat is the same test, not another."""
+
+    def firsts(tests: Column) -> Column:
+        return F.filter(tests, lambda test, at: ~test["value"].eqNullSafe(F.get(tests, at - 1)["value"]))
+
+    def outcome(token: Column) -> Column:
+        return F.struct(*(token[name].alias(name) for name in ("value", "p_key", "p_made")))
+
+    return let(F.sort_array(F.transform(F.filter(tested, lambda token: token["p_key"].isNotNull()), outcome)), firsts)
+
+
+def discoveries(tested: Column, false_discovery_rate: float, family: Column | None = None) -> Column:
+    """The keys among an array of tested tokens, by the Benjamini-Hochberg procedure over ``family`` (default: all)."""
 
     def chance(token: Column) -> Column:
         return F.when(token["p_key"] >= _LEAST_CHANCE_AS_KEY, token["p_made"]).otherwise(1.0)
 
-    ranked = F.sort_array(F.transform(tested, chance))
-    passing = F.filter(ranked, lambda p, place: p * F.size(tested) <= (place + 1) * false_discovery_rate)
-    return let(F.array_max(passing), lambda cutoff: F.filter(tested, lambda token: chance(token) <= cutoff))
+    def last_passing(ranked: Column) -> Column:
+        return F.array_max(F.filter(ranked, lambda p, place: p * F.size(ranked) <= (place + 1) * false_discovery_rate))
+
+    ranked = F.sort_array(F.transform(tested if family is None else family, chance))
+    return let(let(ranked, last_passing), lambda cutoff: F.filter(tested, lambda token: chance(token) <= cutoff))
 
 
 def _with_fields(token: Column, **fields: Column) -> Column:

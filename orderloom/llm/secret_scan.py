@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import blocks_of, let, located_matches
-from orderloom.llm.randomness import discoveries, with_battery
+from orderloom.llm.randomness import discoveries, distinct_tests, with_battery
 from orderloom.llm.tasks import texts_of, whole_text
 from orderloom.operators.reuse import evaluate_once
 
@@ -74,7 +74,8 @@ def _with_spans(rows: DataFrame, false_discovery_rate: float) -> DataFrame:
         whole_matches("hex", located_matches(text, _HEX_KEY)),
     )
     tested = with_battery(rows.withColumns({"known": by_pattern, "tokens": _candidates(text)}), "tokens")
-    keys = whole_matches("random", discoveries(F.col("tokens"), false_discovery_rate))
+    tokens = F.col("tokens")
+    keys = whole_matches("random", discoveries(tokens, false_discovery_rate, distinct_tests(tokens)))
     known_keys = F.transform("known", lambda span: span.withField("kind", F.lit(KINDS.index("random"))))
     spans = F.transform(F.sort_array(F.concat("known", _without(keys, known_keys))), named)
     return evaluate_once(tested.select(*rows.columns, spans.alias("spans")), "spans")

@@ -103,6 +103,16 @@ def test_made_tokens_are_left_alone_and_prefixed_or_long_keys_are_not(spark):
     assert [texts[at] for at in range(2, len(texts)) if any(span.kind == "random" for span in result[at].spans)] == []
 
 
+def test_repeated_identifiers_and_untested_paths_hide_no_key(spark):
+    paths = [f"docs/user-guide/chapter_{number}/index" for number in range(100)]
+    few, many = " ".join(MADE_TOKENS[:4]), " ".join(MADE_TOKENS[:4] * 25 + paths)
+    keys = random_keys(20, count=5)
+    result = by_id(scan_secrets(documents(spark, [f"{key} {key} {rest}" for rest in (few, many) for key in keys])))
+    spans = [result[doc_id].spans for doc_id in range(2 * len(keys))]
+    assert spans[: len(keys)] == spans[len(keys) :]
+    assert [("random", 0, 20), ("random", 21, 41)] in spans
+
+
 def test_discoveries_step_up(spark):
     families = [[0.04], [0.04, 0.9], [0.04, 0.03], [0.001, 0.04, 0.9], []]
     rows = [[[{"p_key": 0.5, "p_made": chance} for chance in family]] for family in families]
