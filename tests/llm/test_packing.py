@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderloom.llm import packing
+from orderloom.llm import neighbours, packing
 from orderloom.llm.bm25 import TERM_SLOTS, CorpusStatistics, Postings, ShardIndex
 from orderloom.llm.packing import join_pieces, pack_by_retrieval
 from orderloom.llm.plans import END_ID
@@ -87,6 +87,24 @@ def test_a_seed_finds_its_best_unused_neighbours_in_all_shards(spark, tokenizer_
     assert not unused
 
 
+def test_a_search_gets_the_indexes_in_small_batches(spark, tokenizer_path, configure, monkeypatch):
+    docs = documents(spark, on_topics(300))
+    expected = sorted(pack_by_retrieval(docs, tokenizer_path, END_ID, shard_bytes=30_000).collect())
+    map_tasks = neighbours.map_tasks
+
+    def small(batch):
+        if batch.nbytes > 2000:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_small_batches(rows, task, schema):
+        return map_tasks(rows, lambda batches: task(map(small, batches)), schema)
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(neighbours, "map_tasks", map_small_batches)
+    assert sorted(pack_by_retrieval(docs, tokenizer_path, END_ID, shard_bytes=30_000).collect()) == expected
+
+
 def test_the_result_ignores_how_the_input_is_split(spark, many_partitions, tokenizer_path):
     docs = documents(spark, on_topics(100))
     one, other = (pack_by_retrieval(docs.repartition(n), tokenizer_path, END_ID, 256, shard_bytes=5000) for n in (1, 7))
