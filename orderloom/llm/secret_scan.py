@@ -31,7 +31,7 @@ _WORD_OR_NUMBER = "^(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)$"
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Each row's ``doc_id`` and its ``spans``: structs of ``kind``, ``start`` and exclusive ``end`` in code points.
 
-    - ``assign``: a value of six or more characters given to a password, secret, token or API key;
+    - ``assign``: a password, secret, token or API key, from that word to the end of a value of six or more characters;
     - ``access``: ``AKIA`` and sixteen or more capitals or digits;
     - ``hex``: twenty-four or more lower-case hexadecimal digits;
     - ``random``: any other token of twenty or more characters that the tests take for a key.
@@ -39,7 +39,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     Spans may overlap, and are ordered by start and then as listed. A null or empty text has none. Rows with
     a null or repeated id are scanned like any other, and no rows give no rows.
     """
-    return _with_spans(texts_of(docs), false_discovery_rate).select("doc_id", "spans")
+    return _with_spans(texts_of(docs), false_discovery_rate, with_names=True).select("doc_id", "spans")
 
 
 def redact_secrets(
@@ -47,20 +47,24 @@ def redact_secrets(
 ) -> DataFrame:
     """Put ``placeholder`` for each secret in ``text``, once for spans that overlap or touch.
 
-    All rows and columns stay, and a text without secrets stays as it is, even if null.
+    An assignment loses only its value. All rows and columns stay, and a text without secrets stays as it is,
+    even if null.
     """
-    scanned = _with_spans(docs.select(F.struct("*").alias("row"), whole_text()), false_discovery_rate)
+    scanned = _with_spans(docs.select(F.struct("*").alias("row"), whole_text()), false_discovery_rate, with_names=False)
     redacted = F.array_join(_between(F.col("text"), F.col("spans")), placeholder)
     text = F.when(F.size("spans") > 0, redacted).otherwise(F.col("row.text"))
     return scanned.select(F.inline(F.array(F.col("row").withField("text", text))))
 
 
-def _with_spans(rows: DataFrame, false_discovery_rate: float) -> DataFrame:
+def _with_spans(rows: DataFrame, false_discovery_rate: float, with_names: bool) -> DataFrame:
+    """Add ``spans``. That of an assignment starts at its name if ``with_names``, and otherwise at its value."""
+
     def whole_matches(kind: str, matches: Column) -> Column:
         return F.transform(matches, lambda match: _span(kind, match["end"], F.length(match["value"])))
 
     def assigned(match: Column) -> Column:
-        return _span("assign", match["end"], F.length(F.regexp_extract(match["value"], _ASSIGNMENT, 2)))
+        span = _span("assign", match["end"], F.length(F.regexp_extract(match["value"], _ASSIGNMENT, 2)))
+        return span.withField("start", match["end"] - F.length(match["value"])) if with_names else span
 
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["kind"]]
@@ -69,20 +73,21 @@ def _with_spans(rows: DataFrame, false_discovery_rate: float) -> DataFrame:
     text = F.col("text")
     values = F.transform(located_matches(text, _ASSIGNMENT), assigned)
     by_pattern = F.concat(
-        F.filter(values, lambda span: span["end"] - span["start"] >= _SHORTEST_VALUE),
+        F.filter(values, lambda span: span["value_length"] >= _SHORTEST_VALUE),
         whole_matches("access", located_matches(text, _ACCESS_KEY)),
         whole_matches("hex", located_matches(text, _HEX_KEY)),
     )
     tested = with_battery(rows.withColumns({"known": by_pattern, "tokens": _candidates(text)}), "tokens")
     tokens = F.col("tokens")
     keys = whole_matches("random", discoveries(tokens, false_discovery_rate, distinct_tests(tokens)))
-    known_keys = F.transform("known", lambda span: span.withField("kind", F.lit(KINDS.index("random"))))
+    known_keys = F.transform("known", lambda span: _span("random", span["end"], span["value_length"]))
     spans = F.transform(F.sort_array(F.concat("known", _without(keys, known_keys))), named)
     return evaluate_once(tested.select(*rows.columns, spans.alias("spans")), "spans")
 
 
 def _span(kind: str, end: Column, length: Column) -> Column:
-    return F.struct((end - length).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
+    fields = {"start": end - length, "kind": F.lit(KINDS.index(kind)), "end": end, "value_length": length}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _without(values: Column, unwanted: Column) -> Column:

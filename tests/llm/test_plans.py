@@ -55,7 +55,7 @@ def test_findings_are_listed_by_start_and_kind(spark, tmp_path):
     # Both keys are made up for the test.
     text = "q7Zk2LmX9vTb4RwY8cHn3JdP6sGf1AeU token=9f86d081884c7d659a2feaa0c55ad015"
     store_table(documents(spark, [text]), str(tmp_path), "documents.parquet")
-    base = "assign:39:71,hex:39:71"
+    base = "assign:33:71,hex:39:71"
     expected = (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"random:0:32,{base}")
     assert plans.secret_findings(spark, str(tmp_path)).collect() == [expected]
 

@@ -41,7 +41,7 @@ MADE_TOKENS = [
 
 
 def by_pattern(text):
-    spans = [(*match.span(2), 0) for match in re.finditer(ASSIGNMENT, text) if len(match[2]) >= 6]
+    spans = [(*match.span(), 0) for match in re.finditer(ASSIGNMENT, text) if len(match[2]) >= 6]
     spans += [(*match.span(), 1) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [(*match.span(), 2) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return [(("assign", "access", "hex")[kind], start, end) for start, end, kind in sorted(spans, key=lambda s: s[::2])]
@@ -64,6 +64,11 @@ def test_patterns_match_python(spark, sample_texts):
         assert result[doc_id].spans == by_pattern(text or "")
 
 
+def test_an_assignment_starts_at_its_name_and_needs_a_long_value(spark):
+    (row,) = scan_secrets(documents(spark, [f"😀 Token: 'abcdef' password=short secret={KEY}"])).collect()
+    assert row.spans == [("assign", 2, 16), ("assign", 33, 80)]
+
+
 def test_the_statistics_of_one_key(spark):
     (found,) = battery_of(spark, [HEX])
     values = np.array([int(symbol, 16) for symbol in HEX])
