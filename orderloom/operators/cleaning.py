@@ -1,7 +1,7 @@
 """The cleaner: validate orders, count repeats once and add revenue.
 
 Two orders are repeats if they are equal in all 14 order columns. Grouping by these values is the one
-big shuffle of most jobs. Copies are merged before it, so an order sent a billion times is no hot key.
+big shuffle of most jobs. Each task merges its own copies first, so an order sent a billion times is no hot key.
 """
 
 import logging
@@ -16,6 +16,7 @@ from orderloom.functions.money import revenue
 from orderloom.operators.joins import mark_possible_repeats
 from orderloom.operators.parsing import parse_lines
 from orderloom.operators.reuse import evaluate_once
+from orderloom.operators.skew import spread
 from orderloom.operators.validation import is_valid
 from orderloom.schema import CLEAN_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
 from orderloom.sources.tables import store_table
@@ -78,6 +79,12 @@ def clean_orders(
     return select_priced(distinct, columns)
 
 
+def clean_records(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """`clean_orders` of a stored table, in tasks that don't grow with it. Its transaction ids are read twice."""
+    # Rows without an id are invalid, and would look like one hot transaction.
+    return clean_orders(spread(records.where("transaction_id <> ''"), ["transaction_id"]), columns)
+
+
 def mark_shared_ids(records: DataFrame) -> DataFrame:
     """Add ``shares_id``, which is false only if no other row, valid or not, has the same transaction id.
 

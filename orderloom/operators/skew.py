@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task.
+"""Finding the keys that hold too many rows for one task, and dealing rows to tasks of bounded size.
 
 The search only decides how work is spread. No result depends on which keys it finds.
 """
@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.sources.tables import small_table
@@ -19,6 +19,9 @@ _PIECES_PER_PARTITION = 4
 # The sample is just large enough to see the smallest hot key this often.
 _SIGHTINGS = 50
 
+# Grouping or sorting this many whole orders takes about 100 MB.
+ROWS_PER_TASK = 300_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -49,3 +52,31 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], row_count: int | None
     piece_size = max(MIN_HOT_ROWS * fraction, commonest.pop(None, 0) / most_pieces)
     pieces = [(key, math.ceil(count / piece_size)) for key, count in commonest.items() if count > piece_size]
     return HotKeys(columns, small_table(spark, "_hot_key bigint, _pieces int", pieces)) if pieces else None
+
+
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` to tasks of bounded size, ahead of a grouping by ``key`` and perhaps further columns.
+
+    Spark groups each input split in memory before it shuffles, and one compressed split can hold millions of
+    groups. Dealt by ``key``, the rows need no other shuffle. If one key would overfill a task, its rows from
+    different splits are kept apart instead, and the grouping merges them before a shuffle of its own.
+
+    This reads the key once, to estimate the number of rows from a sample. Few rows are left as they are.
+    """
+    fraction = min(1.0, _SIGHTINGS / ROWS_PER_TASK)
+    counts = rows.select(F.xxhash64(*key).alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    row_count, commonest = ((seen or 0) / fraction for seen in counts.agg(F.sum("count"), F.max("count")).first())
+    return in_tasks(rows, [*key, F.spark_partition_id()] if commonest > ROWS_PER_TASK else key, row_count)
+
+
+def in_tasks(rows: DataFrame, key: Sequence[Column | str], row_count: float) -> DataFrame:
+    """Deal ``rows`` by a ``key`` that is never hot to as many tasks as ``row_count`` needs, unless one would do."""
+    if fits_one_task(row_count):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(row_count / ROWS_PER_TASK), cores), *key)
+
+
+def fits_one_task(row_count: float) -> bool:
+    """True if one task can group or sort so many rows."""
+    return row_count <= ROWS_PER_TASK

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.cleaning import clean_orders, dated, valid_orders
+from orderloom.operators.cleaning import clean_records, dated, valid_orders
 from orderloom.sources.raw_files import read_lines, restore_files
 from orderloom.sources.tables import read_table
 
 
 def load_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """These columns of the clean orders."""
-    return clean_orders(read_table(spark, data_dir, "order_records"), columns)
+    return clean_records(read_table(spark, data_dir, "order_records"), columns)
 
 
 def load_dated_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.money import totals_as_double
-from orderloom.operators.cleaning import clean_orders
+from orderloom.operators.cleaning import clean_records
 from orderloom.operators.parsing import parse_lines
 from orderloom.plans.inputs import load_orders
 from orderloom.quality import lines, records, repair
@@ -26,7 +26,7 @@ def clean_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An order that came several times keeps its lowest ``record_id`` and its earliest ``received_at``.
     """
-    return clean_orders(read_table(spark, data_dir, "order_records"))
+    return clean_records(read_table(spark, data_dir, "order_records"))
 
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
