@@ -12,23 +12,32 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_label, month_number, month_prefix
 from orderloom.functions.money import ratio, rounded_ratio, share, total
 from orderloom.operators.reuse import shuffle_once
+from orderloom.operators.skew import in_tasks
 from orderloom.schema import COMPLETED_STATUSES, LOST_STATUSES
 
 CUBE_DIMENSIONS = ("year_month", "category", "state", "payment_method")
 
+# The 16 copies of a customer's cell take the memory of about this many whole orders.
+_VISIT_WEIGHT = 4
 
-def revenue_cube(orders: DataFrame) -> DataFrame:
+
+def revenue_cube(orders: DataFrame, order_count: int | None = None) -> DataFrame:
     """The headline figures for every subset of month, category, state and payment method.
 
     Sums are rolled up from the finest cells. Distinct customers don't add up, and a plain ``cube``
     would shuffle 16 copies of every order to count them. Instead each customer's distinct cells
     are brought to one partition first, where the 16 copies merge without another shuffle.
+
+    The number of tasks follows ``order_count``, for which an upper bound will do. By default the orders are counted.
     """
+    order_count = orders.count() if order_count is None else order_count
     facts = shuffle_once(orders).withColumn("year_month", month_prefix())
     cells = facts.groupBy(*CUBE_DIMENSIONS).agg(
         F.count("*").alias("orders"), F.sum("quantity").alias("quantity"), total("revenue").alias("revenue")
     )
-    visits = facts.select("customer_id", *CUBE_DIMENSIONS).distinct().repartition("customer_id")
+    visit = ["customer_id", *CUBE_DIMENSIONS]
+    visits = in_tasks(facts.select(*visit), visit, order_count).distinct().repartition("customer_id")
+    visits = in_tasks(visits, ["customer_id"], order_count * _VISIT_WEIGHT)
     customers = _in_every_subset(visits).distinct().groupBy(*CUBE_DIMENSIONS).agg(F.count("*").alias("customers"))
     return _in_every_subset(cells).unionByName(customers, allowMissingColumns=True).groupBy(*CUBE_DIMENSIONS).agg(
         F.sum("orders").alias("transaction_count"),

@@ -21,7 +21,7 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dimensions = ("date", "category", "state", "payment_method")
     orders = load_orders(spark, data_dir, *dimensions, "customer_id", "quantity", "revenue")
-    return totals_as_double(sales.revenue_cube(orders))
+    return totals_as_double(sales.revenue_cube(orders, read_table(spark, data_dir, "order_records").count()))
 
 
 def monthly_metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,3 +69,9 @@ def test_a_hot_key_is_shared_among_tasks(spark):
     rows = skew.spread(spark.range(0, ORDERS, 1, 12).selectExpr("greatest(id, 590) AS key"), ["key"])
     assert max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()) < ORDERS / 2
     assert dict(rows.groupBy("key").count().collect()) == {590: 591} | dict.fromkeys(range(591, ORDERS), 1)
+
+
+def test_the_cube_takes_more_tasks_for_the_copies_of_each_visit(run_plan, shop_dir):
+    rows, tasks = run_plan("revenue_cube")
+    assert max(tasks) >= 4 * ORDERS / ROWS_PER_TASK
+    assert_same_rows(rows, stated("revenue_cube", shop_dir))
