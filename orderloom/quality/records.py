@@ -11,6 +11,7 @@ from orderloom.functions.numbers import is_finite
 from orderloom.operators.cleaning import clean_orders, mark_shared_ids, stage_counts, tally, valid_orders
 from orderloom.operators.joins import join_lookup
 from orderloom.operators.quantiles import medians
+from orderloom.operators.skew import spread
 from orderloom.operators.validation import order_faults
 from orderloom.schema import CLEAN_COLUMNS, ORDER_COLUMNS, ORDER_TYPES
 from orderloom.sources.tables import small_table
@@ -19,7 +20,13 @@ from orderloom.workspace import materialize
 
 def feed_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that each cleaning stage keeps and drops, for each named feed of records or parsed lines."""
-    counts = (tally(rows).agg(F.lit(name).alias("feed"), *stage_counts()) for name, rows in feeds.items())
+
+    def tallied(rows: DataFrame) -> DataFrame:
+        # Copies of an order share a lot. Rows without a transaction id are only counted, so any lot will do.
+        lot = F.when(F.col("transaction_id") != "", F.hash("transaction_id")).otherwise(F.hash(*rows.columns))
+        return tally(spread(rows.withColumn("_lot", lot), ["_lot"]), by=["_lot"])
+
+    counts = (tallied(rows).agg(F.lit(name).alias("feed"), *stage_counts()) for name, rows in feeds.items())
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -14,6 +14,7 @@ ORDERS, ROWS_PER_TASK = 600, 50
 
 PLANS_THAT_CLEAN = [
     "clean_order_records",
+    "quality_counts",
 ]
 
 
