@@ -16,6 +16,7 @@ PLANS_THAT_CLEAN = [
     "clean_order_records",
     "quality_counts",
     "customer_running_spend",
+    "dirty_data_injection",
 ]
 
 
