@@ -18,6 +18,7 @@ PLANS_THAT_CLEAN = [
     "customer_running_spend",
     "dirty_data_injection",
     "payment_value_pages",
+    "weighted_order_sample",
 ]
 
 
