@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.session import STATE_STORE_SETTINGS
 from orderloom.sources import filesystem
 from orderloom.streaming.job import StreamJob
+from orderloom.workspace import materialize
 
 _ROWS_PER_STATE_PARTITION = 1_000_000
 
@@ -62,12 +63,22 @@ def _queue_new_rows(rows: DataFrame, order: str, deliveries: int, inbox: str) ->
     earlier = _queues(spark, inbox)
     if earlier:
         known = spark.read.schema(rows.schema).parquet(*earlier, f"{inbox}/landed", recursiveFileLookup=True)
-        rows = rows.exceptAll(known)
+        rows = materialize(rows.exceptAll(known))
     queue = f"{inbox}/queue-{len(earlier)}"
-    _cut(rows, order, deliveries).write.parquet(queue, "overwrite", partitionBy="delivery")
+    _write_deliveries(_cut(rows, order, deliveries), queue)
     filesystem.mark_complete(spark, queue)
 
 
+def _write_deliveries(rows: DataFrame, queue: str) -> None:
+    """Replace what a stopped run left in ``queue``. One partitioned write would sort each input split in memory."""
+    unmarked = rows.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(queue, "overwrite", partitionBy="delivery")
+    for (delivery,) in rows.select("delivery").distinct().collect():
+        rows.where(F.col("delivery") == delivery).drop("delivery").write.parquet(
+            f"{queue}/delivery={delivery}", "overwrite"
+        )
+
+
 def _cut(rows: DataFrame, order: str, deliveries: int) -> DataFrame:
     """Add ``delivery``, from 0, by quantiles of ``order``; equal values share a delivery."""
     fractions = [number / deliveries for number in range(deliveries)]

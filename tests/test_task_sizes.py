@@ -3,10 +3,11 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderloom.operators import skew
-from orderloom.plans import sql
+from orderloom.plans import sql, streams
 from orderloom.plans.registry import all_plans
 from tests.helpers import archived, assert_same_rows, line, record, stated, update, write_tables
 
@@ -80,3 +81,18 @@ def test_the_cube_takes_more_tasks_for_the_copies_of_each_visit(run_plan, shop_d
     rows, tasks = run_plan("revenue_cube")
     assert max(tasks) >= 4 * ORDERS / ROWS_PER_TASK
     assert_same_rows(rows, stated("revenue_cube", shop_dir))
+
+
+def test_deliveries_are_written_one_by_one_and_a_stop_between_them_loses_none(spark, shop_dir, tmp_path, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def stopping(writer, path, *options, **named):
+        write(writer, path, *options, **named)
+        if "delivery=" in path:
+            raise InterruptedError(path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", stopping)
+        streams.stream_quality_monitor(spark, shop_dir, str(tmp_path))
+    resumed = streams.stream_quality_monitor(spark, shop_dir, str(tmp_path))
+    assert_same_rows(resumed.toArrow(), stated("stream_quality_monitor", shop_dir))
