@@ -20,6 +20,7 @@ PLANS_THAT_CLEAN = [
     "dirty_data_injection",
     "payment_value_pages",
     "weighted_order_sample",
+    "approx_heavy_hitters",
 ]
 
 
