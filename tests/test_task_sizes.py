@@ -21,6 +21,7 @@ PLANS_THAT_CLEAN = [
     "payment_value_pages",
     "weighted_order_sample",
     "approx_heavy_hitters",
+    "approx_order_value_quantiles",
 ]
 
 
