@@ -22,6 +22,7 @@ PLANS_THAT_CLEAN = [
     "weighted_order_sample",
     "approx_heavy_hitters",
     "approx_order_value_quantiles",
+    "approx_unique_customers",
 ]
 
 
