@@ -23,6 +23,7 @@ PLANS_THAT_CLEAN = [
     "approx_heavy_hitters",
     "approx_order_value_quantiles",
     "approx_unique_customers",
+    "discount_response",
 ]
 
 
