@@ -88,7 +88,10 @@ def test_the_cube_takes_more_tasks_for_the_copies_of_each_visit(run_plan, shop_d
     assert_same_rows(rows, stated("revenue_cube", shop_dir))
 
 
-def test_deliveries_are_written_one_by_one_and_a_stop_between_them_loses_none(spark, shop_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("plan", [streams.stream_quality_monitor, streams.stream_customer_totals])
+def test_deliveries_are_written_one_by_one_and_a_stop_between_them_loses_none(
+    spark, shop_dir, tmp_path, monkeypatch, plan
+):
     write = DataFrameWriter.parquet
 
     def stopping(writer, path, *options, **named):
@@ -98,6 +101,6 @@ def test_deliveries_are_written_one_by_one_and_a_stop_between_them_loses_none(sp
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DataFrameWriter, "parquet", stopping)
-        streams.stream_quality_monitor(spark, shop_dir, str(tmp_path))
-    resumed = streams.stream_quality_monitor(spark, shop_dir, str(tmp_path))
-    assert_same_rows(resumed.toArrow(), stated("stream_quality_monitor", shop_dir))
+        plan(spark, shop_dir, str(tmp_path))
+    resumed = plan(spark, shop_dir, str(tmp_path))
+    assert_same_rows(resumed.toArrow(), stated(plan.__name__, shop_dir))
