@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import Lookup
+from orderloom.operators.skew import fits_one_task, in_tasks
 from orderloom.sources import filesystem
 from orderloom.sources.tables import small_table
 
@@ -161,6 +162,10 @@ class KeyedTable(VersionedTable):
         if len(versions) < 2:
             return bottom
         changes = self._scan(versions[1:])
+        # The keys of a few changes are broadcast. With more, the join sorts both sides.
+        if not fits_one_task(changed := changes.count()):
+            row_count = bottom.count() + changed
+            bottom, changes = (in_tasks(rows, self.key, row_count) for rows in (bottom, changes))
         return self._newest(changes, len(versions) - 1).unionByName(bottom.join(changes, self.key, "left_anti"))
 
     def _due_for_merging(self, live: list[int]) -> list[int]:

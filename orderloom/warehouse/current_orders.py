@@ -17,6 +17,7 @@ from orderloom.operators.cleaning import mark_shared_ids, valid_orders
 from orderloom.operators.joins import join_lookup
 from orderloom.operators.periods import periods
 from orderloom.operators.reuse import shuffle_once
+from orderloom.operators.skew import in_tasks
 from orderloom.operators.validation import is_valid
 from orderloom.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMNS
 from orderloom.sources.versioned import KeyedTable
@@ -77,7 +78,9 @@ def update_changes(updates: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -
 
 def merge_records(table: KeyedTable, records: DataFrame, version: int) -> None:
     """Commit, as ``version``, the bases that outrank what the table holds."""
-    table.upsert(_priced(_outranking(record_changes(records), table.live_rows(records))), version)
+    bases = _outranking(record_changes(records), table.live_rows(records))
+    # A commit sorts each partition, and most bases still lie in the splits that they were read in.
+    table.upsert(_priced(in_tasks(bases, table.key, records.count())), version)
 
 
 def merge_updates(table: KeyedTable, updates: DataFrame, version: int) -> None:

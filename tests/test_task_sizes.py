@@ -2,6 +2,7 @@
 
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -104,3 +105,12 @@ def test_deliveries_are_written_one_by_one_and_a_stop_between_them_loses_none(
         plan(spark, shop_dir, str(tmp_path))
     resumed = plan(spark, shop_dir, str(tmp_path))
     assert_same_rows(resumed.toArrow(), stated(plan.__name__, shop_dir))
+
+
+@pytest.mark.parametrize("name", ["order_upsert"])
+def test_the_order_table_is_sorted_and_read_in_tasks_of_bounded_size(spark, shop_dir, tmp_path, no_broadcasts, name):
+    result = all_plans()[name](spark, shop_dir, str(tmp_path))
+    files = tmp_path.glob("current_orders/*-full-*/*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in files) < 2 * ROWS_PER_TASK
+    assert result.rdd.getNumPartitions() >= ORDERS / ROWS_PER_TASK
+    assert_same_rows(result.toArrow(), stated(name, shop_dir))
