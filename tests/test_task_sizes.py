@@ -107,7 +107,7 @@ def test_deliveries_are_written_one_by_one_and_a_stop_between_them_loses_none(
     assert_same_rows(resumed.toArrow(), stated(plan.__name__, shop_dir))
 
 
-@pytest.mark.parametrize("name", ["order_upsert"])
+@pytest.mark.parametrize("name", ["order_upsert", "stream_order_upsert"])
 def test_the_order_table_is_sorted_and_read_in_tasks_of_bounded_size(spark, shop_dir, tmp_path, no_broadcasts, name):
     result = all_plans()[name](spark, shop_dir, str(tmp_path))
     files = tmp_path.glob("current_orders/*-full-*/*.parquet")
