@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import order_day
-from orderloom.operators.joins import join_lookup
+from orderloom.operators.joins import Lookup
 from orderloom.operators.ordering import with_position
 from orderloom.sources.tables import store_table
 from orderloom.workspace import run_together, scratch_folder
@@ -29,8 +29,12 @@ def load_mart(orders: DataFrame, folder: str) -> DataFrame:
     with scratch_folder(spark, "mart") as scratch:
         facts = store_table(orders, scratch, "orders")
         members = run_together(spark, *(partial(_store_dimension, facts, folder, name) for name in DIMENSIONS))
-        for table, values in zip(members, DIMENSIONS.values(), strict=True):
-            facts = join_lookup(facts, table, values, "left").drop(*values)
+        lookups = zip(map(Lookup.of, members), DIMENSIONS.values(), strict=True)
+        # Small dimensions go first, so that a shuffle for a large one moves their keys and not their texts.
+        for lookup, values in sorted(lookups, key=lambda pair: pair[0].size_in_bytes):
+            facts = lookup.join_to(facts, values, "left").drop(*values)
+        keys = [table.columns[0] for table in members]
+        facts = facts.select(*facts.drop(*keys).columns, *keys)
         stored = store_table(facts.withColumn("order_day", order_day()), folder, FACT_TABLE)
     run_together(spark, *(partial(check_keys, stored, table) for table in members))
     return stored

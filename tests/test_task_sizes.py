@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from orderloom.operators import skew
+from orderloom.operators import joins, skew
 from orderloom.plans import sql, streams
 from orderloom.plans.registry import all_plans
 from tests.helpers import archived, assert_same_rows, line, record, stated, update, write_tables
@@ -114,3 +114,17 @@ def test_the_order_table_is_sorted_and_read_in_tasks_of_bounded_size(spark, shop
     assert max(pq.read_metadata(path).num_rows for path in files) < 2 * ROWS_PER_TASK
     assert result.rdd.getNumPartitions() >= ORDERS / ROWS_PER_TASK
     assert_same_rows(result.toArrow(), stated(name, shop_dir))
+
+
+def test_the_largest_dimension_is_joined_to_facts_without_the_others_texts(spark, shop_dir, tmp_path, monkeypatch):
+    join_to, carried = joins.Lookup.join_to, {}
+
+    def noting_columns(lookup, rows, on, how):
+        carried[on[0]] = set(rows.columns)
+        return join_to(lookup, rows, on, how)
+
+    monkeypatch.setattr(joins.Lookup, "join_to", noting_columns)
+    result = all_plans()["sales_mart_load"](spark, shop_dir, str(tmp_path))
+    assert not carried["customer_id"] & {"product_id", "product_name", "category", "city", "state"}
+    assert pq.read_table(tmp_path / "order_facts").column_names[-4:-1] == ["customer_key", "product_key", "place_key"]
+    assert_same_rows(result.toArrow(), stated("sales_mart_load", shop_dir))
