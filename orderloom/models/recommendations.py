@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.models.training import store_with_age
 from orderloom.operators.joins import Lookup
 from orderloom.operators.ordering import in_order
+from orderloom.operators.skew import in_tasks, spread
 
 # How many purchases the shop's own mix of categories weighs in a customer's taste.
 _PRIOR_PURCHASES = 2
@@ -25,7 +26,8 @@ _WHOLE_SHOP = ""
 
 def recommend(orders: DataFrame, n: int = 5, held_out_days: int = 90) -> DataFrame:
     """The ``n`` best unbought products of each customer, learned without the last ``held_out_days``."""
-    first_purchases = orders.groupBy("customer_id", "product_id", "category").agg(
+    purchase = ["customer_id", "product_id", "category"]
+    first_purchases = spread(orders, purchase).groupBy(*purchase).agg(
         F.min("order_day").alias("order_day"), F.max("order_day").alias("last_day")
     )
     purchases = store_with_age(first_purchases, latest="last_day").where(F.col("age") >= held_out_days)
@@ -33,7 +35,9 @@ def recommend(orders: DataFrame, n: int = 5, held_out_days: int = 90) -> DataFra
     all_buyers = shelves.table.agg(F.max("shelf_buyers")).first()[0] or 1
 
     # A customer has a row per product, however many orders. One shuffle serves all further steps.
-    bought = shelves.join_to(purchases.select("customer_id", "product_id").repartition("customer_id"), ["product_id"])
+    # Each row may lead to ``n`` candidates, which decide the number of tasks.
+    shelved = shelves.join_to(purchases.select("customer_id", "product_id"), ["product_id"]).repartition("customer_id")
+    bought = in_tasks(shelved, ["customer_id"], purchases.count() * n)
     tastes = bought.groupBy("customer_id", "shelf").agg(F.collect_set("place").alias("places"))
     candidates = tastes.selectExpr(
         "customer_id",

@@ -54,8 +54,8 @@ def run_plan(spark, shop_dir):
     """Run a plan, and give its rows and the number of tasks in each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
 
-    def run(name):
-        rows, tracker = all_plans()[name](spark, shop_dir).toArrow(), context.statusTracker()
+    def run(name, **options):
+        rows, tracker = all_plans()[name](spark, shop_dir, **options).toArrow(), context.statusTracker()
         stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
         return rows, [stage.numTasks for stage in map(tracker.getStageInfo, sorted(stages)) if stage]
 
@@ -128,3 +128,10 @@ def test_the_largest_dimension_is_joined_to_facts_without_the_others_texts(spark
     assert not carried["customer_id"] & {"product_id", "product_name", "category", "city", "state"}
     assert pq.read_table(tmp_path / "order_facts").column_names[-4:-1] == ["customer_key", "product_key", "place_key"]
     assert_same_rows(result.toArrow(), stated("sales_mart_load", shop_dir))
+
+
+def test_recommendations_take_more_tasks_for_their_candidates(run_plan, spark, shop_dir, monkeypatch):
+    rows, tasks = run_plan("product_recommendations", held_out_days=0)
+    assert max(tasks) >= 5 * ORDERS / ROWS_PER_TASK and rows.num_rows == 5 * 149
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10 * ORDERS)
+    assert_same_rows(rows, all_plans()["product_recommendations"](spark, shop_dir, held_out_days=0).toArrow())
