@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 
 from orderloom.llm import neighbours, packing
-from orderloom.llm.bm25 import TERM_SLOTS, CorpusStatistics, Postings, ShardIndex
+from orderloom.llm.bm25 import TERM_SLOTS, CorpusStatistics, Postings, Queries, ShardIndex
 from orderloom.llm.packing import join_pieces, pack_by_retrieval
 from orderloom.llm.plans import END_ID
+from orderloom.llm.ragged import Ragged
 from tests.llm.corpus import documents, ids_in, prose
 
 
@@ -38,6 +39,22 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus():
     assert scores[1:] == pytest.approx(textbook_scores(corpus[0], corpus[1:20], corpus), rel=1e-5)
 
 
+@pytest.mark.parametrize("lists", [[[], [], []], [[1], [], [2]], [list(range(9000)), [], [5]]])
+def test_lists_of_any_length_are_joined_in_the_order_asked(lists):
+    joined = Ragged.of_lists(lists, np.int64).joiner()
+    for rows in ([], [1], [2, 0, 1, 0]):
+        assert joined(np.array(rows, int)).tolist() == [value for row in rows for value in lists[row]]
+
+
+def test_queries_that_share_a_product_score_as_they_do_alone():
+    texts, everything = pa.array([*on_topics(299), ""]), np.ones(300, bool)
+    postings = Postings.of(texts)
+    statistics = CorpusStatistics.of(np.bincount(postings.slots, minlength=TERM_SLOTS), 300, postings.doc_lengths.sum())
+    index = ShardIndex(texts, statistics)
+    together = np.concatenate(list(index.search([Queries(index.terms_of(everything))], everything)))
+    assert np.array_equal(together, [index.scores(query) for query in range(300)])
+
+
 def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, sample_texts, tokenizer_path, library_ids):
     texts = [*sample_texts, *["one very common text"] * 100]
     pieces = pack_by_retrieval(documents(spark, texts), tokenizer_path, END_ID, 512, shard_bytes=100_000).collect()
