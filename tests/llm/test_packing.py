@@ -1,8 +1,10 @@
 """BM25 scores and the packing that they guide."""
 
 import math
+import pickle
 import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,33 @@ def test_queries_that_share_a_product_score_as_they_do_alone():
     assert np.array_equal(together, [index.scores(query) for query in range(300)])
 
 
+def test_thin_shards_are_scored_together_and_give_the_same_hits(monkeypatch):
+    texts = [*on_topics(20), *[""] * 10, *on_topics(30)]
+    postings = Postings.of(pa.array(texts))
+    statistics = CorpusStatistics.of(np.bincount(postings.slots, minlength=TERM_SLOTS), 60, postings.doc_lengths.sum())
+    whole, among = ShardIndex(pa.array(texts), statistics), np.arange(60) % 3 > 0
+    numbers = {shard: range(10 * shard, 10 * shard + 10) for shard in (4, 3, 5, 0, 2, 1)}
+    stored = {-1: ([0, 1, 2], Queries(whole.terms_of(np.arange(60) < 3)))}
+    stored |= {shard: ShardIndex(pa.array(texts).take(list(docs)), statistics) for shard, docs in numbers.items()}
+    batch = pa.record_batch({"shard": list(stored), "chunk": list(map(pickle.dumps, stored.values()))})
+    add, widths = neighbours._BestHits.add, []
+
+    def noting_width(best, scores, docs):
+        widths.append(len(docs))
+        add(best, scores, docs)
+
+    def hits():
+        (found,) = neighbours._search([batch], numbers, SimpleNamespace(value=np.packbits(among)), 5)
+        return np.frombuffer(found["hits"][0], neighbours._HIT).tolist()
+
+    ranked = [sorted((-whole.scores(query)[doc], doc) for doc in np.flatnonzero(among))[:5] for query in range(3)]
+    expected = [(query, doc, -score) for query in range(3) for score, doc in ranked[query]]
+    monkeypatch.setattr(neighbours._BestHits, "add", noting_width)
+    assert hits() == expected and widths == [40]
+    monkeypatch.setattr(neighbours, "_WEIGHTS_AT_ONCE", 3000)
+    assert hits() == expected and widths[1:] == [13, 13, 14]
+
+
 def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, sample_texts, tokenizer_path, library_ids):
     texts = [*sample_texts, *["one very common text"] * 100]
     pieces = pack_by_retrieval(documents(spark, texts), tokenizer_path, END_ID, 512, shard_bytes=100_000).collect()
