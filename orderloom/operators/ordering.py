@@ -1,9 +1,9 @@
 """Row numbers, running sums and neighbours for groups of any size.
 
 A window sends each group to one task, and a window without groups sends everything there. That is
-fine for ordinary groups. Hot groups are range-partitioned into slices of similar size instead.
-Windows run inside each slice, and a small table carries counts, sums and neighbouring values
-across the borders.
+fine for ordinary groups, which are dealt to as many tasks as their rows need. Hot groups are
+range-partitioned into slices of similar size instead. Windows run inside each slice, and a small
+table carries counts, sums and neighbouring values across the borders.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import find_hot_keys
+from orderloom.operators.skew import find_hot_keys, in_tasks
 from orderloom.workspace import materialize, materialize_with
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
@@ -140,9 +140,9 @@ def in_order(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> OrderedRo
     stored, row_count = materialize_with(rows, F.count(F.lit(1)))
     hot_keys = find_hot_keys(stored, by, row_count)
     if hot_keys is None:
-        return OrderedRows([_WholeGroups(stored, by, order)])
+        return OrderedRows([_WholeGroups(in_tasks(stored, by, row_count), by, order)])
     ordinary, hot = (hot_keys.mark(stored).where(size).drop("_pieces") for size in ("_pieces = 1", "_pieces > 1"))
-    return OrderedRows([_WholeGroups(ordinary, by, order), sliced(hot)])
+    return OrderedRows([_WholeGroups(in_tasks(ordinary, by, row_count), by, order), sliced(hot)])
 
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:

@@ -72,6 +72,13 @@ def test_orders_are_cleaned_in_tasks_of_bounded_size(run_plan, shop_dir, name):
         assert_same_rows(rows, stated(name, shop_dir))
 
 
+@pytest.mark.parametrize("name", ["customer_running_spend"])
+def test_ordinary_groups_are_ordered_in_tasks_of_bounded_size(spark, shop_dir, name):
+    result = all_plans()[name](spark, shop_dir)
+    assert result.rdd.getNumPartitions() >= ORDERS / ROWS_PER_TASK
+    assert_same_rows(result.toArrow(), stated(name, shop_dir))
+
+
 def test_spread_rows_are_grouped_without_another_shuffle(spark, capsys):
     skew.spread(spark.range(ORDERS).selectExpr("id DIV 2 AS key", "id"), ["key"]).distinct().explain()
     assert capsys.readouterr().out.count("Exchange") == 1
