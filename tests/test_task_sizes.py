@@ -72,7 +72,7 @@ def test_orders_are_cleaned_in_tasks_of_bounded_size(run_plan, shop_dir, name):
         assert_same_rows(rows, stated(name, shop_dir))
 
 
-@pytest.mark.parametrize("name", ["customer_running_spend"])
+@pytest.mark.parametrize("name", ["customer_running_spend", "payment_value_pages"])
 def test_ordinary_groups_are_ordered_in_tasks_of_bounded_size(spark, shop_dir, name):
     result = all_plans()[name](spark, shop_dir)
     assert result.rdd.getNumPartitions() >= ORDERS / ROWS_PER_TASK
