@@ -134,6 +134,51 @@ def test_a_seed_finds_its_best_unused_neighbours_in_all_shards(spark, tokenizer_
     assert not unused
 
 
+def test_a_larger_corpus_has_its_indexes_read_no_more_often(spark, tokenizer_path, monkeypatch):
+    chunk_rows, reads = neighbours._chunk_rows, []
+
+    def counted(shards):
+        reads[-1] += 1
+        return chunk_rows(shards)
+
+    monkeypatch.setattr(neighbours, "_chunk_rows", counted)
+    monkeypatch.setattr(neighbours, "_TOKENS_PER_PASS", 20_000)
+    monkeypatch.setattr(packing, "_HITS_PER_SEARCH", 500)
+    monkeypatch.setattr(packing, "_LEAST_DEPTH", 10)
+    for count in (100, 500):
+        reads.append(0)
+        # Made-up texts that come in pairs, each of which fills one window.
+        texts = [" ".join(f"{doc // 2:03d}" for _ in range(3)) for doc in range(count)]
+        pieces = pack_by_retrieval(documents(spark, texts), tokenizer_path, END_ID, 20).collect()
+        assert sorted((piece.doc_id, piece.sequence_id) for piece in pieces) == [(n, n // 2) for n in range(count)]
+    assert reads[1] <= reads[0]
+
+
+def test_seeds_get_their_best_unused_neighbours_over_many_passes_and_pages(spark, tokenizer_path, monkeypatch):
+    pages, sizes = neighbours._pages, []
+
+    def noting_sizes(lists):
+        for page in pages(lists):
+            sizes.append(sum(map(len, page.values())))
+            yield page
+
+    monkeypatch.setattr(neighbours, "_pages", noting_sizes)
+    monkeypatch.setattr(neighbours, "_HITS_PER_PAGE", 400)
+    monkeypatch.setattr(neighbours, "_TOKENS_PER_PASS", 20_000)
+    monkeypatch.setattr(packing, "_HITS_PER_SEARCH", 4000)
+    texts = [*on_topics(60), ""]
+    pieces = pack_by_retrieval(documents(spark, texts), tokenizer_path, END_ID, 300, shard_bytes=1500).collect()
+    unused = set(range(len(texts)))
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            scores = textbook_scores(texts[piece.doc_id], texts, texts)
+        else:
+            assert piece.doc_id == min(unused, key=lambda doc_id: (-round(scores[doc_id], 9), doc_id))
+        if piece.start + piece.length == piece.doc_tokens:
+            unused.remove(piece.doc_id)
+    assert not unused and len(sizes) > 10 and max(sizes) <= 400
+
+
 def test_a_search_gets_the_indexes_in_small_batches(spark, tokenizer_path, configure, monkeypatch):
     docs = documents(spark, on_topics(300))
     expected = sorted(pack_by_retrieval(docs, tokenizer_path, END_ID, shard_bytes=30_000).collect())
