@@ -1,11 +1,13 @@
 """Backfilling a streaming job from stored tables."""
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import count, takewhile, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators import skew
 from orderloom.session import STATE_STORE_SETTINGS
 from orderloom.sources import filesystem
 from orderloom.streaming.job import StreamJob
@@ -23,7 +25,7 @@ def replay(job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: i
     job folder goes on where the first one stopped, and then delivers the rows that are new since.
     """
     spark = job.spark
-    session = _streaming_session(spark, sum(rows.count() for rows, _ in feeds))
+    session = _streaming_session(spark, sum(rows.count() for rows, _ in feeds), deliveries)
     inboxes = [f"{job.folder}/feed-{number}" for number in range(len(feeds))]
     streams = []
     for inbox, (rows, order) in zip(inboxes, feeds):
@@ -74,9 +76,8 @@ def _write_deliveries(rows: DataFrame, queue: str) -> None:
     unmarked = rows.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(queue, "overwrite", partitionBy="delivery")
     for (delivery,) in rows.select("delivery").distinct().collect():
-        rows.where(F.col("delivery") == delivery).drop("delivery").write.parquet(
-            f"{queue}/delivery={delivery}", "overwrite"
-        )
+        writer = rows.where(F.col("delivery") == delivery).drop("delivery").write
+        writer.option("maxRecordsPerFile", skew.ROWS_PER_TASK).parquet(f"{queue}/delivery={delivery}", "overwrite")
 
 
 def _cut(rows: DataFrame, order: str, deliveries: int) -> DataFrame:
@@ -88,13 +89,16 @@ def _cut(rows: DataFrame, order: str, deliveries: int) -> DataFrame:
     return rows.withColumn("delivery", sum(passed, F.lit(0)))
 
 
-def _streaming_session(spark: SparkSession, row_count: int) -> SparkSession:
+def _streaming_session(spark: SparkSession, row_count: int, deliveries: int) -> SparkSession:
     """A session with the caller's settings, and the disk-based state store unless they name another.
 
     Spark never merges a stream's partitions and opens a store for each, so a small history gets fewer.
+    It groups each input split of a batch in memory, so a large delivery is read in as many as its rows need.
     """
-    settings = {**STATE_STORE_SETTINGS, **spark.conf.getAll}
-    needed = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_STATE_PARTITION)
+    cores = spark.sparkContext.defaultParallelism
+    splits = max(cores, math.ceil(row_count / max(deliveries, 1) / skew.ROWS_PER_TASK))
+    settings = {**STATE_STORE_SETTINGS, "spark.sql.files.minPartitionNum": str(splits), **spark.conf.getAll}
+    needed = max(cores, row_count // _ROWS_PER_STATE_PARTITION)
     settings["spark.sql.shuffle.partitions"] = str(min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     session = spark.newSession()
     inherited = session.conf.getAll

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from orderloom.operators import joins, skew
 from orderloom.plans import sql, streams
 from orderloom.plans.registry import all_plans
+from orderloom.sources.tables import read_table
+from orderloom.sources.versioned import AppendTable
+from orderloom.streaming.job import StreamJob
+from orderloom.streaming.replay import replay
 from tests.helpers import archived, assert_same_rows, line, record, stated, update, write_tables
 
 ORDERS, ROWS_PER_TASK = 600, 50
@@ -114,6 +118,21 @@ def test_deliveries_are_written_one_by_one_and_a_stop_between_them_loses_none(
     assert_same_rows(resumed.toArrow(), stated(plan.__name__, shop_dir))
 
 
+def test_a_delivery_is_read_in_tasks_of_bounded_size(spark, tmp_path):
+    class RowsByTask(StreamJob):
+        table = AppendTable(spark, f"{tmp_path}/counts", "count bigint")
+
+        def changes(self, rows):
+            return rows.select(F.spark_partition_id().alias("task"))
+
+        def commit(self, batch, version):
+            self.table.append(batch.groupBy("task").count(), version)
+
+    counted = replay(RowsByTask(spark, str(tmp_path)), [(spark.range(0, 5 * ORDERS, 1, 1), "id")], deliveries=2)
+    counts = [count for (count,) in counted.collect()]
+    assert sum(counts) == 5 * ORDERS and max(counts) <= 2 * ROWS_PER_TASK
+
+
 @pytest.mark.parametrize("name", ["order_upsert", "stream_order_upsert"])
 def test_the_order_table_is_sorted_and_read_in_tasks_of_bounded_size(spark, shop_dir, tmp_path, no_broadcasts, name):
     result = all_plans()[name](spark, shop_dir, str(tmp_path))
