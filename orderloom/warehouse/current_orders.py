@@ -17,7 +17,7 @@ from orderloom.operators.cleaning import mark_shared_ids, valid_orders
 from orderloom.operators.joins import join_lookup
 from orderloom.operators.periods import periods
 from orderloom.operators.reuse import shuffle_once
-from orderloom.operators.skew import in_tasks
+from orderloom.operators.skew import in_tasks, spread
 from orderloom.operators.validation import is_valid
 from orderloom.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMNS
 from orderloom.sources.versioned import KeyedTable
@@ -86,7 +86,9 @@ def merge_records(table: KeyedTable, records: DataFrame, version: int) -> None:
 def merge_updates(table: KeyedTable, updates: DataFrame, version: int) -> None:
     """Commit, as ``version``, the usable updates that outrank what the table holds."""
     rivals = table.live_rows(updates).where("precedence.is_update")
-    table.upsert(_priced(_outranking(_highest(update_changes(updates)), rivals)), version)
+    # Updates without an id are unusable, and would look like one hot transaction.
+    changes = update_changes(spread(updates.where("transaction_id <> ''"), table.key))
+    table.upsert(_priced(_outranking(_highest(changes), rivals)), version)
 
 
 def _outranking(changes: DataFrame, rivals: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from orderloom.sources.tables import read_table
 from orderloom.sources.versioned import AppendTable
 from orderloom.streaming.job import StreamJob
 from orderloom.streaming.replay import replay
+from orderloom.warehouse.current_orders import current_orders, merge_updates, state_table
 from tests.helpers import archived, assert_same_rows, line, record, stated, update, write_tables
 
 ORDERS, ROWS_PER_TASK = 600, 50
@@ -133,6 +134,16 @@ def test_a_delivery_is_read_in_tasks_of_bounded_size(spark, tmp_path):
     assert sum(counts) == 5 * ORDERS and max(counts) <= 2 * ROWS_PER_TASK
 
 
+def test_updates_are_merged_in_tasks_of_bounded_size(spark, tmp_path):
+    updates = [update(n, transaction_id=f"TXN{n % ORDERS}") for n in range(ORDERS + 20)]
+    folder = write_tables(tmp_path, order_updates=[*updates, update(9000, transaction_id=None)])
+    table = state_table(spark, folder)
+    merge_updates(table, read_table(spark, folder, "order_updates"), version=1)
+    files = tmp_path.glob("current_orders/*/*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in files) < 2 * ROWS_PER_TASK
+    assert sorted(row.last_update_id for row in current_orders(table).collect()) == list(range(20, ORDERS + 20))
+
+
 @pytest.mark.parametrize("name", ["order_upsert", "stream_order_upsert"])
 def test_the_order_table_is_sorted_and_read_in_tasks_of_bounded_size(spark, shop_dir, tmp_path, no_broadcasts, name):
     result = all_plans()[name](spark, shop_dir, str(tmp_path))
